@@ -1,0 +1,82 @@
+"""Column names and schemas of the telemetry that the library reads."""
+
+SIGNALS = (
+    "lat",
+    "lon",
+    "speed_kmh",
+    "maf_g_s",
+    "rpm",
+    "abs_load_pct",
+    "oat_c",
+    "fuel_rate_lph",
+    "ac_kw",
+    "ac_w",
+    "heater_w",
+    "hv_current_a",
+    "hv_soc_pct",
+    "hv_voltage_v",
+    "stft_b1",
+    "stft_b2",
+    "ltft_b1",
+    "ltft_b2",
+)
+
+# A trip number means something only within a vehicle, and ts_ms only within a trip.
+TRIP = ("veh_id", "trip")
+PING_KEY = (*TRIP, "ts_ms")
+SESSION = (*TRIP, "session_idx")
+
+# The cells of a log line, in the order in which the loggers write them.
+LOGGED = ("day_num", *PING_KEY, *SIGNALS)
+
+# Bronze columns that say where a ping came from rather than what was measured.
+PROVENANCE = ("load_seq", "file_path", "line_no", "source_file")
+
+SCOOTER_SIGNALS = (
+    "lat",
+    "lon",
+    "speed_kmh",
+    "oat_c",
+    "hv_current_a",
+    "hv_soc_pct",
+    "hv_voltage_v",
+    "motor_temp_c",
+)
+MESSAGE_KEY = ("scooter_id", "event_time")
+
+DRIVETRAINS = ("ICE", "HEV", "PHEV", "EV")
+PLUGIN_TYPES = ("EV", "PHEV")
+
+# Readings outside these inclusive limits are physically impossible; cleaning turns them into null.
+PHYSICAL_LIMITS = {
+    "lat": (-90.0, 90.0),
+    "lon": (-180.0, 180.0),
+    "speed_kmh": (0.0, 200.0),
+    "hv_soc_pct": (0.0, 100.0),
+    "hv_voltage_v": (0.0, 500.0),
+}
+
+
+def _doubles(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} double" for name in names)
+
+
+PING_SCHEMA = (
+    "load_seq bigint, source_file string, day_num double, veh_id bigint, trip bigint, ts_ms bigint, "
+    + _doubles(SIGNALS)
+)
+LOG_LINE_SCHEMA = "file_path string, line_no bigint, line string"
+RULE_SCHEMA = "column_name string, min_value double, max_value double, description string"
+FUEL_SHEET_SCHEMA = (
+    "vehid bigint, vehicle_type string, vehicle_class string, transmission string, generalized_weight double"
+)
+PLUGIN_SHEET_SCHEMA = (
+    "vehid bigint, enginetype string, vehicle_class string, drive_wheels string, generalized_weight double"
+)
+MESSAGE_SCHEMA = (
+    "ingest_seq bigint, received_at timestamp_ntz, scooter_id bigint, event_time timestamp_ntz, "
+    "firmware string, region_name string, " + _doubles(SCOOTER_SIGNALS)
+)
+BOOKING_SCHEMA = (
+    "ride_id bigint, scooter_id bigint, rider_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz"
+)
