@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Builders of the SQL expressions that the operators share. All of them run inside the JVM."""

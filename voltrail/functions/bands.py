@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from voltrail.functions.rows import double, text
 
 # Band edges in degrees Celsius, with the labels that the tables and the charts use for the five bands.
 EDGES_C = (0.0, 10.0, 20.0, 30.0)
@@ -15,19 +14,18 @@ FREEZING = TABLE_LABELS[0]
 MILD = TABLE_LABELS[3]
 
 
-def band(value: Column, edges: Sequence[float], labels: Sequence[str], null_label: str | None = None) -> Column:
+def band(value: str, edges: Sequence[float], labels: Sequence[str], null_label: str | None = None) -> str:
     """Label a value by the band that it falls in. An edge belongs to the band above it.
 
     A null value gets `null_label`, or the last label if none is given.
     """
     if len(labels) != len(edges) + 1:
         raise ValueError(f"{len(edges)} edges need {len(edges) + 1} labels, got {len(labels)}")
-    label = F.when(value.isNull(), labels[-1] if null_label is None else null_label)
-    for edge, below in zip(edges, labels):
-        label = label.when(value < edge, below)
-    return label.otherwise(labels[-1])
+    cases = [f"WHEN ({value}) IS NULL THEN {text(labels[-1] if null_label is None else null_label)}"]
+    cases += [f"WHEN ({value}) < {double(edge)} THEN {text(below)}" for edge, below in zip(edges, labels)]
+    return f"CASE {' '.join(cases)} ELSE {text(labels[-1])} END"
 
 
-def temp_band(celsius: str, labels: Sequence[str] = TABLE_LABELS, null_label: str | None = None) -> Column:
-    """The temperature band of the column `celsius`."""
-    return band(F.col(celsius), EDGES_C, labels, null_label)
+def temp_band(celsius: str, null_label: str | None = None) -> str:
+    """The table label of a temperature's band."""
+    return band(celsius, EDGES_C, TABLE_LABELS, null_label)

@@ -1,46 +1,54 @@
 """Typing the text cells of a log line without ever failing on junk."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from voltrail.functions.numbers import is_finite
+from voltrail.functions.rows import text
 
 # What the loggers write for a reading that they don't have.
 MISSING_TOKENS = ("", "NaN")
 
-_NUMBER = r"\A *[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *\z"
-_PLAIN_LINE = r"\A[-+0-9.,eENa ]*+\z"
+# The characters of numbers, their padding and the missing-value token.
+_PLAIN = "-+0-9.eE Na"
+
+
+def has_cells(line: str, count: int) -> str:
+    """Whether a line has at least `count` cells. It is searched only up to the last comma needed."""
+    return f"(octet_length(substring_index({line}, ',', {count - 1})) < octet_length({line}))"
+
+
+def count_cells(line: str) -> str:
+    return f"(octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"
 
 
-def is_plain(line: Column) -> Column:
-    """Whether a line holds only the characters of numbers, commas and the missing-value token.
+def split_cells(line: str, count: int) -> str:
+    """The first `count` cells of a line as an array, made safe for `to_number`.
 
-    Spark's cast accepts more than plain numbers ('1.5f', hexadecimal, tabs as padding), but none of it
-    can be spelled with these characters. One test per line thus saves a test per cell on nearly all lines.
+    Spark's cast accepts more than plain numbers ('1.5f', hexadecimal, tabs as padding), but none of that
+    can be spelled in plain characters. A cell with any other character is therefore swapped for
+    'Infinity', which ends up as null. One test per line spares nearly all lines the swap.
     """
-    return line.rlike(_PLAIN_LINE)
+    swapped = f"regexp_replace({line}, '(?<![^,])[{_PLAIN}]*+[^,]++', 'Infinity')"
+    return f"split(IF({line} RLIKE r'\\A[{_PLAIN},]*+\\z', {line}, {swapped}), ',', {count + 1})"
 
 
-def to_double(cell: Column, plain: Column) -> Column:
-    """A cell as a number in ASCII digits, with optional sign, point and exponent; else null or not finite."""
-    return F.when((cell != "NaN") & (plain | cell.rlike(_NUMBER)), cell.try_cast("double"))
+def to_number(cell: str) -> str:
+    """A cell's value if it is a number with optional sign, point and exponent; else null or not finite."""
+    return f"try_cast(nullif({cell}, '') AS double)"
 
 
-def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+def finite_or_null(number: str) -> str:
+    return f"IF({is_finite(number)}, {number}, NULL)"
 
 
-def to_bigint(cell: Column, number: Column) -> Column:
-    """A cell, whose value as a double is `number`, rounded to a whole number; null beyond 64 bits.
+def to_bigint(cell: str, number: str) -> str:
+    """A cell, whose value as a double is `number`, rounded half away from zero; null beyond 64 bits.
 
-    The digits come from the text, since a double loses them above 2**53. The double only screens out
-    extreme exponents, which are very expensive to expand.
+    The double decides where it safely can. Near a half, or where it has lost digits, the text does.
     """
-    size = F.abs(number)
-    exact = F.coalesce(cell.try_cast("bigint"), cell.try_cast("decimal(20,0)").try_cast("bigint"))
-    return F.when(size < 0.25, F.lit(0).cast("bigint")).when(size < 1e19, exact)
+    is_clear = f"abs({number}) < 1e15 AND abs({number} - rint({number})) < 0.25"
+    exact = f"try_cast(try_cast({cell} AS decimal(20,0)) AS bigint)"
+    return f"CASE WHEN {is_clear} THEN CAST(rint({number}) AS bigint) WHEN abs({number}) < 1e19 THEN {exact} END"
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(cell: str) -> str:
     """Whether a cell says that there was no reading, as opposed to holding junk."""
-    return F.trim(cell).isin(*MISSING_TOKENS)
+    return f"(trim({cell}) IN ({', '.join(map(text, MISSING_TOKENS))}))"

@@ -1,45 +1,49 @@
 """Distances and map cells."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from voltrail.functions.limits import is_possible
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 # Cells per degree of the coverage map; a cell is a little under a kilometre high.
 MAP_CELLS = 128
 
+# Whether a row's `lat` and `lon` are a place on Earth.
+HAS_FIX = f"({is_possible('lat')} AND {is_possible('lon')})"
+
 
-def haversine_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def haversine_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """Great-circle distance between two positions in degrees; null if a coordinate is null."""
 
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+    def haversine(start: str, end: str) -> str:
+        return f"pow(sin(radians({end} - {start}) / 2), 2)"
 
-    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    half_chord = F.sqrt(haversine(lat_b - lat_a) + narrowing * haversine(lon_b - lon_a))
+    narrowing = f"cos(radians({lat_a})) * cos(radians({lat_b}))"
+    half_chord = f"sqrt({haversine(lat_a, lat_b)} + {narrowing} * {haversine(lon_a, lon_b)})"
     # Rounding can push the half chord of opposite points just past 1, outside the domain of asin.
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
-    return F.when((lat_a + lon_a + lat_b + lon_b).isNotNull(), distance)
-
-
-def has_fix() -> Column:
-    """Whether a row's `lat` and `lon` are a place on Earth."""
-    return is_possible("lat") & is_possible("lon")
+    distance = f"{2 * EARTH_RADIUS_KM} * asin(least({half_chord}, 1e0))"
+    return f"IF({lat_a} + {lon_a} + {lat_b} + {lon_b} IS NULL, NULL, {distance})"
 
 
-def cell_of(degrees: Column | str, cells_per_degree: int = MAP_CELLS) -> Column:
+def cell_of(degrees: str, cells_per_degree: int = MAP_CELLS) -> str:
     """The index of the map cell that holds a latitude or longitude."""
-    value = F.col(degrees) if isinstance(degrees, str) else degrees
-    return F.floor(value * cells_per_degree)
+    return f"floor(({degrees}) * {cells_per_degree})"
 
 
-def pack_cell(y: Column, x: Column) -> Column:
+def pack_cell(y: str, x: str) -> str:
     """Two cell indexes as one bigint that sorts by `y`, then `x`."""
-    return y * 2**32 + x + 2**31
+    return f"(({y}) * {2**32} + ({x}) + {2**31})"
+
+
+def packed_cell_of(lat: str, lon: str, cells_per_degree: int = MAP_CELLS) -> str:
+    """The packed map cell that holds a position."""
+    return pack_cell(cell_of(lat, cells_per_degree), cell_of(lon, cells_per_degree))
+
+
+def packed_step(north: int, east: int) -> int:
+    """What to add to a packed cell to move that many cells."""
+    return north * 2**32 + east
 
 
-def unpack_cell(packed: Column) -> tuple[Column, Column]:
+def unpack_cell(packed: str) -> tuple[str, str]:
     """The `y` and `x` of a packed cell."""
-    return F.shiftright(packed, 32), F.pmod(packed, F.lit(2**32)) - 2**31
+    return f"shiftright({packed}, 32)", f"(pmod({packed}, {2**32}) - {2**31})"

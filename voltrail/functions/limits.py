@@ -1,16 +1,15 @@
 """The physical limits of a reading."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from voltrail.functions.rows import double
 from voltrail.model import PHYSICAL_LIMITS
 
 
-def is_possible(signal: str) -> Column:
+def is_possible(signal: str) -> str:
     """Whether a reading lies within its physical limits; null for null and false for NaN."""
-    return F.col(signal).between(*PHYSICAL_LIMITS[signal])
+    low, high = PHYSICAL_LIMITS[signal]
+    return f"({signal} >= {double(low)} AND {signal} <= {double(high)})"
 
 
-def possible(signal: str) -> Column:
-    """A reading, or null where it is physically impossible."""
-    return F.when(is_possible(signal), F.col(signal))
+def possible(signal: str) -> str:
+    """A reading, or null where it is physically impossible. A column without limits is left as it is."""
+    return f"IF({is_possible(signal)}, {signal}, NULL)" if signal in PHYSICAL_LIMITS else signal

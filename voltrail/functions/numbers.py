@@ -1,40 +1,35 @@
 """Rounding and ratios."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def rounded(value: Column, digits: int) -> Column:
+def rounded(value: str, digits: int) -> str:
     """Round a double to `digits` decimals, halves away from zero."""
-    scale = 10.0**digits
-    return F.round(value * scale) / scale
+    return f"(round(({value}) * 1e{digits}) / 1e{digits})"
 
 
-def rounded_total(value: Column, digits: int) -> Column:
+def rounded_total(value: str, digits: int) -> str:
     """Round a figure that was summed from decimal values.
 
     Such figures often fall exactly on a half, where the order of summation would decide the last digit.
     Dropping the floating-point noise first gives the same answer for every partitioning.
     """
-    scale = 10.0**digits
-    return F.round(F.round(value * scale, 7)) / scale
+    return f"(round(round(({value}) * 1e{digits}, 7)) / 1e{digits})"
 
 
-def rounded_mean(name: str, digits: int) -> Column:
-    """The mean of a column of decimal values, skipping nulls, rounded like `rounded_total`."""
-    return rounded_total(F.avg(name), digits)
+def rounded_mean(value: str, digits: int) -> str:
+    """The mean of decimal values, skipping nulls, rounded like `rounded_total`."""
+    return rounded_total(f"avg({value})", digits)
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> str:
     """`part` as a percentage of `whole`; null when `whole` is 0."""
-    return F.try_divide(F.lit(100.0) * part, whole)
+    return f"try_divide(1e2 * ({part}), {whole})"
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value) < float("inf")
+    return f"(abs({value}) < double('inf'))"
 
 
-def count_total(name: str) -> Column:
-    """The sum of a column of counts, which is 0 rather than null without rows."""
-    return F.coalesce(F.sum(name), F.lit(0))
+def total(value: str) -> str:
+    """The sum of a value, which is 0 rather than null when there is nothing to add."""
+    return f"coalesce(sum({value}), 0)"

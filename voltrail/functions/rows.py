@@ -1,25 +1,40 @@
-"""Helpers that shape rows."""
+"""Helpers for expressions that are generated per column.
 
-from collections.abc import Iterable, Mapping
+These are written as SQL text: one call hands Spark a whole expression, where the Column API needs a round
+trip to the JVM for every operator in it.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns of a mapping, each under its key."""
-    return [column.alias(name) for name, column in columns.items()]
+def quoted(name: str) -> str:
+    """A column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float) -> str:
+    """A number as an SQL double. A bare `0.5` would be a decimal, and infinity has no literal."""
+    return f"double('{float(value)!r}')"
 
 
-def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
-    """A generator that turns each input row into one output row per record.
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """The SQL expressions of a mapping as columns, each under its key."""
+    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
+
+
+def as_rows(schema: str, records: Iterable[Sequence[str]]) -> Column:
+    """A generator that turns each input row into one row of `schema` per record of SQL expressions.
 
     Aggregating many figures side by side and then stacking them reads the input once, where a union of
     one aggregate per figure would read it once each.
     """
-    return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
-
-
-def whole_div(value: Column, divisor: Column | int) -> Column:
-    """Integer division, rounding towards zero; exact for every bigint, which `/` is not."""
-    return F.call_function("div", value, F.lit(divisor))
+    structs = ", ".join(f"CAST(struct({', '.join(record)}) AS struct<{schema}>)" for record in records)
+    return F.expr(f"inline(CAST(array({structs}) AS array<struct<{schema}>>))")

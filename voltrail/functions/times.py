@@ -1,25 +1,40 @@
 """Clock arithmetic and the dates in file names. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECOND_US = 1_000_000
+MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 HOUR_US = 3_600 * SECOND_US
 
 
-def epoch_us(name: str) -> Column:
-    """A zoneless timestamp column as microseconds since 1970."""
-    since_epoch = F.col(name) - F.expr("timestamp_ntz '1970-01-01 00:00:00'")
-    return (since_epoch.cast("decimal(18,6)") * SECOND_US).cast("bigint")
+def elapsed_us(start: str, end: str) -> str:
+    """The microseconds from one zoneless timestamp to another."""
+    return f"CAST(CAST({end} - {start} AS decimal(18,6)) * {SECOND_US} AS bigint)"
+
+
+def epoch_us(time: str) -> str:
+    """A zoneless timestamp as microseconds since 1970."""
+    return elapsed_us("timestamp_ntz '1970-01-01 00:00:00'", time)
+
+
+def month_of(time: str) -> str:
+    """A timestamp's month as the number yyyymm."""
+    return f"(year({time}) * 100 + month({time}))"
 
 
-def file_name(path: str) -> Column:
-    """The part of a path column after its last slash."""
-    return F.substring_index(path, "/", -1)
+def file_name(path: str) -> str:
+    """The part of a path after its last slash."""
+    return f"substring_index({path}, '/', -1)"
 
 
-def week_start(name: str) -> Column:
+def week_start(name: str) -> str:
     """The date in a weekly file's name: its first `_yymmdd_`, or null if that is no date."""
-    digits = F.regexp_extract(name, "_([0-9]{6})_", 1)
-    return F.regexp_replace(digits, "(..)(..)(..)", "20$1-$2-$3").try_cast("date")
+    return f"try_cast(regexp_replace({_date_digits(name)}, '(..)(..)(..)', '20$1-$2-$3') AS date)"
+
+
+def file_month(name: str) -> str:
+    """The month in a weekly file's name as the number yyyymm; 0 for a name without a date."""
+    return f"coalesce(200000 + CAST(nullif(left({_date_digits(name)}, 4), '') AS int), 0)"
+
+
+def _date_digits(name: str) -> str:
+    return f"regexp_extract({name}, '_([0-9]{{6}})_', 1)"

@@ -21,6 +21,9 @@ SIGNALS = (
     "ltft_b2",
 )
 
+# The signals with a natural working range, whose distribution is worth watching.
+GAUGES = ("speed_kmh", "rpm", "abs_load_pct", "oat_c", "fuel_rate_lph", "hv_current_a", "hv_soc_pct", "hv_voltage_v")
+
 # A trip number means something only within a vehicle, and ts_ms only within a trip.
 TRIP = ("veh_id", "trip")
 PING_KEY = (*TRIP, "ts_ms")

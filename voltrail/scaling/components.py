@@ -5,51 +5,46 @@ chain of any length is followed to its end.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voltrail.scaling.joins import fits_broadcast, lookup
+from voltrail.functions.numbers import total
+from voltrail.functions.rows import named
+from voltrail.scaling.joins import Lookup
 from voltrail.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Lookup:
     """For edges `(a, b)`, map each `node` to `component`, the least node that it is connected to.
 
     A node that is the least of its component gets no row.
     """
-    links = edges.where(F.col("a") != F.col("b"))
-    links = materialize(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")).distinct())
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower").distinct()
     while True:
-        n_links, is_settled = _survey(links)
+        links = materialize(links)
+        n_links, is_settled = _progress(links)
         if is_settled:
-            return links.withColumnRenamed("lower", "component")
-        links = materialize(_small_star(materialize(_large_star(links, n_links)), n_links))
+            return Lookup(links.withColumnRenamed("lower", "component"), ["node"], n_links)
+        links = _small_star(materialize(_large_star(links, n_links)), n_links)
 
 
-def _survey(links: DataFrame) -> tuple[int, bool]:
+def _progress(links: DataFrame) -> tuple[int, bool]:
     """The number of links, and whether each component has become a star around its least node."""
-    ends = links.select("node", F.lit(1).alias("down")).unionByName(
-        links.select(F.col("lower").alias("node"), F.lit(0).alias("down"))
-    )
-    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("degree"))
-    unsettled = (F.col("down") > 0) & (F.col("degree") > 1)
-    n_links, n_unsettled = nodes.agg(F.sum("down"), F.count_if(unsettled)).first()
-    return n_links or 0, n_unsettled == 0
+    ends = links.selectExpr("stack(2, node, 1, lower, 0) AS (node, down)")
+    nodes = ends.groupBy("node").agg(*named({"down": "sum(down)", "degree": "count(*)"}))
+    n_links, n_unsettled = nodes.selectExpr(total("down"), "count_if(down > 0 AND degree > 1)").first()
+    return n_links, n_unsettled == 0
 
 
-def _least_neighbours(links: DataFrame, n_links: int) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("lower").alias("least"))
-    return least if fits_broadcast(least, n_links) else materialize(least)
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*named({"lowest": "min(lower)"}))
 
 
 def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     """Relink every node from each lower neighbour to the least node next to that neighbour."""
-    least = _least_neighbours(links, n_links).withColumnRenamed("node", "lower")
-    joined = lookup(links, least, ["lower"], "left", n_rows=n_links)
-    return joined.select("node", F.coalesce("least", "lower").alias("lower")).distinct()
+    lowest = Lookup(_least_neighbours(links).withColumnRenamed("node", "lower"), ["lower"], n_links)
+    return lowest.join(links, "left", is_stored=True).selectExpr("node", "coalesce(lowest, lower) AS lower").distinct()
 
 
 def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Link every node, and all its lower neighbours, to the least of them."""
-    joined = lookup(links, _least_neighbours(links, n_links), ["node"], n_rows=n_links)
-    moved = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    return joined.select(moved.alias("node"), F.col("least").alias("lower")).distinct()
+    joined = Lookup(_least_neighbours(links), ["node"], n_links).join(links, is_stored=True)
+    return joined.selectExpr("IF(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()

@@ -2,24 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from voltrail.functions.rows import whole_div
-from voltrail.functions.times import SECOND_US
+from voltrail.functions.rows import named
+from voltrail.functions.times import SECOND_US, epoch_us
 
-# Bin widths in microseconds: a quarter of an hour, 16 hours, six weeks, seven years and five centuries.
+# Bin widths in microseconds: five minutes, five hours, two weeks, two years and a century and a half.
 _BINS_PER_LEVEL = 64
-_WIDTHS = tuple(900 * SECOND_US * _BINS_PER_LEVEL**level for level in range(5))
+_WIDTHS = tuple(300 * SECOND_US * _BINS_PER_LEVEL**level for level in range(5))
 
 
 @dataclass(frozen=True)
 class Spans:
-    """Rows that each last from `start` to `end`, both included, in microseconds."""
+    """Rows that each last from the timestamp column `start` to `end`, both included."""
 
     rows: DataFrame
-    start: Column
-    end: Column
+    start: str
+    end: str
 
 
 def overlap_join(short: Spans, other: Spans, key: str) -> DataFrame:
@@ -30,22 +29,20 @@ def overlap_join(short: Spans, other: Spans, key: str) -> DataFrame:
     more than one of hours. The spans of `short` are binned at every width in use. `other` is read twice,
     and the sides share no column but `key`.
     """
-    length = other.end - other.start
-    width = F.coalesce(*(F.when(length <= w * _BINS_PER_LEVEL, w) for w in _WIDTHS[:-1]), F.lit(_WIDTHS[-1]))
-    right = other.rows.withColumns({"_from": other.start, "_to": other.end, "_width": width.cast("bigint")})
-    widths = [row["_width"] for row in right.select("_width").distinct().collect()] or [_WIDTHS[0]]
+    fitting = " ".join(f"WHEN _to - _from <= {width * _BINS_PER_LEVEL} THEN {width}L" for width in _WIDTHS[:-1])
+    right = other.rows.select("*", *named({"_from": epoch_us(other.start), "_to": epoch_us(other.end)}))
+    right = right.selectExpr("*", f"CASE {fitting} ELSE {_WIDTHS[-1]}L END AS _width")
+    widths = [row["_width"] for row in right.select("_width").distinct().collect()] or _WIDTHS[:1]
 
-    left = short.rows.withColumns({"_start": short.start, "_end": short.end})
-    left = left.withColumn("_width", F.explode(F.lit(widths).cast("array<bigint>")))
+    left = short.rows.select("*", *named({"_start": epoch_us(short.start), "_end": epoch_us(short.end)}))
+    left = left.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in widths)})) AS _width")
     pairs = _binned(left, "_start", "_end").join(_binned(right, "_from", "_to"), [key, "_width", "_bin"])
 
-    shared_from, shared_to = F.greatest("_start", "_from"), F.least("_end", "_to")
+    pairs = pairs.selectExpr("*", "least(_end, _to) - greatest(_start, _from) AS overlap_us")
     # Two spans can meet in several bins; the bin in which their overlap begins reports the pair.
-    reported = (shared_from <= shared_to) & (whole_div(shared_from, F.col("_width")) == F.col("_bin"))
-    matches = pairs.where(reported).withColumn("overlap_us", shared_to - shared_from)
-    return matches.drop("_start", "_end", "_from", "_to", "_width", "_bin")
+    reported = pairs.where("overlap_us >= 0 AND greatest(_start, _from) div _width = _bin")
+    return reported.drop("_start", "_end", "_from", "_to", "_width", "_bin")
 
 
 def _binned(spans: DataFrame, start: str, end: str) -> DataFrame:
-    first, last = (whole_div(F.col(edge), F.col("_width")) for edge in (start, end))
-    return spans.withColumn("_bin", F.explode(F.sequence(first, last)))
+    return spans.selectExpr("*", f"explode(sequence({start} div _width, {end} div _width)) AS _bin")

@@ -1,82 +1,62 @@
 """Equi-joins that broadcast only after a size check and spread hot keys otherwise."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.settings import max_broadcast_rows, max_group_rows
+from voltrail.functions.rows import quoted
+from voltrail.scaling.hot_keys import HotKeys, find_hot_keys
+from voltrail.settings import max_broadcast_rows, shuffle_partitions
 from voltrail.sources.scratch import materialize
 
-# Hot keys are listed on the driver. Past this many, all keys are treated as hot instead.
-MAX_LISTED_KEYS = 100_000
 
-
-def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
-    """Whether `rows` may be sent to every executor. It is counted unless `n_rows` bounds its size."""
-    return (rows.count() if n_rows is None else n_rows) <= max_broadcast_rows(rows.sparkSession)
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` with null matching null. The result has the key columns of `left` only."""
+    copies = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{quoted(key)} <=> {quoted(copy)}" for key, copy in copies.items())
+    return left.join(right.withColumnsRenamed(copies), F.expr(condition), how).drop(*copies.values())
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
-    """Split `rows` into those of ordinary keys and those of hot keys; a part without rows may be None.
+class Lookup:
+    """A narrow table of unknown size, to be joined on `keys` to facts in which any key may be hot.
 
-    Finding the hot keys takes one pass over the key columns, counted on the map side.
+    The table is counted once, unless the caller knows that it has `at_most` so many rows. A small one is
+    broadcast. A large one is joined by shuffle, with the facts of hot keys salted. Null matches null.
     """
-    spark = rows.sparkSession
-    most = min(MAX_LISTED_KEYS, max_broadcast_rows(spark))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    hot = sizes.where(F.col("_n_rows") > max_group_rows(spark)).select(*keys)
-    listed = hot.limit(most + 1).toArrow()
-    if listed.num_rows == 0:
-        return rows, None
-    if listed.num_rows > most:
-        return None, rows
-    hot = F.broadcast(spark.createDataFrame(listed, hot.schema))
-    return join_keys(rows, hot, keys, "left_anti"), join_keys(rows, hot, keys, "left_semi")
-
-
-def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on `keys` with null matching null. The result has the key columns of `left` only."""
-    copies = {key: f"_right_{key}" for key in keys}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(copy)) for key, copy in copies.items()))
-    return left.join(right.withColumnsRenamed(copies), condition, how).drop(*copies.values())
-
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    n_rows: int | None = None,
-) -> DataFrame:
-    """Join `facts`, in which any key may be hot, to a `dimension` with few rows per key.
-
-    Null matches null. `how` is inner, left, left_semi or left_anti, and `n_rows` bounds the size of the
-    dimension where the caller knows it. A small dimension is broadcast. A large one is joined by shuffle,
-    with the facts of hot keys salted; both sides are then read more than once, so they should be stored.
-    """
-    if fits_broadcast(dimension, n_rows):
-        return join_keys(facts, F.broadcast(dimension), keys, how)
-    ordinary, hot = split_hot(facts, keys)
-    parts = []
-    if ordinary is not None:
-        parts.append(join_keys(ordinary, dimension, keys, how))
-    if hot is not None:
-        parts.append(_salted_join(hot, dimension, keys, how))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # The salt comes from the row's content, so a task that is run again sends every row the same way.
-    salt = F.pmod(F.xxhash64(*facts.columns), F.lit(_salts(facts.sparkSession)))
-    salted = facts.withColumn("_salt", salt)
-    in_use = materialize(salted.select(*keys, "_salt").distinct())
-    copies = join_keys(in_use, dimension, keys, "inner")
-    return join_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts(spark: SparkSession) -> int:
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None):
+        self.rows = rows
+        self.keys = tuple(keys)
+        self.is_small = (rows.count() if at_most is None else at_most) <= max_broadcast_rows(rows.sparkSession)
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """The distinct `keys` of `rows`, stored for several uses."""
+        return cls(materialize(rows.select(*keys).distinct()), keys)
+
+    def join(self, facts: DataFrame, how: str = "inner", *, is_stored: bool = False) -> DataFrame:
+        """Join `facts` to the table; `how` is inner, left, left_semi or left_anti.
+
+        Looking for hot keys reads the facts an extra time, so they are stored first unless `is_stored`.
+        """
+        if self.is_small:
+            return join_keys(facts, F.broadcast(self.rows), self.keys, how)
+        facts = facts if is_stored else materialize(facts)
+        hot = find_hot_keys(facts, self.keys)
+        return join_keys(facts, self.rows, self.keys, how) if hot is None else self._salted_join(facts, hot, how)
+
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """Drop the facts without a partner early if that takes no shuffle; else leave them to a later join."""
+        return self.join(facts, "left_semi") if self.is_small else facts
+
+    def _salted_join(self, facts: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+        salts = hot.keys.withColumn("_salts", F.lit(4 * shuffle_partitions(facts.sparkSession)).cast("bigint"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            return join_keys(side, salts, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+        # The salt comes from the row's content, so a task that is run again sends every row the same way.
+        spread = salted(facts, f"pmod(xxhash64({', '.join(map(quoted, facts.columns))}), coalesce(_salts, 1))")
+        copied = salted(self.rows, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        return join_keys(spread, copied, [*self.keys, "_salt"], how).drop("_salt")

@@ -1,36 +1,24 @@
-"""Running totals and ranks over a sort order, without sorting a whole group in one task."""
+"""Ranks over a sort order, without sorting a large group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.scaling.joins import join_keys
+from voltrail.functions.rows import named
+from voltrail.scaling.series import Series
 from voltrail.sources.scratch import materialize
 
 
-def running_total(
-    rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of `amount` up to and including each row, in a total `order`, within a few `groups`.
-
-    The rows are cut into sorted ranges, one per task. A row's total is that within its range plus the
-    totals of the ranges before, and those form a table with about one row per shuffle partition.
-    """
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged.withColumn("_amount", amount))
-
-    subtotals = ranged.groupBy(*groups, "_range").agg(F.sum("_amount").alias("_subtotal"))
-    through = F.sum("_subtotal").over(Window.partitionBy(*groups).orderBy("_range"))
-    offsets = subtotals.select(*groups, "_range", (through - F.col("_subtotal")).alias("_offset"))
-
-    so_far = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = join_keys(ranged, F.broadcast(offsets), [*groups, "_range"], "inner")
-    total = F.col("_offset") + F.sum("_amount").over(so_far)
-    return joined.withColumn(name, total).drop("_range", "_amount", "_offset")
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows in a total `order`, numbered from 1 in `position`. Each task passes on only `k`."""
     best = rows.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *rows.columns)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows, numbered from 1 in `position` within `groups`, by ascending SQL expressions with nulls last."""
+    sort_keys = {f"_order_{n}": expression for n, expression in enumerate(order)}
+    stored = materialize(rows.select("*", *named(sort_keys)))
+    series = Series(tuple(groups), tuple(sort_keys))
+    return series.apply(stored, lambda part, windows: windows.running_totals(part, {"position": "1"})).drop(*sort_keys)

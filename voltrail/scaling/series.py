@@ -1,147 +1,136 @@
 """Ordered windows over series of rows, such as the pings of a trip, however long one series gets.
 
 A plain window sends a whole series to one task. That is the cheapest plan for ordinary series, and
-`Series.apply` uses it for them. A series past the row limit (a logger that never ends its trip, all rows
-without an id) is cut into slices of its order column instead. The slices are windowed in parallel, and
-each is handed the little that it must know of the others, so the result is the same.
+`Series.apply` uses it for them. A hot series (a logger that never ends its trip, all rows without an id, a
+flood of copies) is sorted across the cluster and cut into slices instead. The slices are windowed in
+parallel and mended where they meet, so the result is the same.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from functools import reduce
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.functions.rows import named, whole_div
-from voltrail.scaling.joins import fits_broadcast, join_keys, split_hot
-from voltrail.settings import max_group_rows
+from voltrail.functions.rows import named, quoted
+from voltrail.scaling.hot_keys import find_hot_keys
+from voltrail.scaling.joins import join_keys
+from voltrail.settings import hot_key_rows, shuffle_partitions
 from voltrail.sources.scratch import materialize
 
-_LAST_SLICE = 2**63 - 1
-
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-Step = Callable[[DataFrame, "Windows"], DataFrame]
+# Several slices per shuffle partition even out the partitions that they are hashed to.
+_SLICES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
-class Series:
-    """Rows with equal `keys` (null equals null), ordered by the bigint column `order`, nulls last.
+class Shift:
+    """The SQL expression `value` as it stands `by` rows later in the series, or earlier if `by` is negative."""
 
-    `step` is the closest spacing of order values to plan for; it sets the width of a slice.
-    """
+    value: str
+    by: int
 
-    keys: tuple[str, ...]
-    order: str
-    step: int = 1
+    def sql(self) -> str:
+        return f"{'lag' if self.by < 0 else 'lead'}({self.value}, {abs(self.by)})"
 
-    def apply(self, rows: DataFrame, *steps: Step) -> DataFrame:
-        """Run `steps` one after the other; each gets the rows so far and the `Windows` to use on them.
 
-        A step must treat every series on its own. All steps share one shuffle of the ordinary series.
-        """
-        width = self.step * max_group_rows(rows.sparkSession)
-        ordinary, hot = split_hot(rows, self.keys) if width < _LAST_SLICE else (rows, None)
-        parts = []
-        for part, windows in ((ordinary, Windows(self)), (hot, SlicedWindows(self, width))):
-            if part is not None:
-                for step in steps:
-                    part = step(part, windows)
-                parts.append(part.drop("_slice"))
-        return reduce(DataFrame.unionByName, parts)
+def lag(value: str, rows: int = 1) -> Shift:
+    return Shift(value, -rows)
+
+
+def lead(value: str, rows: int = 1) -> Shift:
+    return Shift(value, rows)
 
 
 class Windows:
-    """Order-dependent operations on series that each fit one task.
+    """Order-dependent operations on series that each fit one task."""
+
+    def __init__(self, keys: Sequence[str], order: Sequence[str]):
+        partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+        self._window = f"{partition} ORDER BY {', '.join(f'{quoted(name)} NULLS LAST' for name in order)}"
+
+    def shifted(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+        """Add values from neighbouring rows; they are null past the ends of the series."""
+        calls = {name: f"{shift.sql()} OVER ({self._window})" for name, shift in shifts.items()}
+        return rows.select("*", *named(calls))
+
+    def running_totals(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
+        """Add the sum of each never-null amount over the series, up to and including the row."""
+        so_far = f"{self._window} ROWS UNBOUNDED PRECEDING"
+        return rows.select("*", *named({name: f"sum({amount}) OVER ({so_far})" for name, amount in amounts.items()}))
 
-    Only `first_copies` accepts rows that share an order value; the others need it unique in a series.
+
+class SlicedWindows(Windows):
+    """The same operations on series of any length, whose rows carry a `_slice` and a `_position`.
+
+    Only a few rows per slice ever meet in one task, and the number of slices follows the number of shuffle
+    partitions rather than the data.
     """
 
-    def __init__(self, series: Series):
-        self.series = series
+    def __init__(self, keys: Sequence[str]):
+        super().__init__((*keys, "_slice"), ["_position"])
+        self._keys = tuple(keys)
 
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.series.keys, *within).orderBy(F.asc_nulls_last(self.series.order))
+    def shifted(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+        # A row within `reach` of its slice's end needs rows of other slices. All that it can need lie within
+        # twice that of an end, so windowing just those rows as one series gives it the right values.
+        reach = max(abs(shift.by) for shift in shifts.values())
+        probes = {f"_probe_{n}": Shift("true", by * reach) for n, by in enumerate((-2, -1, 1, 2))}
+        probed = super().shifted(rows, {**shifts, **probes})
+        is_inner, is_deep = "(_probe_1 AND _probe_2) IS NOT NULL", "(_probe_0 AND _probe_3) IS NOT NULL"
+        seams = probed.where(f"NOT {is_deep}").drop(*shifts)
+        mended = Windows(self._keys, ["_position"]).shifted(seams, shifts).where(f"NOT {is_inner}")
+        return probed.where(is_inner).unionByName(mended).drop(*probes)
 
-    def first_copies(self, rows: DataFrame, arrival: str) -> DataFrame:
-        """Keep, of the rows with one order value, the one with the lowest `arrival`."""
-        order = F.col(self.series.order)
-        window = Window.partitionBy(*self.series.keys).orderBy(order.asc_nulls_last(), arrival)
-        is_copy = (F.row_number().over(window) > 1) & order.eqNullSafe(F.lag(order).over(window))
-        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+    def running_totals(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
+        slices = [*self._keys, "_slice"]
+        subtotals = rows.groupBy(*slices).agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
+        through = Windows(self._keys, ["_slice"]).running_totals(subtotals, {f"_to_{name}": name for name in amounts})
+        before = {f"_before_{name}": f"_to_{name} - {name}" for name in amounts}
+        offsets = F.broadcast(through.select(*slices, *named(before)))
+        joined = join_keys(super().running_totals(rows, amounts), offsets, slices)
+        return joined.withColumns({name: F.expr(f"{name} + _before_{name}") for name in amounts}).drop(*before)
 
-    def nearby(self, rows: DataFrame, columns: WindowColumns, reach: int = 1) -> DataFrame:
-        """Add window columns that look at most `reach` rows back or ahead."""
-        return rows.withColumns(dict(columns(self._window())))
 
-    def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        """Add the sum of each non-null amount over the series up to and including the row."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+Step = Callable[[DataFrame, Windows], DataFrame]
 
 
-class SlicedWindows(Windows):
-    """The same operations for series of any length.
+@dataclass(frozen=True)
+class Series:
+    """Rows with equal `keys` (null equals null), in the total order of the `order` columns, nulls last."""
 
-    What slices exchange is itself a series, with a few rows per slice, and is sliced again if need be.
-    """
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+
+    def apply(self, rows: DataFrame, *steps: Step) -> DataFrame:
+        """Run `steps` one after the other; each gets the rows so far and the `Windows` to use on them.
 
-    def __init__(self, series: Series, width: int):
-        super().__init__(series)
-        self.width = width
-
-    def _slice(self) -> Column:
-        return F.coalesce(whole_div(F.col(self.series.order), self.width), F.lit(_LAST_SLICE))
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        # Keeping the column of an earlier operation lets the next one reuse its shuffle.
-        return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._slice())
-
-    def first_copies(self, rows: DataFrame, arrival: str) -> DataFrame:
-        # Spark applies a rank limit before the shuffle too, so even a flood of copies stays spread out.
-        copies = Window.partitionBy(*self.series.keys, self.series.order).orderBy(arrival)
-        ranked = rows.withColumn("_copy", F.row_number().over(copies))
-        return materialize(ranked.where(F.col("_copy") == 1).drop("_copy"))
-
-    def nearby(self, rows: DataFrame, columns: WindowColumns, reach: int = 1) -> DataFrame:
-        own = self._sliced(rows).withColumn("_is_own", F.lit(True))
-        padded = own.unionByName(self._borrowed_rows(rows, reach).withColumn("_is_own", F.lit(False)))
-        windowed = padded.withColumns(dict(columns(self._window("_slice"))))
-        return windowed.where("_is_own").drop("_is_own")
-
-    def _borrowed_rows(self, rows: DataFrame, reach: int) -> DataFrame:
-        """A copy of each row for every other slice that has a row within `reach` of it."""
-        window = self._window("_slice")
-        is_inside = F.lag("_slice", reach).over(window).isNotNull() & F.lead("_slice", reach).over(window).isNotNull()
-        marked = self._sliced(rows).withColumn("_is_inside", is_inside)
-        edges = materialize(marked.where(~F.col("_is_inside")).drop("_is_inside", "_slice"))
-
-        def slices_in_reach(window: WindowSpec) -> dict[str, Column]:
-            return {"_in_reach": F.collect_set(self._slice()).over(window.rowsBetween(-reach, reach))}
-
-        addressed = replace(self.series, step=self.width).apply(
-            edges, lambda part, windows: windows.nearby(part, slices_in_reach, reach)
-        )
-        others = F.array_remove("_in_reach", self._slice())
-        return addressed.withColumn("_slice", F.explode(others)).drop("_in_reach")
-
-    def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        keys = self.series.keys
-        sliced = self._sliced(rows)
-        subtotals = sliced.groupBy(*keys, F.col("_slice").alias("_position")).agg(
-            *named({f"_sum_{name}": F.sum(amount) for name, amount in amounts.items()})
-        )
-        subtotals = materialize(subtotals)
-        carried = {f"_through_{name}": F.col(f"_sum_{name}") for name in amounts}
-        through = Series(keys, "_position").apply(
-            subtotals, lambda part, windows: windows.running_totals(part, carried)
-        )
-        before = {f"_before_{name}": F.col(f"_through_{name}") - F.col(f"_sum_{name}") for name in amounts}
-        offsets = through.select(*keys, F.col("_position").alias("_slice"), *named(before))
-        if fits_broadcast(subtotals):
-            offsets = F.broadcast(offsets)
-
-        so_far = self._window("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        inside = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        joined = join_keys(inside, offsets, [*keys, "_slice"], "inner")
-        return joined.withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts}).drop(*before)
+        A step treats every series on its own, and keeps the columns that it doesn't know until the last
+        window is done. All steps share one shuffle and one sort of the ordinary series. `rows` is read
+        more than once, so it should be cheap to read.
+        """
+        plain = Windows(self.keys, self.order)
+        if not self.keys:
+            n_rows = rows.count()
+            is_hot = n_rows > hot_key_rows(rows.sparkSession)
+            return self._apply_sliced(rows, n_rows, steps) if is_hot else _run(steps, rows, plain)
+        hot = find_hot_keys(rows, self.keys)
+        if hot is None:
+            return _run(steps, rows, plain)
+        ordinary = _run(steps, join_keys(rows, hot.keys, self.keys, "left_anti"), plain)
+        sliced = self._apply_sliced(join_keys(rows, hot.keys, self.keys, "left_semi"), hot.n_rows, steps)
+        return ordinary.unionByName(sliced)
+
+    def _apply_sliced(self, rows: DataFrame, n_rows: int, steps: Sequence[Step]) -> DataFrame:
+        slice_rows = math.ceil(n_rows / (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+        in_order = rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in (*self.keys, *self.order)))
+        # Row ids differ from one execution to the next, so they are stored before anything relies on them.
+        numbered = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
+        sliced = numbered.withColumn("_slice", F.expr(f"_position div {slice_rows}"))
+        return _run(steps, sliced, SlicedWindows(self.keys)).drop("_slice", "_position")
+
+
+def _run(steps: Sequence[Step], rows: DataFrame, windows: Windows) -> DataFrame:
+    for step in steps:
+        rows = step(rows, windows)
+    return rows

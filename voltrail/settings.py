@@ -2,15 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-MAX_GROUP_ROWS = "spark.voltrail.maxGroupRows"
+HOT_KEY_ROWS = "spark.voltrail.hotKeyRows"
 MAX_BROADCAST_ROWS = "spark.voltrail.maxBroadcastRows"
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """Rows that one key may hold before it counts as hot and is spread over several tasks."""
-    return max(2, int(spark.conf.get(MAX_GROUP_ROWS, "100000")))
+def hot_key_rows(spark: SparkSession) -> int:
+    """Rows up to which a key is always left to one task, whatever its share of the table."""
+    return max(1, int(spark.conf.get(HOT_KEY_ROWS, "100000")))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
     """Rows that a narrow lookup table may hold and still be sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -42,11 +42,6 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def move(self, source: str, target: str) -> None:
-        system, location = self._locate(source)
-        if not system.rename(location, self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
-
     def discard(self, path: str, *, at_exit: bool = False) -> None:
         """Remove a scratch folder that this run made, now or when the application ends."""
         system, location = self._locate(path)

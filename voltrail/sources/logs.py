@@ -2,21 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.scaling.joins import lookup
+from voltrail.functions.rows import named
+from voltrail.scaling.joins import Lookup
+from voltrail.scaling.series import Windows
 from voltrail.sources.scratch import materialize
 
 # Only finished weekly files count; an upload in progress has another ending.
 WEEKLY_SUFFIX = "_week.csv"
+WEEKLY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{WEEKLY_SUFFIX}"}
+
+_SPLIT = ("file_path", "split_start")
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
 class Logs:
     """The weekly files of a load.
 
-    `lines` has `file_path`, `line_no` (from 1) and `line`; `files` has `file_path` and `last_line_no`.
+    `lines` has `file_path`, `line_no` (from 1) and `line`. `files` is stored, with `file_path` and `last_line_no`.
     """
 
     lines: DataFrame
@@ -29,52 +35,51 @@ def weekly_only(lines: DataFrame) -> DataFrame:
 
 def logs_from_table(lines: DataFrame, first_files: int | None = None) -> Logs:
     """The weekly files in a table of numbered lines; with `first_files`, only that many, in path order."""
-    _check_count(first_files)
     lines = weekly_only(lines)
     if first_files is not None:
-        chosen = lines.select("file_path").distinct().orderBy("file_path").limit(first_files)
-        last = chosen.agg(F.max("file_path")).first()[0]
-        lines = lines.where(F.col("file_path") <= F.lit(last).cast("string"))
-    return Logs(lines, lines.groupBy("file_path").agg(F.max("line_no").alias("last_line_no")))
+        lines = _of_first_files(lines, lines.select("file_path").distinct(), first_files)
+    return Logs(lines, materialize(lines.groupBy("file_path").agg(*named({"last_line_no": "max(line_no)"}))))
 
 
 def logs_from_text(spark: SparkSession, pattern: str, first_files: int | None = None) -> Logs:
     """The weekly text files under a folder or glob; with `first_files`, the others aren't opened."""
-    _check_count(first_files)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{WEEKLY_SUFFIX}")
-    text = with_origin(reader.text(pattern))
+    # By default Spark sizes splits by the cores that it has at the moment. Fixing that number keeps the
+    # two passes of `number_lines` alike when executors come and go between them.
+    spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    raw = with_origin(spark.read.options(**WEEKLY_FILES).text(pattern))
     if first_files is not None:
-        last = max(sorted(text.inputFiles())[:first_files], default="")
-        text = text.where(F.col("file_path") <= last.replace("file:///", "file:/", 1))
-    return number_lines(text)
+        listing = spark.read.format("binaryFile").options(**WEEKLY_FILES).load(pattern)
+        raw = _of_first_files(raw, listing.select("_metadata.file_path"), first_files)
+    return number_lines(raw)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(raw: DataFrame) -> DataFrame:
     """Lines as Spark's text source reads them, with their file and the offset of their split in it."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    return raw.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line")
 
 
-def number_lines(text: DataFrame) -> Logs:
-    """Number the lines of `with_origin` within their files, without shuffling them.
+def number_lines(raw: DataFrame) -> Logs:
+    """Number the lines of `with_origin` within their files, without shuffling or copying them.
 
     A large file is read as many splits at once. Spark's row ids are consecutive within a split, so a line's
-    number follows from its id and the line counts of the splits before, which one extra pass collects.
+    number follows from its id and the line counts of the splits before, which one extra pass finds.
     """
-    text = text.withColumn("row_id", F.monotonically_increasing_id())
-    splits = text.groupBy("file_path", "split_start").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
-    through = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
-    splits = materialize(splits.withColumn("through", through))
-
-    shift = (F.col("through") - F.col("n") - F.col("first_id") + 1).alias("shift")
-    shifted = lookup(text, splits.select("file_path", "split_start", shift), ["file_path", "split_start"])
-    lines = shifted.select("file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
-    return Logs(lines, splits.groupBy("file_path").agg(F.max("through").alias("last_line_no")))
+    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
+    splits = raw.groupBy(*_SPLIT).agg(*named({"first_id": "min(row_id)", "n_lines": "count(*)"}))
+    splits = materialize(Windows(["file_path"], ["split_start"]).running_totals(splits, {"through": "n_lines"}))
+
+    line_no = """
+        IF(row_id - first_id BETWEEN 0 AND n_lines - 1,
+           through - n_lines + row_id - first_id + 1,
+           raise_error(concat(file_path, ' changed while it was being read')))
+    """
+    placed = Lookup(splits, _SPLIT).join(raw, "left", is_stored=True)
+    files = splits.groupBy("file_path").agg(*named({"last_line_no": "max(through)"}))
+    return Logs(placed.selectExpr("file_path", f"{line_no} AS line_no", "line"), files)
 
 
-def _check_count(first_files: int | None) -> None:
-    if first_files is not None and first_files < 1:
-        raise ValueError(f"the number of files to load must be at least 1, got {first_files}")
+def _of_first_files(lines: DataFrame, paths: DataFrame, count: int) -> DataFrame:
+    if count < 1:
+        raise ValueError(f"the number of files to load must be at least 1, got {count}")
+    last = paths.orderBy("file_path").limit(count).agg(F.max("file_path")).first()[0]
+    return lines.where(F.col("file_path") <= F.lit(last).cast("string"))

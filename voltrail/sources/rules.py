@@ -5,23 +5,32 @@ from dataclasses import dataclass
 from importlib import resources
 
 import pyarrow.csv
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.functions.rows import double, quoted, text
 from voltrail.model import RULE_SCHEMA
 
 
 @dataclass(frozen=True)
 class Rule:
-    """The valid range of one column, bounds included."""
+    """The valid range of one column, bounds included. Its tests are SQL, and null for a missing reading."""
 
     column: str
     low: float
     high: float
 
-    def is_broken(self) -> Column:
-        """True outside the range and for NaN; null for a missing reading."""
-        return ~F.col(self.column).between(self.low, self.high)
+    @property
+    def is_below(self) -> str:
+        return f"({quoted(self.column)} < {double(self.low)})"
+
+    @property
+    def is_above(self) -> str:
+        """Also true for NaN, which Spark ranks above every number."""
+        return f"({quoted(self.column)} > {double(self.high)})"
+
+    @property
+    def is_broken(self) -> str:
+        return f"({self.is_below} OR {self.is_above})"
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
@@ -34,19 +43,19 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
 
 def default_rules(spark: SparkSession) -> DataFrame:
     """The rule table that ships with the library."""
-    with resources.files(__package__).joinpath("default_rules.csv").open("rb") as text:
-        return spark.createDataFrame(pyarrow.csv.read_csv(text), RULE_SCHEMA)
+    with resources.files(__package__).joinpath("default_rules.csv").open("rb") as content:
+        return spark.createDataFrame(pyarrow.csv.read_csv(content), RULE_SCHEMA)
 
 
 def rules_for(rules: DataFrame, columns: Sequence[str]) -> list[Rule]:
     """The rules that name one of `columns` exactly, in the order of the columns.
 
-    A column has one rule at most, so few rows reach the driver, and the limits become literals that are
+    A column has one rule at most, so few rows are collected, and the limits become literals that are
     checked during the scan instead of through a join.
     """
-    matching = rules.where(F.col("column_name").isin(*columns)).select("column_name", "min_value", "max_value")
+    matching = rules.where(f"column_name IN ({', '.join(map(text, columns))})")
     found: dict[str, Rule] = {}
-    for name, low, high in matching.take(len(columns) + 1):
+    for name, low, high in matching.select("column_name", "min_value", "max_value").take(len(columns) + 1):
         if name in found:
             raise ValueError(f"more than one range rule for {name}")
         if low is None or high is None:

@@ -1,18 +1,18 @@
-"""A folder of Parquet tables in which every write can be repeated after a stop."""
+"""A folder of plain Parquet tables in which every write can be repeated after a stop."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltrail.scaling.joins import lookup
+from voltrail.scaling.joins import Lookup
 from voltrail.sources.files import Files
 from voltrail.sources.scratch import scratch_folder
 
-_PART = "part"
+_MONTH = "month"
 _BATCH = "batch"
 
 
@@ -22,18 +22,22 @@ class IncompleteTable(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `part` gives each row a small integer that names its partition folder."""
+    """A stored table. Where it grows with the fleet, `month` is the SQL that files a row under yyyymm."""
 
     name: str
-    part: Callable[[], Column] | None = None
+    month: str | None = None
+
+    def months_of(self, rows: DataFrame) -> set[int]:
+        """The months under which this table would file `rows`."""
+        return {month for (month,) in rows.selectExpr(self.month).distinct().collect()}
 
 
 class Warehouse:
-    """The tables under `root`, for one writer at a time.
+    """The tables under `root` (by default a scratch folder), for one writer per table at a time.
 
-    A table's schema file is written after its data and so marks it as complete. `external` maps names to
-    tables that are kept elsewhere and only read. With `partitioned`, tables are split into their partition
-    folders: that costs a shuffle per write, and lets a later change rewrite only the folders it touches.
+    A table's schema file is written after its data and so marks it as complete. `external` maps tables to
+    rows that are kept elsewhere and only read. With `by_month`, large tables are partitioned by month: that
+    costs a shuffle per write, and lets a later change read and rewrite only the months that it touches.
     """
 
     def __init__(
@@ -41,160 +45,135 @@ class Warehouse:
         spark: SparkSession,
         root: str | None = None,
         *,
-        external: Mapping[str, DataFrame] | None = None,
-        partitioned: bool = False,
+        external: Mapping[Table, DataFrame] | None = None,
+        by_month: bool = False,
     ):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self.partitioned = partitioned
-        self.files = Files(spark)
+        self._by_month = by_month
         self._external = dict(external or {})
+        self._files = Files(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def has(self, table: Table) -> bool:
         """Whether the table is there and complete."""
-        return table.name in self._external or (self._schema(table) is not None and self._pending(table) is None)
+        return table in self._external or self._complete_schema(table) is not None
+
+    def read(self, table: Table, months: Collection[int] | None = None, before_batch: int | None = None) -> DataFrame:
+        """A table's rows.
 
-    def read(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
-        """A table's rows, or only those of some partitions."""
-        return self._scan(table, parts).drop(_PART, _BATCH)
+        A table that is stored by month is read only in `months`; any other is read whole. `before_batch`
+        leaves out what `append` added from that batch on.
+        """
+        if table in self._external:
+            return self._external[table]
+        schema = self._complete_schema(table)
+        if schema is None:
+            raise IncompleteTable(f"{self.path(table.name)} is missing or incomplete; run the job that writes it")
+        rows = self.spark.read.schema(schema).parquet(self.path(table.name))
+        if months is not None and _MONTH in schema.names:
+            rows = rows.where(F.col(_MONTH).isin(sorted(months)))
+        if before_batch is not None:
+            rows = rows.where(F.col(_BATCH) < before_batch)
+        return rows.drop(_MONTH, _BATCH)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
-        if self._pending(table) is not None:
-            self._set_pending(table, None)
-        self._write_whole(table, self._with_part(table, rows) if self.partitioned else rows)
+        self._unmark(self._schema_file(table))
+        self._unmark(self._pending_file(table))
+        self._write_whole(table, _filed(table, rows) if self._by_month else rows)
         return self.read(table)
 
     def write_csv(self, name: str, summary: DataFrame, order: Sequence[str]) -> None:
-        """Replace a folder with one sorted CSV file with a header. For summaries that people open."""
-        ordered = summary.repartition(1).sortWithinPartitions(*order)
-        ordered.write.csv(
-            self.path(name),
-            mode="overwrite",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        """Replace a folder of sorted CSV with a header. Spark writes a small summary as one file."""
+        padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        summary.orderBy(*order).write.csv(self.path(name), mode="overwrite", header=True, escape='"', **padding)
 
     def append(self, table: Table, rows: DataFrame, batch: int) -> DataFrame:
         """Add a numbered batch of rows and return it as stored. Adding a batch again replaces it."""
-        rows = self._with_part(table, rows) if self.partitioned else rows
-        self._save(rows, f"{self.path(table.name)}/{_BATCH}={batch}", "static")
-        if self._schema(table) is None:
-            self._set_schema(table, StructType(list(rows.schema)).add(_BATCH, "long"))
-        return self._scan(table).where(F.col(_BATCH) == batch).drop(_PART, _BATCH)
-
-    def read_before(self, table: Table, batch: int, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows that `append` added in batches before `batch`."""
-        return self._scan(table, parts).where(F.col(_BATCH) < batch).drop(_PART, _BATCH)
+        rows = _filed(table, rows) if self._by_month else rows
+        folder = f"{self.path(table.name)}/{_BATCH}={batch}"
+        _save(rows, folder)
+        if not self.has(table):
+            self._files.write_text(self._schema_file(table), StructType(list(rows.schema)).add(_BATCH, "long").json())
+        return self.spark.read.schema(rows.schema).parquet(folder).drop(_MONTH)
 
-    def replace(self, table: Table, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
-        """Swap the stored rows whose `keys` occur in `scope` (by default in `rows`) for `rows`.
+    def replace(self, table: Table, rows: DataFrame, scope: Lookup, months: Collection[int] | None = None) -> None:
+        """Swap the stored rows whose keys are in `scope` for `rows`.
 
-        Only the partitions that lose or gain a row are rewritten. Their new content is staged in full
-        first, so a run that stops while overwriting them loses nothing: `recover` finishes its work.
+        If `months` holds all rows that go and come, only those partitions are rewritten. Their new content
+        is staged in full first, so a run that stops while overwriting them loses nothing: `recover`, or the
+        next `replace`, finishes its work.
         """
         self.recover(table)
-        if not self.has(table):
+        schema = self._complete_schema(table)
+        if schema is None:
             self.write(table, rows)
             return
-        rows = rows.persist()
-        scope = (rows if scope is None else scope).select(*keys).distinct().persist()
-        try:
-            self._stage(table, rows, keys, scope)
-        finally:
-            scope.unpersist()
-            rows.unpersist()
+        is_by_month = _MONTH in schema.names
+        merged = scope.join(self.read(table, months), "left_anti", is_stored=True).unionByName(rows)
+        _save(_filed(table, merged) if is_by_month else merged, self._staging(table))
+        rewritten = sorted(months) if is_by_month and months is not None else None
+        change = {"schema": schema.jsonValue(), "months": rewritten}
+        self._files.write_text(self._pending_file(table), json.dumps(change))
         self.recover(table)
 
     def recover(self, table: Table) -> None:
         """Publish the staged change of a table, if there is one."""
-        change = self._pending(table)
+        change = self._read_mark(self._pending_file(table))
         if change is None:
             return
-        schema = StructType.fromJson(change["schema"])
-        staged = self.spark.read.schema(schema).parquet(self._staging(table))
-        if change["parts"] is None:
+        staged = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(self._staging(table))
+        if change["months"] is None:
             self._write_whole(table, staged)
         else:
-            self._save(staged, self.path(table.name), "dynamic")
-            for part in change["emptied"]:
-                self._save(staged.drop(_PART).limit(0), f"{self.path(table.name)}/{_PART}={part}", "static")
-        self._set_pending(table, None)
-
-    def _stage(self, table: Table, rows: DataFrame, keys: Sequence[str], scope: DataFrame) -> None:
-        stored, n_keys = self._scan(table), scope.count()
-        parts = gaining = None
-        if _PART in stored.columns:
-            rows = self._with_part(table, rows)
-            losing = lookup(stored.select(*keys, _PART), scope, keys, "left_semi", n_rows=n_keys)
-            gaining = _parts_of(rows)
-            parts = sorted(gaining | _parts_of(losing))
-            stored = self._scan(table, parts)
-        merged = lookup(stored, scope, keys, "left_anti", n_rows=n_keys).unionByName(rows)
-        merged.write.parquet(self._staging(table), mode="overwrite")
-
-        emptied = set(parts or ()) - (gaining or set())
-        if emptied:
-            emptied -= _parts_of(self.spark.read.schema(merged.schema).parquet(self._staging(table)))
-        self._set_pending(table, {"schema": merged.schema.jsonValue(), "parts": parts, "emptied": sorted(emptied)})
-
-    def _scan(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
-        if table.name in self._external:
-            rows = self._external[table.name]
-        else:
-            schema = self._schema(table)
-            if schema is None or self._pending(table) is not None:
-                raise IncompleteTable(f"{self.path(table.name)} is missing or incomplete; run the job that writes it")
-            rows = self.spark.read.schema(schema).parquet(self.path(table.name))
-        if parts is None:
-            return rows
-        return rows.where((F.col(_PART) if _PART in rows.columns else table.part()).isin(list(parts)))
-
-    def _with_part(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows if table.part is None else rows.withColumn(_PART, table.part().cast("int"))
+            _save(staged, self.path(table.name), overwrite="dynamic")
+            for folder in (f"{_MONTH}={month}" for month in change["months"]):
+                target = f"{self.path(table.name)}/{folder}"
+                if self._files.exists(target) and not self._files.exists(f"{self._staging(table)}/{folder}"):
+                    _save(staged.drop(_MONTH).limit(0), target)
+        self._unmark(self._pending_file(table))
 
     def _write_whole(self, table: Table, rows: DataFrame) -> None:
-        if self._schema(table) is not None:
-            self.files.write_text(self._schema_file(table), "")
-        self._save(rows, self.path(table.name), "static")
-        self._set_schema(table, rows.schema)
-
-    def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        # Rebalancing gives each partition few files, and splits an oversized partition over many tasks.
-        writer = rows.hint("rebalance", _PART).write.partitionBy(_PART) if _PART in rows.columns else rows.write
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode="overwrite")
+        _save(rows, self.path(table.name))
+        self._files.write_text(self._schema_file(table), rows.schema.json())
 
-    def _schema_file(self, table: Table) -> str:
-        return f"{self.path(table.name)}/_schema.json"
-
-    def _schema(self, table: Table) -> StructType | None:
-        described = self._read_json(self._schema_file(table))
-        return None if described is None else StructType.fromJson(described)
-
-    def _set_schema(self, table: Table, schema: StructType) -> None:
-        self.files.write_text(self._schema_file(table), schema.json())
+    def _complete_schema(self, table: Table) -> StructType | None:
+        described = self._read_mark(self._schema_file(table))
+        if described is None or self._read_mark(self._pending_file(table)) is not None:
+            return None
+        return StructType.fromJson(described)
 
     def _staging(self, table: Table) -> str:
         return self.path(f"staging/{table.name}")
 
-    def _pending(self, table: Table) -> dict | None:
-        return self._read_json(f"{self._staging(table)}/_pending.json")
+    def _schema_file(self, table: Table) -> str:
+        return f"{self.path(table.name)}/_schema.json"
 
-    def _set_pending(self, table: Table, change: dict | None) -> None:
-        self.files.write_text(f"{self._staging(table)}/_pending.json", json.dumps(change))
+    def _pending_file(self, table: Table) -> str:
+        return f"{self._staging(table)}/_pending.json"
 
-    def _read_json(self, path: str) -> dict | None:
-        """A note's content; a note that is absent or was cut off counts as never written."""
+    def _read_mark(self, path: str) -> dict | None:
+        """A marker file's content; one that is absent, empty or cut off counts as never written."""
         try:
-            return json.loads(self.files.read_text(path))
+            return json.loads(self._files.read_text(path))
         except json.JSONDecodeError:
             return None
 
+    def _unmark(self, path: str) -> None:
+        if self._files.exists(path):
+            self._files.write_text(path, "")
+
+
+def _filed(table: Table, rows: DataFrame) -> DataFrame:
+    if table.month is None:
+        return rows
+    # Rebalancing gives each month few files, and splits an oversized month over many tasks.
+    return rows.withColumn(_MONTH, F.expr(table.month)).hint("rebalance", _MONTH)
+
 
-def _parts_of(rows: DataFrame) -> set[int]:
-    return {row[_PART] for row in rows.select(_PART).distinct().collect()}
+def _save(rows: DataFrame, path: str, overwrite: str = "static") -> None:
+    writer = rows.write.partitionBy(_MONTH) if _MONTH in rows.columns else rows.write
+    writer.option("partitionOverwriteMode", overwrite).parquet(path, mode="overwrite")
