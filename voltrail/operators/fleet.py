@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.numbers import percent
 from voltrail.functions.rows import as_rows, named, text
-from voltrail.model import PLUGIN_TYPES, SIGNALS
+from voltrail.model import DRIVETRAINS, PLUGIN_TYPES, SIGNALS
 from voltrail.scaling.joins import Lookup
 
 
@@ -22,6 +22,13 @@ def engine_types(vehicles: DataFrame) -> DataFrame:
     return vehicles.where("veh_id IS NOT NULL").groupBy("veh_id").agg(*named({"engine_type": "min(engine_type)"}))
 
 
+def listed_drivetrains(vehicles: DataFrame) -> DataFrame:
+    """The `listed_type` of the vehicles whose rows spell out exactly one of the known drivetrains."""
+    known = vehicles.where(f"veh_id IS NOT NULL AND engine_type IN ({', '.join(map(text, DRIVETRAINS))})")
+    agreed = {"listed_type": "IF(min(engine_type) = max(engine_type), min(engine_type), NULL)"}
+    return known.groupBy("veh_id").agg(*named(agreed)).where("listed_type IS NOT NULL")
+
+
 def plugin_vehicles(vehicles: DataFrame) -> Lookup:
     """The vehicles with a traction battery to account for. One that is listed as both types is an 'EV'."""
     listed = vehicles.where(f"engine_type IN ({', '.join(map(text, PLUGIN_TYPES))})")
