@@ -14,17 +14,6 @@ from pyspark.sql.types import StructType
 
 from voltrail import model
 
-INPUT_SCHEMAS = {
-    "pings": model.PING_SCHEMA,
-    "resent_pings": model.PING_SCHEMA,
-    "log_lines": model.LOG_LINE_SCHEMA,
-    "fuel_vehicles": model.FUEL_SHEET_SCHEMA,
-    "plugin_vehicles": model.PLUGIN_SHEET_SCHEMA,
-    "range_rules": model.RULE_SCHEMA,
-    "scooter_pings": model.MESSAGE_SCHEMA,
-    "app_rides": model.BOOKING_SCHEMA,
-}
-
 WEEK_1, WEEK_2, WEEK_9 = "FLT_230102_week.csv", "FLT_230109_week.csv", "FLT_230227_week.csv"
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -74,7 +63,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_sql(sql: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
+        for name in model.INPUT_SCHEMAS:
             path = data_dir / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

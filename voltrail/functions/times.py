@@ -16,11 +16,6 @@ def epoch_us(time: str) -> str:
     return elapsed_us("timestamp_ntz '1970-01-01 00:00:00'", time)
 
 
-def month_of(time: str) -> str:
-    """A timestamp's month as the number yyyymm."""
-    return f"(year({time}) * 100 + month({time}))"
-
-
 def file_name(path: str) -> str:
     """The part of a path after its last slash."""
     return f"substring_index({path}, '/', -1)"
@@ -28,13 +23,5 @@ def file_name(path: str) -> str:
 
 def week_start(name: str) -> str:
     """The date in a weekly file's name: its first `_yymmdd_`, or null if that is no date."""
-    return f"try_cast(regexp_replace({_date_digits(name)}, '(..)(..)(..)', '20$1-$2-$3') AS date)"
-
-
-def file_month(name: str) -> str:
-    """The month in a weekly file's name as the number yyyymm; 0 for a name without a date."""
-    return f"coalesce(200000 + CAST(nullif(left({_date_digits(name)}, 4), '') AS int), 0)"
-
-
-def _date_digits(name: str) -> str:
-    return f"regexp_extract({name}, '_([0-9]{{6}})_', 1)"
+    digits = f"regexp_extract({name}, '_([0-9]{{6}})_', 1)"
+    return f"try_cast(regexp_replace({digits}, '(..)(..)(..)', '20$1-$2-$3') AS date)"

@@ -80,6 +80,16 @@ MESSAGE_SCHEMA = (
     "ingest_seq bigint, received_at timestamp_ntz, scooter_id bigint, event_time timestamp_ntz, "
     "firmware string, region_name string, " + _doubles(SCOOTER_SIGNALS)
 )
-BOOKING_SCHEMA = (
-    "ride_id bigint, scooter_id bigint, rider_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz"
-)
+BOOKING_SCHEMA = "ride_id bigint, scooter_id bigint, rider_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz"
+
+# The tables of a data folder.
+INPUT_SCHEMAS = {
+    "pings": PING_SCHEMA,
+    "resent_pings": PING_SCHEMA,
+    "log_lines": LOG_LINE_SCHEMA,
+    "fuel_vehicles": FUEL_SHEET_SCHEMA,
+    "plugin_vehicles": PLUGIN_SHEET_SCHEMA,
+    "range_rules": RULE_SCHEMA,
+    "scooter_pings": MESSAGE_SCHEMA,
+    "app_rides": BOOKING_SCHEMA,
+}

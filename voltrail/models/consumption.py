@@ -56,7 +56,7 @@ def forecast_energy(energy: DataFrame, vehicles: DataFrame, is_held_out: str) ->
     """
     weights = vehicles.groupBy("veh_id").agg(*named({"weight": "avg(weight)"}))
     drives = energy.where(f"{IS_PLAUSIBLE} AND avg_oat_c IS NOT NULL")
-    drives = materialize(Lookup(weights, ["veh_id"], vehicles.count()).join(drives, "left"))
+    drives = materialize(Lookup(weights, ["veh_id"]).join(drives, "left"))
     training, held_out = drives.where(f"NOT ({is_held_out})"), drives.where(is_held_out)
     rate, usual_weight = training.selectExpr("sum(net_consumed_wh) / sum(distance_km)", "nvl(avg(weight), 0)").first()
 

@@ -44,7 +44,7 @@ def judge_sensors(
     those distances. Readings that break one of `rules` are ignored.
     """
     moments = _trip_moments(guard_ranges(pings.dropna(subset=TRIP), rules)).where(f"n_pings >= {min_pings}")
-    typed = Lookup(listed_drivetrains(vehicles), ["veh_id"], vehicles.count()).join(moments, "left")
+    typed = Lookup(listed_drivetrains(vehicles), ["veh_id"]).join(moments, "left")
     trips = _both_ways(materialize(typed.selectExpr("*", "coalesce(listed_type, 'unknown') AS drivetrain")))
 
     # Five drivetrains times a fixed list of pairs bound the two tables that are broadcast.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltrail.functions.limits import possible
 from voltrail.functions.numbers import rounded, total
 from voltrail.functions.rows import named
+from voltrail.model import MESSAGE_KEY
 from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH
 from voltrail.operators.scooters import RIDE
 from voltrail.scaling.intervals import Spans, overlap_join
@@ -66,10 +67,11 @@ def inefficient_riders(energy: DataFrame, bookings: DataFrame, k: int = 100, min
     return top_rows(riders, [F.desc("wh_per_km"), "rider_id"], k)
 
 
-def booking_pings(pings: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per usable booking, the number, time span and top speed of its pings, which must be free of copies."""
-    booking = ("ride_id", "scooter_id", "rider_id", "started_at")
-    inside = with_bookings(pings.select("scooter_id", "event_time", "speed_kmh"), "event_time", "event_time", bookings)
+def booking_pings(messages: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per usable booking, the number, time span and top speed of its pings. Only a ping's first copy counts."""
+    booking = ("ride_id", "scooter_id", "rider_id")
+    pings = messages.groupBy(*MESSAGE_KEY).agg(*named({"speed_kmh": "min_by(speed_kmh, ingest_seq)"}))
+    inside = with_bookings(pings, "event_time", "event_time", bookings)
     facts = inside.select(*booking, "event_time", "speed_kmh")
     facts = facts.unionByName(bookings.where(IS_USABLE).select(*booking), allowMissingColumns=True)
     figures = {

@@ -3,14 +3,16 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run `jobs` in threads of their own and wait for all of them; then raise the first failure, if any."""
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run `jobs` in threads of their own and wait for all; then return their results or raise the first failure."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

@@ -6,7 +6,7 @@ from voltrail.model import PING_KEY
 from voltrail.operators.cleaning import one_per_key
 from voltrail.plans.tables import CORRECTED
 from voltrail.scaling.joins import Lookup, join_keys
-from voltrail.sources.scratch import materialize, scratch_scope
+from voltrail.sources.scratch import scratch_scope
 from voltrail.sources.warehouse import Warehouse
 
 
@@ -18,13 +18,12 @@ def store_pings(warehouse: Warehouse, pings: DataFrame) -> None:
 
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Upsert the last copy of each ping of a delivery. `origin` tells whether the first load had the key."""
-    warehouse.recover(CORRECTED)
     with scratch_scope(warehouse.spark):
+        warehouse.compact(CORRECTED, if_due=True)
         keys = Lookup.of_keys(delivery, PING_KEY)
-        stored = warehouse.read(CORRECTED).selectExpr(*PING_KEY, "origin AS old_origin", "source_file AS old_file")
+        stored = keys.narrow(warehouse.read(CORRECTED).select(*PING_KEY, "origin"))
         latest = one_per_key(delivery, PING_KEY, "load_seq", latest=True).drop("n_copies")
         # Keeping 'inserted' is what lets a repeated merge change nothing.
-        origin = "IF(old_origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
-        changes = materialize(join_keys(latest, keys.narrow(stored), PING_KEY, "left").selectExpr("*", origin))
-        files = changes.selectExpr("explode(array(source_file, coalesce(old_file, source_file))) AS source_file")
-        warehouse.replace(CORRECTED, changes.drop("old_origin", "old_file"), keys, CORRECTED.months_of(files))
+        origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
+        changes = join_keys(latest, stored, PING_KEY, "left").selectExpr(*latest.columns, origin)
+        warehouse.patch(CORRECTED, changes, keys)

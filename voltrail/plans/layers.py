@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from voltrail.functions.rows import named
 from voltrail.operators import energy, landing, quality, reports, sessions
 from voltrail.operators.dropouts import dropout_runs
 from voltrail.operators.fleet import plugin_vehicles
@@ -18,10 +17,10 @@ from voltrail.operators.positions import sample_positions
 from voltrail.operators.serving import flat_sessions
 from voltrail.plans import tables
 from voltrail.plans.concurrency import together
-from voltrail.sources.logs import Logs
+from voltrail.sources.logs import Logs, list_files
 from voltrail.sources.rules import rules_for
-from voltrail.sources.scratch import materialize, scratch_scope
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.scratch import scratch_scope
+from voltrail.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "quality", "silver", "gold", "reports", "export")
 
@@ -43,11 +42,13 @@ def run(
     first_files: int | None = None,
     gap_ms: int = sessions.DEFAULT_GAP_MS,
 ) -> None:
-    """Reload the vehicle table, then build all layers in order, or the one named."""
+    """Reload the vehicle table, then build the named layer, or all of them.
+
+    In a full run each layer follows those that it reads, and layers that don't need each other overlap.
+    """
     if layer not in ("all", *LAYERS):
         raise ValueError(f"unknown layer {layer!r}; choose 'all' or one of {', '.join(LAYERS)}")
-    chosen = LAYERS if layer == "all" else (layer,)
-    if "bronze" in chosen and inputs.open_logs is None:
+    if layer in ("all", "bronze") and inputs.open_logs is None:
         raise ValueError("the bronze layer needs log files")
     builders = {
         "bronze": lambda: build_bronze(warehouse, inputs.open_logs(first_files)),
@@ -57,13 +58,23 @@ def run(
         "reports": lambda: build_reports(warehouse),
         "export": lambda: build_export(warehouse),
     }
+
+    def build(*names: str) -> None:
+        for name in names:
+            with scratch_scope(warehouse.spark):
+                builders[name]()
+
     warehouse.write(tables.VEHICLES, inputs.vehicles)
-    for name in chosen:
-        with scratch_scope(warehouse.spark):
-            builders[name]()
+    if layer != "all":
+        build(layer)
+        return
+    build("bronze")
+    together(warehouse.spark, partial(build, "quality"), partial(build, "silver", "gold"))
+    together(warehouse.spark, partial(build, "reports"), partial(build, "export"))
 
 
 def build_bronze(warehouse: Warehouse, logs: Logs) -> None:
+    """Write the typed pings, in their load order, and the quarantine."""
     together(
         warehouse.spark,
         lambda: warehouse.write(tables.BRONZE, landing.with_load_order(landing.land(logs.lines), logs.files)),
@@ -71,28 +82,27 @@ def build_bronze(warehouse: Warehouse, logs: Logs) -> None:
     )
 
 
-def read_bronze(warehouse: Warehouse, months: set[int] | None = None) -> DataFrame:
+def read_bronze(warehouse: Warehouse) -> DataFrame:
     """All landed pings and late deliveries, with their load order in `load_seq`."""
-    pings = warehouse.read(tables.BRONZE, months)
+    pings = warehouse.read(tables.BRONZE)
     if "load_seq" not in pings.columns:
         # A stream lands files in any order, so their load order is only settled when they are read.
-        files = warehouse.read(tables.BRONZE).groupBy("file_path").agg(*named({"last_line_no": "max(line_no)"}))
-        pings = landing.with_load_order(pings, materialize(files))
+        pings = landing.with_load_order(pings, list_files(pings))
     if warehouse.has(tables.DELIVERIES):
-        pings = pings.unionByName(warehouse.read(tables.DELIVERIES, months), allowMissingColumns=True)
+        pings = pings.unionByName(warehouse.read(tables.DELIVERIES), allowMissingColumns=True)
     return pings
 
 
 def build_quality(warehouse: Warehouse, rules: DataFrame) -> None:
+    """Write the structural and dropout tables, the scorecard with its CSV copy, and the overall score."""
     pings = read_bronze(warehouse)
-    together(
+    checks = together(
         warehouse.spark,
+        lambda: profile_columns(pings, rules),
         lambda: warehouse.write(tables.STRUCTURAL, quality.structural_checks(pings)),
         lambda: warehouse.write(tables.DROPOUTS, dropout_runs(pings)),
     )
-    structural, dropouts = warehouse.read(tables.STRUCTURAL), warehouse.read(tables.DROPOUTS)
-    warehouse.write(tables.SCORECARD, quality.scorecard(profile_columns(pings, rules), structural, dropouts))
-    publish_score(warehouse)
+    publish_score(warehouse, warehouse.write(tables.SCORECARD, quality.scorecard(*checks)))
 
 
 def profile_columns(pings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -101,17 +111,17 @@ def profile_columns(pings: DataFrame, rules: DataFrame) -> DataFrame:
     return quality.column_checks(pings, columns, rules_for(rules, columns))
 
 
-def publish_score(warehouse: Warehouse) -> None:
+def publish_score(warehouse: Warehouse, card: DataFrame) -> None:
     """Derive the overall score and the CSV copy from the stored scorecard."""
-    card = warehouse.read(tables.SCORECARD)
     together(
         warehouse.spark,
         lambda: warehouse.write(tables.SCORE, quality.overall_score(card)),
-        lambda: warehouse.write_csv(f"csv/{tables.SCORECARD.name}", card, [*quality.PER_FILE, *quality.CHECK]),
+        lambda: warehouse.write_csv(tables.as_csv(tables.SCORECARD), card, [*quality.PER_FILE, *quality.CHECK]),
     )
 
 
 def build_silver(warehouse: Warehouse, gap_ms: int = sessions.DEFAULT_GAP_MS) -> None:
+    """Write the cleaned pings, their sessions, and the comparison with the recorded trips."""
     write_silver_pings(warehouse, gap_ms)
     warehouse.write(tables.TRIPS, sessions.validate_trips(write_sessions(warehouse)))
 
@@ -125,6 +135,7 @@ def write_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def build_gold(warehouse: Warehouse) -> None:
+    """Write the energy and the cabin climate of every plug-in session, and the band table of each."""
     silver, plugins = warehouse.read(tables.SILVER), plugin_vehicles(warehouse.read(tables.VEHICLES))
     together(
         warehouse.spark,
@@ -135,7 +146,7 @@ def build_gold(warehouse: Warehouse) -> None:
 
 def write_efficiency(warehouse: Warehouse, session_energy: DataFrame) -> DataFrame:
     bands = warehouse.write(tables.EFFICIENCY, energy.efficiency_by_temp(session_energy))
-    warehouse.write_csv(f"csv/{tables.EFFICIENCY.name}", bands, ["temp_band"])
+    warehouse.write_csv(tables.as_csv(tables.EFFICIENCY), bands, ["temp_band"])
     return bands
 
 
@@ -165,17 +176,18 @@ def build_reports(warehouse: Warehouse) -> list[str]:
 
 
 def build_export(warehouse: Warehouse) -> None:
+    """Write the flat session table and its four companion tables for dashboards."""
     read = warehouse.read
     companions = (tables.VEHICLES, tables.SCORECARD, tables.EFFICIENCY, tables.HVAC)
-    exports = {tables.served(table.name): partial(read, table) for table in companions}
+    exports = {tables.served(table): partial(read, table) for table in companions}
     exports[tables.FLAT_SESSIONS] = lambda: flat_sessions(
         read(tables.SESSIONS), read(tables.VEHICLES), read(tables.ENERGY)
     )
     _write_all(warehouse, exports)
 
 
-def _write_all(warehouse: Warehouse, contents: dict[Table, Callable[[], DataFrame]]) -> None:
-    def write(table: Table) -> None:
+def _write_all(warehouse: Warehouse, contents: dict[str, Callable[[], DataFrame]]) -> None:
+    def write(table: str) -> None:
         warehouse.write(table, contents[table]())
 
     together(warehouse.spark, *(partial(write, table) for table in contents))

@@ -16,28 +16,19 @@ from voltrail.operators.fleet import plugin_vehicles
 from voltrail.plans import layers, tables
 from voltrail.plans.concurrency import together
 from voltrail.scaling.joins import Lookup
-from voltrail.sources.scratch import materialize, scratch_scope
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.scratch import scratch_scope
+from voltrail.sources.warehouse import Warehouse
 
 # Deliveries are numbered from here at least, which keeps them last even if bronze is landed again.
 _FIRST_LATE_SEQ = 2**62
 
 
 @dataclass(frozen=True)
-class Touched:
-    """The trips or files that a delivery changes, and the months that hold their rows."""
+class RebuiltTrips:
+    """The `keys` of the trips that a delivery touched, and all their `silver` pings as they are stored now."""
 
-    warehouse: Warehouse
     keys: Lookup
-    months: set[int]
-
-    def rows_of(self, stored: DataFrame) -> DataFrame:
-        return self.keys.join(stored, "left_semi", is_stored=True)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Swap their rows in a table and return the whole table."""
-        self.warehouse.replace(table, rows, self.keys, self.months)
-        return self.warehouse.read(table)
+    silver: DataFrame
 
 
 def apply_delivery(
@@ -46,71 +37,83 @@ def apply_delivery(
     """Add a delivery to bronze and bring the quality, silver and gold layers up to date."""
     with scratch_scope(warehouse.spark):
         delivery = add_delivery(warehouse, pings, number)
-        refresh_quality(warehouse, delivery, rules)
-        refresh_gold(refresh_silver(warehouse, delivery, gap_ms))
+        together(
+            warehouse.spark,
+            lambda: refresh_quality(warehouse, delivery, rules),
+            lambda: refresh_gold(warehouse, refresh_silver(warehouse, delivery, gap_ms)),
+        )
 
 
 def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFrame:
     """Append pings to bronze, as loaded after the logs and all deliveries with a lower `number`.
 
-    Their `load_seq` keeps its order but is moved up. Adding a number again replaces that delivery.
+    Their `load_seq` keeps its order but is moved up. Adding a delivery again under its number changes nothing.
     """
     loaded = warehouse.read(tables.BRONZE)
     if warehouse.has(tables.DELIVERIES):
         loaded = loaded.unionByName(warehouse.read(tables.DELIVERIES, before_batch=number), allowMissingColumns=True)
     marked = loaded.unionByName(pings.selectExpr("load_seq", "true AS is_new"), allowMissingColumns=True)
-    last, first = marked.selectExpr(
-        "max(load_seq) FILTER (WHERE is_new IS NULL)", "min(load_seq) FILTER (WHERE is_new)"
-    ).first()
-    start = max(_FIRST_LATE_SEQ, (last or 0) + 1)
+    # Parquet's statistics answer this filter, so the landed pings themselves aren't read.
+    late = marked.where(f"is_new OR load_seq >= {_FIRST_LATE_SEQ}")
+    last, first = late.selectExpr("max(IF(is_new, NULL, load_seq))", "min(IF(is_new, load_seq, NULL))").first()
+    start = _FIRST_LATE_SEQ if last is None else last + 1
     moved_up = pings.withColumn("load_seq", F.col("load_seq") - (first or 0) + start)
     return warehouse.append(tables.DELIVERIES, moved_up, number)
 
 
 def refresh_quality(warehouse: Warehouse, delivery: DataFrame, rules: DataFrame) -> None:
     """Score the files that a stored delivery names again."""
-    files = Touched(warehouse, Lookup.of_keys(delivery, quality.PER_FILE), tables.BRONZE.months_of(delivery))
-    pings = files.rows_of(layers.read_bronze(warehouse, files.months))
+    bronze, files = layers.read_bronze(warehouse), Lookup.of_keys(delivery, quality.PER_FILE)
+    pings = files.matching(_between_files_of(delivery, bronze))
 
-    def check_structure() -> None:
+    def check_structure() -> DataFrame:
         # A ping is out of order relative to its trip's previous one, which may lie in any other file.
-        related = Lookup.of_keys(pings, TRIP).narrow(layers.read_bronze(warehouse))
-        files.replace(tables.STRUCTURAL, files.keys.join(quality.structural_checks(related), "left_semi"))
+        related = Lookup.of_keys(pings, TRIP).narrow(bronze)
+        return warehouse.replace(tables.STRUCTURAL, files.join(quality.structural_checks(related), "left_semi"), files)
 
-    together(warehouse.spark, check_structure, lambda: files.replace(tables.DROPOUTS, dropout_runs(pings)))
-    structural, dropouts = (files.rows_of(warehouse.read(table)) for table in (tables.STRUCTURAL, tables.DROPOUTS))
-    files.replace(tables.SCORECARD, quality.scorecard(layers.profile_columns(pings, rules), structural, dropouts))
-    layers.publish_score(warehouse)
+    columns, structural, dropouts = together(
+        warehouse.spark,
+        lambda: layers.profile_columns(pings, rules),
+        check_structure,
+        lambda: warehouse.replace(tables.DROPOUTS, dropout_runs(pings), files),
+    )
+    card = quality.scorecard(columns, files.matching(structural), files.matching(dropouts))
+    layers.publish_score(warehouse, warehouse.replace(tables.SCORECARD, card, files))
 
 
-def refresh_silver(warehouse: Warehouse, delivery: DataFrame, gap_ms: int = sessions.DEFAULT_GAP_MS) -> Touched:
-    """Rebuild the trips that a stored delivery names, and return them."""
-    warehouse.recover(tables.SESSIONS)
-    keys = Lookup.of_keys(delivery, TRIP)
+def refresh_silver(warehouse: Warehouse, delivery: DataFrame, gap_ms: int = sessions.DEFAULT_GAP_MS) -> RebuiltTrips:
+    """Rebuild the trips that a stored delivery names, with the gap that silver was built with."""
+    for table in (tables.SILVER, tables.SESSIONS, tables.TRIPS):
+        warehouse.compact(table, if_due=True)
+    trips = Lookup.of_keys(delivery, TRIP)
     # The session table tells in which files the kept pings of those trips lie.
-    known = keys.join(warehouse.read(tables.SESSIONS), "left_semi", is_stored=True)
-    months = tables.SILVER.months_of(known.select("source_file").union(delivery.select("source_file")))
-    trips = Touched(warehouse, keys, months)
+    files = trips.matching(warehouse.read(tables.SESSIONS)).select("source_file").union(delivery.select("source_file"))
+    pings = trips.matching(_between_files_of(files, layers.read_bronze(warehouse)))
 
-    silver = materialize(sessions.silver_pings(trips.rows_of(layers.read_bronze(warehouse, months)), gap_ms))
-    summaries = sessions.summarise_sessions(silver)
-    together(
-        warehouse.spark,
-        lambda: trips.replace(tables.SILVER, silver),
-        lambda: trips.replace(tables.SESSIONS, summaries),
-        lambda: trips.replace(tables.TRIPS, sessions.validate_trips(summaries)),
-    )
-    return trips
+    silver = warehouse.patch(tables.SILVER, sessions.silver_pings(pings, gap_ms), trips)
+    summaries = warehouse.patch(tables.SESSIONS, sessions.summarise_sessions(silver), trips)
+    warehouse.patch(tables.TRIPS, sessions.validate_trips(summaries), trips)
+    return RebuiltTrips(trips, silver)
 
 
-def refresh_gold(trips: Touched) -> None:
+def refresh_gold(warehouse: Warehouse, trips: RebuiltTrips) -> None:
     """Account for rebuilt trips again. The band tables follow from the stored sessions, without the pings."""
-    warehouse = trips.warehouse
-    silver = trips.rows_of(warehouse.read(tables.SILVER, trips.months))
+
+    def patched(table: str, rows: DataFrame) -> DataFrame:
+        warehouse.compact(table, if_due=True)
+        warehouse.patch(table, rows, trips.keys)
+        return warehouse.read(table)
+
     plugins = plugin_vehicles(warehouse.read(tables.VEHICLES))
-    drives, climate = energy.session_energy(silver, plugins), energy.session_climate(silver, plugins)
+    drives, climate = energy.session_energy(trips.silver, plugins), energy.session_climate(trips.silver, plugins)
     together(
         warehouse.spark,
-        lambda: layers.write_efficiency(warehouse, trips.replace(tables.ENERGY, drives)),
-        lambda: layers.write_hvac(warehouse, trips.replace(tables.CLIMATE, climate)),
+        lambda: layers.write_efficiency(warehouse, patched(tables.ENERGY, drives)),
+        lambda: layers.write_hvac(warehouse, patched(tables.CLIMATE, climate)),
     )
+
+
+def _between_files_of(named: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Bronze from the first to the last file in `named`. It is stored file by file, so Parquet skips the rest."""
+    first, last = named.selectExpr("min(source_file)", "max(source_file)").first()
+    return bronze.where(F.col("source_file").between(first, last))

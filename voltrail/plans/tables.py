@@ -1,45 +1,48 @@
-"""The tables that the batch jobs keep in a warehouse."""
+"""The names of the tables that the batch jobs keep in a warehouse."""
 
-from voltrail.functions.times import file_month
-from voltrail.sources.warehouse import Table
+VEHICLES = "vehicle_dimension"
 
-_FILE_MONTH = file_month("source_file")
+BRONZE = "bronze_pings"
+QUARANTINE = "bronze_quarantine"
+DELIVERIES = "bronze_deliveries"
+CORRECTED = "corrected_pings"
 
-VEHICLES = Table("vehicle_dimension")
+STRUCTURAL = "structural_checks"
+DROPOUTS = "dropout_runs"
+SCORECARD = "quality_scorecard"
+SCORE = "quality_score"
 
-BRONZE = Table("bronze_pings", _FILE_MONTH)
-QUARANTINE = Table("bronze_quarantine")
-DELIVERIES = Table("bronze_deliveries", _FILE_MONTH)
-CORRECTED = Table("corrected_pings", _FILE_MONTH)
+SILVER = "silver_pings"
+SESSIONS = "silver_sessions"
+TRIPS = "trip_validation"
 
-STRUCTURAL = Table("structural_checks")
-DROPOUTS = Table("dropout_runs")
-SCORECARD = Table("quality_scorecard")
-SCORE = Table("quality_score")
+ENERGY = "gold_session_energy"
+CLIMATE = "gold_session_climate"
+EFFICIENCY = "efficiency_by_temp"
+HVAC = "hvac_by_temp"
 
-SILVER = Table("silver_pings", _FILE_MONTH)
-SESSIONS = Table("silver_sessions", _FILE_MONTH)
-TRIPS = Table("trip_validation")
+SCOOTER_HEALTH = "scooter_health"
+RIDES = "scooter_rides"
+RIDE_ENERGY = "scooter_ride_energy"
+BOOKING_CHECKS = "ride_validation"
 
-ENERGY = Table("gold_session_energy", _FILE_MONTH)
-CLIMATE = Table("gold_session_climate")
-EFFICIENCY = Table("efficiency_by_temp")
-HVAC = Table("hvac_by_temp")
+# The tables that grow with the fleet, which a late delivery patches rather than rewrites.
+PATCHED = (SILVER, SESSIONS, TRIPS, ENERGY, CLIMATE, CORRECTED)
 
-SCOOTER_HEALTH = Table("scooter_health")
-RIDES = Table("scooter_rides")
-RIDE_ENERGY = Table("scooter_ride_energy")
-BOOKING_CHECKS = Table("ride_validation")
 
-
-def report(name: str) -> Table:
+def report(name: str) -> str:
     """The dataset behind a chart."""
-    return Table(f"reports/{name}")
+    return f"reports/{name}"
 
 
-def served(name: str) -> Table:
+def served(name: str) -> str:
     """A table that is exported for dashboards."""
-    return Table(f"serving/{name}")
+    return f"serving/{name}"
+
+
+def as_csv(name: str) -> str:
+    """The CSV copy of a table."""
+    return f"csv/{name}"
 
 
 FLAT_SESSIONS = served("sessions")

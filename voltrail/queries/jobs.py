@@ -1,20 +1,21 @@
 """Whole runs over a warehouse: all layers, one layer at a time, and updates after a late delivery."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.functions.rows import text
+from voltrail.functions.rows import named, text
 from voltrail.plans import corrections, layers, refresh, tables
 from voltrail.plans.concurrency import together
 from voltrail.queries import energy, fleet, landing, quality, sessions
 from voltrail.queries.sessions import warehouse_on_pings
 from voltrail.scaling.joins import Lookup
-from voltrail.sources.inputs import read_table, read_vehicles
+from voltrail.sources.inputs import read_as_stored, read_table, read_vehicles
 from voltrail.sources.logs import logs_from_table
 from voltrail.sources.scratch import materialize
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
 
 _LAYER_TABLES = (
     *(tables.VEHICLES, tables.STRUCTURAL, tables.DROPOUTS, tables.SCORECARD, tables.SCORE),
@@ -22,6 +23,10 @@ _LAYER_TABLES = (
 )
 
 
+class _DrillStop(Exception):
+    """Breaks off a run on purpose."""
+
+
 def warehouse_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every layer, from the raw logs and sheets to the export, and return the headline table."""
     warehouse = Warehouse(spark, out_dir)
@@ -33,15 +38,21 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def layer_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A recovery drill: run the layers one by one, break off a silver run, recover, and count every table."""
-    warehouse = warehouse_on_pings(spark, data_dir, out_dir)
+
+    def stop_after_pings(table: str) -> None:
+        if table == tables.SILVER:
+            raise _DrillStop
+
+    bronze = {tables.BRONZE: read_as_stored(spark, data_dir, "pings")}
+    warehouse = Warehouse(spark, out_dir, external=bronze)
     inputs = layers.Inputs(read_vehicles(spark, data_dir), read_table(spark, data_dir, "range_rules"))
     for layer in ("quality", "silver", "gold"):
         layers.run(warehouse, inputs, layer)
-    # This is as far as a silver run gets if it stops after its first table.
-    layers.write_silver_pings(warehouse)
+    with suppress(_DrillStop):
+        layers.run(Warehouse(spark, warehouse.root, external=bronze, after_write=stop_after_pings), inputs, "silver")
     for layer in ("silver", "gold"):
         layers.run(warehouse, inputs, layer)
-    return _row_counts(warehouse, "table_name", {table.name: table for table in _LAYER_TABLES})
+    return _row_counts(warehouse, "table_name", {table: table for table in _LAYER_TABLES})
 
 
 def sessions_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +71,7 @@ def report_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def upsert_resent_pings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a later delivery of corrected and missing pings into the stored pings."""
-    warehouse = Warehouse(spark, out_dir, by_month=True)
+    warehouse = Warehouse(spark, out_dir)
     corrections.store_pings(warehouse, read_table(spark, data_dir, "pings"))
     corrections.merge_delivery(warehouse, read_table(spark, data_dir, "resent_pings"))
     return warehouse.read(tables.CORRECTED)
@@ -76,7 +87,7 @@ def refresh_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def refresh_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the silver layer, then rebuild only the trips that a late delivery touches."""
-    warehouse = warehouse_on_pings(spark, data_dir, out_dir, by_month=True)
+    warehouse = warehouse_on_pings(spark, data_dir, out_dir)
     layers.build_silver(warehouse)
     trips = refresh.refresh_silver(warehouse, _deliver(warehouse, data_dir)).keys
     marks = Lookup(trips.rows.selectExpr("*", "true AS trip_touched"), trips.keys)
@@ -85,11 +96,15 @@ def refresh_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def refresh_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build silver and gold, carry a late delivery through them, and show how the headline table moved."""
-    warehouse = warehouse_on_pings(spark, data_dir, out_dir, by_month=True)
-    _build_silver_and_gold(warehouse, data_dir)
+    warehouse = warehouse_on_pings(spark, data_dir, out_dir)
+    # An earlier run may have left its delivery in the folder; the figures from before must not include it.
+    pings = warehouse.read(tables.BRONZE)
+    first_load = Warehouse(spark, warehouse.root, external={tables.BRONZE: pings, tables.DELIVERIES: pings.limit(0)})
+    _build_silver_and_gold(first_load, data_dir)
+
     earlier = ("temp_band", "n_sessions AS n_sessions_before", "avg_wh_per_km AS avg_wh_per_km_before")
     before = materialize(warehouse.read(tables.EFFICIENCY).selectExpr(*earlier))
-    refresh.refresh_gold(refresh.refresh_silver(warehouse, _deliver(warehouse, data_dir)))
+    refresh.refresh_gold(warehouse, refresh.refresh_silver(warehouse, _deliver(warehouse, data_dir)))
     return warehouse.read(tables.EFFICIENCY).join(before, "temp_band", "left").fillna({"n_sessions_before": 0})
 
 
@@ -104,21 +119,23 @@ def _built_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None) -> W
 
 
 def _build_silver_and_gold(warehouse: Warehouse, data_dir: str) -> None:
-    warehouse.write(tables.VEHICLES, read_vehicles(warehouse.spark, data_dir))
-    layers.build_silver(warehouse)
+    together(
+        warehouse.spark,
+        lambda: warehouse.write(tables.VEHICLES, read_vehicles(warehouse.spark, data_dir)),
+        lambda: layers.build_silver(warehouse),
+    )
     layers.build_gold(warehouse)
 
 
 def _deliver(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return refresh.add_delivery(warehouse, read_table(warehouse.spark, data_dir, "resent_pings"), number=1)
+    return refresh.add_delivery(warehouse, read_as_stored(warehouse.spark, data_dir, "resent_pings"), number=1)
 
 
-def _row_counts(warehouse: Warehouse, label: str, stored: Mapping[str, Table]) -> DataFrame:
-    counts = (
-        warehouse.read(table).selectExpr(f"{text(name)} AS {label}", "count(*) AS n_rows")
-        for name, table in stored.items()
-    )
-    return reduce(DataFrame.union, counts)
+def _row_counts(warehouse: Warehouse, label: str, stored: Mapping[str, str]) -> DataFrame:
+    # Each name starts with a row that counts for nothing, so that an empty table is listed too.
+    names = warehouse.spark.sql(f"SELECT explode(array({', '.join(map(text, stored))})) AS {label}, 0L AS n_rows")
+    rows = (warehouse.read(table).selectExpr(text(name), "1L") for name, table in stored.items())
+    return reduce(DataFrame.union, rows, names).groupBy(label).agg(*named({"n_rows": "sum(n_rows)"}))
 
 
 def _row_counts_sql(label: str, **statements: str) -> str:

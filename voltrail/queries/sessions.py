@@ -7,13 +7,13 @@ from voltrail.operators import dropouts, reports, sessions
 from voltrail.operators.cleaning import one_per_key
 from voltrail.plans import layers, tables
 from voltrail.queries.sql import decimal_round, km_from_previous, within
-from voltrail.sources.inputs import read_table
+from voltrail.sources.inputs import read_as_stored, read_table
 from voltrail.sources.warehouse import Warehouse
 
 
-def warehouse_on_pings(spark: SparkSession, data_dir: str, out_dir: str | None, by_month: bool = False) -> Warehouse:
+def warehouse_on_pings(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     """A warehouse whose bronze table is the data folder's `pings`."""
-    return Warehouse(spark, out_dir, external={tables.BRONZE: read_table(spark, data_dir, "pings")}, by_month=by_month)
+    return Warehouse(spark, out_dir, external={tables.BRONZE: read_as_stored(spark, data_dir, "pings")})
 
 
 def unstored_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Backfills: each query replays stored history through a streaming job and returns the table that it keeps."""
+"""The streaming jobs on a schedule: each query catches up with its input and returns the table that it keeps.
+
+With the same `out_dir`, a later call starts from the checkpoint there and reads only the files added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.functions.times import epoch_us
-from voltrail.model import SCOOTER_SIGNALS
-from voltrail.operators.quality import logged_columns
+from voltrail.model import LOGGED, SCOOTER_SIGNALS
 from voltrail.plans.tables import BRONZE
 from voltrail.queries.scooters import first_copies_sql, rides_sql
 from voltrail.queries.sql import readings
@@ -12,70 +13,65 @@ from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming import alerts, bookings, dedup, landing, monitors, rides
-from voltrail.streaming.sources import Replay, backfill
+from voltrail.streaming.sinks import catch_up
+from voltrail.streaming.sources import watch_table
 
 
 def stream_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land whole log files as they appear, in no particular order, each exactly once."""
-    lines, warehouse = Replay(read_table(spark, data_dir, "log_lines"), "hash(file_path)"), Warehouse(spark, out_dir)
-    backfill(landing.land_lines(lines.stream, warehouse), lines)
+    warehouse = Warehouse(spark, out_dir)
+    catch_up(landing.land_lines(watch_table(spark, data_dir, "log_lines"), warehouse))
     return warehouse.read(BRONZE)
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each file's null rates and range violations current while pings stream in."""
-    pings, warehouse = Replay(read_table(spark, data_dir, "pings"), "load_seq"), Warehouse(spark, out_dir)
-    rules = rules_for(read_table(spark, data_dir, "range_rules"), logged_columns(pings.stream))
-    backfill(monitors.keep_scorecard(pings.stream, warehouse, rules), pings)
+    warehouse, rules = Warehouse(spark, out_dir), rules_for(read_table(spark, data_dir, "range_rules"), LOGGED)
+    catch_up(monitors.keep_scorecard(watch_table(spark, data_dir, "pings"), warehouse, rules))
     return warehouse.read(monitors.SCORECARD)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn at-least-once scooter messages into a table with each ping once."""
-    messages, warehouse = _messages(spark, data_dir), Warehouse(spark, out_dir)
-    backfill(dedup.keep_first_copies(messages.stream, warehouse), messages)
+    warehouse = Warehouse(spark, out_dir)
+    catch_up(dedup.keep_first_copies(watch_table(spark, data_dir, "scooter_pings", in_order=True), warehouse))
     return warehouse.read(dedup.FIRST_COPIES).drop("event_day")
 
 
 def stream_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild scooter rides from out-of-order messages, setting aside those over an hour late."""
-    messages, warehouse = _messages(spark, data_dir, epoch_us("received_at")), Warehouse(spark, out_dir)
-    backfill(rides.keep_rides(messages.stream, warehouse), messages)
+    warehouse = Warehouse(spark, out_dir)
+    catch_up(rides.keep_rides(watch_table(spark, data_dir, "scooter_pings", in_order=True), warehouse))
     return rides.read_rides(warehouse)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily counts of late, out-of-range and position-less scooter messages per region."""
-    messages, warehouse = _messages(spark, data_dir), Warehouse(spark, out_dir)
-    rules = rules_for(read_table(spark, data_dir, "range_rules"), SCOOTER_SIGNALS)
-    backfill(monitors.keep_daily_quality(messages.stream, warehouse, rules), messages)
+    warehouse, rules = Warehouse(spark, out_dir), rules_for(read_table(spark, data_dir, "range_rules"), SCOOTER_SIGNALS)
+    catch_up(monitors.keep_daily_quality(watch_table(spark, data_dir, "scooter_pings"), warehouse, rules))
     return warehouse.read(monitors.DAILY_QUALITY)
 
 
 def stream_dropout_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise one alert as soon as a scooter's sensor has been silent for five messages in a row."""
-    messages, warehouse = _messages(spark, data_dir), Warehouse(spark, out_dir)
-    backfill(alerts.raise_dropout_alerts(messages.stream, warehouse), messages)
+    warehouse = Warehouse(spark, out_dir)
+    catch_up(alerts.raise_dropout_alerts(watch_table(spark, data_dir, "scooter_pings", in_order=True), warehouse))
     return warehouse.read(alerts.ALERTS)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each scooter's latest known position, charge and firmware."""
-    messages, warehouse = _messages(spark, data_dir), Warehouse(spark, out_dir)
-    backfill(monitors.keep_latest_state(messages.stream, warehouse), messages)
+    warehouse = Warehouse(spark, out_dir)
+    catch_up(monitors.keep_latest_state(watch_table(spark, data_dir, "scooter_pings"), warehouse))
     return warehouse.read(monitors.LATEST_STATE)
 
 
 def stream_booking_pings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach scooter messages to the bookings that they fall into, with both arriving as streams."""
-    messages, warehouse = _messages(spark, data_dir), Warehouse(spark, out_dir, by_month=True)
-    booked = Replay(read_table(spark, data_dir, "app_rides"), epoch_us("started_at"))
-    backfill(bookings.keep_booking_pings(messages.stream, booked.stream, warehouse), messages, booked)
-    return warehouse.read(bookings.BOOKING_PINGS).drop("started_at")
-
-
-def _messages(spark: SparkSession, data_dir: str, order: str = "ingest_seq") -> Replay:
-    return Replay(read_table(spark, data_dir, "scooter_pings"), order)
+    warehouse = Warehouse(spark, out_dir)
+    messages, booked = watch_table(spark, data_dir, "scooter_pings"), watch_table(spark, data_dir, "app_rides")
+    catch_up(bookings.keep_booking_pings(messages, booked, warehouse))
+    return warehouse.read(bookings.BOOKING_PINGS)
 
 
 FIRST_COPIES_SQL = first_copies_sql("scooter_pings")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.rows import quoted
 from voltrail.scaling.hot_keys import HotKeys, find_hot_keys
+from voltrail.scaling.sizes import has_small_input
 from voltrail.settings import max_broadcast_rows, shuffle_partitions
 from voltrail.sources.scratch import materialize
 
@@ -21,19 +22,25 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 class Lookup:
     """A narrow table of unknown size, to be joined on `keys` to facts in which any key may be hot.
 
-    The table is counted once, unless the caller knows that it has `at_most` so many rows. A small one is
-    broadcast. A large one is joined by shuffle, with the facts of hot keys salted. Null matches null.
+    The table is counted once, unless the caller knows that it has `at_most` so many rows or it is drawn from
+    small files. A small table is broadcast. A large one is joined by shuffle, with the facts of hot keys
+    salted. Null matches null.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None):
         self.rows = rows
         self.keys = tuple(keys)
-        self.is_small = (rows.count() if at_most is None else at_most) <= max_broadcast_rows(rows.sparkSession)
+        limit = max_broadcast_rows(rows.sparkSession)
+        if at_most is None:
+            self.is_small = has_small_input(rows) or rows.count() <= limit
+        else:
+            self.is_small = at_most <= limit
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """The distinct `keys` of `rows`, stored for several uses."""
-        return cls(materialize(rows.select(*keys).distinct()), keys)
+        """The distinct `keys` of `rows`, for several uses."""
+        distinct = rows.select(*keys).distinct()
+        return cls(distinct if has_small_input(rows) else materialize(distinct), keys)
 
     def join(self, facts: DataFrame, how: str = "inner", *, is_stored: bool = False) -> DataFrame:
         """Join `facts` to the table; `how` is inner, left, left_semi or left_anti.
@@ -46,6 +53,10 @@ class Lookup:
         hot = find_hot_keys(facts, self.keys)
         return join_keys(facts, self.rows, self.keys, how) if hot is None else self._salted_join(facts, hot, how)
 
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """The rows of a stored table that have a partner."""
+        return self.join(stored, "left_semi", is_stored=True)
+
     def narrow(self, facts: DataFrame) -> DataFrame:
         """Drop the facts without a partner early if that takes no shuffle; else leave them to a later join."""
         return self.join(facts, "left_semi") if self.is_small else facts

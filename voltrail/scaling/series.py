@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named, quoted
 from voltrail.scaling.hot_keys import find_hot_keys
-from voltrail.scaling.joins import join_keys
+from voltrail.scaling.joins import Lookup, join_keys
+from voltrail.scaling.sizes import has_small_input
 from voltrail.settings import hot_key_rows, shuffle_partitions
 from voltrail.sources.scratch import materialize
 
@@ -76,19 +77,20 @@ class SlicedWindows(Windows):
         # twice that of an end, so windowing just those rows as one series gives it the right values.
         reach = max(abs(shift.by) for shift in shifts.values())
         probes = {f"_probe_{n}": Shift("true", by * reach) for n, by in enumerate((-2, -1, 1, 2))}
-        probed = super().shifted(rows, {**shifts, **probes})
-        is_inner, is_deep = "(_probe_1 AND _probe_2) IS NOT NULL", "(_probe_0 AND _probe_3) IS NOT NULL"
-        seams = probed.where(f"NOT {is_deep}").drop(*shifts)
-        mended = Windows(self._keys, ["_position"]).shifted(seams, shifts).where(f"NOT {is_inner}")
-        return probed.where(is_inner).unionByName(mended).drop(*probes)
+        seams = super().shifted(rows, probes).where("(_probe_0 AND _probe_3) IS NULL")
+        mended = Windows(self._keys, ["_position"]).shifted(seams, shifts).where("(_probe_1 AND _probe_2) IS NULL")
+        mends = Lookup(materialize(mended.select("_position", F.struct(*shifts).alias("_mend"))), ["_position"])
+        joined = mends.join(super().shifted(rows, shifts), "left")
+        values = {name: F.expr(f"IF(_mend IS NULL, {name}, _mend.{name})") for name in shifts}
+        return joined.withColumns(values).drop("_mend")
 
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
         slices = [*self._keys, "_slice"]
         subtotals = rows.groupBy(*slices).agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
         through = Windows(self._keys, ["_slice"]).running_totals(subtotals, {f"_to_{name}": name for name in amounts})
         before = {f"_before_{name}": f"_to_{name} - {name}" for name in amounts}
-        offsets = F.broadcast(through.select(*slices, *named(before)))
-        joined = join_keys(super().running_totals(rows, amounts), offsets, slices)
+        offsets = Lookup(materialize(through.select(*slices, *named(before))), slices)
+        joined = offsets.join(super().running_totals(rows, amounts))
         return joined.withColumns({name: F.expr(f"{name} + _before_{name}") for name in amounts}).drop(*before)
 
 
@@ -110,6 +112,8 @@ class Series:
         more than once, so it should be cheap to read.
         """
         plain = Windows(self.keys, self.order)
+        if has_small_input(rows):
+            return _run(steps, rows, plain)
         if not self.keys:
             n_rows = rows.count()
             is_hot = n_rows > hot_key_rows(rows.sparkSession)

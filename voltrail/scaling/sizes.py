@@ -1,0 +1,16 @@
+"""What is known about the size of a DataFrame without running a job."""
+
+from pyspark.sql import DataFrame
+
+from voltrail.settings import small_input_bytes
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` is computed from, before any filter; enormous where Spark doesn't know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are, all together, a fraction of what one task normally reads."""
+    return input_bytes(rows) <= small_input_bytes(rows.sparkSession)

@@ -2,8 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+SMALL_INPUT_BYTES = "spark.voltrail.smallInputBytes"
 HOT_KEY_ROWS = "spark.voltrail.hotKeyRows"
 MAX_BROADCAST_ROWS = "spark.voltrail.maxBroadcastRows"
+MAX_PATCHES = "spark.voltrail.maxPatches"
+MAX_BATCH_BYTES = "spark.voltrail.maxBatchBytes"
+
+
+def small_input_bytes(spark: SparkSession) -> int:
+    """Bytes of stored input up to which rows need neither a search for hot keys nor a count to be broadcast."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -16,5 +24,15 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def max_patches(spark: SparkSession) -> int:
+    """Patches that a stored table may gather before the next update folds them into it."""
+    return int(spark.conf.get(MAX_PATCHES, "32"))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """Bytes of waiting files that a stream takes into one batch."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(2**40)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,25 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail import model
+from voltrail.model import INPUT_SCHEMAS
 from voltrail.sources.sheets import conform_sheets
 
-# Ping tables are absent on purpose: the quality checks cover whatever columns they were stored with.
-_DECLARED_SCHEMAS = {
-    "log_lines": model.LOG_LINE_SCHEMA,
-    "range_rules": model.RULE_SCHEMA,
-    "fuel_vehicles": model.FUEL_SHEET_SCHEMA,
-    "plugin_vehicles": model.PLUGIN_SHEET_SCHEMA,
-    "scooter_pings": model.MESSAGE_SCHEMA,
-    "app_rides": model.BOOKING_SCHEMA,
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.read
-    if name in _DECLARED_SCHEMAS:
-        reader = reader.schema(_DECLARED_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    """An input table under its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with whatever columns it has, so that the quality checks cover a new signal unasked."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

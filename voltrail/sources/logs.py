@@ -33,12 +33,17 @@ def weekly_only(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").endswith(WEEKLY_SUFFIX))
 
 
+def list_files(lines: DataFrame) -> DataFrame:
+    """The `files` of `Logs` for any rows that have a `file_path` and a `line_no`."""
+    return materialize(lines.groupBy("file_path").agg(*named({"last_line_no": "max(line_no)"})))
+
+
 def logs_from_table(lines: DataFrame, first_files: int | None = None) -> Logs:
     """The weekly files in a table of numbered lines; with `first_files`, only that many, in path order."""
     lines = weekly_only(lines)
     if first_files is not None:
         lines = _of_first_files(lines, lines.select("file_path").distinct(), first_files)
-    return Logs(lines, materialize(lines.groupBy("file_path").agg(*named({"last_line_no": "max(line_no)"}))))
+    return Logs(lines, list_files(lines))
 
 
 def logs_from_text(spark: SparkSession, pattern: str, first_files: int | None = None) -> Logs:

@@ -1,18 +1,19 @@
-"""A folder of plain Parquet tables in which every write can be repeated after a stop."""
+"""A folder of Parquet tables in which every write can be repeated after a stop."""
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltrail.scaling.joins import Lookup
+from voltrail.scaling.sizes import has_small_input
+from voltrail.settings import max_patches
 from voltrail.sources.files import Files
 from voltrail.sources.scratch import scratch_folder
 
-_MONTH = "month"
 _BATCH = "batch"
 
 
@@ -20,24 +21,12 @@ class IncompleteTable(RuntimeError):
     """A table was never written, or the run that was changing it stopped before the end."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """A stored table. Where it grows with the fleet, `month` is the SQL that files a row under yyyymm."""
-
-    name: str
-    month: str | None = None
-
-    def months_of(self, rows: DataFrame) -> set[int]:
-        """The months under which this table would file `rows`."""
-        return {month for (month,) in rows.selectExpr(self.month).distinct().collect()}
-
-
 class Warehouse:
     """The tables under `root` (by default a scratch folder), for one writer per table at a time.
 
-    A table's schema file is written after its data and so marks it as complete. `external` maps tables to
-    rows that are kept elsewhere and only read. With `by_month`, large tables are partitioned by month: that
-    costs a shuffle per write, and lets a later change read and rewrite only the months that it touches.
+    Data is always written before the small marker file that announces it, so what a stopped run leaves half
+    done is never read. `external` maps tables to rows that are kept elsewhere and only read. `after_write`
+    is told the name of each table that `write` has finished.
     """
 
     def __init__(
@@ -45,135 +34,157 @@ class Warehouse:
         spark: SparkSession,
         root: str | None = None,
         *,
-        external: Mapping[Table, DataFrame] | None = None,
-        by_month: bool = False,
+        external: Mapping[str, DataFrame] | None = None,
+        after_write: Callable[[str], None] | None = None,
     ):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._by_month = by_month
         self._external = dict(external or {})
+        self._after_write = after_write
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def has(self, table: Table) -> bool:
+    def has(self, table: str) -> bool:
         """Whether the table is there and complete."""
-        return table in self._external or self._complete_schema(table) is not None
+        return table in self._external or self._read_marker(self._schema_file(table)) is not None
 
-    def read(self, table: Table, months: Collection[int] | None = None, before_batch: int | None = None) -> DataFrame:
-        """A table's rows.
-
-        A table that is stored by month is read only in `months`; any other is read whole. `before_batch`
-        leaves out what `append` added from that batch on.
-        """
+    def read(self, table: str, before_batch: int | None = None) -> DataFrame:
+        """A table's rows with its patches applied. `before_batch` leaves out what was appended from that batch on."""
         if table in self._external:
             return self._external[table]
-        schema = self._complete_schema(table)
-        if schema is None:
-            raise IncompleteTable(f"{self.path(table.name)} is missing or incomplete; run the job that writes it")
-        rows = self.spark.read.schema(schema).parquet(self.path(table.name))
-        if months is not None and _MONTH in schema.names:
-            rows = rows.where(F.col(_MONTH).isin(sorted(months)))
+        rows = self._load(self.path(table), self._schema(table))
         if before_batch is not None:
             rows = rows.where(F.col(_BATCH) < before_batch)
-        return rows.drop(_MONTH, _BATCH)
+        return self._patched(table, rows.drop(_BATCH))
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
-        self._unmark(self._schema_file(table))
-        self._unmark(self._pending_file(table))
-        self._write_whole(table, _filed(table, rows) if self._by_month else rows)
-        return self.read(table)
+        self._clear_marker(self._pending_file(table))
+        self._overwrite(table, rows)
+        if self._after_write:
+            self._after_write(table)
+        return self._load(self.path(table), rows.schema)
 
     def write_csv(self, name: str, summary: DataFrame, order: Sequence[str]) -> None:
-        """Replace a folder of sorted CSV with a header. Spark writes a small summary as one file."""
+        """Replace a folder of sorted CSV with a header. A small stored summary becomes one file."""
+        in_order = summary.coalesce(1).sortWithinPartitions if has_small_input(summary) else summary.orderBy
         padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        summary.orderBy(*order).write.csv(self.path(name), mode="overwrite", header=True, escape='"', **padding)
+        in_order(*order).write.csv(self.path(name), mode="overwrite", header=True, escape='"', **padding)
 
-    def append(self, table: Table, rows: DataFrame, batch: int) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
         """Add a numbered batch of rows and return it as stored. Adding a batch again replaces it."""
-        rows = _filed(table, rows) if self._by_month else rows
-        folder = f"{self.path(table.name)}/{_BATCH}={batch}"
-        _save(rows, folder)
-        if not self.has(table):
-            self._files.write_text(self._schema_file(table), StructType(list(rows.schema)).add(_BATCH, "long").json())
-        return self.spark.read.schema(rows.schema).parquet(folder).drop(_MONTH)
-
-    def replace(self, table: Table, rows: DataFrame, scope: Lookup, months: Collection[int] | None = None) -> None:
-        """Swap the stored rows whose keys are in `scope` for `rows`.
-
-        If `months` holds all rows that go and come, only those partitions are rewritten. Their new content
-        is staged in full first, so a run that stops while overwriting them loses nothing: `recover`, or the
-        next `replace`, finishes its work.
+        is_new = not self.has(table)
+        if not is_new and _BATCH not in self._schema(table).names:
+            raise ValueError(f"{self.path(table)} was written whole, so batches can't be added to it")
+        stored = self._save(rows, f"{self.path(table)}/{_BATCH}={batch}")
+        if is_new:
+            self._write_marker(self._schema_file(table), _extended(rows.schema, {_BATCH: "long"}).jsonValue())
+        return stored
+
+    def replace(self, table: str, rows: DataFrame, scope: Lookup) -> DataFrame:
+        """Swap the stored rows whose keys are in `scope` for `rows` by rewriting the table, and return all of it."""
+        self._finish_rewrite(table)
+        self._rewrite(table, scope.join(self.read(table), "left_anti", is_stored=True).unionByName(rows))
+        return self.read(table)
+
+    def patch(self, table: str, rows: DataFrame, scope: Lookup) -> DataFrame:
+        """Like `replace`, for a table too large to rewrite for every change. Returns `rows` as stored.
+
+        Only the new rows and the keys that they replace are written, and `read` applies them. Other readers
+        of the folder see the change after `compact`. All patches of a table must have the same key columns.
         """
-        self.recover(table)
-        schema = self._complete_schema(table)
-        if schema is None:
-            self.write(table, rows)
-            return
-        is_by_month = _MONTH in schema.names
-        merged = scope.join(self.read(table, months), "left_anti", is_stored=True).unionByName(rows)
-        _save(_filed(table, merged) if is_by_month else merged, self._staging(table))
-        rewritten = sorted(months) if is_by_month and months is not None else None
-        change = {"schema": schema.jsonValue(), "months": rewritten}
-        self._files.write_text(self._pending_file(table), json.dumps(change))
-        self.recover(table)
-
-    def recover(self, table: Table) -> None:
-        """Publish the staged change of a table, if there is one."""
-        change = self._read_mark(self._pending_file(table))
-        if change is None:
-            return
-        staged = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(self._staging(table))
-        if change["months"] is None:
-            self._write_whole(table, staged)
-        else:
-            _save(staged, self.path(table.name), overwrite="dynamic")
-            for folder in (f"{_MONTH}={month}" for month in change["months"]):
-                target = f"{self.path(table.name)}/{folder}"
-                if self._files.exists(target) and not self._files.exists(f"{self._staging(table)}/{folder}"):
-                    _save(staged.drop(_MONTH).limit(0), target)
-        self._unmark(self._pending_file(table))
-
-    def _write_whole(self, table: Table, rows: DataFrame) -> None:
-        _save(rows, self.path(table.name))
-        self._files.write_text(self._schema_file(table), rows.schema.json())
-
-    def _complete_schema(self, table: Table) -> StructType | None:
-        described = self._read_mark(self._schema_file(table))
-        if described is None or self._read_mark(self._pending_file(table)) is not None:
-            return None
+        columns, number = self._schema(table).names, len(self._patch_keys(table))
+        removals = scope.rows.select(*scope.keys, F.lit(True).alias("_is_removal"))
+        change = rows.select(columns).unionByName(removals, allowMissingColumns=True)
+        stored = self._save(change.withColumn("_patch", F.lit(number)), self._patch_folder(table, number))
+        self._write_marker(f"{self._patch_folder(table, number)}/_keys.json", scope.keys)
+        return stored.where("_is_removal IS NULL").select(columns)
+
+    def compact(self, table: str, *, if_due: bool = False) -> None:
+        """Fold a table's patches into it; with `if_due`, only once they number more than `max_patches`."""
+        self._finish_rewrite(table)
+        if len(self._patch_keys(table)) > (max_patches(self.spark) if if_due else 0):
+            self._rewrite(table, self.read(table))
+
+    def _patched(self, table: str, base: DataFrame) -> DataFrame:
+        patches = self._patch_keys(table)
+        if not patches:
+            return base
+        folders = (self._patch_folder(table, number) for number in range(len(patches)))
+        schema = _extended(base.schema, {"_is_removal": "boolean", "_patch": "integer"})
+        changes, keys = self.spark.read.schema(schema).parquet(*folders), patches[0]
+        newest = changes.where("_is_removal").groupBy(keys).agg(F.max("_patch").alias("_newest"))
+        versions = base.unionByName(changes.where("_is_removal IS NULL"), allowMissingColumns=True)
+        current = Lookup(newest, keys).join(versions, "left", is_stored=True).where("_patch <=> _newest")
+        return current.select(base.columns)
+
+    def _patch_keys(self, table: str) -> list[list[str]]:
+        """The key columns of each complete patch of a table, oldest first."""
+        found = []
+        while keys := self._read_marker(f"{self._patch_folder(table, len(found))}/_keys.json"):
+            found.append(keys)
+        return found
+
+    def _rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace a table by rows that are computed from it. They are staged first, so a stop loses nothing."""
+        staging = f"staging/{uuid.uuid4().hex}"
+        rows.write.parquet(self.path(staging))
+        self._write_marker(self._pending_file(table), {"staging": staging, "schema": rows.schema.jsonValue()})
+        self._finish_rewrite(table)
+        self._files.discard(self.path(staging))
+
+    def _finish_rewrite(self, table: str) -> None:
+        pending = self._read_marker(self._pending_file(table))
+        if pending is not None:
+            self._overwrite(table, self._load(self.path(pending["staging"]), StructType.fromJson(pending["schema"])))
+            self._clear_marker(self._pending_file(table))
+
+    def _overwrite(self, table: str, rows: DataFrame) -> None:
+        self._clear_marker(self._schema_file(table))
+        rows.write.parquet(self.path(table), mode="overwrite")
+        self._write_marker(self._schema_file(table), rows.schema.jsonValue())
+
+    def _save(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(folder, mode="overwrite")
+        return self._load(folder, rows.schema)
+
+    def _load(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _schema(self, table: str) -> StructType:
+        described = self._read_marker(self._schema_file(table))
+        if described is None:
+            raise IncompleteTable(f"{self.path(table)} is missing or incomplete; run the job that writes it")
         return StructType.fromJson(described)
 
-    def _staging(self, table: Table) -> str:
-        return self.path(f"staging/{table.name}")
+    def _schema_file(self, table: str) -> str:
+        return self.path(f"{table}/_schema.json")
 
-    def _schema_file(self, table: Table) -> str:
-        return f"{self.path(table.name)}/_schema.json"
+    def _patch_folder(self, table: str, number: int) -> str:
+        return self.path(f"{table}/_patches/{number}")
 
-    def _pending_file(self, table: Table) -> str:
-        return f"{self._staging(table)}/_pending.json"
+    def _pending_file(self, table: str) -> str:
+        return self.path(f"staging/{table}.json")
 
-    def _read_mark(self, path: str) -> dict | None:
+    def _read_marker(self, path: str) -> dict | list | None:
         """A marker file's content; one that is absent, empty or cut off counts as never written."""
         try:
             return json.loads(self._files.read_text(path))
         except json.JSONDecodeError:
             return None
 
-    def _unmark(self, path: str) -> None:
+    def _write_marker(self, path: str, content: Mapping | Sequence) -> None:
+        self._files.write_text(path, json.dumps(content))
+
+    def _clear_marker(self, path: str) -> None:
         if self._files.exists(path):
             self._files.write_text(path, "")
 
 
-def _filed(table: Table, rows: DataFrame) -> DataFrame:
-    if table.month is None:
-        return rows
-    # Rebalancing gives each month few files, and splits an oversized month over many tasks.
-    return rows.withColumn(_MONTH, F.expr(table.month)).hint("rebalance", _MONTH)
-
-
-def _save(rows: DataFrame, path: str, overwrite: str = "static") -> None:
-    writer = rows.write.partitionBy(_MONTH) if _MONTH in rows.columns else rows.write
-    writer.option("partitionOverwriteMode", overwrite).parquet(path, mode="overwrite")
+def _extended(schema: StructType, columns: Mapping[str, str]) -> StructType:
+    extended = StructType(list(schema))
+    for name, data_type in columns.items():
+        extended.add(name, data_type)
+    return extended

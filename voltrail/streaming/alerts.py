@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from voltrail.functions.rows import as_rows, text
 from voltrail.scaling.series import Series, Windows, lag, lead
 from voltrail.sources.scratch import materialize
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import Carry, each_batch
 
-ALERTS = Table("live_dropout_alerts")
+ALERTS = "live_dropout_alerts"
 ALERTED_SIGNALS = ("speed_kmh", "oat_c", "hv_soc_pct")
 
 _SCOOTER_BY_ARRIVAL = Series(("scooter_id",), ("ingest_seq",))
@@ -25,7 +25,7 @@ def raise_dropout_alerts(
     Each scooter's messages must arrive in `ingest_seq` order across batches. Between batches only the last
     `run_length` messages of open runs are kept.
     """
-    carry = Carry(warehouse, ALERTS.name)
+    carry = Carry(warehouse, ALERTS)
     per_signal = as_rows("signal string, bit int", ((text(name), str(1 << n)) for n, name in enumerate(signals)))
 
     def mark_runs(rows: DataFrame, windows: Windows) -> DataFrame:

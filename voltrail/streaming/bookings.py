@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltrail.functions.rows import named
-from voltrail.functions.times import month_of
 from voltrail.model import MESSAGE_KEY
 from voltrail.operators.bookings import IS_USABLE, booking_pings
 from voltrail.scaling.joins import Lookup
 from voltrail.sources.scratch import materialize
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import each_batch
 
-BOOKING_PINGS = Table("live_booking_pings", month_of("started_at"))
+BOOKING_PINGS = "live_booking_pings"
 
-_PINGS = Table("state/pings_for_bookings")
-_BOOKINGS = Table("state/usable_bookings")
+_PINGS = "state/pings_for_bookings"
+_BOOKINGS = "state/usable_bookings"
 
 
 def keep_booking_pings(messages: DataFrame, bookings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -33,11 +32,12 @@ def keep_booking_pings(messages: DataFrame, bookings: DataFrame, warehouse: Ware
 
     def advance(batch: DataFrame, number: int) -> None:
         new_pings = warehouse.append(_PINGS, batch.where("ride_id IS NULL").select(pings.columns), number)
-        changed = warehouse.append(_BOOKINGS, batch.where("ride_id IS NOT NULL").select(usable.columns), number)
-        if number > 0:
+        new_bookings = warehouse.append(_BOOKINGS, batch.where("ride_id IS NOT NULL").select(usable.columns), number)
+        if number == 0:
+            warehouse.write(BOOKING_PINGS, booking_pings(new_pings, new_bookings))
+        else:
             reached = _in_reach(warehouse.read(_BOOKINGS, before_batch=number), new_pings)
-            changed = materialize(changed.unionByName(reached))
-        _recompute(warehouse, changed)
+            _recompute(warehouse, materialize(new_bookings.unionByName(reached)))
 
     return each_batch(pings.unionByName(usable, allowMissingColumns=True), warehouse, BOOKING_PINGS, advance)
 
@@ -51,14 +51,11 @@ def _in_reach(bookings: DataFrame, pings: DataFrame) -> DataFrame:
 
 
 def _recompute(warehouse: Warehouse, bookings: DataFrame) -> None:
-    n_bookings, first_day, last_day, months = bookings.selectExpr(
-        "count(*)", f"min({_day('started_at')})", "max(end_day)", f"collect_set({BOOKING_PINGS.month})"
-    ).first()
+    first_day, last_day = bookings.selectExpr(f"min({_day('started_at')})", "max(end_day)").first()
     in_range = warehouse.read(_PINGS).where(F.col("event_day").between(first_day, last_day))
-    nearby = Lookup(bookings.select("scooter_id"), ["scooter_id"], n_bookings).narrow(in_range)
-    first_copies = nearby.groupBy(*MESSAGE_KEY).agg(*named({"speed_kmh": "min_by(speed_kmh, ingest_seq)"}))
-    scope = Lookup(bookings.select("ride_id").distinct(), ["ride_id"], n_bookings)
-    warehouse.replace(BOOKING_PINGS, booking_pings(first_copies, bookings), scope, months)
+    nearby = Lookup.of_keys(bookings, ["scooter_id"]).narrow(in_range)
+    warehouse.compact(BOOKING_PINGS, if_due=True)
+    warehouse.patch(BOOKING_PINGS, booking_pings(nearby, bookings), Lookup.of_keys(bookings, ["ride_id"]))
 
 
 def _day(time: str) -> str:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from voltrail.model import MESSAGE_KEY
 from voltrail.operators.cleaning import one_per_key
 from voltrail.scaling.joins import Lookup
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import each_batch
 
-FIRST_COPIES = Table("live_scooter_pings")
+FIRST_COPIES = "live_scooter_pings"
 
 
 def keep_first_copies(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -15,12 +15,12 @@ from voltrail.functions.rows import named
 from voltrail.functions.times import SECOND_US, elapsed_us
 from voltrail.operators.quality import CHECK, PER_FILE, column_checks, logged_columns
 from voltrail.sources.rules import Rule
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import upsert
 
-SCORECARD = Table("live_scorecard")
-DAILY_QUALITY = Table("live_daily_quality")
-LATEST_STATE = Table("live_scooter_state")
+SCORECARD = "live_scorecard"
+DAILY_QUALITY = "live_daily_quality"
+LATEST_STATE = "live_scooter_state"
 
 
 def keep_scorecard(pings: DataFrame, warehouse: Warehouse, rules: Sequence[Rule]) -> DataStreamWriter:

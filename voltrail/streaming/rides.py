@@ -16,12 +16,12 @@ from voltrail.operators.scooters import aggregate_rides, clean_messages
 from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING
 from voltrail.plans.concurrency import together
 from voltrail.sources.scratch import materialize
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import Carry, each_batch
 
-FINISHED_RIDES = Table("live_finished_rides")
-OPEN_RIDES = Table("live_open_rides")
-SET_ASIDE = Table("live_set_aside")
+FINISHED_RIDES = "live_finished_rides"
+OPEN_RIDES = "live_open_rides"
+SET_ASIDE = "live_set_aside"
 
 _LAST_PING = ("event_time", "ingest_seq", "lat", "lon", "speed_kmh")
 
@@ -41,7 +41,7 @@ def keep_rides(
     messages: DataFrame, warehouse: Warehouse, max_delay_s: int = 3600, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataStreamWriter:
     """Append finished rides and replace the open ones. Messages without a time, or too late, are set aside."""
-    carry = Carry(warehouse, OPEN_RIDES.name)
+    carry = Carry(warehouse, OPEN_RIDES)
     is_in_time = f"{elapsed_us('event_time', 'received_at')} <= {max_delay_s * SECOND_US}"
 
     def advance(batch: DataFrame, number: int) -> None:

@@ -7,28 +7,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from voltrail.scaling.joins import Lookup
 from voltrail.sources.scratch import materialize, scratch_scope
-from voltrail.sources.warehouse import Table, Warehouse
+from voltrail.sources.warehouse import Warehouse
+
+
+def catch_up(job: DataStreamWriter) -> None:
+    """Start a job from its checkpoint, process all that has arrived, and stop it."""
+    job.trigger(availableNow=True).start().awaitTermination()
 
 
 def each_batch(
-    rows: DataFrame, warehouse: Warehouse, table: Table, handle: Callable[[DataFrame, int], None]
+    rows: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands every batch and its number to `handle`, with a checkpoint beside the main `table`."""
+    """A writer that hands every batch and its number to `handle`, with a checkpoint named after the main `table`."""
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
             handle(batch, number)
 
-    checkpoint = warehouse.path(f"checkpoints/{table.name}")
+    checkpoint = warehouse.path(f"checkpoints/{table}")
     return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_and_tidy)
 
 
-def upsert(aggregate: DataFrame, warehouse: Warehouse, table: Table, keys: Sequence[str]) -> DataStreamWriter:
+def upsert(aggregate: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that keeps `table` equal to a streaming aggregate, by replacing the rows that a batch changed."""
 
     def replace_changed(batch: DataFrame, number: int) -> None:
-        changed = materialize(batch)
-        warehouse.replace(table, changed, Lookup(changed.select(*keys), keys))
+        if number == 0:
+            warehouse.write(table, batch)
+        else:
+            changed = materialize(batch)
+            warehouse.replace(table, changed, Lookup(changed.select(*keys), keys))
 
     return each_batch(aggregate, warehouse, table, replace_changed).outputMode("update")
 
@@ -43,7 +51,7 @@ class Carry:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._warehouse = warehouse
-        self._tables = [Table(f"state/{name}_{turn}") for turn in range(2)]
+        self._tables = [f"state/{name}_{turn}" for turn in range(2)]
 
     def before(self, rows: DataFrame, batch: int) -> DataFrame:
         """What the batch before handed on, together with `rows`."""

@@ -1,51 +1,28 @@
-"""Folders as streams, and the replay of stored history through a streaming job."""
-
-from collections.abc import Iterator
+"""Folders as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
+from voltrail.model import INPUT_SCHEMAS
+from voltrail.settings import max_batch_bytes
 from voltrail.sources.logs import WEEKLY_FILES, with_origin
-from voltrail.sources.scratch import scratch_folder
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+def watch_table(spark: SparkSession, data_dir: str, name: str, *, in_order: bool = False) -> DataFrame:
+    """The rows of an input table as a stream, under its declared schema, as files are added to it.
+
+    A backlog is cut into batches of `max_batch_bytes`. That goes by file, and says nothing about the order of
+    the rows, so for a job that needs them `in_order` all the files that are waiting make one batch.
+    """
+    reader = spark.readStream if in_order else _in_bounded_batches(spark)
+    # As a glob, the path may be a single file as well as a folder.
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def watch_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the weekly text files that appear under a folder, not yet numbered."""
-    return with_origin(spark.readStream.options(**WEEKLY_FILES).text(folder))
-
-
-def catch_up(job: DataStreamWriter) -> None:
-    """Start a job from its checkpoint, process all that has arrived, and stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
-class Replay:
-    """Stored rows as a `stream`, in the order of the numeric SQL expression `order`; equal values stay together."""
-
-    def __init__(self, history: DataFrame, order: str):
-        self._history = history
-        self._order = order
-        self._inbox = scratch_folder(history.sparkSession, "inbox")
-        self.stream = watch_parquet(history.sparkSession, self._inbox, history.schema)
-
-    def deliveries(self, count: int) -> Iterator[None]:
-        """Release the rows to the stream in `count` equal ranges of the order, one per step."""
-        low, high = self._history.selectExpr(f"min({self._order})", f"max({self._order})").first()
-        low, span = (0, 0) if low is None else (low, high - low + 1)
-        for step in range(count):
-            first, last = low + span * step // count, low + span * (step + 1) // count - 1
-            due = self._history.where(f"{self._order} >= {first} AND {self._order} <= {last}")
-            due.write.parquet(self._inbox, mode="append")
-            yield
+    return with_origin(_in_bounded_batches(spark).options(**WEEKLY_FILES).text(folder))
 
 
-def backfill(job: DataStreamWriter, *inputs: Replay, batches: int = 3) -> None:
-    """Bring a job's tables up to the end of the history that it reads, restarting it for every batch."""
-    for _ in zip(*(replay.deliveries(batches) for replay in inputs)):
-        catch_up(job)
+def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes(spark))
