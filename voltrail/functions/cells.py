@@ -1,13 +1,15 @@
 """Typing the text cells of a log line without ever failing on junk."""
 
+from collections.abc import Mapping
+
 from voltrail.functions.numbers import is_finite
 from voltrail.functions.rows import text
 
 # What the loggers write for a reading that they don't have.
 MISSING_TOKENS = ("", "NaN")
 
-# The characters of numbers, their padding and the missing-value token.
-_PLAIN = "-+0-9.eE Na"
+# The characters of numbers, their padding and the missing-value token. Java matches a list faster than a range.
+_PLAIN = "-+0123456789.eE Na"
 
 
 def has_cells(line: str, count: int) -> str:
@@ -19,34 +21,33 @@ def count_cells(line: str) -> str:
     return f"(octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"
 
 
-def split_cells(line: str, count: int) -> str:
-    """The first `count` cells of a line as an array, made safe for `to_number`.
+def plain_cells(line: str, count: int) -> str:
+    """The first `count` cells of a line, with those emptied that have a character which no number has.
 
-    Spark's cast accepts more than plain numbers ('1.5f', hexadecimal, tabs as padding), but none of that
-    can be spelled in plain characters. A cell with any other character is therefore swapped for
-    'Infinity', which ends up as null. One test per line spares nearly all lines the swap.
+    The JVM reads more than plain numbers ('1.5f', hexadecimal, tabs as padding), but none of that can be
+    spelled in plain characters. One test per line spares nearly all lines the search for such cells.
     """
-    swapped = f"regexp_replace({line}, '(?<![^,])[{_PLAIN}]*+[^,]++', 'Infinity')"
-    return f"split(IF({line} RLIKE r'\\A[{_PLAIN},]*+\\z', {line}, {swapped}), ',', {count + 1})"
+    cut = f"substring_index({line}, ',', {count})"
+    emptied = f"regexp_replace({cut}, '(?<![^,])[{_PLAIN}]*+[^,]++', '')"
+    return f"IF({line} RLIKE r'\\A[{_PLAIN},]*\\z', {cut}, {emptied})"
 
 
-def to_number(cell: str) -> str:
-    """A cell's value if it is a number with optional sign, point and exponent; else null or not finite."""
-    return f"try_cast(nullif({cell}, '') AS double)"
+def parse_cells(line: str, types: Mapping[str, str]) -> str:
+    """The first cells of a line as a struct with the given names and types; null where a cell is junk."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+    return f"from_csv({plain_cells(line, len(types))}, '{schema}', map('nullValue', 'NaN'))"
 
 
 def finite_or_null(number: str) -> str:
     return f"IF({is_finite(number)}, {number}, NULL)"
 
 
-def to_bigint(cell: str, number: str) -> str:
-    """A cell, whose value as a double is `number`, rounded half away from zero; null beyond 64 bits.
-
-    The double decides where it safely can. Near a half, or where it has lost digits, the text does.
-    """
-    is_clear = f"abs({number}) < 1e15 AND abs({number} - rint({number})) < 0.25"
+def to_bigint(cell: str) -> str:
+    """A plain cell's number, rounded half away from zero; null if it has none or that is beyond 64 bits."""
+    # A decimal keeps every digit, but can't take an extreme exponent; the double sorts those out first.
+    size = f"abs(try_cast({cell} AS double))"
     exact = f"try_cast(try_cast({cell} AS decimal(20,0)) AS bigint)"
-    return f"CASE WHEN {is_clear} THEN CAST(rint({number}) AS bigint) WHEN abs({number}) < 1e19 THEN {exact} END"
+    return f"coalesce(try_cast({cell} AS bigint), CASE WHEN {size} < 0.25 THEN 0 WHEN {size} < 1e19 THEN {exact} END)"
 
 
 def is_missing(cell: str) -> str:

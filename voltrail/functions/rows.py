@@ -25,6 +25,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def bit_mask(conditions: Iterable[str]) -> str:
+    """An integer whose n-th lowest bit is set where the n-th condition holds."""
+    return f"({' | '.join(f'IF({condition}, {1 << n}, 0)' for n, condition in enumerate(conditions))})"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """The SQL expressions of a mapping as columns, each under its key."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -12,7 +12,7 @@ from voltrail.functions.geo import packed_cell_of
 from voltrail.functions.numbers import rounded_total
 from voltrail.functions.rows import named
 from voltrail.operators.battery import IS_PLAUSIBLE
-from voltrail.operators.energy import session_energy
+from voltrail.operators.energy import plugin_sessions, session_energy
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.ranking import ranked
 from voltrail.sources.scratch import materialize
@@ -50,7 +50,8 @@ def route_families(silver: DataFrame, plugins: Lookup, min_similarity: float = 0
 def _tracks(silver: DataFrame, plugins: Lookup) -> DataFrame:
     located = silver.selectExpr("*", f"{packed_cell_of('lat', 'lon', _TRACK_CELLS)} AS cell")
     minima = {f"min_{n}": f"min(IF(cell IS NULL, NULL, hash({n}, cell)))" for n in range(_SIGNATURE_SIZE)}
-    drives = session_energy(located, plugins, minima).where(f"{IS_PLAUSIBLE} AND n_files = 1")
+    energy = session_energy(plugin_sessions(located, plugins, minima), keep=list(minima))
+    drives = energy.where(f"{IS_PLAUSIBLE} AND n_files = 1")
     return drives.selectExpr(
         "session_key", "veh_id", "distance_km", "net_consumed_wh", f"array({', '.join(minima)}) AS signature"
     )

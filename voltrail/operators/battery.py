@@ -10,7 +10,7 @@ from voltrail.functions.geo import cell_of
 from voltrail.functions.numbers import rounded, rounded_total
 from voltrail.functions.rows import as_rows, named, text
 from voltrail.model import PLUGIN_TYPES
-from voltrail.operators.energy import IS_BATTERY_DRIVE, session_energy
+from voltrail.operators.energy import IS_BATTERY_DRIVE, plugin_sessions, session_energy
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.ranking import ranked, top_rows
 from voltrail.sources.scratch import materialize
@@ -96,7 +96,8 @@ def inefficient_routes(silver: DataFrame, plugins: Lookup, k: int = 100, min_km:
         for end, pick in (("from", "min_by"), ("to", "max_by"))
         for axis, degrees in (("y", "lat"), ("x", "lon"))
     }
-    drives = session_energy(silver, plugins, ends).where(f"{IS_PLAUSIBLE} AND n_files = 1 AND from_y IS NOT NULL")
+    energy = session_energy(plugin_sessions(silver, plugins, ends), keep=list(ends))
+    drives = energy.where(f"{IS_PLAUSIBLE} AND n_files = 1 AND from_y IS NOT NULL")
     total_km = rounded_total("sum(distance_km)", 3)
     usage = {
         "n_sessions": "count(*)",

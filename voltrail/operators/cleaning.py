@@ -3,21 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named, quoted
+from voltrail.scaling.joins import Lookup
 from voltrail.sources.rules import Rule
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str], arrival: str, *, latest: bool = False) -> DataFrame:
-    """Per key, the whole row that arrived first (or `latest`), and the key's number of rows as `n_copies`.
+def one_per_key(stored: DataFrame, keys: Sequence[str], arrival: str, *, latest: bool = False) -> DataFrame:
+    """Per key, the whole row with the first (or `latest`) unique `arrival`, and the key's rows as `n_copies`.
 
-    This is an aggregate rather than a window, so copies collapse before the shuffle however many there are.
+    Few keys repeat, and those are found from the key columns alone, with copies collapsing before the
+    shuffle. While that list can be broadcast, the wide rows don't move at all.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = f"{'max_by' if latest else 'min_by'}(struct({', '.join(map(quoted, others))}), {quoted(arrival)})"
-    kept = rows.groupBy(*keys).agg(*named({"_winner": winner, "_n_copies": "count(*)"}))
-    columns = (quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.drop("n_copies").columns)
-    return kept.selectExpr(*columns, "_n_copies AS n_copies")
+    tally = {"_winner": f"{'max' if latest else 'min'}({quoted(arrival)})", "_n_copies": "count(*)"}
+    repeated = Lookup.computed_once(stored.groupBy(*keys).agg(*named(tally)).where("_n_copies > 1"), keys)
+    kept = repeated.join(stored, "left", is_stored=True).where(f"_winner IS NULL OR _winner = {quoted(arrival)}")
+    return kept.withColumn("n_copies", F.expr("coalesce(_n_copies, 1)")).drop(*tally)
 
 
 def guard_ranges(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

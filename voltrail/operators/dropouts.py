@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from voltrail.functions.numbers import rounded_mean
-from voltrail.functions.rows import as_rows, named, text
+from voltrail.functions.rows import as_rows, bit_mask, named, text
 from voltrail.model import TRIP
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
-from voltrail.scaling.series import Series, Shift, Step, Windows, lead
+from voltrail.scaling.series import Series, Step, Windows, lag, last_known, lead
 
 WATCHED_SIGNALS = ("speed_kmh", "rpm", "oat_c", "hv_soc_pct")
 
@@ -45,33 +45,30 @@ def fill_short_dropouts(
     pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS, max_pings: int = 5, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
     """Silver pings with the last reading carried across runs of at most `max_pings`, within a session."""
+    # One bit per signal says that it is missing, so bitwise operators follow all signals' runs at once.
+    missing = bit_mask(f"{signal} IS NULL" for signal in signals)
+    state = f"shiftleft(session_idx, {len(signals)}) | {missing}"
     steps = range(1, max_pings + 1)
-    readings = f"struct(session_idx, {', '.join(signals)})"
-    neighbours = {f"_back_{n}": Shift(readings, -n) for n in steps} | {f"_ahead_{n}": Shift(readings, n) for n in steps}
-
-    def filled(signal: str) -> str:
-        def ends_run(row: str) -> str:
-            return f"({row}.{signal} IS NOT NULL OR NOT {row}.session_idx <=> session_idx)"
-
-        # The ping that is n-th in its run is filled if the run ends within the pings that the limit has left.
-        cases = []
-        for n in steps:
-            is_short = " OR ".join(ends_run(f"_ahead_{ahead}") for ahead in range(1, max_pings - n + 2))
-            carried = f"IF(_back_{n}.session_idx = session_idx AND ({is_short}), _back_{n}.{signal}, NULL)"
-            cases.append(f"WHEN {ends_run(f'_back_{n}')} THEN {carried}")
-        return f"IF({signal} IS NULL, CASE {' '.join(cases)} END, NULL)"
-
-    def fill(rows: DataFrame, windows: Windows) -> DataFrame:
-        fills = named({f"_fill_{signal}": filled(signal) for signal in signals})
-        return windows.shifted(rows, neighbours).select(*rows.columns, *fills)
-
-    return silver_pings(pings, gap_ms, fill).selectExpr(
-        "load_seq",
-        "session_key",
-        "ts_ms",
-        *(f"coalesce({signal}, _fill_{signal}) AS {signal}" for signal in signals),
-        " + ".join(f"int(_fill_{signal} IS NOT NULL)" for signal in signals) + " AS n_filled",
-    )
+    around = {f"_back_{n}": lag("_state", n) for n in steps} | {f"_ahead_{n}": lead("_state", n) for n in steps}
+    around |= {f"_last_{signal}": last_known(signal, max_pings) for signal in signals}
+
+    def in_session(row: str, bits: str) -> str:
+        return f"IF(shiftright({row}, {len(signals)}) = session_idx, {bits}, 0)"
+
+    def all_missing(side: str, count: int) -> str:
+        return " & ".join(["_state", *(in_session(f"_{side}_{n}", f"_{side}_{n}") for n in range(1, count + 1))])
+
+    def is_nth_of_short_run(n: int) -> str:
+        has_reading_before = in_session(f"_back_{n}", f"~_back_{n}")
+        return f"({all_missing('back', n - 1)} & {has_reading_before} & ~({all_missing('ahead', max_pings - n + 1)}))"
+
+    def find_fillable(rows: DataFrame, windows: Windows) -> DataFrame:
+        compared = windows.shifted(rows.selectExpr("*", f"{state} AS _state"), around)
+        return compared.selectExpr("*", f"({' | '.join(map(is_nth_of_short_run, steps))}) & {missing} AS _fillable")
+
+    filled = {name: f"IF(bit_get(_fillable, {n}) = 1, _last_{name}, {name})" for n, name in enumerate(signals)}
+    figures = named({**filled, "n_filled": "bit_count(_fillable)"})
+    return silver_pings(pings, gap_ms, find_fillable).select("load_seq", "session_key", "ts_ms", *figures)
 
 
 def _runs(

@@ -1,6 +1,6 @@
 """Battery energy per session of the plug-in vehicles, and how it depends on the weather."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -38,19 +38,32 @@ def energy_sums(dt: str, units_per_hour: int) -> dict[str, str]:
     }
 
 
-def session_energy(silver: DataFrame, plugins: Lookup, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """The session rows of plug-in vehicles that have pack readings, with their energy and use per kilometre.
+_PACK_SUMS = energy_sums("dt_ms", HOUR_MS)
+_CABIN_SIGNALS = ("oat_c", "heater_w", "ac_kw")
 
-    A session that lies in `n_files` files has a row in each, and each shows the whole session's energy.
-    `extra` names further aggregates over a row's pings.
+
+def plugin_sessions(silver: DataFrame, plugins: Lookup, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """The session rows of plug-in vehicles, with their engine type and the sums of their pack and cabin readings.
+
+    This is the only pass over the pings that the energy and the cabin tables need. `extra` names further
+    aggregates over a row's pings.
     """
-    sums = energy_sums("dt_ms", HOUR_MS)
-    pings = plugins.narrow(silver.where("veh_id IS NOT NULL AND trip IS NOT NULL"))
-    rows = summarise_sessions(pings, {**{f"_{name}": value for name, value in sums.items()}, **(extra or {})})
+    sums = {f"own_{name}": value for name, value in _PACK_SUMS.items()}
+    sums |= {f"{kind}_{name}": f"{kind}({name})" for name in _CABIN_SIGNALS for kind in ("sum", "count")}
+    pings = plugins.narrow(silver.where("veh_id IS NOT NULL"))
+    return plugins.join(summarise_sessions(pings, sums | dict(extra or {})))
+
+
+def session_energy(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of `plugin_sessions` whose session has pack readings, with its energy and use per kilometre.
 
+    A session that lies in `n_files` files has a row in each, and each shows the whole session's energy.
+    `keep` names further columns to pass on.
+    """
     whole_session = f"OVER (PARTITION BY {', '.join(SESSION)})"
-    whole = {f"session_{name}": f"sum(_{name}) {whole_session}" for name in sums}
-    metered = rows.select("*", *named({**whole, "n_files": f"count(*) {whole_session}"})).where("session_n_metered > 0")
+    whole = {f"session_{name}": f"sum(own_{name}) {whole_session}" for name in _PACK_SUMS}
+    whole["n_files"] = f"count(*) {whole_session}"
+    metered = sessions.where("trip IS NOT NULL").select("*", *named(whole)).where("session_n_metered > 0")
 
     net_wh, soc_drop = "(session_discharge_wh - session_regen_wh)", "(soc_start - soc_end)"
     derived = {
@@ -61,7 +74,7 @@ def session_energy(silver: DataFrame, plugins: Lookup, extra: Mapping[str, str]
         "soc_pct_per_km": f"IF({IS_LONG_ENOUGH}, {rounded(f'{soc_drop} / distance_km', 3)}, NULL)",
         "wh_per_km": f"IF({IS_LONG_ENOUGH}, {rounded(f'{net_wh} / distance_km', 1)}, NULL)",
     }
-    return plugins.join(metered.select("*", *named(derived))).select(*ENERGY_COLUMNS, *_CONTEXT_COLUMNS, *(extra or ()))
+    return metered.select("*", *named(derived)).select(*ENERGY_COLUMNS, *_CONTEXT_COLUMNS, *keep)
 
 
 def efficiency_by_temp(energy: DataFrame, null_band: str | None = None) -> DataFrame:
@@ -78,15 +91,8 @@ def efficiency_by_temp(energy: DataFrame, null_band: str | None = None) -> DataF
     return energy.where(IS_BATTERY_DRIVE).groupBy(*bands).agg(*named(means))
 
 
-def session_climate(silver: DataFrame, plugins: Lookup) -> DataFrame:
-    """Per session of a plug-in vehicle, the sum and count of its temperature, heater and cooling readings."""
-    sums = {f"{kind}_{name}": f"{kind}({name})" for name in ("oat_c", "heater_w", "ac_kw") for kind in ("sum", "count")}
-    sessions = plugins.narrow(silver.where("veh_id IS NOT NULL")).groupBy(*SESSION).agg(*named(sums))
-    return sessions if plugins.is_small else plugins.join(sessions, "left_semi")
-
-
-def hvac_by_temp(climate: DataFrame, null_band: str | None = None) -> DataFrame:
-    """Mean heater and air-conditioning power per temperature band, from `session_climate`.
+def hvac_by_temp(sessions: DataFrame, null_band: str | None = None) -> DataFrame:
+    """Mean heater and air-conditioning power per temperature band, from `plugin_sessions`.
 
     Every session weighs the same; all pings without a session key count as one session.
     """
@@ -95,13 +101,13 @@ def hvac_by_temp(climate: DataFrame, null_band: str | None = None) -> DataFrame:
         return f"try_divide(sum(sum_{signal}), sum(count_{signal}))"
 
     per_session = {"oat_c": mean("oat_c"), "heater_kw": f"{mean('heater_w')} / 1000", "ac_kw": mean("ac_kw")}
-    sessions = climate.groupBy(*named({"session_key": SESSION_KEY})).agg(*named(per_session))
+    means = sessions.groupBy(*named({"session_key": SESSION_KEY})).agg(*named(per_session))
     per_band = {
         "n_sessions": "count(*)",
         "avg_heater_kw": rounded_mean("heater_kw", 3),
         "avg_ac_kw": rounded_mean("ac_kw", 3),
     }
-    return sessions.groupBy(*named({"temp_band": temp_band("oat_c", null_band)})).agg(*named(per_band))
+    return means.groupBy(*named({"temp_band": temp_band("oat_c", null_band)})).agg(*named(per_band))
 
 
 def hvac_energy_share(silver: DataFrame, plugins: Lookup) -> DataFrame:

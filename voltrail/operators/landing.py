@@ -1,9 +1,11 @@
 """Landing log lines as typed pings. A junk cell becomes null and a broken line is set aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from voltrail.functions import cells
-from voltrail.functions.numbers import is_finite, total
+from voltrail.functions.numbers import total
 from voltrail.functions.rows import as_rows, named, text
 from voltrail.functions.times import file_name
 from voltrail.model import LOGGED, PING_KEY, TRIP
@@ -12,12 +14,15 @@ from voltrail.scaling.series import Series
 
 _PLACE = ("file_path", "line_no", f"{file_name('file_path')} AS source_file")
 _IS_WHOLE = cells.has_cells("line", len(LOGGED))
-_CELL = {name: f"get(cells, {index})" for index, name in enumerate(LOGGED)}
 
 
-def land(lines: DataFrame) -> DataFrame:
-    """One typed row, with its place in its file, per line below the header that has all its cells."""
-    return _with_numbers(lines).selectExpr(*_PLACE, *(f"{_typed(name)} AS {name}" for name in LOGGED))
+def land(lines: DataFrame, up_to: str = LOGGED[-1]) -> DataFrame:
+    """One typed row, with its place in its file, per line below the header that has all its cells.
+
+    The cells after the column `up_to` aren't read.
+    """
+    columns = LOGGED[: LOGGED.index(up_to) + 1]
+    return _parsed(lines, columns).selectExpr(*_PLACE, *(f"{_typed(name)} AS {name}" for name in columns))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -43,14 +48,15 @@ def with_load_order(landed: DataFrame, files: DataFrame) -> DataFrame:
 def cast_failures(lines: DataFrame) -> DataFrame:
     """Per file and column, how many landed cells were missing, junk or a value."""
     counts = {"n_cells": "count(*)"}
-    for name in LOGGED:
-        counts[f"missing_{name}"] = f"count_if({cells.is_missing(_CELL[name])})"
-        counts[f"parsed_{name}"] = f"count({_typed(name)})" if name in PING_KEY else f"count_if({is_finite(name)})"
+    for index, name in enumerate(LOGGED):
+        counts[f"missing_{name}"] = f"count_if({cells.is_missing(f'get(cells, {index})')})"
+        counts[f"parsed_{name}"] = f"count({_typed(name)})"
     per_column = as_rows(
         "column_name string, n_missing bigint, n_parsed bigint",
         ((text(name), f"missing_{name}", f"parsed_{name}") for name in LOGGED),
     )
-    files = _with_numbers(lines).groupBy(*named({"source_file": file_name("file_path")})).agg(*named(counts))
+    split = _parsed(lines, LOGGED).selectExpr("*", f"split(line, ',', {len(LOGGED) + 1}) AS cells")
+    files = split.groupBy(*named({"source_file": file_name("file_path")})).agg(*named(counts))
     return files.select("source_file", "n_cells", per_column).selectExpr(
         "source_file", "column_name", "n_cells", "n_missing", "n_cells - n_missing - n_parsed AS n_failed", "n_parsed"
     )
@@ -72,14 +78,14 @@ def file_report(files: DataFrame, landed: DataFrame, rejected: DataFrame) -> Dat
     return tallies.groupBy("file_path").agg(*named({"source_file": file_name("file_path"), **counts}))
 
 
-def _with_numbers(lines: DataFrame) -> DataFrame:
-    whole = lines.where(f"line_no > 1 AND {_IS_WHOLE}")
-    split = whole.selectExpr("file_path", "line_no", f"{cells.split_cells('line', len(LOGGED))} AS cells")
-    return split.selectExpr("*", *(f"{cells.to_number(_CELL[name])} AS {name}" for name in LOGGED))
+def _parsed(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Ids stay text for now, because a double would lose the last digits of a long one.
+    types = {name: "string" if name in PING_KEY else "double" for name in columns}
+    return lines.where(f"line_no > 1 AND {_IS_WHOLE}").selectExpr("*", f"{cells.parse_cells('line', types)} AS parsed")
 
 
 def _typed(name: str) -> str:
-    return cells.to_bigint(_CELL[name], name) if name in PING_KEY else cells.finite_or_null(name)
+    return (cells.to_bigint if name in PING_KEY else cells.finite_or_null)(f"parsed.{name}")
 
 
 def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:

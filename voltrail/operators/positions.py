@@ -4,13 +4,14 @@ import math
 
 from pyspark.sql import DataFrame
 
-from voltrail.functions.geo import HAS_FIX, cell_of, haversine_km, packed_cell_of, packed_step, unpack_cell
+from voltrail.functions.geo import HAS_FIX, cell_of, haversine_km, pack_cell, packed_cell_of, packed_step, unpack_cell
 from voltrail.functions.limits import possible
 from voltrail.functions.rows import named
 from voltrail.functions.times import HOUR_MS
 from voltrail.model import SESSION, TRIP
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
 from voltrail.scaling.components import connected_components
+from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Windows, lag
 from voltrail.sources.scratch import materialize
 
@@ -19,6 +20,8 @@ IS_LOCATED = " AND ".join(f"{name} IS NOT NULL" for name in (*TRIP, "ts_ms", "la
 
 # Cells per degree for stops; a cell is about a hundred metres high.
 _STOP_CELLS = 1024
+# Touching cells are first joined within square tiles this many cells wide, which bounds the work of one task.
+_TILE_CELLS = 256
 _LOTS = 2**62
 
 
@@ -85,7 +88,9 @@ def stop_places(silver: DataFrame, min_stops: int = 2) -> DataFrame:
     # Each pair of touching cells is found from its lower cell.
     steps = ", ".join(f"{packed_step(north, east)}L" for north, east in ((0, 1), (1, -1), (1, 0), (1, 1)))
     around = busy.selectExpr("node AS a", f"explode(array({steps})) AS step").selectExpr("a", "a + step AS b")
-    areas = connected_components(around.join(busy.toDF("b"), "b", "left_semi"))
+    tile = pack_cell(*(f"floor({index} / {_TILE_CELLS})" for index in unpack_cell("a")))
+    touching = around.join(busy.toDF("b"), "b", "left_semi").selectExpr("a", "b", f"{tile} AS block")
+    areas = Lookup.computed_once(connected_components(touching), ["node"])
 
     # A quiet cell has no links and no marker row, so it ends up as an area without cells.
     members = visits.unionByName(busy.selectExpr("node", "true AS is_cell"), allowMissingColumns=True)

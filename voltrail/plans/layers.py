@@ -135,12 +135,13 @@ def write_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def build_gold(warehouse: Warehouse) -> None:
-    """Write the energy and the cabin climate of every plug-in session, and the band table of each."""
+    """Write the plug-in sessions and their energy, and the efficiency and cabin power per temperature band."""
     silver, plugins = warehouse.read(tables.SILVER), plugin_vehicles(warehouse.read(tables.VEHICLES))
+    drives = warehouse.write(tables.PLUGIN_SESSIONS, energy.plugin_sessions(silver, plugins))
     together(
         warehouse.spark,
-        lambda: write_efficiency(warehouse, warehouse.write(tables.ENERGY, energy.session_energy(silver, plugins))),
-        lambda: write_hvac(warehouse, warehouse.write(tables.CLIMATE, energy.session_climate(silver, plugins))),
+        lambda: write_efficiency(warehouse, warehouse.write(tables.ENERGY, energy.session_energy(drives))),
+        lambda: write_hvac(warehouse, drives),
     )
 
 
@@ -150,8 +151,8 @@ def write_efficiency(warehouse: Warehouse, session_energy: DataFrame) -> DataFra
     return bands
 
 
-def write_hvac(warehouse: Warehouse, session_climate: DataFrame) -> DataFrame:
-    return warehouse.write(tables.HVAC, energy.hvac_by_temp(session_climate))
+def write_hvac(warehouse: Warehouse, plugin_sessions: DataFrame) -> DataFrame:
+    return warehouse.write(tables.HVAC, energy.hvac_by_temp(plugin_sessions))
 
 
 def build_reports(warehouse: Warehouse) -> list[str]:

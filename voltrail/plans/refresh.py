@@ -98,19 +98,19 @@ def refresh_silver(warehouse: Warehouse, delivery: DataFrame, gap_ms: int = sess
 
 def refresh_gold(warehouse: Warehouse, trips: RebuiltTrips) -> None:
     """Account for rebuilt trips again. The band tables follow from the stored sessions, without the pings."""
-
-    def patched(table: str, rows: DataFrame) -> DataFrame:
+    for table in (tables.PLUGIN_SESSIONS, tables.ENERGY):
         warehouse.compact(table, if_due=True)
-        warehouse.patch(table, rows, trips.keys)
-        return warehouse.read(table)
-
     plugins = plugin_vehicles(warehouse.read(tables.VEHICLES))
-    drives, climate = energy.session_energy(trips.silver, plugins), energy.session_climate(trips.silver, plugins)
-    together(
-        warehouse.spark,
-        lambda: layers.write_efficiency(warehouse, patched(tables.ENERGY, drives)),
-        lambda: layers.write_hvac(warehouse, patched(tables.CLIMATE, climate)),
-    )
+    drives = warehouse.patch(tables.PLUGIN_SESSIONS, energy.plugin_sessions(trips.silver, plugins), trips.keys)
+
+    def refresh_energy() -> None:
+        warehouse.patch(tables.ENERGY, energy.session_energy(drives), trips.keys)
+        layers.write_efficiency(warehouse, warehouse.read(tables.ENERGY))
+
+    def refresh_hvac() -> None:
+        layers.write_hvac(warehouse, warehouse.read(tables.PLUGIN_SESSIONS))
+
+    together(warehouse.spark, refresh_energy, refresh_hvac)
 
 
 def _between_files_of(named: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ SILVER = "silver_pings"
 SESSIONS = "silver_sessions"
 TRIPS = "trip_validation"
 
+PLUGIN_SESSIONS = "gold_plugin_sessions"
 ENERGY = "gold_session_energy"
-CLIMATE = "gold_session_climate"
 EFFICIENCY = "efficiency_by_temp"
 HVAC = "hvac_by_temp"
 
@@ -27,7 +27,7 @@ RIDE_ENERGY = "scooter_ride_energy"
 BOOKING_CHECKS = "ride_validation"
 
 # The tables that grow with the fleet, which a late delivery patches rather than rewrites.
-PATCHED = (SILVER, SESSIONS, TRIPS, ENERGY, CLIMATE, CORRECTED)
+PATCHED = (SILVER, SESSIONS, TRIPS, PLUGIN_SESSIONS, ENERGY, CORRECTED)
 
 
 def report(name: str) -> str:

@@ -4,30 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators import battery, energy, reports
 from voltrail.operators.fleet import plugin_vehicles
+from voltrail.operators.sessions import silver_pings
 from voltrail.plans import layers, tables
 from voltrail.queries.fleet import VEHICLE_DIMENSION_SQL
-from voltrail.queries.sessions import SILVER_PINGS_SQL, SILVER_SESSIONS_SQL, unstored_silver, warehouse_on_pings
+from voltrail.queries.sessions import SILVER_PINGS_SQL, SILVER_SESSIONS_SQL, warehouse_on_pings
 from voltrail.queries.sql import band_label, band_number, decimal_round
 from voltrail.scaling.joins import Lookup
-from voltrail.sources.inputs import read_vehicles
+from voltrail.sources.inputs import read_table, read_vehicles
+from voltrail.sources.scratch import materialize
 from voltrail.sources.warehouse import Warehouse
 
 
 def silver_and_plugins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
-    return unstored_silver(spark, data_dir), plugin_vehicles(read_vehicles(spark, data_dir))
+    """The plug-in vehicles, and a plan of the silver pings that leaves the others' out before its shuffle."""
+    plugins = plugin_vehicles(read_vehicles(spark, data_dir))
+    return silver_pings(plugins.narrow(read_table(spark, data_dir, "pings"))), plugins
+
+
+def unstored_plugin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.plugin_sessions(*silver_and_plugins(spark, data_dir))
 
 
 def unstored_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session energy as a plan that shuffles the pings once, and only those of plug-in vehicles."""
-    return energy.session_energy(*silver_and_plugins(spark, data_dir))
+    """The session energy as a plan that shuffles the pings once."""
+    return energy.session_energy(unstored_plugin_sessions(spark, data_dir))
 
 
 def gold_session_energy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the silver pings and vehicles, and from them each plug-in session's energy and use per kilometre."""
     warehouse = warehouse_on_pings(spark, data_dir, out_dir)
     plugins = plugin_vehicles(warehouse.write(tables.VEHICLES, read_vehicles(spark, data_dir)))
-    drives = energy.session_energy(layers.write_silver_pings(warehouse), plugins)
-    return warehouse.write(tables.ENERGY, drives).select(*energy.ENERGY_COLUMNS)
+    drives = energy.plugin_sessions(layers.write_silver_pings(warehouse), plugins)
+    return warehouse.write(tables.ENERGY, energy.session_energy(drives)).select(*energy.ENERGY_COLUMNS)
 
 
 def efficiency_by_temp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,14 +45,14 @@ def efficiency_by_temp(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def hvac_by_temp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the mean heater and air-conditioning power per temperature band."""
-    return layers.write_hvac(Warehouse(spark, out_dir), energy.session_climate(*silver_and_plugins(spark, data_dir)))
+    return layers.write_hvac(Warehouse(spark, out_dir), unstored_plugin_sessions(spark, data_dir))
 
 
 def efficiency_with_hvac(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery use per kilometre beside heater and air-conditioning power, by temperature band."""
-    silver, plugins = silver_and_plugins(spark, data_dir)
-    efficiency = energy.efficiency_by_temp(energy.session_energy(silver, plugins))
-    return reports.efficiency_with_hvac(efficiency, energy.hvac_by_temp(energy.session_climate(silver, plugins)))
+    drives = materialize(unstored_plugin_sessions(spark, data_dir))
+    efficiency = energy.efficiency_by_temp(energy.session_energy(drives))
+    return reports.efficiency_with_hvac(efficiency, energy.hvac_by_temp(drives))
 
 
 def drivetrain_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +68,7 @@ def energy_vs_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def soc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of charge over the most densely logged long drive of an electric vehicle."""
     silver, plugins = silver_and_plugins(spark, data_dir)
-    return reports.soc_curve(silver, energy.session_energy(silver, plugins))
+    return reports.soc_curve(silver, energy.session_energy(energy.plugin_sessions(silver, plugins)))
 
 
 def cold_weather_penalty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def bronze_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for a load: rows landed, files, repeated keys and rejected lines."""
     lines = _weekly_lines(spark, data_dir)
-    return landing.landing_report(landing.land(lines), landing.quarantine(lines))
+    return landing.landing_report(landing.land(lines, up_to="ts_ms"), landing.quarantine(lines))
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

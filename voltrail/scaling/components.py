@@ -1,9 +1,12 @@
-"""Connected components, by the alternating star algorithm of Kiveris et al. (SoCC 2014).
+"""Connected components of a graph whose edges can be dealt into blocks of bounded size, such as map tiles.
 
-The number of passes grows with the logarithm of a component's size rather than with its diameter, so a
-chain of any length is followed to its end.
+Each block is solved within one task. The pieces that blocks share are then put together by the alternating
+star algorithm of Kiveris et al. (SoCC 2014), whose passes grow with the logarithm of a component's size
+rather than with its diameter, so a chain of any length is followed to its end.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voltrail.functions.numbers import total
@@ -12,17 +15,37 @@ from voltrail.scaling.joins import Lookup
 from voltrail.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> Lookup:
-    """For edges `(a, b)`, map each `node` to `component`, the least node that it is connected to.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges `(a, b, block)`, each `node` with its `component`, the least node that it is connected to."""
+    pieces = materialize(_solve_blocks(edges))
+    # A node lies in as many pieces as it has edges in different blocks.
+    nodes = pieces.groupBy("node").agg(*named({"piece": "min(piece)", "pieces": "collect_set(piece)"}))
+    wholes = _merge_stars(nodes.selectExpr("explode(pieces) AS node", "piece AS lower").where("node != lower"))
+    return wholes.join(nodes.drop("pieces"), "left").selectExpr("node", "coalesce(component, piece) AS component")
 
-    A node that is the least of its component gets no row.
-    """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower").distinct()
+
+def _solve_blocks(edges: DataFrame) -> DataFrame:
+    def solve(block: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()]), return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        least = np.arange(len(nodes))
+        while (least[a] != least[b]).any():
+            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+            while (least[least] != least).any():
+                least = least[least]
+        return pa.table({"node": nodes, "piece": nodes[least]})
+
+    return edges.groupBy("block").applyInArrow(solve, "node bigint, piece bigint")
+
+
+def _merge_stars(links: DataFrame) -> Lookup:
+    """From links of a `node` to a `lower` one, the `component` of each `piece` that isn't the least of its own."""
+    links = links.distinct()
     while True:
         links = materialize(links)
         n_links, is_settled = _progress(links)
         if is_settled:
-            return Lookup(links.withColumnRenamed("lower", "component"), ["node"], n_links)
+            return Lookup(links.toDF("piece", "component"), ["piece"], n_links)
         links = _small_star(materialize(_large_star(links, n_links)), n_links)
 
 

@@ -36,11 +36,15 @@ class Lookup:
         else:
             self.is_small = at_most <= limit
 
+    @classmethod
+    def computed_once(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """A table that takes a pass over large input to find. It is stored, so that its count costs no second one."""
+        return cls(rows if has_small_input(rows) else materialize(rows), keys)
+
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """The distinct `keys` of `rows`, for several uses."""
-        distinct = rows.select(*keys).distinct()
-        return cls(distinct if has_small_input(rows) else materialize(distinct), keys)
+        """The distinct `keys` of `rows`."""
+        return cls.computed_once(rows.select(*keys).distinct(), keys)
 
     def join(self, facts: DataFrame, how: str = "inner", *, is_stored: bool = False) -> DataFrame:
         """Join `facts` to the table; `how` is inner, left, left_semi or left_anti.

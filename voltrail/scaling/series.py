@@ -23,24 +23,29 @@ from voltrail.sources.scratch import materialize
 # Several slices per shuffle partition even out the partitions that they are hashed to.
 _SLICES_PER_PARTITION = 8
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+
 
 @dataclass(frozen=True)
-class Shift:
-    """The SQL expression `value` as it stands `by` rows later in the series, or earlier if `by` is negative."""
+class Neighbour:
+    """A window function `call`, with its `frame` if it needs one, that looks no further than `reach` rows."""
+
+    call: str
+    reach: int
+    frame: str = ""
 
-    value: str
-    by: int
 
-    def sql(self) -> str:
-        return f"{'lag' if self.by < 0 else 'lead'}({self.value}, {abs(self.by)})"
+def lag(value: str, rows: int = 1) -> Neighbour:
+    return Neighbour(f"lag({value}, {rows})", rows)
 
 
-def lag(value: str, rows: int = 1) -> Shift:
-    return Shift(value, -rows)
+def lead(value: str, rows: int = 1) -> Neighbour:
+    return Neighbour(f"lead({value}, {rows})", rows)
 
 
-def lead(value: str, rows: int = 1) -> Shift:
-    return Shift(value, rows)
+def last_known(value: str, within: int) -> Neighbour:
+    """The latest `value` that isn't null. It is defined only where that lies `within` so many rows back."""
+    return Neighbour(f"last({value}, true)", within, _SO_FAR)
 
 
 class Windows:
@@ -50,14 +55,14 @@ class Windows:
         partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
         self._window = f"{partition} ORDER BY {', '.join(f'{quoted(name)} NULLS LAST' for name in order)}"
 
-    def shifted(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+    def shifted(self, rows: DataFrame, shifts: Mapping[str, Neighbour]) -> DataFrame:
         """Add values from neighbouring rows; they are null past the ends of the series."""
-        calls = {name: f"{shift.sql()} OVER ({self._window})" for name, shift in shifts.items()}
+        calls = {name: f"{shift.call} OVER ({self._window} {shift.frame})" for name, shift in shifts.items()}
         return rows.select("*", *named(calls))
 
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
         """Add the sum of each never-null amount over the series, up to and including the row."""
-        so_far = f"{self._window} ROWS UNBOUNDED PRECEDING"
+        so_far = f"{self._window} {_SO_FAR}"
         return rows.select("*", *named({name: f"sum({amount}) OVER ({so_far})" for name, amount in amounts.items()}))
 
 
@@ -72,13 +77,19 @@ class SlicedWindows(Windows):
         super().__init__((*keys, "_slice"), ["_position"])
         self._keys = tuple(keys)
 
-    def shifted(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+    def shifted(self, rows: DataFrame, shifts: Mapping[str, Neighbour]) -> DataFrame:
         # A row within `reach` of its slice's end needs rows of other slices. All that it can need lie within
         # twice that of an end, so windowing just those rows as one series gives it the right values.
-        reach = max(abs(shift.by) for shift in shifts.values())
-        probes = {f"_probe_{n}": Shift("true", by * reach) for n, by in enumerate((-2, -1, 1, 2))}
-        seams = super().shifted(rows, probes).where("(_probe_0 AND _probe_3) IS NULL")
-        mended = Windows(self._keys, ["_position"]).shifted(seams, shifts).where("(_probe_1 AND _probe_2) IS NULL")
+        reach = max(shift.reach for shift in shifts.values())
+        probes = {
+            "_near_back": lag("true", reach),
+            "_near_ahead": lead("true", reach),
+            "_far_back": lag("true", 2 * reach),
+            "_far_ahead": lead("true", 2 * reach),
+        }
+        seams = super().shifted(rows, probes).where("_far_back IS NULL OR _far_ahead IS NULL")
+        mended = Windows(self._keys, ["_position"]).shifted(seams, shifts)
+        mended = mended.where("_near_back IS NULL OR _near_ahead IS NULL")
         mends = Lookup(materialize(mended.select("_position", F.struct(*shifts).alias("_mend"))), ["_position"])
         joined = mends.join(super().shifted(rows, shifts), "left")
         values = {name: F.expr(f"IF(_mend IS NULL, {name}, _mend.{name})") for name in shifts}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from voltrail.functions.rows import as_rows, text
+from voltrail.functions.rows import as_rows, bit_mask, text
 from voltrail.scaling.series import Series, Windows, lag, lead
 from voltrail.sources.scratch import materialize
 from voltrail.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ def raise_dropout_alerts(
         warehouse.append(ALERTS, alerts, number)
         carry.hand_on(notable.where("is_open").selectExpr(*batch.drop("is_new").columns, "false AS is_new"), number)
 
-    silent = " | ".join(f"IF({name} IS NULL, {1 << n}, 0)" for n, name in enumerate(signals))
+    silent = bit_mask(f"{name} IS NULL" for name in signals)
     flagged = messages.selectExpr(
         "scooter_id", "ingest_seq", "received_at", "firmware", f"{silent} AS silent", "true AS is_new"
     )
