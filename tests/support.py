@@ -4,32 +4,59 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voltrail import model
+from voltrail import schema, settings
+from voltrail.sources.files import Files
 
 WEEK_1, WEEK_2, WEEK_9 = "FLT_230102_week.csv", "FLT_230109_week.csv", "FLT_230227_week.csv"
 
+# Limits under which a few hundred rows take the paths that are meant for tables of many terabytes.
+AS_IF_HUGE = {settings.SMALL_INPUT_BYTES: -1, settings.HOT_KEY_ROWS: 20, settings.MAX_BROADCAST_ROWS: 0}
+# The same for hot keys alone, with lookup tables still small enough to be broadcast.
+AS_IF_SKEWED = {settings.SMALL_INPUT_BYTES: -1, settings.HOT_KEY_ROWS: 20}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def to_arrow(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples, or as mappings in which a column that is left out is null."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(columns)
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    return spark.createDataFrame(to_arrow(columns, rows), columns)
+
+
+def add_file(data_dir: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
+    """Add rows to an input table of a data folder, as one more file."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(to_arrow(schema.INPUT_SCHEMAS[name], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def write_tables(data_dir: Path, **contents: Iterable[Mapping | tuple]) -> Path:
+    """Fill a data folder. The tables that aren't given are empty."""
+    for name in schema.INPUT_SCHEMAS:
+        add_file(data_dir, name, contents.get(name, ()))
+    return data_dir
 
 
 def pings(spark: SparkSession, *rows: Mapping) -> DataFrame:
     """Pings in load order; by default of trip 1 of vehicle 1, in the first week."""
     defaults = {"source_file": WEEK_1, "veh_id": 1, "trip": 1}
-    return table(spark, model.PING_SCHEMA, ({"load_seq": n, **defaults, **row} for n, row in enumerate(rows)))
+    return table(spark, schema.PING_SCHEMA, ({"load_seq": n, **defaults, **row} for n, row in enumerate(rows)))
 
 
 def vehicles(spark: SparkSession, *rows: tuple) -> DataFrame:
@@ -52,6 +79,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def in_load_order(rows: DataFrame, column: str) -> list:
+    return [value for _, value in values(rows, "load_seq", column)]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows, up to their order and floating-point noise."""
     got, wanted = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
@@ -63,7 +98,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_sql(sql: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in model.INPUT_SCHEMAS:
+        for name in schema.INPUT_SCHEMAS:
             path = data_dir / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
@@ -94,6 +129,26 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a run."""
+
+
+@contextmanager
+def stopping_at_marker(markers_written: int) -> Iterator[None]:
+    """Stop a run in the middle of a marker file, after it has completed so many."""
+    real_write, attempts = Files.write_text, count()
+
+    def write_text(files: Files, path: str, text: str) -> None:
+        if next(attempts) >= markers_written:
+            if text:
+                real_write(files, path, text[: len(text) // 2])
+            raise Stopped(path)
+        real_write(files, path, text)
+
+    with patch.object(Files, "write_text", write_text):
+        yield
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     rows = [tuple(row) for row in rows]
     inexact = {n for row in rows for n, value in enumerate(row) if isinstance(value, float)}

@@ -1,7 +1,7 @@
 """The physical limits of a reading."""
 
 from voltrail.functions.rows import double
-from voltrail.model import PHYSICAL_LIMITS
+from voltrail.schema import PHYSICAL_LIMITS
 
 
 def is_possible(signal: str) -> str:

@@ -5,8 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from voltrail.functions.rows import named, text
-from voltrail.model import DRIVETRAINS
 from voltrail.operators.fleet import listed_drivetrains
+from voltrail.schema import DRIVETRAINS
 from voltrail.sources.scratch import materialize
 
 # Shares of a vehicle's pings. Each trait rests on several sensors, so that one dropout doesn't hide it.

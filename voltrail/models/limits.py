@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from voltrail.functions.numbers import is_finite
 from voltrail.functions.rows import double, named
-from voltrail.model import GAUGES
+from voltrail.schema import GAUGES
 from voltrail.sources.scratch import materialize
 
 _SUGGESTION = pa.schema(

@@ -14,7 +14,8 @@ def drive_profiles(sessions: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     Profiles are numbered from the slowest to the fastest, so their meaning is stable from run to run.
     """
     is_drive = f"{IS_LONG_ENOUGH} AND distance_km <= 200 AND moving_s + idle_s > 0"
-    columns = ("session_key", "source_file", "avg_speed_kmh", "idle_s / (moving_s + idle_s) AS idle_share", "distance_km")
+    idle_share = "idle_s / (moving_s + idle_s) AS idle_share"
+    columns = ("session_key", "source_file", "avg_speed_kmh", idle_share, "distance_km")
     drives = materialize(sessions.dropna(subset=["session_key", "avg_speed_kmh"]).where(is_drive).selectExpr(*columns))
     if drives.isEmpty():
         return drives.selectExpr("*", "0 AS profile")

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.rows import as_rows, named, text
-from voltrail.model import TRIP
 from voltrail.operators.cleaning import guard_ranges
 from voltrail.operators.fleet import listed_drivetrains
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import TRIP
 from voltrail.sources.rules import Rule
 from voltrail.sources.scratch import materialize
 

@@ -9,10 +9,10 @@ from voltrail.functions.bands import FREEZING, MILD, temp_band
 from voltrail.functions.geo import cell_of
 from voltrail.functions.numbers import rounded, rounded_total
 from voltrail.functions.rows import as_rows, named, text
-from voltrail.model import PLUGIN_TYPES
 from voltrail.operators.energy import IS_BATTERY_DRIVE, plugin_sessions, session_energy
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.ranking import ranked, top_rows
+from voltrail.schema import PLUGIN_TYPES
 from voltrail.sources.scratch import materialize
 
 # Drives whose distance and energy no bad fix or current spike has blown up.

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from voltrail.functions.limits import possible
 from voltrail.functions.numbers import rounded, total
 from voltrail.functions.rows import named
-from voltrail.model import MESSAGE_KEY
 from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH
 from voltrail.operators.scooters import RIDE
 from voltrail.scaling.intervals import Spans, overlap_join
 from voltrail.scaling.ranking import top_rows
+from voltrail.schema import MESSAGE_KEY
 
 # An open booking, or one that ends before it starts, covers nothing.
 IS_USABLE = "ended_at >= started_at"

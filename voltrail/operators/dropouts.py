@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.numbers import rounded_mean
 from voltrail.functions.rows import as_rows, bit_mask, named, text
-from voltrail.model import TRIP
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
 from voltrail.scaling.series import Series, Step, Windows, lag, last_known, lead
+from voltrail.schema import TRIP
 
 WATCHED_SIGNALS = ("speed_kmh", "rpm", "oat_c", "hv_soc_pct")
 

@@ -8,9 +8,9 @@ from voltrail.functions.bands import temp_band
 from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total, total
 from voltrail.functions.rows import named
 from voltrail.functions.times import HOUR_MS
-from voltrail.model import SESSION
 from voltrail.operators.sessions import SESSION_KEY, summarise_sessions
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import SESSION
 
 # Pack power in watts. The current, and so the power, is negative while the pack discharges.
 POWER_W = "hv_voltage_v * hv_current_a"

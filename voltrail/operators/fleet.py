@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.numbers import percent
 from voltrail.functions.rows import as_rows, named, text
-from voltrail.model import DRIVETRAINS, PLUGIN_TYPES, SIGNALS
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import DRIVETRAINS, PLUGIN_TYPES, SIGNALS
 
 
 def fleet_mix(vehicles: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from voltrail.functions import cells
 from voltrail.functions.numbers import total
 from voltrail.functions.rows import as_rows, named, text
 from voltrail.functions.times import file_name
-from voltrail.model import LOGGED, PING_KEY, TRIP
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Series
+from voltrail.schema import LOGGED, PING_KEY, TRIP
 
 _PLACE = ("file_path", "line_no", f"{file_name('file_path')} AS source_file")
 _IS_WHOLE = cells.has_cells("line", len(LOGGED))

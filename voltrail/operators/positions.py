@@ -8,11 +8,11 @@ from voltrail.functions.geo import HAS_FIX, cell_of, haversine_km, pack_cell, pa
 from voltrail.functions.limits import possible
 from voltrail.functions.rows import named
 from voltrail.functions.times import HOUR_MS
-from voltrail.model import SESSION, TRIP
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
 from voltrail.scaling.components import connected_components
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Windows, lag
+from voltrail.schema import SESSION, TRIP
 from voltrail.sources.scratch import materialize
 
 # A silver ping that can be placed in a session, in time and on the map.

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total
 from voltrail.functions.rows import as_rows, named, quoted, text
-from voltrail.model import PROVENANCE, TRIP
 from voltrail.scaling.ranking import top_rows
 from voltrail.scaling.series import Series, Windows, lag
+from voltrail.schema import PROVENANCE, TRIP
 from voltrail.sources.rules import Rule
 
 PER_FILE = ("source_file",)

@@ -9,10 +9,10 @@ from voltrail.functions.bands import CHART_LABELS, EDGES_C, band
 from voltrail.functions.numbers import rounded_mean
 from voltrail.functions.rows import as_rows, named, text
 from voltrail.functions.times import MINUTE_MS, week_start
-from voltrail.model import PLUGIN_TYPES, SESSION
 from voltrail.operators.battery import IS_PLAUSIBLE
 from voltrail.operators.energy import IS_BATTERY_DRIVE
 from voltrail.scaling.ranking import top_rows
+from voltrail.schema import PLUGIN_TYPES, SESSION
 from voltrail.sources.scratch import materialize
 
 

@@ -9,11 +9,11 @@ from voltrail.functions.limits import possible
 from voltrail.functions.numbers import total
 from voltrail.functions.rows import named, text
 from voltrail.functions.times import HOUR_US, SECOND_US, epoch_us
-from voltrail.model import MESSAGE_KEY, SCOOTER_SIGNALS
 from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH, energy_sums
 from voltrail.operators.quality import column_checks, key_checks, structural_checks
 from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING, first_copies, label_sessions
 from voltrail.scaling.series import Series
+from voltrail.schema import MESSAGE_KEY, SCOOTER_SIGNALS
 from voltrail.sources.rules import Rule
 
 RIDE = ("scooter_id", "ride_start")

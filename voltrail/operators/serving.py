@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from voltrail.model import SESSION
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import SESSION
 
 _ATTRIBUTES = ("engine_type", "vehicle_class", "weight")
 _ENERGY = ("discharge_wh", "regen_wh", "net_consumed_wh", "soc_drop_pct", "soc_pct_per_km", "wh_per_km")

@@ -8,8 +8,8 @@ from voltrail.functions.geo import haversine_km
 from voltrail.functions.limits import possible
 from voltrail.functions.numbers import percent, rounded, rounded_mean, total
 from voltrail.functions.rows import as_rows, named
-from voltrail.model import PING_KEY, SESSION, TRIP
 from voltrail.scaling.series import Series, Step, Windows, lag, lead
+from voltrail.schema import PING_KEY, SESSION, TRIP
 
 # A pause longer than this starts a new session.
 DEFAULT_GAP_MS = 30_000

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.geo import HAS_FIX, packed_cell_of, unpack_cell
 from voltrail.functions.rows import as_rows, named, text
-from voltrail.model import GAUGES, PING_KEY, TRIP
+from voltrail.schema import GAUGES, PING_KEY, TRIP
 
 # 2**14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from voltrail.model import PING_KEY
 from voltrail.operators.cleaning import one_per_key
 from voltrail.plans.tables import CORRECTED
 from voltrail.scaling.joins import Lookup, join_keys
+from voltrail.schema import PING_KEY
 from voltrail.sources.scratch import scratch_scope
 from voltrail.sources.warehouse import Warehouse
 

@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.model import TRIP
 from voltrail.operators import energy, quality, sessions
 from voltrail.operators.dropouts import dropout_runs
 from voltrail.operators.fleet import plugin_vehicles
 from voltrail.plans import layers, tables
 from voltrail.plans.concurrency import together
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import TRIP
 from voltrail.sources.scratch import scratch_scope
 from voltrail.sources.warehouse import Warehouse
 

@@ -130,7 +130,9 @@ SELECT * FROM ({GOLD_SESSION_ENERGY_SQL})
 WHERE soc_drop_pct > 0 AND distance_km >= 0.5 AND distance_km <= 40 AND net_consumed_wh >= 0 AND net_consumed_wh <= 8000
 """
 
-_SINGLE_FILE = f"(SELECT session_key, min(start_day) AS day FROM ({SILVER_SESSIONS_SQL}) GROUP BY 1 HAVING count(*) = 1)"
+_SINGLE_FILE = f"""(
+SELECT session_key, min(start_day) AS day FROM ({SILVER_SESSIONS_SQL}) GROUP BY 1 HAVING count(*) = 1
+)"""
 _SCOPES = "(SELECT unnest(['EV', 'PHEV', 'ALL']) AS scope)"
 
 EFFICIENCY_BY_TEMP_SQL = f"""
@@ -146,8 +148,9 @@ FROM {_DRIVES} GROUP BY ALL
 HVAC_BY_TEMP_SQL = f"""
 SELECT {band_label("oat")} AS temp_band, count(*) AS n_sessions,
        {decimal_round("avg(heater / 1000)", 3)} AS avg_heater_kw, {decimal_round("avg(cooling)", 3)} AS avg_ac_kw
-FROM (SELECT avg(oat_c) AS oat, avg(heater_w) AS heater, avg(ac_kw) AS cooling FROM {_PLUGIN_PINGS} GROUP BY session_key)
-GROUP BY ALL
+FROM (
+    SELECT avg(oat_c) AS oat, avg(heater_w) AS heater, avg(ac_kw) AS cooling FROM {_PLUGIN_PINGS} GROUP BY session_key
+) GROUP BY ALL
 """
 
 EFFICIENCY_WITH_HVAC_SQL = f"""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import SIGNALS
 from voltrail.operators import fleet
 from voltrail.plans import tables
 from voltrail.queries.sessions import SILVER_SESSIONS_SQL, unstored_sessions
 from voltrail.queries.sql import readings
+from voltrail.schema import SIGNALS
 from voltrail.sources.inputs import read_table, read_vehicles
 from voltrail.sources.warehouse import Warehouse
 

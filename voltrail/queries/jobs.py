@@ -157,7 +157,9 @@ def _after_delivery_sql(statement: str) -> str:
 
 
 WAREHOUSE_FULL_RUN_SQL = f"""
-WITH pings AS (SELECT row_number() OVER (ORDER BY file_path, line_no) AS load_seq, * FROM ({landing.BRONZE_LANDING_SQL}))
+WITH pings AS (
+    SELECT row_number() OVER (ORDER BY file_path, line_no) AS load_seq, * FROM ({landing.BRONZE_LANDING_SQL})
+)
 SELECT * FROM ({energy.EFFICIENCY_BY_TEMP_SQL})
 """
 
@@ -195,7 +197,8 @@ WITH battery AS (
     SELECT session_key, discharge_wh, regen_wh, net_consumed_wh, soc_drop_pct, soc_pct_per_km, wh_per_km
     FROM ({energy.GOLD_SESSION_ENERGY_SQL})
 )
-SELECT * FROM ({sessions.SILVER_SESSIONS_SQL}) NATURAL LEFT JOIN ({fleet.VEHICLE_DIMENSION_SQL}) NATURAL LEFT JOIN battery
+SELECT * FROM ({sessions.SILVER_SESSIONS_SQL})
+NATURAL LEFT JOIN ({fleet.VEHICLE_DIMENSION_SQL}) NATURAL LEFT JOIN battery
 """
 
 UPSERT_RESENT_PINGS_SQL = """

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import LOGGED, PING_KEY
 from voltrail.operators import landing
 from voltrail.plans import tables
 from voltrail.plans.layers import build_bronze
+from voltrail.schema import LOGGED, PING_KEY
 from voltrail.sources.inputs import read_table
 from voltrail.sources.logs import logs_from_table, weekly_only
 from voltrail.sources.warehouse import Warehouse

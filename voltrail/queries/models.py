@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import SIGNALS
 from voltrail.models import consumption, drivetrain, limits, profiles, routes, sensors
 from voltrail.queries.energy import silver_and_plugins, unstored_energy
 from voltrail.queries.sessions import unstored_sessions
+from voltrail.schema import SIGNALS
 from voltrail.sources.inputs import read_table, read_vehicles
 from voltrail.sources.rules import default_rules, rules_for
 

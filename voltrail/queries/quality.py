@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import LOGGED, SIGNALS
 from voltrail.operators import dropouts, quality, reports, sketches
 from voltrail.operators.cleaning import guard_ranges
 from voltrail.plans import tables
 from voltrail.plans.layers import build_quality, profile_columns
 from voltrail.queries.sessions import warehouse_on_pings
 from voltrail.queries.sql import decimal_round, readings
+from voltrail.schema import LOGGED, SIGNALS
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
 from voltrail.sources.scratch import materialize
@@ -237,7 +237,7 @@ FROM checked LEFT JOIN offenders USING (column_name) GROUP BY ALL
 
 
 def _breaks_rule_sql(name: str) -> str:
-    low, high = (f"(SELECT {limit} FROM range_rules WHERE column_name = '{name}')" for limit in ("min_value", "max_value"))
+    low, high = (f"(SELECT {end}_value FROM range_rules WHERE column_name = '{name}')" for end in ("min", "max"))
     return f"coalesce({name} NOT BETWEEN {low} AND {high}, false)"
 
 

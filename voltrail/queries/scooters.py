@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import SCOOTER_SIGNALS
 from voltrail.operators import bookings, scooters
 from voltrail.plans import tables
 from voltrail.queries.sql import band_label, km_from_previous, readings, within
+from voltrail.schema import SCOOTER_SIGNALS
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
 from voltrail.sources.scratch import materialize
@@ -62,7 +62,8 @@ def first_copies_sql(messages: str) -> str:
 
 
 def _ride_pings_sql(messages: str) -> str:
-    limits = (("lat", -90, 90), ("lon", -180, 180), ("speed_kmh", 0, 200), ("hv_soc_pct", 0, 100), ("hv_voltage_v", 0, 500))
+    limits = (("lat", -90, 90), ("lon", -180, 180), ("speed_kmh", 0, 200))
+    limits += (("hv_soc_pct", 0, 100), ("hv_voltage_v", 0, 500))
     return f"""(
     WITH kept AS (
         SELECT * REPLACE ({", ".join(within(*limit) for limit in limits)}),

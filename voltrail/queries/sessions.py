@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import PING_KEY
 from voltrail.operators import dropouts, reports, sessions
 from voltrail.operators.cleaning import one_per_key
 from voltrail.plans import layers, tables
 from voltrail.queries.sql import decimal_round, km_from_previous, within
+from voltrail.schema import PING_KEY
 from voltrail.sources.inputs import read_as_stored, read_table
 from voltrail.sources.warehouse import Warehouse
 
@@ -92,7 +92,8 @@ WITH paused AS (
     SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY veh_id, trip ORDER BY ts_ms NULLS LAST) AS pause_ms
     FROM ({DEDUP_PINGS_SQL})
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause_ms > 30000) OVER (PARTITION BY veh_id, trip ORDER BY ts_ms NULLS LAST) AS session_idx
+    SELECT *,
+           count(*) FILTER (pause_ms > 30000) OVER (PARTITION BY veh_id, trip ORDER BY ts_ms NULLS LAST) AS session_idx
     FROM paused
 )
 SELECT load_seq, source_file, day_num, veh_id, trip, ts_ms, {within("lat", -90, 90)}, {within("lon", -180, 180)},

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from voltrail.model import LOGGED
+from voltrail.schema import LOGGED
 
 VALID_FIX = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 

@@ -5,10 +5,10 @@ With the same `out_dir`, a later call starts from the checkpoint there and reads
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import LOGGED, SCOOTER_SIGNALS
 from voltrail.plans.tables import BRONZE
 from voltrail.queries.scooters import first_copies_sql, rides_sql
 from voltrail.queries.sql import readings
+from voltrail.schema import LOGGED, SCOOTER_SIGNALS
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
 from voltrail.sources.warehouse import Warehouse

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.model import INPUT_SCHEMAS
+from voltrail.schema import INPUT_SCHEMAS
 from voltrail.sources.sheets import conform_sheets
 
 

@@ -8,7 +8,7 @@ import pyarrow.csv
 from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.functions.rows import double, quoted, text
-from voltrail.model import RULE_SCHEMA
+from voltrail.schema import RULE_SCHEMA
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltrail.functions.rows import named
-from voltrail.model import MESSAGE_KEY
 from voltrail.operators.bookings import IS_USABLE, booking_pings
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import MESSAGE_KEY
 from voltrail.sources.scratch import materialize
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import each_batch

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from voltrail.model import MESSAGE_KEY
 from voltrail.operators.cleaning import one_per_key
 from voltrail.scaling.joins import Lookup
+from voltrail.schema import MESSAGE_KEY
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import each_batch
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from voltrail.model import INPUT_SCHEMAS
+from voltrail.schema import INPUT_SCHEMAS
 from voltrail.settings import max_batch_bytes
 from voltrail.sources.logs import WEEKLY_FILES, with_origin
 
