@@ -1,7 +1,7 @@
 """Building small tables, and comparing results whatever their row order."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,11 @@ AS_IF_SKEWED = {settings.SMALL_INPUT_BYTES: -1, settings.HOT_KEY_ROWS: 20}
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+def each(*queries: Callable) -> pytest.MarkDecorator:
+    """Run a test once for each of `queries`."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def to_arrow(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples, or as mappings in which a column that is left out is null."""
     fields = StructType.fromDDL(columns)

@@ -91,7 +91,8 @@ def test_a_shrinking_pack_is_flagged_once_it_was_watched_long_enough(spark):
         for n in range(4)
     ]
     trends = battery.battery_degradation(drives(spark, *rows))
-    assert values(trends, "veh_id", "slope_wh_per_day", "is_degrading") == [(1, pytest.approx(-20), True), (2, 0, False)]
+    flags = values(trends, "veh_id", "slope_wh_per_day", "is_degrading")
+    assert flags == [(1, pytest.approx(-20), True), (2, 0, False)]
 
 
 def test_a_vehicle_is_not_blamed_for_the_weather_that_it_drove_in(spark):

@@ -38,7 +38,8 @@ def test_bands_need_one_more_label_than_edges():
 
 
 def test_haversine(spark):
-    trips = [("0d", "0d", "0d", "1d"), ("48d", "9d", "48d", "9d"), ("8d", "0d", "-8d", "180d"), ("0d", "NULL", "0d", "1d")]
+    trips = [("0d", "0d", "0d", "1d"), ("48d", "9d", "48d", "9d")]
+    trips += [("8d", "0d", "-8d", "180d"), ("0d", "NULL", "0d", "1d")]
     distances = evaluate(spark, *(geo.haversine_km(*trip) for trip in trips))
     assert distances == [pytest.approx(111.195, abs=1e-3), 0.0, pytest.approx(math.pi * 6371), None]
 

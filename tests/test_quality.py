@@ -88,7 +88,8 @@ def test_episodes_tell_an_absent_sensor_from_a_failing_one(spark):
 
 
 def test_only_short_runs_after_a_reading_are_filled(spark):
-    filled = dropouts.fill_short_dropouts(speeds(spark, None, 1.0, None, 999.0, 2.0, *[None] * 3, 3.0, None), max_pings=2)
+    rows = speeds(spark, None, 1.0, None, 999.0, 2.0, None, None, None, 3.0, None)
+    filled = dropouts.fill_short_dropouts(rows, max_pings=2)
     assert in_load_order(filled, "speed_kmh") == [None, 1.0, 1.0, 1.0, 2.0, None, None, None, 3.0, 3.0]
     assert in_load_order(filled, "n_filled") == [0, 0, 1, 1, 0, 0, 0, 0, 0, 1]
 

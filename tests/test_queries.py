@@ -1,31 +1,8 @@
 """The ready-made queries against the plain SQL that stands beside them."""
 
-import pytest
-
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, run_sql
-from voltrail.queries import energy, fleet, jobs, landing, positions, quality, scooters, sessions, streams
-
-STATEMENTS = {
-    getattr(module, name.removesuffix("_SQL").lower()): sql
-    for module in (landing, fleet, quality, sessions, energy, positions, scooters, jobs)
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
-    and getattr(getattr(module, name.removesuffix("_SQL").lower(), None), "__module__", None) == module.__name__
-}
-STREAM_STATEMENTS = {
-    streams.stream_landing: landing.BRONZE_LANDING_SQL,
-    streams.stream_scorecard: quality.COLUMN_CHECKS_SQL,
-    streams.stream_dedup: streams.FIRST_COPIES_SQL,
-    streams.stream_rides: streams.RIDES_IN_TIME_SQL,
-    streams.stream_daily_quality: streams.DAILY_QUALITY_SQL,
-    streams.stream_dropout_alerts: streams.DROPOUT_ALERTS_SQL,
-    streams.stream_latest_state: streams.LATEST_STATE_SQL,
-    streams.stream_booking_pings: streams.BOOKING_PINGS_SQL,
-}
-
-
-def each(*queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+from tests.statements import STATEMENTS, STREAM_STATEMENTS
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, each, run_sql
+from voltrail.queries import energy, fleet, jobs, landing, positions, quality, scooters, sessions
 
 
 @each(*STATEMENTS, *STREAM_STATEMENTS)

@@ -110,11 +110,9 @@ def test_overlap_join_finds_each_pair_once_for_spans_of_any_length(spark):
         for b_key, b, b_start, b_end in other
         if a_key == b_key and a_start <= b_end and b_start <= a_end
     ]
-    sides = [
-        Spans(table(spark, f"key int, {n} int, {n}_from timestamp_ntz, {n}_to timestamp_ntz", rows), f"{n}_from", f"{n}_to")
-        for n, rows in (("a", short), ("b", other))
-    ]
-    assert_same_rows(overlap_join(*sides, "key").select("a", "b", "overlap_us"), expected)
+    a = Spans(table(spark, "key int, a int, a_from timestamp_ntz, a_to timestamp_ntz", short), "a_from", "a_to")
+    b = Spans(table(spark, "key int, b int, b_from timestamp_ntz, b_to timestamp_ntz", other), "b_from", "b_to")
+    assert_same_rows(overlap_join(a, b, "key").select("a", "b", "overlap_us"), expected)
 
 
 def test_components_follow_long_chains_across_blocks(spark):

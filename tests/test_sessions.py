@@ -46,7 +46,8 @@ def test_a_summary_counts_crawling_as_idle_and_skips_missing_charge(spark):
 
 
 def test_a_session_in_two_files_has_two_rows_and_splits_its_trip(spark):
-    rows = pings(spark, {"ts_ms": 0, "lat": 0.0, "lon": 0.0}, {"ts_ms": 9, "lat": 0.0, "lon": 1.0, "source_file": WEEK_2})
+    start = {"ts_ms": 0, "lat": 0.0, "lon": 0.0}
+    rows = pings(spark, start, {**start, "ts_ms": 9, "lon": 1.0, "source_file": WEEK_2})
     summary = sessions.summarise_sessions(sessions.silver_pings(rows))
     assert values(summary, "source_file", "distance_km") == [(WEEK_1, 0.0), (WEEK_2, 111.195)]
     assert values(sessions.validate_trips(summary)) == [(1, 1, 2, "trip_split_by_gap")]

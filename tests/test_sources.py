@@ -10,7 +10,7 @@ from voltrail.sources.sheets import conform_sheets, read_sheet
 
 
 def test_csv_sheets_with_different_headers_become_one_table(spark, tmp_path):
-    (tmp_path / "fuel.csv").write_text('VehId,Vehicle Type,Vehicle Class,Generalized_Weight\n1,ice ,"Van, big",NO DATA\n')
+    (tmp_path / "fuel.csv").write_text('VehId,Vehicle Type,Vehicle Class,Generalized_Weight\n1,ice ,"Van, big",n/a\n')
     (tmp_path / "plug.csv").write_text("Generalized_Weight,EngineType,Wheels,VehId,Vehicle Class\n3500,EV,4,1,\n")
     vehicles = conform_sheets(*(read_sheet(spark, str(tmp_path / name)) for name in ("fuel.csv", "plug.csv")))
     assert values(vehicles) == [(1, "EV", None, 3500.0), (1, "ice ", "Van, big", None)]

@@ -6,8 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_fleet
-from tests.support import AS_IF_SKEWED, add_file, assert_matches_sql, at, configured, message, values, write_tables
-from tests.test_queries import STREAM_STATEMENTS, each
+from tests.statements import STREAM_STATEMENTS
+from tests.support import (
+    AS_IF_SKEWED,
+    add_file,
+    assert_matches_sql,
+    at,
+    configured,
+    each,
+    message,
+    values,
+    write_tables,
+)
 from voltrail.plans.tables import QUARANTINE
 from voltrail.queries import landing, streams
 from voltrail.settings import MAX_BATCH_BYTES

@@ -1,9 +1,13 @@
-"""Families of drives that follow the same roads, found with MinHash (Broder, 1997).
+"""Families of drives that follow the same roads.
 
-A track is the set of map cells that a drive passes. Its signature has a fixed size however long the drive,
-and two signatures agree in about the share of places that the tracks have cells in common. Signatures are
-hashed band by band into buckets, in which similar tracks are likely to meet. A drive is compared with the
-first drive of each of its buckets, so the work stays linear even if every drive takes the same road.
+A track is the set of map cells that a drive passes. Its MinHash signature (Broder, 1997) has a fixed size
+however long the drive, and two signatures agree in about the share of places that the tracks have cells in
+common. Signatures are hashed band by band into buckets, in which similar tracks are likely to meet. A drive
+is compared with the leader of each of its buckets, so the work stays linear even if all take the same road.
+
+Drives gather around model drives, as in pivot clustering (Ailon et al., 2008): first the nearly identical
+ones into variants, then the variants into families. No drive is more than two steps from its family's
+model, so a chain of slightly different routes can't merge a whole city.
 """
 
 from pyspark.sql import DataFrame
@@ -26,49 +30,68 @@ _SIGNATURE_SIZE = _BANDS * _BAND_SIZE
 _SIGNATURE_ROWS = 5
 
 
-def route_families(silver: DataFrame, plugins: Lookup, min_similarity: float = 0.6) -> DataFrame:
+def route_families(
+    silver: DataFrame, plugins: Lookup, variant_overlap: float = 0.8, family_overlap: float = 0.6
+) -> DataFrame:
     """One row per plausible plug-in drive, with its family and that family's rank by energy per kilometre.
 
-    `family` is the session key of a model drive: the first one found whose track shares at least
-    `min_similarity` of its cells with this drive's, or the drive itself. Every member resembles the model
-    directly, so a chain of slightly different routes can't merge a whole city into one family.
+    `variant` and `family` are the session keys of model drives. A drive shares about `variant_overlap` of its
+    cells or more with its variant, and that shares `family_overlap` or more with its family.
     """
     tracks = materialize(_tracks(silver, plugins))
-    n_tracks = tracks.count()
-    members = materialize(_assign_families(tracks, n_tracks, min_similarity))
+    variants = _gather(tracks, variant_overlap).toDF("session_key", "variant")
+    models = materialize(tracks.join(variants, "session_key", "left_anti"))
+    families = Lookup(_gather(models, family_overlap).toDF("variant", "family"), ["variant"])
 
+    drive = tracks.drop("signature").columns
+    placed = tracks.join(variants, "session_key", "left").selectExpr(*drive, "nvl(variant, session_key) AS variant")
+    members = materialize(families.join(placed, "left").selectExpr(*placed.columns, "nvl(family, variant) AS family"))
     usage = {
         "family_sessions": "count(*)",
         "family_km": rounded_total("sum(distance_km)", 3),
         "family_wh_per_km": rounded_total("sum(net_consumed_wh) / sum(distance_km)", 3),
     }
-    families = ranked(members.groupBy("family").agg(*named(usage)), [], ["0 - family_wh_per_km", "family"])
-    ranks = Lookup(families.withColumnRenamed("position", "family_position"), ["family"], n_tracks)
-    return ranks.join(members, is_stored=True)
+    ranks = ranked(members.groupBy("family").agg(*named(usage)), [], ["0 - family_wh_per_km", "family"])
+    return Lookup(ranks.withColumnRenamed("position", "family_position"), ["family"]).join(members, is_stored=True)
 
 
 def _tracks(silver: DataFrame, plugins: Lookup) -> DataFrame:
     located = silver.selectExpr("*", f"{packed_cell_of('lat', 'lon', _TRACK_CELLS)} AS cell")
     minima = {f"min_{n}": f"min(IF(cell IS NULL, NULL, hash({n}, cell)))" for n in range(_SIGNATURE_SIZE)}
     energy = session_energy(plugin_sessions(located, plugins, minima), keep=list(minima))
-    drives = energy.where(f"{IS_PLAUSIBLE} AND n_files = 1")
-    return drives.selectExpr(
+    return energy.where(f"{IS_PLAUSIBLE} AND n_files = 1").selectExpr(
         "session_key", "veh_id", "distance_km", "net_consumed_wh", f"array({', '.join(minima)}) AS signature"
     )
 
 
-def _assign_families(tracks: DataFrame, n_tracks: int, min_similarity: float) -> DataFrame:
+def _gather(tracks: DataFrame, min_overlap: float) -> DataFrame:
+    """The `model` that each of the stored tracks joins. A model itself gets no row.
+
+    A track that resembles none of its leaders becomes a model, and one that resembles a model joins it. The
+    few whose leaders have all joined others go through another pass, among themselves.
+    """
+    waiting = tracks.select("session_key", "signature")
+    joined = waiting.selectExpr("session_key", "session_key AS model").limit(0)
+    while (n_waiting := waiting.count()) > 1:
+        offers = materialize(_similar_leaders(waiting, n_waiting, min_overlap))
+        followers = offers.select("session_key").distinct()
+        from_models = Lookup(followers.toDF("model"), ["model"], n_waiting).join(offers, "left_anti", is_stored=True)
+        accepted = from_models.groupBy("session_key").agg(*named({"model": "max(struct(overlap, model)).model"}))
+        joined = joined.union(accepted)
+        unplaced = followers.join(accepted, "session_key", "left_anti")
+        waiting = materialize(waiting.join(unplaced, "session_key", "left_semi"))
+    return joined
+
+
+def _similar_leaders(tracks: DataFrame, n_tracks: int, min_overlap: float) -> DataFrame:
+    """Each track with the leaders of its buckets that it resembles. A hash of their keys decides who leads."""
     bands = (f"xxhash64({band}, slice(signature, {band * _BAND_SIZE + 1}, {_BAND_SIZE}))" for band in range(_BANDS))
     bucketed = tracks.selectExpr("*", f"explode(array({', '.join(bands)})) AS bucket")
-    buckets = bucketed.groupBy("bucket").agg(*named({"model": "min(struct(session_key, signature))", "n": "count(*)"}))
-    models = Lookup(buckets.where("n > 1").drop("n"), ["bucket"], n_tracks * _BANDS // 2 * _SIGNATURE_ROWS)
-
-    agreeing = "size(array_remove(zip_with(signature, model.signature, (own, other) -> own = other), false))"
-    compared = models.join(bucketed, "left", is_stored=True).selectExpr("*", f"{agreeing} / {_SIGNATURE_SIZE} AS share")
-    choice = f"""
-        min(IF(share >= {min_similarity},
-               struct(model.session_key AS family, share AS similarity),
-               struct(session_key AS family, 1d AS similarity)))
-    """
-    drive = tracks.drop("signature").columns
-    return compared.groupBy(*drive).agg(*named({"choice": choice})).select(*drive, "choice.*")
+    tally = {"leader": "min(struct(xxhash64(session_key), session_key, signature))", "n": "count(*)"}
+    shared = bucketed.groupBy("bucket").agg(*named(tally)).where("n > 1")
+    leaders = Lookup(shared, ["bucket"], n_tracks * _BANDS // 2 * _SIGNATURE_ROWS)
+
+    agreeing = "size(array_remove(zip_with(signature, leader.signature, (own, other) -> own = other), false))"
+    compared = leaders.join(bucketed, is_stored=True).where("leader.session_key != session_key")
+    offer = {"model": "leader.session_key", "overlap": f"{agreeing} / {_SIGNATURE_SIZE}"}
+    return compared.select("session_key", *named(offer)).where(f"overlap >= {min_overlap}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.geo import haversine_km
 from voltrail.functions.limits import possible
-from voltrail.functions.numbers import percent, rounded, rounded_mean, total
+from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total, total
 from voltrail.functions.rows import as_rows, named
 from voltrail.scaling.series import Series, Step, Windows, lag, lead
 from voltrail.schema import PING_KEY, SESSION, TRIP
@@ -35,8 +35,8 @@ _SESSION_FIGURES = {
     "duration_s": "double(CAST(max(ts_ms) AS decimal(20,0)) - min(ts_ms)) / 1000",
     "n_pings": "count(*)",
     "distance_km": rounded(total("seg_km"), 3),
-    "moving_s": rounded(f"{total(f'IF({IS_MOVING}, double(dt_ms), 0)')} / 1000", 1),
-    "idle_s": rounded(f"{total(f'IF({IS_MOVING}, 0, double(dt_ms))')} / 1000", 1),
+    "moving_s": rounded_total(total(f"IF({IS_MOVING}, double(dt_ms), 0)") + " / 1000", 1),
+    "idle_s": rounded_total(total(f"IF({IS_MOVING}, 0, double(dt_ms))") + " / 1000", 1),
     "avg_speed_kmh": rounded_mean("speed_kmh", 1),
     "avg_oat_c": rounded_mean("oat_c", 1),
     "soc_start": f"min_by(hv_soc_pct, {_CHARGE_TIME})",

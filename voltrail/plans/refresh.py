@@ -21,6 +21,7 @@ from voltrail.sources.warehouse import Warehouse
 
 # Deliveries are numbered from here at least, which keeps them last even if bronze is landed again.
 _FIRST_LATE_SEQ = 2**62
+_MAX_LISTED_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFra
 def refresh_quality(warehouse: Warehouse, delivery: DataFrame, rules: DataFrame) -> None:
     """Score the files that a stored delivery names again."""
     bronze, files = layers.read_bronze(warehouse), Lookup.of_keys(delivery, quality.PER_FILE)
-    pings = files.matching(_between_files_of(delivery, bronze))
+    pings = _in_files_of(delivery, bronze)
 
     def check_structure() -> DataFrame:
         # A ping is out of order relative to its trip's previous one, which may lie in any other file.
@@ -88,7 +89,7 @@ def refresh_silver(warehouse: Warehouse, delivery: DataFrame, gap_ms: int = sess
     trips = Lookup.of_keys(delivery, TRIP)
     # The session table tells in which files the kept pings of those trips lie.
     files = trips.matching(warehouse.read(tables.SESSIONS)).select("source_file").union(delivery.select("source_file"))
-    pings = trips.matching(_between_files_of(files, layers.read_bronze(warehouse)))
+    pings = trips.matching(_in_files_of(files, layers.read_bronze(warehouse)))
 
     silver = warehouse.patch(tables.SILVER, sessions.silver_pings(pings, gap_ms), trips)
     summaries = warehouse.patch(tables.SESSIONS, sessions.summarise_sessions(silver), trips)
@@ -113,7 +114,10 @@ def refresh_gold(warehouse: Warehouse, trips: RebuiltTrips) -> None:
     together(warehouse.spark, refresh_energy, refresh_hvac)
 
 
-def _between_files_of(named: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Bronze from the first to the last file in `named`. It is stored file by file, so Parquet skips the rest."""
-    first, last = named.selectExpr("min(source_file)", "max(source_file)").first()
-    return bronze.where(F.col("source_file").between(first, last))
+def _in_files_of(named: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The bronze rows of the files in `named`. Given a list of them, Parquet skips the other files unread."""
+    files = named.select("source_file").distinct()
+    names = [name for (name,) in files.orderBy("source_file").take(_MAX_LISTED_FILES + 1)]
+    if len(names) > _MAX_LISTED_FILES:
+        return Lookup(files, ["source_file"]).matching(bronze)
+    return bronze.where(F.col("source_file").isin(names))
