@@ -2,12 +2,12 @@
 
 from inspect import getmembers, isfunction
 
-from voltrail.queries import energy, fleet, jobs, landing, positions, quality, scooters, sessions, streams
+from voltrail.queries import audits, energy, fleet, jobs, landing, positions, quality, scooters, sessions, streams
 
 # A batch query's SQL bears its name in capitals.
 STATEMENTS = {
     query: getattr(module, f"{name.upper()}_SQL")
-    for module in (landing, fleet, quality, sessions, energy, positions, scooters, jobs)
+    for module in (landing, fleet, quality, sessions, energy, positions, scooters, audits, jobs)
     for name, query in getmembers(module, isfunction)
     if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
 }

@@ -141,8 +141,10 @@ def test_merging_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path):
     assert_matches_sql(warehouse.read(tables.CORRECTED), jobs.UPSERT_RESENT_PINGS_SQL, odd_dir)
 
 
-def test_the_summary_and_query_commands_print_their_rows(built, odd_dir, capsys):
+def test_the_summary_sql_and_query_commands_print_their_rows(built, odd_dir, capsys):
     command("summary", "--warehouse", built)
     assert "overall_score" in capsys.readouterr().out
+    command("sql", "--warehouse", built, "SELECT DISTINCT verdict FROM trip_validation")
+    assert "matches_trip" in capsys.readouterr().out
     command("query", "fleet.fleet_mix", "--data", odd_dir)
     assert "PHEV" in capsys.readouterr().out

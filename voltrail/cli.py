@@ -64,8 +64,16 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_summaries(warehouse, warehouse.has)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    Warehouse(spark, args.warehouse).create_views(tables.ALL_CAR_TABLES)
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = args.query(spark, args.data)
+    _deliver(args.query(spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -104,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     tuned = argparse.ArgumentParser(add_help=False)
     tuned.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
     tuned.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS, help="a longer pause starts a new session")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--out", help="a new folder for the whole result as Parquet; else its first rows are shown")
 
     run = add("run", _run, "build all layers, or one from the stored tables before it", stored, tuned)
     run.add_argument("--sheets", nargs="+", required=True, help="the vehicle sheets, as CSV or Parquet")
@@ -123,8 +133,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("summary", _summary, "show the headline figures of the stored tables", stored)
 
-    query = add("query", _query, "run a ready-made query over a folder of input tables")
+    sql = add("sql", _sql, "run Spark SQL over the stored tables", stored, shown)
+    sql.add_argument("statement")
+
+    query = add("query", _query, "run a ready-made query over a folder of input tables", shown)
     query.add_argument("query", type=_find_query, help="its module and name, such as energy.efficiency_by_temp")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
-    query.add_argument("--out", help="a new folder for the whole result as Parquet; else its first rows are shown")
     return parser

@@ -1,6 +1,6 @@
 """Findings from the session energy table: the cost of cold, ageing packs, wasteful vehicles and routes."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from voltrail.sources.scratch import materialize
 # Drives whose distance and energy no bad fix or current spike has blown up.
 IS_PLAUSIBLE = "distance_km BETWEEN 0.5 AND 40 AND net_consumed_wh BETWEEN 0 AND 8000 AND soc_drop_pct > 0"
 
+_ROUTE = ("from_y", "from_x", "to_y", "to_x")
 _SCOPES = {**{name: f"engine_type = {text(name)}" for name in PLUGIN_TYPES}, "ALL": "true"}
 
 
@@ -41,6 +42,27 @@ def cold_weather_penalty(energy: DataFrame) -> DataFrame:
     )
 
 
+def efficiency_confidence(energy: DataFrame) -> DataFrame:
+    """The energy per kilometre of all plausible drives in each temperature band, with its standard error.
+
+    A vehicle's drives resemble each other, so the error is that of a ratio over a sample of vehicles rather
+    than of drives. It is null for a band with one vehicle.
+    """
+    drives = energy.where(f"{IS_PLAUSIBLE} AND n_files = 1 AND avg_oat_c IS NOT NULL")
+    usage = {"n_sessions": "count(*)", "km": "sum(distance_km)", "wh": "sum(net_consumed_wh)"}
+    vehicles = drives.groupBy(*named({"temp_band": temp_band("avg_oat_c")}), "veh_id").agg(*named(usage))
+    rate = "(sum(wh) / sum(km))"
+    scatter = f"abs(var_samp(wh) - 2 * {rate} * covar_samp(wh, km) + {rate} * {rate} * var_samp(km))"
+    figures = {
+        "n_vehicles": "count(*)",
+        "n_sessions": "sum(n_sessions)",
+        "total_km": "sum(km)",
+        "wh_per_km": rate,
+        "standard_error": f"sqrt({scatter} / count(*)) / avg(km)",
+    }
+    return vehicles.groupBy("temp_band").agg(*named(figures))
+
+
 def power_sign_check(energy: DataFrame) -> DataFrame:
     """Whether integrated pack power goes down as the charge drops, as the energy figures assume."""
 
@@ -54,11 +76,16 @@ def power_sign_check(energy: DataFrame) -> DataFrame:
     return correlated.selectExpr("*", "correlation < 0 AS discharge_is_negative")
 
 
-def battery_degradation(
-    energy: DataFrame, min_sessions: int = 4, min_days: float = 90, max_fade_pct: float = 10
+def battery_degradation(energy: DataFrame) -> DataFrame:
+    """The `capacity_trends` of the plug-in vehicles. A session in several files would overstate its pack."""
+    return capacity_trends(energy.where("n_files = 1"), ["veh_id", "engine_type"])
+
+
+def capacity_trends(
+    drives: DataFrame, pack: Sequence[str], min_sessions: int = 4, min_days: float = 90, max_fade_pct: float = 10
 ) -> DataFrame:
-    """Per vehicle, the trend of the pack capacity that its energy per point of charge implies."""
-    usable = energy.where("soc_drop_pct >= 2 AND net_consumed_wh > 0 AND n_files = 1 AND start_day IS NOT NULL")
+    """Per `pack`, how the capacity that its energy per point of charge implies changes with `start_day`."""
+    usable = drives.where("soc_drop_pct >= 2 AND net_consumed_wh > 0 AND start_day IS NOT NULL")
     capacity = "100 * net_consumed_wh / soc_drop_pct"
     trend = {
         "n_sessions": "count(*)",
@@ -66,7 +93,7 @@ def battery_degradation(
         "slope_wh_per_day": f"regr_slope({capacity}, start_day)",
         "n_days": "max(start_day) - min(start_day)",
     }
-    trends = usable.groupBy("veh_id", "engine_type").agg(*named(trend))
+    trends = usable.groupBy(*pack).agg(*named(trend))
     fade = "-36500 * slope_wh_per_day / mean_capacity_wh"
     observed = trends.where(f"n_sessions >= {min_sessions} AND n_days >= {min_days}").drop("n_days")
     return observed.selectExpr("*", f"{fade} AS fade_pct_per_year", f"{fade} > {max_fade_pct} AS is_degrading")
@@ -88,24 +115,29 @@ def inefficient_vehicles(energy: DataFrame) -> DataFrame:
     return ranked(vehicles.selectExpr("*", f"{excess} AS excess_pct"), ["engine_type"], ["0 - excess_pct", "veh_id"])
 
 
-def inefficient_routes(silver: DataFrame, plugins: Lookup, k: int = 100, min_km: float = 5) -> DataFrame:
-    """The `k` routes, from map cell to map cell, with the most energy per kilometre."""
-    fix_time = "IF(lat IS NULL OR lon IS NULL, NULL, ts_ms)"
-    ends = {
-        f"{end}_{axis}": cell_of(f"{pick}({degrees}, {fix_time})")
-        for end, pick in (("from", "min_by"), ("to", "max_by"))
-        for axis, degrees in (("y", "lat"), ("x", "lon"))
-    }
-    energy = session_energy(plugin_sessions(silver, plugins, ends), keep=list(ends))
-    drives = energy.where(f"{IS_PLAUSIBLE} AND n_files = 1 AND from_y IS NOT NULL")
+def inefficient_routes(silver: DataFrame, plugins: Lookup, k: int = 100) -> DataFrame:
+    """The `k` routes on which plausible plug-in drives use the most energy per kilometre."""
+    energy = session_energy(plugin_sessions(silver, plugins, route_ends("ts_ms")), keep=_ROUTE)
+    return costliest_routes(energy.where(f"{IS_PLAUSIBLE} AND n_files = 1"), k)
+
+
+def route_ends(time: str) -> dict[str, str]:
+    """Aggregates over a drive's pings for the map cells of its first and its last fix."""
+    fix_time = f"IF(lat IS NULL OR lon IS NULL, NULL, {time})"
+    cells = (cell_of(f"{pick}({degrees}, {fix_time})") for pick in ("min_by", "max_by") for degrees in ("lat", "lon"))
+    return dict(zip(_ROUTE, cells))
+
+
+def costliest_routes(drives: DataFrame, k: int = 100, min_km: float = 5) -> DataFrame:
+    """Of the routes between `route_ends` with `min_km` driven, the `k` with the most energy per kilometre."""
     total_km = rounded_total("sum(distance_km)", 3)
     usage = {
         "n_sessions": "count(*)",
         "total_km": total_km,
         "wh_per_km": rounded_total(f"sum(net_consumed_wh) / {total_km}", 3),
     }
-    routes = drives.groupBy(*ends).agg(*named(usage)).where(f"total_km >= {min_km}")
-    return top_rows(routes, [F.desc("wh_per_km"), *ends], k)
+    routes = drives.dropna(subset=_ROUTE).groupBy(*_ROUTE).agg(*named(usage)).where(f"total_km >= {min_km}")
+    return top_rows(routes, [F.desc("wh_per_km"), *_ROUTE], k)
 
 
 def _per_scope(rows: DataFrame, figures: Callable[[str], Mapping[str, str]]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from voltrail.functions.limits import possible
 from voltrail.functions.numbers import rounded, total
 from voltrail.functions.rows import named
-from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH
-from voltrail.operators.scooters import RIDE
+from voltrail.operators.energy import IS_LONG_ENOUGH
+from voltrail.operators.scooters import IS_PLAUSIBLE_RIDE, RIDE
 from voltrail.scaling.intervals import Spans, overlap_join
 from voltrail.scaling.ranking import top_rows
 from voltrail.schema import MESSAGE_KEY
@@ -54,7 +54,7 @@ def unbooked_rides(rides: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def inefficient_riders(energy: DataFrame, bookings: DataFrame, k: int = 100, min_km: float = 2) -> DataFrame:
     """The `k` riders with the most energy per kilometre. A ride counts for the booking that overlaps it longest."""
-    drives = energy.where(f"{IS_BATTERY_DRIVE} AND distance_km <= 40")
+    drives = energy.where(IS_PLAUSIBLE_RIDE)
     matches = with_bookings(drives, "ride_start", "ride_end", bookings)
     owner = {"rider_id": "min_by(rider_id, struct(-overlap_us, ride_id))"}
     owned = matches.groupBy(*RIDE, "distance_km", "net_consumed_wh").agg(*named(owner)).where("rider_id IS NOT NULL")

@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.numbers import rounded_mean
 from voltrail.functions.rows import as_rows, bit_mask, named, text
+from voltrail.operators.quality import PER_FILE
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
 from voltrail.scaling.series import Series, Step, Windows, lag, last_known, lead
 from voltrail.schema import TRIP
 
 WATCHED_SIGNALS = ("speed_kmh", "rpm", "oat_c", "hv_soc_pct")
 
-_TRIP_IN_FILE = ("source_file", *TRIP)
+_TRIP_IN_FILE = Series((*PER_FILE, *TRIP), ("load_seq",))
 
 
-def dropout_runs(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS) -> DataFrame:
-    """The longest and the mean run, in pings, per file and signal that has a run."""
+def dropout_runs(
+    rows: DataFrame,
+    signals: Sequence[str] = WATCHED_SIGNALS,
+    by: Sequence[str] = PER_FILE,
+    series: Sequence[str] = TRIP,
+    arrival: str = "load_seq",
+) -> DataFrame:
+    """The longest and the mean run, in rows, per group and signal that has one. A run stays within its series."""
     lengths = {"max_null_run": "max(n_pings)", "avg_null_run": rounded_mean("n_pings", 1)}
-    return _runs(pings, signals).groupBy("source_file", "signal").agg(*named(lengths))
+    return _runs(rows, Series((*by, *series), (arrival,)), signals).groupBy(*by, "signal").agg(*named(lengths))
 
 
 def dropout_episodes(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS, min_pings: int = 20) -> DataFrame:
@@ -34,11 +41,9 @@ def dropout_episodes(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS,
         "to_ts_ms": "max(ts_ms)",
         "never_reported": "readings_before = 0 AND bool_or(_has_next IS NULL)",
     }
-    episodes = _runs(pings, signals, extent, ["ts_ms"], [mark_last]).where(f"n_pings >= {min_pings}")
-    return episodes.select(
-        "signal", "first_load_seq", "last_load_seq", *_TRIP_IN_FILE, "n_pings", "from_ts_ms", "to_ts_ms",
-        "never_reported",
-    )
+    runs = _runs(pings, _TRIP_IN_FILE, signals, extent, ["ts_ms"], [mark_last])
+    place = ("signal", "first_load_seq", "last_load_seq", *_TRIP_IN_FILE.keys)
+    return runs.where(f"n_pings >= {min_pings}").select(*place, "n_pings", "from_ts_ms", "to_ts_ms", "never_reported")
 
 
 def fill_short_dropouts(
@@ -73,12 +78,13 @@ def fill_short_dropouts(
 
 def _runs(
     pings: DataFrame,
+    series: Series,
     signals: Sequence[str],
     figures: Mapping[str, str] | None = None,
     columns: Sequence[str] = (),
     before: Sequence[Step] = (),
 ) -> DataFrame:
-    """One row per run within a file and trip, in load order, with `n_pings` and further `figures`.
+    """One row per run, with `n_pings` and further `figures` of `columns` and of what the steps `before` add.
 
     The number of readings so far stays the same throughout a run and differs between runs, so it labels
     them; one sort then serves all signals.
@@ -91,10 +97,10 @@ def _runs(
     def group_runs(rows: DataFrame, windows: Windows) -> DataFrame:
         counted = windows.running_totals(rows, {f"readings_{signal}": f"int(has_{signal})" for signal in signals})
         missing = counted.where(" OR ".join(f"NOT has_{signal}" for signal in signals)).select("*", labels)
-        runs = missing.where("readings_before IS NOT NULL").groupBy(*_TRIP_IN_FILE, "signal_no", "readings_before")
+        runs = missing.where("readings_before IS NOT NULL").groupBy(*series.keys, "signal_no", "readings_before")
         return runs.agg(*named({"n_pings": "count(*)", **(figures or {})}))
 
     presence = named({f"has_{signal}": f"{signal} IS NOT NULL" for signal in signals})
-    flags = pings.select(*_TRIP_IN_FILE, "load_seq", *columns, *presence)
-    runs = Series(_TRIP_IN_FILE, ("load_seq",)).apply(flags, *before, group_runs)
+    flags = pings.select(*series.keys, *series.order, *columns, *presence)
+    runs = series.apply(flags, *before, group_runs)
     return runs.selectExpr("*", f"array({', '.join(map(text, signals))})[signal_no] AS signal")

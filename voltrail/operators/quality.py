@@ -86,9 +86,10 @@ def scorecard(columns: DataFrame, structural: DataFrame, dropouts: DataFrame) ->
     return rates.unionByName(runs, allowMissingColumns=True)
 
 
-def overall_score(checks: DataFrame) -> DataFrame:
-    """100 minus the mean failure rate of the validity checks; every file and check weighs the same."""
-    return checks.where(_IS_SCORED).selectExpr(f"{rounded_total('100 - avg(flagged_pct)', 2)} AS overall_score")
+def overall_score(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """100 minus the mean failure rate of the validity checks; every scorecard row weighs the same."""
+    score = {"overall_score": rounded_total("100 - avg(flagged_pct)", 2)}
+    return checks.where(_IS_SCORED).groupBy(*by).agg(*named(score))
 
 
 def worst_checks(checks: DataFrame, k: int = 5) -> DataFrame:

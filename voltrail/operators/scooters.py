@@ -9,6 +9,8 @@ from voltrail.functions.limits import possible
 from voltrail.functions.numbers import total
 from voltrail.functions.rows import named, text
 from voltrail.functions.times import HOUR_US, SECOND_US, epoch_us
+from voltrail.operators.battery import capacity_trends, costliest_routes, route_ends
+from voltrail.operators.dropouts import dropout_runs
 from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH, energy_sums
 from voltrail.operators.quality import column_checks, key_checks, structural_checks
 from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING, first_copies, label_sessions
@@ -18,6 +20,9 @@ from voltrail.sources.rules import Rule
 
 RIDE = ("scooter_id", "ride_start")
 
+# A ride that drew on the battery, and whose distance no bad fix has blown up.
+IS_PLAUSIBLE_RIDE = f"{IS_BATTERY_DRIVE} AND distance_km <= 40"
+
 _RELEASE = ("firmware", "region_name")
 _SCOOTER_BY_TIME = Series(("scooter_id",), ("event_us", "ingest_seq"))
 
@@ -39,6 +44,11 @@ def scooter_health(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return column_checks(messages, SCOOTER_SIGNALS, rules, _RELEASE).unionByName(key_checks(structural, _RELEASE))
 
 
+def scooter_dropouts(messages: DataFrame) -> DataFrame:
+    """The longest and the mean run of a scooter's messages that lack a signal, per firmware version and region."""
+    return dropout_runs(messages, SCOOTER_SIGNALS, _RELEASE, ["scooter_id"], "ingest_seq")
+
+
 def clean_messages(messages: DataFrame) -> DataFrame:
     """The readings of the messages that have a time, with impossible values turned into null."""
     readings = named({name: possible(name) for name in SCOOTER_SIGNALS})
@@ -61,12 +71,13 @@ def rebuild_rides(messages: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFram
     return aggregate_rides(clean_messages(messages), _RIDE_FIGURES, gap_ms)
 
 
-def ride_energy(messages: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Energy, charge used and energy per kilometre of each ride that has pack readings."""
+def ride_energy(messages: DataFrame, gap_ms: int = DEFAULT_GAP_MS, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Energy, charge used, energy per kilometre and `extra` aggregates of each ride that has pack readings."""
     charge_time = "IF(hv_soc_pct IS NULL, NULL, event_us)"
     figures = {name: _RIDE_FIGURES[name] for name in ("ride_start", "ride_end", "distance_km", "avg_oat_c")}
     figures["soc_drop_pct"] = f"min_by(hv_soc_pct, {charge_time}) - max_by(hv_soc_pct, {charge_time})"
-    rides = aggregate_rides(clean_messages(messages), figures | energy_sums("dt_us", HOUR_US), gap_ms)
+    figures |= energy_sums("dt_us", HOUR_US) | dict(extra or {})
+    rides = aggregate_rides(clean_messages(messages), figures, gap_ms)
     net_wh = "(discharge_wh - regen_wh)"
     per_km = f"IF({IS_LONG_ENOUGH}, {net_wh} / distance_km, NULL)"
     metered = rides.where("n_metered > 0").drop("n_metered")
@@ -86,3 +97,15 @@ def ride_efficiency_by_temp(energy: DataFrame) -> DataFrame:
     mild = f"max(avg_wh_per_km) FILTER (WHERE temp_band = {text(MILD)})"
     compared = bands.agg(*named({"mild": mild, "bands": "collect_list(struct(*))"})).selectExpr("inline(bands)", "mild")
     return compared.selectExpr(*bands.columns, "100 * (1 - try_divide(mild, avg_wh_per_km)) AS range_loss_pct")
+
+
+def pack_degradation(energy: DataFrame) -> DataFrame:
+    """Per scooter, the trend of the pack capacity that the result of `ride_energy` implies."""
+    dated = energy.selectExpr("*", f"{epoch_us('ride_start')} / {24 * HOUR_US} AS start_day")
+    return capacity_trends(dated, ["scooter_id"]).withColumnRenamed("n_sessions", "n_rides")
+
+
+def inefficient_ride_routes(messages: DataFrame, k: int = 100) -> DataFrame:
+    """The `k` routes, from map cell to map cell, on which rides use the most energy per kilometre."""
+    rides = ride_energy(messages, extra=route_ends("event_us")).where(IS_PLAUSIBLE_RIDE)
+    return costliest_routes(rides, k, min_km=2).withColumnRenamed("n_sessions", "n_rides")

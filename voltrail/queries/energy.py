@@ -76,6 +76,11 @@ def cold_weather_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.cold_weather_penalty(unstored_energy(spark, data_dir))
 
 
+def efficiency_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each band's energy per kilometre with its standard error, to tell a real difference from chance."""
+    return battery.efficiency_confidence(unstored_energy(spark, data_dir))
+
+
 def power_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the sign convention of the pack current against the drop in charge."""
     return battery.power_sign_check(unstored_energy(spark, data_dir))
@@ -195,6 +200,18 @@ FROM {_SCOPES} LEFT JOIN (
 ) ON scope IN (engine_type, 'ALL') GROUP BY scope
 """
 
+EFFICIENCY_CONFIDENCE_SQL = f"""
+WITH usage AS (
+    SELECT {band_label("avg_oat_c")} AS temp_band, veh_id, count(*) AS n, sum(distance_km) AS km,
+           sum(net_consumed_wh) AS wh
+    FROM ({PLAUSIBLE_DRIVES_SQL}) JOIN {_SINGLE_FILE} USING (session_key) WHERE avg_oat_c IS NOT NULL GROUP BY ALL
+)
+SELECT temp_band, count(*) AS n_vehicles, sum(n)::BIGINT AS n_sessions, sum(km) AS total_km, max(rate) AS wh_per_km,
+       sqrt(sum((wh - rate * km) ** 2) * n_vehicles / nullif(n_vehicles - 1, 0)) / total_km AS standard_error
+FROM (SELECT *, sum(wh) OVER band / sum(km) OVER band AS rate FROM usage WINDOW band AS (PARTITION BY temp_band))
+GROUP BY temp_band
+"""
+
 POWER_SIGN_CHECK_SQL = f"""
 SELECT scope, count(soc_drop_pct) AS n_sessions,
        if(count(DISTINCT soc_drop_pct) > 1 AND count(DISTINCT net_consumed_wh) > 1,

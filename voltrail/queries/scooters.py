@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators import bookings, scooters
+from voltrail.operators.quality import overall_score
 from voltrail.plans import tables
-from voltrail.queries.sql import band_label, km_from_previous, readings, within
+from voltrail.queries.sql import band_label, decimal_round, km_from_previous, readings, within
 from voltrail.schema import SCOOTER_SIGNALS
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
@@ -14,9 +15,17 @@ from voltrail.sources.warehouse import Warehouse
 
 def scooter_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the quality scorecard of the scooter messages, per firmware version and region."""
-    rules = rules_for(read_table(spark, data_dir, "range_rules"), SCOOTER_SIGNALS)
-    card = scooters.scooter_health(read_table(spark, data_dir, "scooter_pings"), rules)
-    return Warehouse(spark, out_dir).write(tables.SCOOTER_HEALTH, card)
+    return Warehouse(spark, out_dir).write(tables.SCOOTER_HEALTH, _health_checks(spark, data_dir))
+
+
+def firmware_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quality score per firmware version, to show which release sends the worst data."""
+    return overall_score(_health_checks(spark, data_dir), by=["firmware"])
+
+
+def scooter_dropout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each sensor stays silent, per firmware version and region."""
+    return scooters.scooter_dropouts(read_table(spark, data_dir, "scooter_pings"))
 
 
 def scooter_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,6 +63,21 @@ def inefficient_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.inefficient_riders(energy, read_table(spark, data_dir, "app_rides"))
 
 
+def scooter_battery_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the scooters whose usable pack capacity falls over time."""
+    return scooters.pack_degradation(scooters.ride_energy(read_table(spark, data_dir, "scooter_pings")))
+
+
+def inefficient_scooter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred routes on which scooters use the most energy per kilometre."""
+    return scooters.inefficient_ride_routes(read_table(spark, data_dir, "scooter_pings"))
+
+
+def _health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = rules_for(read_table(spark, data_dir, "range_rules"), SCOOTER_SIGNALS)
+    return scooters.scooter_health(read_table(spark, data_dir, "scooter_pings"), rules)
+
+
 def first_copies_sql(messages: str) -> str:
     return f"""
     SELECT * FROM {messages} WHERE event_time IS NOT NULL
@@ -113,6 +137,24 @@ SELECT *, round(1e2 * n_flagged / nullif(n_total, 0), if(check_category = 'null_
 FROM counts
 """
 
+FIRMWARE_SCORES_SQL = f"""
+SELECT firmware, {decimal_round("avg(100 - flagged_pct)", 2)} AS overall_score
+FROM ({SCOOTER_HEALTH_SQL}) WHERE check_category != 'null_rate' GROUP BY firmware
+"""
+
+SCOOTER_DROPOUT_RUNS_SQL = f"""
+WITH runs AS (
+    SELECT firmware, region_name, name AS signal, scooter_id, last_heard, count(*) AS n
+    FROM (
+        SELECT *, max(ingest_seq) FILTER (reading IS NOT NULL)
+                  OVER (PARTITION BY firmware, region_name, scooter_id, name ORDER BY ingest_seq) AS last_heard
+        FROM {readings("scooter_pings", "firmware, region_name, scooter_id, ingest_seq", SCOOTER_SIGNALS)}
+    ) WHERE reading IS NULL GROUP BY ALL
+)
+SELECT firmware, region_name, signal, max(n) AS max_null_run, {decimal_round("avg(n)", 1)} AS avg_null_run
+FROM runs GROUP BY ALL
+"""
+
 _MATCHES = f"""(
 SELECT r.*, ride_id, rider_id, count(*) OVER (PARTITION BY r.scooter_id, ride_start) AS n_bookings,
        epoch_us(least(ride_end, ended_at)) - epoch_us(greatest(ride_start, started_at)) AS overlap_us
@@ -166,3 +208,30 @@ WITH owners AS (
 SELECT row_number() OVER (ORDER BY wh_per_km DESC, rider_id)::INT AS position, *
 FROM riders WHERE total_km >= 2 QUALIFY position <= 100
 """
+
+SCOOTER_BATTERY_DEGRADATION_SQL = f"""
+SELECT scooter_id, count(*) AS n_rides, avg(capacity) AS mean_capacity_wh,
+       covar_pop(capacity, day) / var_pop(day) AS slope_wh_per_day,
+       -36500 * slope_wh_per_day / mean_capacity_wh AS fade_pct_per_year, fade_pct_per_year > 10 AS is_degrading
+FROM (
+    SELECT scooter_id, 100 * net_consumed_wh / soc_drop_pct AS capacity, epoch_us(ride_start) / 864e8 AS day
+    FROM ({SCOOTER_RIDE_ENERGY_SQL}) WHERE soc_drop_pct >= 2 AND net_consumed_wh > 0
+) GROUP BY scooter_id HAVING count(*) >= 4 AND max(day) - min(day) >= 90
+"""
+
+INEFFICIENT_SCOOTER_ROUTES_SQL = f"""
+WITH ends AS (
+    SELECT scooter_id, ride_start, first(y ORDER BY event_time) AS from_y, first(x ORDER BY event_time) AS from_x,
+           last(y ORDER BY event_time) AS to_y, last(x ORDER BY event_time) AS to_x
+    FROM (
+        SELECT *, floor(lat * 128)::BIGINT AS y, floor(lon * 128)::BIGINT AS x FROM {_ride_pings_sql("scooter_pings")}
+    ) WHERE y + x IS NOT NULL GROUP BY ALL
+), routes AS (
+    SELECT from_y, from_x, to_y, to_x, count(*) AS n_rides, {decimal_round("sum(distance_km)", 3)} AS total_km,
+           {decimal_round("sum(net_consumed_wh) / total_km", 3)} AS wh_per_km
+    FROM ({SCOOTER_RIDE_ENERGY_SQL}) JOIN ends USING (scooter_id, ride_start)
+    WHERE distance_km > 0.5 AND distance_km <= 40 AND soc_drop_pct > 0 GROUP BY from_y, from_x, to_y, to_x
+)
+SELECT row_number() OVER (ORDER BY wh_per_km DESC, from_y, from_x, to_y, to_x)::INT AS position, *
+FROM routes WHERE total_km >= 2 QUALIFY position <= 100
+"""

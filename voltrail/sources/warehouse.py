@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,11 @@ class Warehouse:
             rows = rows.where(F.col(_BATCH) < before_batch)
         return self._patched(table, rows.drop(_BATCH))
 
+    def create_views(self, tables: Iterable[str]) -> None:
+        """Let `spark.sql` read those of `tables` that are complete, as they are now, under their names."""
+        for table in filter(self.has, tables):
+            self.read(table).createOrReplaceTempView(table)
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         self._clear_marker(self._pending_file(table))
