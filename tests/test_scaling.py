@@ -13,8 +13,9 @@ from voltrail.scaling.hot_keys import find_hot_keys
 from voltrail.scaling.intervals import Spans, overlap_join
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.ranking import ranked, top_rows
-from voltrail.scaling.series import Series, lag, lead
+from voltrail.scaling.series import Series
 from voltrail.scaling.sizes import input_bytes
+from voltrail.scaling.windows import lag, lead, running_sum
 
 # Partitions stay apart, so that a test can see how rows are spread over them.
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -46,22 +47,23 @@ def test_hot_keys_are_found_unless_the_input_is_small(spark, facts):
 @pytest.mark.parametrize("limits", [{}, AS_IF_SKEWED, AS_IF_HUGE], ids=["plain", "skewed", "huge"])
 def test_series_windows(spark, facts, limits):
     def step(rows, windows):
-        present = windows.shifted(rows, {"before": lag("value"), "later": lead("n", 12)}).where("value IS NOT NULL")
-        return windows.running_totals(present, {"so_far": "value"})
+        present = windows.add(rows, {"later": lead("n", 12)}).where("value IS NOT NULL")
+        return windows.add(present, {"so_far": running_sum("value"), "last_present": lag("n")})
 
     expected = []
     for key in {row[0] for row in FACTS}:
         rows = [row for row in FACTS if row[0] == key]
         befores, laters = [None] + [row[2] for row in rows], [row[1] for row in rows[12:]] + [None] * 12
         present = [(*row, *near) for row, *near in zip(rows, befores, laters) if row[2] is not None]
-        expected += [(*row, so_far) for row, so_far in zip(present, accumulate(row[2] for row in present))]
+        sums, last_present = accumulate(row[2] for row in present), [None] + [row[1] for row in present]
+        expected += [(*row, *added) for row, *added in zip(present, sums, last_present)]
     with configured(spark, limits):
-        assert_same_rows(Series(("key",), ("n",)).apply(facts, step), expected)
+        assert_same_rows(Series(("key",), ("n",)).apply(facts, step, previous={"before": "value"}), expected)
 
 
 def test_a_hot_series_is_windowed_by_many_tasks(spark, facts):
     def step(rows, windows):
-        return windows.shifted(rows, {"before": lag("n")}).withColumn("task", F.spark_partition_id())
+        return windows.add(rows, {"before": lag("n")}).withColumn("task", F.spark_partition_id())
 
     with configured(spark, AS_IF_SKEWED | UNMERGED):
         windowed = Series(("key",), ("n",)).apply(facts, step).collect()

@@ -8,7 +8,8 @@ from voltrail.functions.numbers import rounded_mean
 from voltrail.functions.rows import as_rows, bit_mask, named, text
 from voltrail.operators.quality import PER_FILE
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
-from voltrail.scaling.series import Series, Step, Windows, lag, last_known, lead
+from voltrail.scaling.series import Series
+from voltrail.scaling.windows import WindowFunction, Windows, lag, last_known, lead, running_sum
 from voltrail.schema import TRIP
 
 WATCHED_SIGNALS = ("speed_kmh", "rpm", "oat_c", "hv_soc_pct")
@@ -30,10 +31,6 @@ def dropout_runs(
 
 def dropout_episodes(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS, min_pings: int = 20) -> DataFrame:
     """Each run of at least `min_pings` pings. `never_reported` tells an absent sensor from a failing one."""
-
-    def mark_last(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.shifted(rows, {"_has_next": lead("true")})
-
     extent = {
         "first_load_seq": "min(load_seq)",
         "last_load_seq": "max(load_seq)",
@@ -41,7 +38,7 @@ def dropout_episodes(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS,
         "to_ts_ms": "max(ts_ms)",
         "never_reported": "readings_before = 0 AND bool_or(_has_next IS NULL)",
     }
-    runs = _runs(pings, _TRIP_IN_FILE, signals, extent, ["ts_ms"], [mark_last])
+    runs = _runs(pings, _TRIP_IN_FILE, signals, extent, ["ts_ms"], {"_has_next": lead("true")})
     place = ("signal", "first_load_seq", "last_load_seq", *_TRIP_IN_FILE.keys)
     return runs.where(f"n_pings >= {min_pings}").select(*place, "n_pings", "from_ts_ms", "to_ts_ms", "never_reported")
 
@@ -68,7 +65,7 @@ def fill_short_dropouts(
         return f"({all_missing('back', n - 1)} & {has_reading_before} & ~({all_missing('ahead', max_pings - n + 1)}))"
 
     def find_fillable(rows: DataFrame, windows: Windows) -> DataFrame:
-        compared = windows.shifted(rows.selectExpr("*", f"{state} AS _state"), around)
+        compared = windows.add(rows.selectExpr("*", f"{state} AS _state"), around)
         return compared.selectExpr("*", f"({' | '.join(map(is_nth_of_short_run, steps))}) & {missing} AS _fillable")
 
     filled = {name: f"IF(bit_get(_fillable, {n}) = 1, _last_{name}, {name})" for n, name in enumerate(signals)}
@@ -82,9 +79,9 @@ def _runs(
     signals: Sequence[str],
     figures: Mapping[str, str] | None = None,
     columns: Sequence[str] = (),
-    before: Sequence[Step] = (),
+    windowed: Mapping[str, WindowFunction] | None = None,
 ) -> DataFrame:
-    """One row per run, with `n_pings` and further `figures` of `columns` and of what the steps `before` add.
+    """One row per run, with `n_pings` and further `figures` of `columns` and of `windowed` columns.
 
     The number of readings so far stays the same throughout a run and differs between runs, so it labels
     them; one sort then serves all signals.
@@ -95,12 +92,13 @@ def _runs(
     )
 
     def group_runs(rows: DataFrame, windows: Windows) -> DataFrame:
-        counted = windows.running_totals(rows, {f"readings_{signal}": f"int(has_{signal})" for signal in signals})
+        so_far = {f"readings_{signal}": running_sum(f"int(has_{signal})") for signal in signals}
+        counted = windows.add(rows, {**so_far, **(windowed or {})})
         missing = counted.where(" OR ".join(f"NOT has_{signal}" for signal in signals)).select("*", labels)
         runs = missing.where("readings_before IS NOT NULL").groupBy(*series.keys, "signal_no", "readings_before")
         return runs.agg(*named({"n_pings": "count(*)", **(figures or {})}))
 
     presence = named({f"has_{signal}": f"{signal} IS NOT NULL" for signal in signals})
     flags = pings.select(*series.keys, *series.order, *columns, *presence)
-    runs = series.apply(flags, *before, group_runs)
+    runs = series.apply(flags, group_runs)
     return runs.selectExpr("*", f"array({', '.join(map(text, signals))})[signal_no] AS signal")

@@ -10,6 +10,7 @@ from voltrail.functions.rows import as_rows, named, text
 from voltrail.functions.times import file_name
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Series
+from voltrail.scaling.windows import running_sum
 from voltrail.schema import LOGGED, PING_KEY, TRIP
 
 _PLACE = ("file_path", "line_no", f"{file_name('file_path')} AS source_file")
@@ -38,7 +39,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def with_load_order(landed: DataFrame, files: DataFrame) -> DataFrame:
     """Add `load_seq`, one bigint that sorts like (file_path, line_no). Only the list of files is sorted."""
     through = Series((), ("file_path",)).apply(
-        files, lambda rows, windows: windows.running_totals(rows, {"through": "last_line_no"})
+        files, lambda rows, windows: windows.add(rows, {"through": running_sum("last_line_no")})
     )
     offsets = through.selectExpr("file_path", "through - last_line_no AS lines_before")
     placed = Lookup(offsets, ["file_path"]).join(landed, is_stored=True)

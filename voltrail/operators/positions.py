@@ -11,7 +11,7 @@ from voltrail.functions.times import HOUR_MS
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
 from voltrail.scaling.components import connected_components
 from voltrail.scaling.joins import Lookup
-from voltrail.scaling.series import Windows, lag
+from voltrail.scaling.windows import Windows, lag
 from voltrail.schema import SESSION, TRIP
 from voltrail.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def gps_jumps(pings: DataFrame, min_km: float = 1, min_kmh: float = 200, gap_ms:
 
     def with_previous_fix(rows: DataFrame, windows: Windows) -> DataFrame:
         previous = {f"prev_{name}": lag(name) for name in ("session_idx", "ts_ms", "lat", "lon")}
-        return windows.shifted(rows.where(IS_LOCATED), previous).where("prev_session_idx = session_idx")
+        return windows.add(rows.where(IS_LOCATED), previous).where("prev_session_idx = session_idx")
 
     moves = silver_pings(pings.dropna(subset=TRIP), gap_ms, with_previous_fix).selectExpr(
         "load_seq",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total
 from voltrail.functions.rows import as_rows, named, quoted, text
 from voltrail.scaling.ranking import top_rows
-from voltrail.scaling.series import Series, Windows, lag
+from voltrail.scaling.series import Series
+from voltrail.scaling.windows import lag
 from voltrail.schema import PROVENANCE, TRIP
 from voltrail.sources.rules import Rule
 
@@ -57,13 +58,10 @@ def structural_checks(
     A row is out of order if its time is before that of the row of its series that arrived just before it,
     in whichever group.
     """
-
-    def per_key(part: DataFrame, windows: Windows) -> DataFrame:
-        compared = windows.shifted(part, {"_time_before": lag(time)})
-        counts = {"n_rows": "count(*)", "n_late": f"count_if({time} < _time_before)"}
-        return compared.groupBy(*by, *series, time).agg(*named(counts))
-
-    keys = Series(tuple(series), (arrival,)).apply(rows.select(*by, *series, time, arrival), per_key)
+    narrow = rows.select(*by, *series, time, arrival)
+    compared = Series(tuple(series), (arrival,)).apply(narrow, previous={"_time_before": time})
+    copies = {"n_rows": "count(*)", "n_late": f"count_if({time} < _time_before)"}
+    keys = compared.groupBy(*by, *series, time).agg(*named(copies))
     counts = {"n_rows": "sum(n_rows)", "n_dup_key": "sum(n_rows - 1)", "n_out_of_order": "sum(n_late)"}
     return keys.groupBy(*by).agg(*named(counts))
 
@@ -104,7 +102,7 @@ def scorecard_drift(card: DataFrame, weeks: int = 4, factor: float = 2.0) -> Dat
     earlier = {f"_earlier_{n}": lag("metric_value", n) for n in range(1, weeks + 1)}
     recent_max = f"array_max(array({', '.join(earlier)}))"
     metrics = card.where("metric_value IS NOT NULL").select(*PER_FILE, *CHECK, "metric_value")
-    compared = Series(CHECK, PER_FILE).apply(metrics, lambda rows, windows: windows.shifted(rows, earlier))
+    compared = Series(CHECK, PER_FILE).apply(metrics, lambda rows, windows: windows.add(rows, earlier))
     return compared.selectExpr(
         *metrics.columns,
         f"{recent_max} AS recent_max",

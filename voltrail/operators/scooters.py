@@ -13,7 +13,7 @@ from voltrail.operators.battery import capacity_trends, costliest_routes, route_
 from voltrail.operators.dropouts import dropout_runs
 from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH, energy_sums
 from voltrail.operators.quality import column_checks, key_checks, structural_checks
-from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING, first_copies, label_sessions
+from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING, label_sessions, on_first_copies
 from voltrail.scaling.series import Series
 from voltrail.schema import MESSAGE_KEY, SCOOTER_SIGNALS
 from voltrail.sources.rules import Rule
@@ -61,8 +61,7 @@ def aggregate_rides(pings: DataFrame, figures: Mapping[str, str], gap_ms: int =
     The figures may use `dt_us`, the time until the ride's next ping, and `seg_km`, the way from its last.
     """
     timed = pings.selectExpr("*", f"{epoch_us('event_time')} AS event_us")
-    steps = first_copies("event_us"), label_sessions("event_us", gap_ms * 1000, "dt_us")
-    labelled = _SCOOTER_BY_TIME.apply(timed, *steps)
+    labelled = on_first_copies(_SCOOTER_BY_TIME, timed, label_sessions("event_us", gap_ms * 1000, "dt_us"))
     return labelled.groupBy("scooter_id", "session_idx").agg(*named(figures)).drop("session_idx")
 
 

@@ -8,7 +8,8 @@ from voltrail.functions.geo import haversine_km
 from voltrail.functions.limits import possible
 from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total, total
 from voltrail.functions.rows import as_rows, named
-from voltrail.scaling.series import Series, Step, Windows, lag, lead
+from voltrail.scaling.series import Series, Step
+from voltrail.scaling.windows import Windows, lag, lead, running_sum
 from voltrail.schema import PING_KEY, SESSION, TRIP
 
 # A pause longer than this starts a new session.
@@ -44,21 +45,21 @@ _SESSION_FIGURES = {
 }
 
 
-def first_copies(time: str) -> Step:
-    """A step for series ordered by `time`, then arrival: keep the first row of each time.
+def on_first_copies(series: Series, rows: DataFrame, *steps: Step) -> DataFrame:
+    """Run `steps` on the first row of each time, in series that are ordered by a time and then by arrival.
 
-    It adds `time_before`, the time of the row that is kept before each.
+    The steps find `time_before`, the time of the row that is kept before each.
     """
+    time = series.order[0]
 
-    def step(rows: DataFrame, windows: Windows) -> DataFrame:
-        compared = windows.shifted(rows, {"time_before": lag(time), "_has_before": lag("true")})
-        return compared.where(f"_has_before IS NULL OR NOT {time} <=> time_before").drop("_has_before")
+    def drop_copies(part: DataFrame, _: Windows) -> DataFrame:
+        return part.where(f"_has_before IS NULL OR NOT {time} <=> time_before").drop("_has_before")
 
-    return step
+    return series.apply(rows, drop_copies, *steps, previous={"time_before": time, "_has_before": "true"})
 
 
 def label_sessions(time: str, gap: int, dt: str) -> Step:
-    """A step to follow `first_copies`: split each series where `time` advances by more than `gap`.
+    """A step for `on_first_copies`: split each series where `time` advances by more than `gap`.
 
     It adds `session_idx`, counted from 0; `dt`, the time until the session's next row; and `seg_km`, the
     distance from the session's previous row. A null time never starts a session.
@@ -68,9 +69,8 @@ def label_sessions(time: str, gap: int, dt: str) -> Step:
 
     def step(rows: DataFrame, windows: Windows) -> DataFrame:
         opens = _is_gap("time_before", time, gap)
-        numbered = windows.running_totals(rows, {"session_idx": f"IF({opens}, 1, 0)"})
         neighbours = {"_time_after": lead(time), "_lat_before": lag("lat"), "_lon_before": lag("lon")}
-        labelled = windows.shifted(numbered, neighbours).selectExpr(
+        labelled = windows.add(rows, {"session_idx": running_sum(f"IF({opens}, 1, 0)"), **neighbours}).selectExpr(
             "*",
             f"IF({_is_gap(time, '_time_after', gap)}, NULL, _time_after - {time}) AS {dt}",
             f"IF({opens}, NULL, {haversine_km('_lat_before', '_lon_before', 'lat', 'lon')}) AS seg_km",
@@ -87,7 +87,7 @@ def silver_pings(pings: DataFrame, gap_ms: int = DEFAULT_GAP_MS, *then: Step) ->
     pass, so that everything downstream is a plain aggregate.
     """
     cleaned = pings.selectExpr(*(f"{possible(name)} AS {name}" for name in SILVER_COLUMNS))
-    labelled = _TRIP_BY_TIME.apply(cleaned, first_copies("ts_ms"), label_sessions("ts_ms", gap_ms, "dt_ms"), *then)
+    labelled = on_first_copies(_TRIP_BY_TIME, cleaned, label_sessions("ts_ms", gap_ms, "dt_ms"), *then)
     added = labelled.columns[len(SILVER_COLUMNS) + 1 :]
     return labelled.selectExpr(*SILVER_COLUMNS, "session_idx", f"{SESSION_KEY} AS session_key", *added)
 
@@ -123,14 +123,14 @@ def sweep_gaps(pings: DataFrame, gaps_ms: Sequence[int] = SWEPT_GAPS_MS) -> Data
         overall[f"split_{gap}"] = f"count_if(sessions_{gap} > 1)"
 
     def count_sessions(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.shifted(rows, {"time_after": lead("ts_ms")}).groupBy(*TRIP).agg(*named(per_trip))
+        return windows.add(rows, {"time_after": lead("ts_ms")}).groupBy(*TRIP).agg(*named(per_trip))
 
     keys = pings.select(*PING_KEY, "load_seq").where(" AND ".join(f"{name} IS NOT NULL" for name in PING_KEY))
     outcomes = as_rows(
         "gap_ms bigint, n_trips bigint, n_sessions bigint, n_split_trips bigint, n_single_ping bigint",
         ((f"{gap}L", "n_trips", f"sessions_{gap}", f"split_{gap}", f"lone_{gap}") for gap in gaps_ms),
     )
-    return _TRIP_BY_TIME.apply(keys, first_copies("ts_ms"), count_sessions).agg(*named(overall)).select(outcomes)
+    return on_first_copies(_TRIP_BY_TIME, keys, count_sessions).agg(*named(overall)).select(outcomes)
 
 
 def _is_gap(earlier: str, later: str, gap: int) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named
 from voltrail.scaling.series import Series
+from voltrail.scaling.windows import running_sum
 from voltrail.sources.scratch import materialize
 
 
@@ -20,5 +21,5 @@ def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Data
     """All rows, numbered from 1 in `position` within `groups`, by ascending SQL expressions with nulls last."""
     sort_keys = {f"_order_{n}": expression for n, expression in enumerate(order)}
     stored = materialize(rows.select("*", *named(sort_keys)))
-    series = Series(tuple(groups), tuple(sort_keys))
-    return series.apply(stored, lambda part, windows: windows.running_totals(part, {"position": "1"})).drop(*sort_keys)
+    series, position = Series(tuple(groups), tuple(sort_keys)), {"position": running_sum("1")}
+    return series.apply(stored, lambda part, windows: windows.add(part, position)).drop(*sort_keys)

@@ -1,109 +1,28 @@
-"""Ordered windows over series of rows, such as the pings of a trip, however long one series gets.
+"""Ordered work on series of rows, such as the pings of a trip, however long one series gets.
 
-A plain window sends a whole series to one task. That is the cheapest plan for ordinary series, and
-`Series.apply` uses it for them. A hot series (a logger that never ends its trip, all rows without an id, a
-flood of copies) is sorted across the cluster and cut into slices instead. The slices are windowed in
-parallel and mended where they meet, so the result is the same.
+A plain window sends a whole series to one task. That is the cheapest plan, and `Series.apply` uses it unless
+a series is hot: a logger that never ends its trip, all rows without an id, a flood of copies. Hot series are
+cut at sampled rows into slices that are windowed in parallel. The sample only decides where the cuts lie;
+the result is the same for any cuts.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named, quoted
-from voltrail.scaling.hot_keys import find_hot_keys
-from voltrail.scaling.joins import Lookup, join_keys
-from voltrail.scaling.sizes import has_small_input
-from voltrail.settings import hot_key_rows, shuffle_partitions
+from voltrail.scaling.hot_keys import HotKeys, find_hot_keys
+from voltrail.scaling.joins import join_keys
+from voltrail.scaling.windows import SLICE, SlicedWindows, Windows, lag
+from voltrail.settings import shuffle_partitions
 from voltrail.sources.scratch import materialize
 
 # Several slices per shuffle partition even out the partitions that they are hashed to.
 _SLICES_PER_PARTITION = 8
-
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-
-
-@dataclass(frozen=True)
-class Neighbour:
-    """A window function `call`, with its `frame` if it needs one, that looks no further than `reach` rows."""
-
-    call: str
-    reach: int
-    frame: str = ""
-
-
-def lag(value: str, rows: int = 1) -> Neighbour:
-    return Neighbour(f"lag({value}, {rows})", rows)
-
-
-def lead(value: str, rows: int = 1) -> Neighbour:
-    return Neighbour(f"lead({value}, {rows})", rows)
-
-
-def last_known(value: str, within: int) -> Neighbour:
-    """The latest `value` that isn't null. It is defined only where that lies `within` so many rows back."""
-    return Neighbour(f"last({value}, true)", within, _SO_FAR)
-
-
-class Windows:
-    """Order-dependent operations on series that each fit one task."""
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
-        self._window = f"{partition} ORDER BY {', '.join(f'{quoted(name)} NULLS LAST' for name in order)}"
-
-    def shifted(self, rows: DataFrame, shifts: Mapping[str, Neighbour]) -> DataFrame:
-        """Add values from neighbouring rows; they are null past the ends of the series."""
-        calls = {name: f"{shift.call} OVER ({self._window} {shift.frame})" for name, shift in shifts.items()}
-        return rows.select("*", *named(calls))
-
-    def running_totals(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
-        """Add the sum of each never-null amount over the series, up to and including the row."""
-        so_far = f"{self._window} {_SO_FAR}"
-        return rows.select("*", *named({name: f"sum({amount}) OVER ({so_far})" for name, amount in amounts.items()}))
-
-
-class SlicedWindows(Windows):
-    """The same operations on series of any length, whose rows carry a `_slice` and a `_position`.
-
-    Only a few rows per slice ever meet in one task, and the number of slices follows the number of shuffle
-    partitions rather than the data.
-    """
-
-    def __init__(self, keys: Sequence[str]):
-        super().__init__((*keys, "_slice"), ["_position"])
-        self._keys = tuple(keys)
-
-    def shifted(self, rows: DataFrame, shifts: Mapping[str, Neighbour]) -> DataFrame:
-        # A row within `reach` of its slice's end needs rows of other slices. All that it can need lie within
-        # twice that of an end, so windowing just those rows as one series gives it the right values.
-        reach = max(shift.reach for shift in shifts.values())
-        probes = {
-            "_near_back": lag("true", reach),
-            "_near_ahead": lead("true", reach),
-            "_far_back": lag("true", 2 * reach),
-            "_far_ahead": lead("true", 2 * reach),
-        }
-        seams = super().shifted(rows, probes).where("_far_back IS NULL OR _far_ahead IS NULL")
-        mended = Windows(self._keys, ["_position"]).shifted(seams, shifts)
-        mended = mended.where("_near_back IS NULL OR _near_ahead IS NULL")
-        mends = Lookup(materialize(mended.select("_position", F.struct(*shifts).alias("_mend"))), ["_position"])
-        joined = mends.join(super().shifted(rows, shifts), "left")
-        values = {name: F.expr(f"IF(_mend IS NULL, {name}, _mend.{name})") for name in shifts}
-        return joined.withColumns(values).drop("_mend")
-
-    def running_totals(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
-        slices = [*self._keys, "_slice"]
-        subtotals = rows.groupBy(*slices).agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
-        through = Windows(self._keys, ["_slice"]).running_totals(subtotals, {f"_to_{name}": name for name in amounts})
-        before = {f"_before_{name}": f"_to_{name} - {name}" for name in amounts}
-        offsets = Lookup(materialize(through.select(*slices, *named(before))), slices)
-        joined = offsets.join(super().running_totals(rows, amounts))
-        return joined.withColumns({name: F.expr(f"{name} + _before_{name}") for name in amounts}).drop(*before)
-
+# Cutting at only every so many sampled rows evens out the slices.
+_SAMPLES_PER_SLICE = 8
 
 Step = Callable[[DataFrame, Windows], DataFrame]
 
@@ -115,37 +34,56 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
-    def apply(self, rows: DataFrame, *steps: Step) -> DataFrame:
+    def apply(self, rows: DataFrame, *steps: Step, previous: Mapping[str, str] | None = None) -> DataFrame:
         """Run `steps` one after the other; each gets the rows so far and the `Windows` to use on them.
 
+        The first step finds the columns of `previous` added: SQL expressions as they stand in the row before.
         A step treats every series on its own, and keeps the columns that it doesn't know until the last
-        window is done. All steps share one shuffle and one sort of the ordinary series. `rows` is read
-        more than once, so it should be cheap to read.
+        window is done. All steps share one shuffle and one sort. `rows` is read more than once, so it should
+        be cheap to read.
         """
-        plain = Windows(self.keys, self.order)
-        if has_small_input(rows):
-            return _run(steps, rows, plain)
         if not self.keys:
-            n_rows = rows.count()
-            is_hot = n_rows > hot_key_rows(rows.sparkSession)
-            return self._apply_sliced(rows, n_rows, steps) if is_hot else _run(steps, rows, plain)
+            # Spark would fold a plain constant away, and turn the joins on it into nested loops.
+            keyed = rows.withColumn("_all", F.expr(f"pmod(hash({quoted(self.order[0])}), 1)"))
+            return Series(("_all",), self.order).apply(keyed, *steps, previous=previous).drop("_all")
+        previous = previous or {}
         hot = find_hot_keys(rows, self.keys)
         if hot is None:
-            return _run(steps, rows, plain)
-        ordinary = _run(steps, join_keys(rows, hot.keys, self.keys, "left_anti"), plain)
-        sliced = self._apply_sliced(join_keys(rows, hot.keys, self.keys, "left_semi"), hot.n_rows, steps)
-        return ordinary.unionByName(sliced)
-
-    def _apply_sliced(self, rows: DataFrame, n_rows: int, steps: Sequence[Step]) -> DataFrame:
-        slice_rows = math.ceil(n_rows / (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-        in_order = rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in (*self.keys, *self.order)))
-        # Row ids differ from one execution to the next, so they are stored before anything relies on them.
-        numbered = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
-        sliced = numbered.withColumn("_slice", F.expr(f"_position div {slice_rows}"))
-        return _run(steps, sliced, SlicedWindows(self.keys)).drop("_slice", "_position")
-
-
-def _run(steps: Sequence[Step], rows: DataFrame, windows: Windows) -> DataFrame:
-    for step in steps:
-        rows = step(rows, windows)
-    return rows
+            windows = Windows(self.keys, self.order)
+            rows = windows.add(rows, {name: lag(value) for name, value in previous.items()})
+        else:
+            windows = SlicedWindows(self.keys, self.order)
+            rows = self._sliced(rows, hot, previous)
+        for step in steps:
+            rows = step(rows, windows)
+        return rows.drop(*SLICE)
+
+    def _sliced(self, rows: DataFrame, hot: HotKeys, previous: Mapping[str, str]) -> DataFrame:
+        """The rows with their `_slice`, the number of their series' cuts that they come after, and `previous`."""
+        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        placed = join_keys(rows, self._cuts(rows, hot, previous, n_slices), self.keys, "left")
+        placed = placed.selectExpr("*", f"{self._place} AS _place", "0 AS _slice", "_cuts IS NOT NULL AS _is_sliced")
+        # The binary search is unrolled so that it stays in generated code, which reads the cuts without copying them.
+        for stride in (2**power for power in range(n_slices.bit_length(), -1, -1)):
+            is_past = f"get(_cuts, _slice + {stride - 1}).place < _place"
+            placed = placed.withColumn("_slice", F.expr(f"_slice + IF({is_past}, {stride}, 0)"))
+
+        # A cut is the last row of its slice, and so the row before the first of the next.
+        at_cut = named({f"_cut_{name}": f"get(_cuts, _slice - 1).{name}" for name in previous})
+        columns = (*map(quoted, rows.columns), *SLICE)
+        in_slice = {"_is_inner": lag("true"), **{name: lag(value) for name, value in previous.items()}}
+        compared = Windows((*self.keys, *SLICE), self.order).add(placed.select(*columns, *at_cut), in_slice)
+        return compared.select(*columns, *named({name: f"IF(_is_inner, {name}, _cut_{name})" for name in previous}))
+
+    def _cuts(self, rows: DataFrame, hot: HotKeys, previous: Mapping[str, str], n_slices: int) -> DataFrame:
+        """Per hot key, its sorted `_cuts`. They number about `n_slices` in all, which bounds the broadcast."""
+        sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / hot.n_rows), seed=0)
+        cut = F.struct(*named({"place": self._place, **previous}))
+        cuts = F.filter(F.sort_array(F.collect_list(cut)), lambda _, n: (n + 1) % _SAMPLES_PER_SLICE == 0)
+        per_key = join_keys(sample, hot.keys, self.keys, "left_semi").groupBy(*self.keys).agg(cuts.alias("_cuts"))
+        # Stored, the cuts are the same for every pass, and for a task that has to be run again.
+        return F.broadcast(materialize(per_key))
+
+    @property
+    def _place(self) -> str:
+        return f"struct({', '.join(f'{quoted(name)} IS NULL, {quoted(name)}' for name in self.order)})"

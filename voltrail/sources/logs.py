@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named
 from voltrail.scaling.joins import Lookup
-from voltrail.scaling.series import Windows
+from voltrail.scaling.windows import Windows, running_sum
 from voltrail.sources.scratch import materialize
 
 # Only finished weekly files count; an upload in progress has another ending.
@@ -71,7 +71,7 @@ def number_lines(raw: DataFrame) -> Logs:
     """
     raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy(*_SPLIT).agg(*named({"first_id": "min(row_id)", "n_lines": "count(*)"}))
-    splits = materialize(Windows(["file_path"], ["split_start"]).running_totals(splits, {"through": "n_lines"}))
+    splits = materialize(Windows(["file_path"], ["split_start"]).add(splits, {"through": running_sum("n_lines")}))
 
     line_no = """
         IF(row_id - first_id BETWEEN 0 AND n_lines - 1,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltrail.functions.rows import as_rows, bit_mask, text
-from voltrail.scaling.series import Series, Windows, lag, lead
+from voltrail.scaling.series import Series
+from voltrail.scaling.windows import Windows, lag, lead
 from voltrail.sources.scratch import materialize
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import Carry, each_batch
@@ -35,7 +36,7 @@ def raise_dropout_alerts(
             shifts |= {f"back_{n}": lag("silent", n), f"ahead_{n}": lead("silent", n)}
         so_far = " & ".join(["silent", *(f"back_{n}" for n in range(1, run_length))])
         until_end = " & ".join(["silent", *(f"coalesce(ahead_{n}, -1)" for n in range(1, run_length))])
-        return windows.shifted(rows, shifts).selectExpr(
+        return windows.add(rows, shifts).selectExpr(
             *rows.columns,
             "first_ingest_seq",
             f"IF(is_new, {so_far} & ~coalesce(back_{run_length}, 0), 0) AS raised",
