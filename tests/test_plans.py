@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.support import each, physical_plan
+from tests.support import WEEK_1, configured, each, physical_plan
 from voltrail.operators import landing
 from voltrail.operators.sessions import SILVER_COLUMNS
 from voltrail.plans.layers import profile_columns
 from voltrail.queries import energy, fleet, positions, quality, scooters, sessions
 from voltrail.sources.inputs import read_table
+from voltrail.sources.logs import logs_from_text
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8_000
@@ -66,10 +67,15 @@ def test_all_null_and_range_checks_share_one_scan_without_a_join(spark, data_dir
     assert len(ping_scans(physical_plan(checks))) == 1 and "Join" not in physical_plan(checks)
 
 
-def test_landing_needs_no_shuffle_and_its_code_is_small_enough_to_be_compiled(spark, data_dir, capsys):
-    landed = landing.land(read_table(spark, data_dir, "log_lines"))
-    assert "Exchange" not in physical_plan(landed)
-    landed.explain("codegen")
+def test_landing_needs_no_shuffle(spark, data_dir):
+    assert "Exchange" not in physical_plan(landing.land(read_table(spark, data_dir, "log_lines")))
+
+
+def test_the_code_that_lands_text_files_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    (tmp_path / WEEK_1).write_text("header\n")
+    logs = logs_from_text(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        landing.with_load_order(landing.land(logs.lines), logs.files).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
 
 

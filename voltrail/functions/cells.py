@@ -45,9 +45,10 @@ def finite_or_null(number: str) -> str:
 def to_bigint(cell: str) -> str:
     """A plain cell's number, rounded half away from zero; null if it has none or that is beyond 64 bits."""
     # A decimal keeps every digit, but can't take an extreme exponent; the double sorts those out first.
-    size = f"abs(try_cast({cell} AS double))"
-    exact = f"try_cast(try_cast({cell} AS decimal(20,0)) AS bigint)"
-    return f"coalesce(try_cast({cell} AS bigint), CASE WHEN {size} < 0.25 THEN 0 WHEN {size} < 1e19 THEN {exact} END)"
+    size, exact = "abs(try_cast(cell AS double))", "try_cast(try_cast(cell AS decimal(20,0)) AS bigint)"
+    whole = f"coalesce(try_cast(cell AS bigint), CASE WHEN {size} < 0.25 THEN 0 WHEN {size} < 1e19 THEN {exact} END)"
+    # The lambda keeps Spark from fusing a whole line's typing with the scan, into a method too long to compile.
+    return f"transform(array({cell}), cell -> {whole})[0]"
 
 
 def is_missing(cell: str) -> str:
