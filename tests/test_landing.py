@@ -112,6 +112,11 @@ def test_a_trial_load_takes_the_first_text_files(spark, tmp_path, text_files, co
     assert values(logs_from_text(spark, f"{tmp_path}/*", count).files, "file_path") == sorted(text_files)[:count]
 
 
+def test_a_folder_without_weekly_files_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        logs_from_text(spark, str(tmp_path))
+
+
 def test_a_trial_load_needs_at_least_one_file(spark):
     with pytest.raises(ValueError, match="at least 1"):
         logs_from_table(log(spark), first_files=0)

@@ -12,6 +12,7 @@ from voltrail.scaling.components import connected_components
 from voltrail.scaling.hot_keys import find_hot_keys
 from voltrail.scaling.intervals import Spans, overlap_join
 from voltrail.scaling.joins import Lookup
+from voltrail.scaling.ranges import Events, aggregate_within
 from voltrail.scaling.ranking import ranked, top_rows
 from voltrail.scaling.series import Series
 from voltrail.scaling.sizes import input_bytes
@@ -117,6 +118,27 @@ def test_overlap_join_finds_each_pair_once_for_spans_of_any_length(spark):
     assert_same_rows(overlap_join(a, b, "key").select("a", "b", "overlap_us"), expected)
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["plain", "huge"])
+def test_aggregates_within_heavily_overlapping_spans(spark, limits):
+    random = Random(0)
+    spans = [(n % 3, n, *sorted(at(random.randrange(200)) for _ in range(2))) for n in range(400)]
+    events = [(n % 2, n, at(random.randrange(-9, 209)), random.random()) for n in range(500)]
+    first_copies = {(key, time): value for key, _, time, value in reversed(events)}
+    expected = []
+    for key, span, start, end in spans:
+        inside = [value for (own, time), value in first_copies.items() if own == key and start <= time <= end]
+        expected.append((span, len(inside) or None, max(inside, default=None)))
+    with configured(spark, limits):
+        found = aggregate_within(
+            Spans(table(spark, "key int, span int, a timestamp_ntz, b timestamp_ntz", spans), "a", "b"),
+            "span",
+            Events(table(spark, "key int, n int, time timestamp_ntz, value double", events), "time", "n"),
+            "key",
+            {"n_events": ("sum", "1"), "greatest": ("max", "value")},
+        )
+        assert_same_rows(found, expected)
+
+
 def test_components_follow_long_chains_across_blocks(spark):
     nodes = Random(0).sample(range(-500, 500), 300)
     chains = [nodes[:250], nodes[250:298], nodes[298:]]

@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("the bronze layer needs --logs")
     try:
         args.command(SparkSession.builder.appName("voltrail").getOrCreate(), args)
-    except IncompleteTable as missing:
+    except (IncompleteTable, FileNotFoundError) as missing:
         parser.exit(1, f"{parser.prog}: {missing}\n")
 
 

@@ -12,23 +12,22 @@ from voltrail.functions.rows import named
 from voltrail.operators.energy import IS_LONG_ENOUGH
 from voltrail.operators.scooters import IS_PLAUSIBLE_RIDE, RIDE
 from voltrail.scaling.intervals import Spans, overlap_join
+from voltrail.scaling.ranges import Events, aggregate_within
 from voltrail.scaling.ranking import top_rows
-from voltrail.schema import MESSAGE_KEY
 
 # An open booking, or one that ends before it starts, covers nothing.
 IS_USABLE = "ended_at >= started_at"
 
 
-def with_bookings(rows: DataFrame, start: str, end: str, bookings: DataFrame) -> DataFrame:
-    """Pair rows that last from `start` to `end` with their scooter's bookings that share an instant with them."""
-    usable = bookings.where(IS_USABLE).distinct()
-    return overlap_join(Spans(rows, start, end), Spans(usable, "started_at", "ended_at"), "scooter_id")
+def with_bookings(rides: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Pair rides with those of their scooter's bookings that share an instant with them."""
+    return overlap_join(Spans(rides, "ride_start", "ride_end"), _usable_spans(bookings), "scooter_id")
 
 
 def validate_bookings(rides: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per booking, the rides that it overlaps and whether it corresponds to exactly one of them."""
     booking = ("ride_id", "scooter_id")
-    matches = with_bookings(rides.select(*RIDE, "ride_end", "distance_km"), "ride_start", "ride_end", bookings)
+    matches = with_bookings(rides.select(*RIDE, "ride_end", "distance_km"), bookings)
     claims = matches.groupBy(*RIDE).agg(*named({"n_bookings": "count(distance_km)", "ride_id": "min(ride_id)"}))
     # Stacking the facts about a booking and grouping them needs one shuffle, and no join on a busy ride.
     facts = bookings.selectExpr(*booking, f"{IS_USABLE} AS is_usable")
@@ -48,14 +47,14 @@ def validate_bookings(rides: DataFrame, bookings: DataFrame) -> DataFrame:
 def unbooked_rides(rides: DataFrame, bookings: DataFrame) -> DataFrame:
     """The rides with real movement that no booking overlaps."""
     moved = rides.where(IS_LONG_ENOUGH).select(*RIDE, "ride_end", "n_pings", "distance_km")
-    booked = with_bookings(moved, "ride_start", "ride_end", bookings).select(*RIDE).distinct()
+    booked = with_bookings(moved, bookings).select(*RIDE).distinct()
     return moved.join(booked, list(RIDE), "left_anti")
 
 
 def inefficient_riders(energy: DataFrame, bookings: DataFrame, k: int = 100, min_km: float = 2) -> DataFrame:
     """The `k` riders with the most energy per kilometre. A ride counts for the booking that overlaps it longest."""
     drives = energy.where(IS_PLAUSIBLE_RIDE)
-    matches = with_bookings(drives, "ride_start", "ride_end", bookings)
+    matches = with_bookings(drives, bookings)
     owner = {"rider_id": "min_by(rider_id, struct(-overlap_us, ride_id))"}
     owned = matches.groupBy(*RIDE, "distance_km", "net_consumed_wh").agg(*named(owner)).where("rider_id IS NOT NULL")
     usage = {
@@ -69,15 +68,17 @@ def inefficient_riders(energy: DataFrame, bookings: DataFrame, k: int = 100, min
 
 def booking_pings(messages: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per usable booking, the number, time span and top speed of its pings. Only a ping's first copy counts."""
-    booking = ("ride_id", "scooter_id", "rider_id")
-    pings = messages.groupBy(*MESSAGE_KEY).agg(*named({"speed_kmh": "min_by(speed_kmh, ingest_seq)"}))
-    inside = with_bookings(pings, "event_time", "event_time", bookings)
-    facts = inside.select(*booking, "event_time", "speed_kmh")
-    facts = facts.unionByName(bookings.where(IS_USABLE).select(*booking), allowMissingColumns=True)
+    usable = _usable_spans(bookings)
     figures = {
-        "n_pings": "count(event_time)",
-        "first_ping": "min(event_time)",
-        "last_ping": "max(event_time)",
-        "max_speed_kmh": f"max({possible('speed_kmh')})",
+        "n_pings": ("sum", "1L"),
+        "first_ping": ("min", "event_time"),
+        "last_ping": ("max", "event_time"),
+        "max_speed_kmh": ("max", possible("speed_kmh")),
     }
-    return facts.groupBy(*booking).agg(*named(figures))
+    pings = Events(messages.where("event_time IS NOT NULL"), "event_time", "ingest_seq")
+    found = aggregate_within(usable, "ride_id", pings, "scooter_id", figures).fillna({"n_pings": 0})
+    return usable.rows.select("ride_id", "scooter_id", "rider_id").join(found, "ride_id")
+
+
+def _usable_spans(bookings: DataFrame) -> Spans:
+    return Spans(bookings.where(IS_USABLE).distinct(), "started_at", "ended_at")

@@ -55,7 +55,11 @@ def logs_from_text(spark: SparkSession, pattern: str, first_files: int | None =
     if first_files is not None:
         listing = spark.read.format("binaryFile").options(**WEEKLY_FILES).load(pattern)
         raw = _of_first_files(raw, listing.select("_metadata.file_path"), first_files)
-    return number_lines(raw)
+    logs = number_lines(raw)
+    if logs.files.isEmpty():
+        # A mistyped path must not replace a warehouse by empty tables.
+        raise FileNotFoundError(f"no *{WEEKLY_SUFFIX} files with any lines under {pattern}")
+    return logs
 
 
 def with_origin(raw: DataFrame) -> DataFrame:
