@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.sql.streaming.checkpointFileManagerClass", _CHECKPOINT_FILES)
         .getOrCreate()

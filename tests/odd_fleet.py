@@ -71,7 +71,7 @@ def _readings(random: Random, count: int, signals: tuple[str, ...]) -> list[dict
             "speed_kmh": random.choice((0.0, 3.0, 47.3, 51.9, 200.0)),
             "oat_c": round(weather + random.random(), 2),
             "hv_current_a": round(random.uniform(-40, 10), 2),
-            "hv_soc_pct": round(95 - n * 0.113, 3),
+            "hv_soc_pct": round(95 - n * min(0.613, 80 / count), 3),
             "hv_voltage_v": round(random.uniform(330, 390), 1),
         }
         for n in range(count)
@@ -151,5 +151,5 @@ def _scooters(random: Random) -> tuple[list[dict], list[tuple]]:
             for _ in range(random.choice((0, 1, 1, 1, 2))):
                 end = random.choice((at(clock), at(clock + 2), at(clock + 2), at(clock + 5_000), at(start - 9), None))
                 bookings.append((len(bookings), scooter_id, random.choice((1, 2, 3, None)), at(start + 4), end))
-            clock += random.choice((10, 100, 4_000, 90_000, 3_000_000))
+            clock += random.choice((10, 100, 4_000, 90_000, 9_000_000))
     return messages, bookings + bookings[::5]

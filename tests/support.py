@@ -113,10 +113,12 @@ def run_sql(sql: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tuple
         return columns, connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> int:
+    """A result has the columns and rows of the SQL. Returns how many rows that is."""
     columns, rows = run_sql(sql, data_dir)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)
+    return len(rows)
 
 
 @contextmanager

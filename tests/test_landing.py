@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import WEEK_1, WEEK_2, configured, table, values
 from voltrail.operators import landing
-from voltrail.schema import LOG_LINE_SCHEMA, LOGGED
+from voltrail.schema import LOG_HEADER, LOG_LINE_SCHEMA, LOGGED
 from voltrail.sources.logs import logs_from_table, logs_from_text
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -67,6 +67,20 @@ def test_quotes_do_not_hide_commas(spark):
     assert values(landing.land(log(spark, line(day_num='"1', veh_id='2"', trip="3"))), "veh_id", "trip") == [(None, 3)]
 
 
+def test_headers_with_swapped_or_missing_titles_are_found(spark):
+    headers = {
+        "marked": ("\ufeff" + LOG_HEADER[0], *LOG_HEADER[1:], "Extra"),
+        "short": LOG_HEADER[:-1],
+        "swapped": (LOG_HEADER[0], LOG_HEADER[2], LOG_HEADER[1], *LOG_HEADER[3:]),
+    }
+    lines = table(spark, LOG_LINE_SCHEMA, ((path, 1, ",".join(titles)) for path, titles in headers.items()))
+    assert values(landing.check_headers(lines)) == [
+        ("marked", 0, None, None),
+        ("short", 1, "ltft_b2", None),
+        ("swapped", 2, "veh_id", "Trip"),
+    ]
+
+
 def test_cast_failures_tell_junk_from_missing(spark):
     lines = log(spark, *(line(veh_id=cell) for cell in ("1", " NaN ", "", "nan", "9" * 20, "ERR")))
     ids = landing.cast_failures(lines).where("column_name = 'veh_id'")

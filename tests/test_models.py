@@ -141,8 +141,8 @@ def test_planted_sensor_faults_are_found_and_healthy_trips_left_alone(spark):
             row = {"speed_kmh": speed, "rpm": random.gauss(800 + 25 * speed, 60), "maf_g_s": random.gauss(speed / 4, 1)}
             faults = {0: {"rpm": 2_000.0}, 1: {"maf_g_s": row["maf_g_s"] + 9}, 2: {"rpm": None}, 3: {"rpm": 65_535.0}}
             rows.append({"trip": trip, **row, **faults.get(trip, {})})
-    judged = sensors.judge_sensors(pings(spark, *rows, {"trip": None}), vehicles(spark), [Rule("rpm", 0, 8_000)])
-    flagged = values(judged.where("verdict != 'normal'"), "trip", "signal", "verdict")
+    assessed = sensors.assess_sensors(pings(spark, *rows, {"trip": None}), vehicles(spark), [Rule("rpm", 0, 8_000)])
+    flagged = values(assessed.where("verdict != 'normal'"), "trip", "signal", "verdict")
     assert flagged == [(0, "rpm", "stuck"), (1, "maf_g_s", "drifting")]
 
 

@@ -1,23 +1,14 @@
 """The ready-made queries against the plain SQL that stands beside them."""
 
-from tests.statements import STATEMENTS, STREAM_STATEMENTS
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, each, run_sql
-from voltrail.queries import energy, fleet, jobs, landing, positions, quality, scooters, sessions
-
-
-@each(*STATEMENTS, *STREAM_STATEMENTS)
-def test_sample_data(spark, data_root, query):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(data_dir)), (STATEMENTS | STREAM_STATEMENTS)[query], data_dir)
-
+from concurrent.futures import ThreadPoolExecutor
 
-@each(*STATEMENTS)
-def test_odd_fleet(spark, odd_dir, query):
-    assert run_sql(STATEMENTS[query], odd_dir)[1], "the odd fleet gives this query nothing to return"
-    assert_matches_sql(query(spark, str(odd_dir)), STATEMENTS[query], odd_dir)
+import pytest
 
+from tests.statements import STATEMENTS, STREAM_STATEMENTS
+from tests.support import AS_IF_HUGE, assert_matches_sql
+from voltrail.queries import audits, energy, fleet, jobs, landing, positions, quality, scooters, sessions, streams
 
-@each(
+ON_EMPTY_TABLES = (
     jobs.warehouse_full_run,
     jobs.refresh_gold,
     jobs.refresh_scorecard,
@@ -38,12 +29,11 @@ def test_odd_fleet(spark, odd_dir, query):
     positions.stop_places,
     scooters.ride_validation,
     scooters.scooter_efficiency_by_temp,
+    *STREAM_STATEMENTS,
 )
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, str(empty_dir)), STATEMENTS[query], empty_dir)
-
 
-@each(
+# Between them, these take every path that sliced windows and salted joins open.
+ON_HUGE_TABLES = (
     jobs.upsert_resent_pings,
     jobs.refresh_scorecard,
     landing.bronze_landing,
@@ -54,7 +44,37 @@ def test_empty_tables(spark, empty_dir, query):
     positions.gps_jumps,
     scooters.scooter_health,
     scooters.ride_validation,
+    audits.delivery_audit,
+    streams.stream_booking_pings,
 )
-def test_sliced_windows_and_salted_joins_change_nothing(spark, odd_dir, query):
-    with configured(spark, AS_IF_HUGE):
-        assert_matches_sql(query(spark, str(odd_dir)), STATEMENTS[query], odd_dir)
+
+CASES = [
+    *(("sample", query) for query in (*STATEMENTS, *STREAM_STATEMENTS)),
+    *(("odd", query) for query in STATEMENTS),
+    *(("huge", query) for query in ON_HUGE_TABLES),
+    *(("empty", query) for query in ON_EMPTY_TABLES),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir, empty_dir):
+    """The selected cases, started a few at a time, because one small query leaves most cores idle."""
+    folders = {"sample": data_root / "sf0.01", "odd": odd_dir, "huge": odd_dir, "empty": empty_dir}
+    as_if_huge = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(key, value)
+
+    def compare(data, query):
+        result = query(as_if_huge if data == "huge" else spark, str(folders[data]))
+        return assert_matches_sql(result, (STATEMENTS | STREAM_STATEMENTS)[query], folders[data])
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "query"), CASES)
+def test_a_query_returns_what_its_sql_states(request, comparisons, data, query):
+    n_rows = comparisons[request.node.nodeid].result()
+    assert n_rows or data != "odd", f"the odd fleet gives {query.__name__} nothing to return"

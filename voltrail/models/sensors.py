@@ -1,9 +1,9 @@
 """Finding sensors that are stuck or have drifted although their readings are within range.
 
 Related signals move together: air flow with engine load, pack voltage with charge, the heater with the
-weather. A straight line is learned for each such pair and drivetrain. A sensor is then judged, trip by
+weather. A straight line is learned for each such pair and drivetrain. A sensor is then checked, trip by
 trip, against every partner that it normally follows closely. The pings are read once, into a few moments
-per trip and pair; both the learning and the judging use only those.
+per trip and pair; both the learning and the checking use only those.
 """
 
 from collections.abc import Sequence
@@ -34,10 +34,10 @@ _MIN_CORRELATION = 0.6
 _MAX_USUALLY_FLAT = 0.1
 
 
-def judge_sensors(
+def assess_sensors(
     pings: DataFrame, vehicles: DataFrame, rules: Sequence[Rule], min_pings: int = 20, max_score: float = 4
 ) -> DataFrame:
-    """A `verdict` of 'stuck', 'drifting' or 'normal' per trip and signal that has a partner to be judged by.
+    """A `verdict` of 'stuck', 'drifting' or 'normal' per trip and signal that has a partner to be checked against.
 
     A signal is stuck if it never changes while a partner says that it should. It is drifting if its mean is
     more than `max_score` normal deviations from what every partner predicts; `drift_score` is the least of
@@ -84,7 +84,7 @@ def _trip_moments(pings: DataFrame) -> DataFrame:
 
 
 def _both_ways(moments: DataFrame) -> DataFrame:
-    """Each pair twice, with either signal as the one that is judged."""
+    """Each pair twice, with either signal as the one that is checked."""
 
     def side(index: int) -> list[str]:
         name = f"array({', '.join(text(pair[index]) for pair in _PAIRS)})[pair]"

@@ -11,7 +11,7 @@ from voltrail.functions.times import file_name
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Series
 from voltrail.scaling.windows import running_sum
-from voltrail.schema import LOGGED, PING_KEY, TRIP
+from voltrail.schema import LOG_HEADER, LOGGED, PING_KEY, TRIP
 
 _PLACE = ("file_path", "line_no", f"{file_name('file_path')} AS source_file")
 _IS_WHOLE = cells.has_cells("line", len(LOGGED))
@@ -36,6 +36,23 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_headers(lines: DataFrame) -> DataFrame:
+    """Per file, how many columns don't bear their usual title, and the first of them with the title `found`.
+
+    Cells are typed by their position, so a file with other columns would land without complaint, but wrong.
+    """
+    # Some editors put a byte order mark before the first title.
+    titled = lines.where("line_no = 1").selectExpr("file_path", r"split(btrim(line, '\uFEFF'), ',') AS titles")
+    columns = (
+        f"struct({text(name)} AS name, {text(title)} AS usual, trim(get(titles, {index})) AS found)"
+        for index, (name, title) in enumerate(zip(LOGGED, LOG_HEADER))
+    )
+    compared = titled.selectExpr("*", f"filter(array({', '.join(columns)}), c -> NOT c.found <=> c.usual) AS odd")
+    return compared.selectExpr(
+        "file_path", "size(odd) AS n_mistitled", "get(odd, 0).name AS column_name", "get(odd, 0).found AS found"
+    )
+
+
 def with_load_order(landed: DataFrame, files: DataFrame) -> DataFrame:
     """Add `load_seq`, one bigint that sorts like (file_path, line_no). Only the list of files is sorted."""
     through = Series((), ("file_path",)).apply(

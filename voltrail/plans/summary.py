@@ -1,4 +1,4 @@
-"""The few figures by which a person judges a run."""
+"""The few figures that tell at a glance how a run went."""
 
 from collections.abc import Callable, Iterator
 

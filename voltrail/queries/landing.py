@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.operators import landing
 from voltrail.plans import tables
 from voltrail.plans.layers import build_bronze
-from voltrail.schema import LOGGED, PING_KEY
+from voltrail.schema import LOG_HEADER, LOGGED, PING_KEY
 from voltrail.sources.inputs import read_table
 from voltrail.sources.logs import logs_from_table, weekly_only
 from voltrail.sources.warehouse import Warehouse
@@ -34,6 +34,11 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.cast_failures(_weekly_lines(spark, data_dir))
 
 
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, whether its header names the columns that the landing takes its cells for."""
+    return landing.check_headers(_weekly_lines(spark, data_dir))
+
+
 def first_files_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_files: int = 3) -> DataFrame:
     """A trial load of only the first `n_files` weekly files, with what each of them held."""
     warehouse = Warehouse(spark, out_dir)
@@ -93,6 +98,17 @@ FROM (SELECT source_file, unnest([{_CELL_OUTCOMES}], recursive := true) FROM {_D
 GROUP BY ALL
 """
 
+HEADER_CHECK_SQL = f"""
+WITH titles AS (
+    SELECT file_path, n, {list(LOGGED)}[n] AS name, trim(string_split(trim(line, chr(65279)), ',')[n], ' ') AS title,
+           title IS DISTINCT FROM {list(LOG_HEADER)}[n] AS is_odd
+    FROM (SELECT *, unnest(range(1, 23)) AS n FROM log_lines WHERE ends_with(file_path, '_week.csv') AND line_no = 1)
+)
+SELECT file_path, count_if(is_odd)::INT AS n_mistitled, first(name ORDER BY n) FILTER (is_odd) AS column_name,
+       first(title ORDER BY n) FILTER (is_odd) AS found
+FROM titles GROUP BY file_path
+"""
+
 FIRST_FILES_RUN_SQL = f"""
 WITH chosen AS (SELECT DISTINCT file_path FROM log_lines WHERE ends_with(file_path, '_week.csv') ORDER BY 1 LIMIT 3),
 landed AS ({BRONZE_LANDING_SQL}),

@@ -45,4 +45,4 @@ def route_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_range_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip and signal, whether a sensor that passes the standard range rules is stuck or drifting."""
     pings, vehicles = read_table(spark, data_dir, "pings"), read_vehicles(spark, data_dir)
-    return sensors.judge_sensors(pings, vehicles, rules_for(default_rules(spark), SIGNALS))
+    return sensors.assess_sensors(pings, vehicles, rules_for(default_rules(spark), SIGNALS))

@@ -32,6 +32,32 @@ SESSION = (*TRIP, "session_idx")
 # The cells of a log line, in the order in which the loggers write them.
 LOGGED = ("day_num", *PING_KEY, *SIGNALS)
 
+# The titles of those cells in the first line of a log file.
+LOG_HEADER = (
+    "DayNum",
+    "VehId",
+    "Trip",
+    "Timestamp(ms)",
+    "Latitude[deg]",
+    "Longitude[deg]",
+    "Vehicle Speed[km/h]",
+    "MAF[g/sec]",
+    "Engine RPM[RPM]",
+    "Absolute Load[%]",
+    "OAT[DegC]",
+    "Fuel Rate[L/hr]",
+    "Air Conditioning Power[kW]",
+    "Air Conditioning Power[Watts]",
+    "Heater Power[Watts]",
+    "HV Battery Current[A]",
+    "HV Battery SOC[%]",
+    "HV Battery Voltage[V]",
+    "Short Term Fuel Trim Bank 1[%]",
+    "Short Term Fuel Trim Bank 2[%]",
+    "Long Term Fuel Trim Bank 1[%]",
+    "Long Term Fuel Trim Bank 2[%]",
+)
+
 # Bronze columns that say where a ping came from rather than what was measured.
 PROVENANCE = ("load_seq", "file_path", "line_no", "source_file")
 
