@@ -7,9 +7,19 @@ from collections import defaultdict
 import pytest
 
 from tests import odd_fleet
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, run_sql, stopping_at_marker, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    pings,
+    run_sql,
+    stopping_at_marker,
+    values,
+    write_tables,
+)
 from voltrail.cli import main
 from voltrail.plans import corrections, layers, tables
+from voltrail.plans.refresh import add_delivery, refresh_silver
 from voltrail.queries import jobs, landing
 from voltrail.sources.inputs import read_table
 from voltrail.sources.warehouse import Warehouse
@@ -134,6 +144,19 @@ def test_refreshes_that_stop_and_repeat_end_where_a_rebuild_does(spark, root, tm
         assert_same_rows(refreshed[table], rebuilt)
 
 
+def test_a_refresh_uses_the_gap_that_silver_was_built_with(spark, tmp_path):
+    first_load = pings(spark, {"ts_ms": 0}, {"ts_ms": 20}, {"ts_ms": 99})
+    warehouse = Warehouse(spark, str(tmp_path), external={tables.BRONZE: first_load})
+    layers.build_silver(warehouse, gap_ms=10)
+    refresh_silver(warehouse, add_delivery(warehouse, pings(spark, {"ts_ms": 10}), number=1))
+    assert values(warehouse.read(tables.SESSIONS), "session_key", "n_pings") == [("1-1-0", 3), ("1-1-1", 1)]
+
+
+def test_a_delivery_without_provenance_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="source_file"):
+        add_delivery(Warehouse(spark, str(tmp_path)), pings(spark, {"source_file": None}), number=1)
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path):
     jobs.upsert_resent_pings(spark, str(odd_dir), str(tmp_path))
     warehouse = Warehouse(spark, str(tmp_path))

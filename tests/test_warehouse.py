@@ -90,6 +90,13 @@ def test_a_rewrite_that_stopped_at_any_point_is_completed_by_the_next(spark, war
     assert values(warehouse.replace("notes", notes(spark, (1, "x")), ids(spark, 1))) == [(1, "x"), *FIRST[2:]]
 
 
+def test_a_patch_is_refused_while_a_rewrite_could_still_undo_it(spark, warehouse):
+    with stopping_at_marker(1), pytest.raises(Stopped):
+        warehouse.replace("notes", notes(spark, (1, "x")), ids(spark, 1))
+    with pytest.raises(IncompleteTable, match="compact"):
+        warehouse.patch("notes", notes(spark), ids(spark, 2))
+
+
 def test_a_summary_becomes_one_sorted_csv_file(spark, warehouse):
     warehouse.write_csv("csv/notes", warehouse.write("few", notes(spark, (2, 'a "b", c'), (1, " x"))), ["id"])
     (file,) = Path(warehouse.path("csv/notes")).glob("*.csv")

@@ -42,7 +42,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, delivery = Warehouse(spark, args.warehouse), spark.read.parquet(args.delivery)
-    refresh.apply_delivery(warehouse, delivery, args.number, _rules(spark, args), args.gap_ms)
+    refresh.apply_delivery(warehouse, delivery, args.number, _rules(spark, args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,19 +109,19 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    tuned = argparse.ArgumentParser(add_help=False)
-    tuned.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
-    tuned.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS, help="a longer pause starts a new session")
+    ruled = argparse.ArgumentParser(add_help=False)
+    ruled.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--out", help="a new folder for the whole result as Parquet; else its first rows are shown")
 
-    run = add("run", _run, "build all layers, or one from the stored tables before it", stored, tuned)
+    run = add("run", _run, "build all layers, or one from the stored tables before it", stored, ruled)
     run.add_argument("--sheets", nargs="+", required=True, help="the vehicle sheets, as CSV or Parquet")
     run.add_argument("--logs", help="a folder or glob under which the weekly files lie")
     run.add_argument("--layer", choices=("all", *layers.LAYERS), default="all")
     run.add_argument("--first-files", type=int, metavar="N", help="load only the first N weekly files, as a trial")
+    run.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS, help="a longer pause starts a new session")
 
-    late = add("refresh", _refresh, "carry a late delivery through quality, silver and gold", stored, tuned)
+    late = add("refresh", _refresh, "carry a late delivery through quality, silver and gold", stored, ruled)
     late.add_argument("--delivery", required=True, help="the late pings, as Parquet")
     late.add_argument("--number", type=int, required=True, help="higher for each new delivery, the same for a retry")
 

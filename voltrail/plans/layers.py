@@ -127,7 +127,9 @@ def build_silver(warehouse: Warehouse, gap_ms: int = sessions.DEFAULT_GAP_MS) ->
 
 
 def write_silver_pings(warehouse: Warehouse, gap_ms: int = sessions.DEFAULT_GAP_MS) -> DataFrame:
-    return warehouse.write(tables.SILVER, sessions.silver_pings(read_bronze(warehouse), gap_ms))
+    silver = sessions.silver_pings(read_bronze(warehouse), gap_ms)
+    warehouse.save_options(tables.SILVER, {"gap_ms": gap_ms})
+    return warehouse.write(tables.SILVER, silver)
 
 
 def write_sessions(warehouse: Warehouse) -> DataFrame:

@@ -32,16 +32,14 @@ class RebuiltTrips:
     silver: DataFrame
 
 
-def apply_delivery(
-    warehouse: Warehouse, pings: DataFrame, number: int, rules: DataFrame, gap_ms: int = sessions.DEFAULT_GAP_MS
-) -> None:
+def apply_delivery(warehouse: Warehouse, pings: DataFrame, number: int, rules: DataFrame) -> None:
     """Add a delivery to bronze and bring the quality, silver and gold layers up to date."""
     with scratch_scope(warehouse.spark):
         delivery = add_delivery(warehouse, pings, number)
         together(
             warehouse.spark,
             lambda: refresh_quality(warehouse, delivery, rules),
-            lambda: refresh_gold(warehouse, refresh_silver(warehouse, delivery, gap_ms)),
+            lambda: refresh_gold(warehouse, refresh_silver(warehouse, delivery)),
         )
 
 
@@ -50,6 +48,8 @@ def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFra
 
     Their `load_seq` keeps its order but is moved up. Adding a delivery again under its number changes nothing.
     """
+    if not pings.where("load_seq IS NULL OR source_file IS NULL").isEmpty():
+        raise ValueError("every ping of a delivery needs a load_seq and a source_file")
     loaded = warehouse.read(tables.BRONZE)
     if warehouse.has(tables.DELIVERIES):
         loaded = loaded.unionByName(warehouse.read(tables.DELIVERIES, before_batch=number), allowMissingColumns=True)
@@ -82,7 +82,7 @@ def refresh_quality(warehouse: Warehouse, delivery: DataFrame, rules: DataFrame)
     layers.publish_score(warehouse, warehouse.replace(tables.SCORECARD, card, files))
 
 
-def refresh_silver(warehouse: Warehouse, delivery: DataFrame, gap_ms: int = sessions.DEFAULT_GAP_MS) -> RebuiltTrips:
+def refresh_silver(warehouse: Warehouse, delivery: DataFrame) -> RebuiltTrips:
     """Rebuild the trips that a stored delivery names, with the gap that silver was built with."""
     for table in (tables.SILVER, tables.SESSIONS, tables.TRIPS):
         warehouse.compact(table, if_due=True)
@@ -91,6 +91,7 @@ def refresh_silver(warehouse: Warehouse, delivery: DataFrame, gap_ms: int = sess
     files = trips.matching(warehouse.read(tables.SESSIONS)).select("source_file").union(delivery.select("source_file"))
     pings = trips.matching(_in_files_of(files, layers.read_bronze(warehouse)))
 
+    gap_ms = warehouse.options(tables.SILVER)["gap_ms"]
     silver = warehouse.patch(tables.SILVER, sessions.silver_pings(pings, gap_ms), trips)
     summaries = warehouse.patch(tables.SESSIONS, sessions.summarise_sessions(silver), trips)
     warehouse.patch(tables.TRIPS, sessions.validate_trips(summaries), trips)
@@ -114,9 +115,9 @@ def refresh_gold(warehouse: Warehouse, trips: RebuiltTrips) -> None:
     together(warehouse.spark, refresh_energy, refresh_hvac)
 
 
-def _in_files_of(named: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The bronze rows of the files in `named`. Given a list of them, Parquet skips the other files unread."""
-    files = named.select("source_file").distinct()
+def _in_files_of(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The bronze rows of the files that `rows` name. Given a list of them, Parquet skips the other files unread."""
+    files = rows.select("source_file").distinct()
     names = [name for (name,) in files.orderBy("source_file").take(_MAX_LISTED_FILES + 1)]
     if len(names) > _MAX_LISTED_FILES:
         return Lookup(files, ["source_file"]).matching(bronze)

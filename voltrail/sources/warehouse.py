@@ -100,6 +100,8 @@ class Warehouse:
         Only the new rows and the keys that they replace are written, and `read` applies them. Other readers
         of the folder see the change after `compact`. All patches of a table must have the same key columns.
         """
+        if self._read_marker(self._pending_file(table)) is not None:
+            raise IncompleteTable(f"a rewrite of {self.path(table)} has stopped halfway; compact the table first")
         columns, number = self._schema(table).names, len(self._patch_keys(table))
         removals = scope.rows.select(*scope.keys, F.lit(True).alias("_is_removal"))
         change = rows.select(columns).unionByName(removals, allowMissingColumns=True)
@@ -113,6 +115,16 @@ class Warehouse:
         if len(self._patch_keys(table)) > (max_patches(self.spark) if if_due else 0):
             self._rewrite(table, self.read(table))
 
+    def save_options(self, table: str, options: Mapping[str, object]) -> None:
+        """Note what a table was built with, for the jobs that update it."""
+        self._write_marker(self.path(f"options/{table}.json"), options)
+
+    def options(self, table: str) -> dict:
+        options = self._read_marker(self.path(f"options/{table}.json"))
+        if options is None:
+            raise IncompleteTable(f"the options of {self.path(table)} are unknown; run the job that writes it")
+        return options
+
     def _patched(self, table: str, base: DataFrame) -> DataFrame:
         patches = self._patch_keys(table)
         if not patches:
