@@ -8,7 +8,7 @@ HOUR_US = 3_600 * SECOND_US
 
 def elapsed_us(start: str, end: str) -> str:
     """The microseconds from one zoneless timestamp to another."""
-    return f"CAST(CAST({end} - {start} AS decimal(18,6)) * {SECOND_US} AS bigint)"
+    return f"(({end} - {start}) div INTERVAL '0.000001' SECOND)"
 
 
 def epoch_us(time: str) -> str:

@@ -61,8 +61,11 @@ class Series:
     def _sliced(self, rows: DataFrame, hot: HotKeys, previous: Mapping[str, str]) -> DataFrame:
         """The rows with their `_slice`, the number of their series' cuts that they come after, and `previous`."""
         n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        placed = join_keys(rows, self._cuts(rows, hot, previous, n_slices), self.keys, "left")
-        placed = placed.selectExpr("*", f"{self._place} AS _place", "0 AS _slice", "_cuts IS NOT NULL AS _is_sliced")
+        cuts = self._cuts(rows, hot, previous, n_slices)
+        # Casting once to the type as stored spares every comparison its own cast.
+        place = F.expr(self._place).cast(cuts.schema["_cuts"].dataType.elementType["place"].dataType)
+        start = {"_place": place, "_slice": F.lit(0), "_is_sliced": F.col("_cuts").isNotNull()}
+        placed = join_keys(rows, cuts, self.keys, "left").withColumns(start)
         # The binary search is unrolled so that it stays in generated code, which reads the cuts without copying them.
         for stride in (2**power for power in range(n_slices.bit_length(), -1, -1)):
             is_past = f"get(_cuts, _slice + {stride - 1}).place < _place"
