@@ -19,9 +19,10 @@ from tests.support import (
 )
 from voltrail.cli import main
 from voltrail.plans import corrections, layers, tables
-from voltrail.plans.refresh import add_delivery, refresh_silver
+from voltrail.plans.refresh import add_delivery, refresh_quality, refresh_silver
 from voltrail.queries import jobs, landing
 from voltrail.sources.inputs import read_table
+from voltrail.sources.rules import default_rules
 from voltrail.sources.warehouse import Warehouse
 
 DERIVED_TABLES = (
@@ -152,6 +153,18 @@ def test_a_refresh_uses_the_gap_that_silver_was_built_with(spark, tmp_path):
     assert values(warehouse.read(tables.SESSIONS), "session_key", "n_pings") == [("1-1-0", 3), ("1-1-1", 1)]
 
 
+def test_a_delivery_counts_once_whether_the_layer_is_rebuilt_before_or_after_it(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), external={tables.BRONZE: pings(spark, {"ts_ms": 5})})
+    rules, late = default_rules(spark), pings(spark, {"ts_ms": 0}).drop("rpm")
+    for number in (1, 2):
+        layers.build_quality(warehouse, rules)
+        refresh_quality(warehouse, add_delivery(warehouse, late, number))
+    assert values(warehouse.read(tables.STRUCTURAL), "n_rows", "n_dup_key", "n_out_of_order") == [(3, 1, 1)]
+    assert values(warehouse.read(tables.DROPOUTS), "max_null_run", "avg_null_run") == [(3, 3.0)] * 4
+    with pytest.raises(ValueError, match="above 2"):
+        add_delivery(warehouse, late, number=0)
+
+
 def test_a_delivery_without_provenance_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="source_file"):
         add_delivery(Warehouse(spark, str(tmp_path)), pings(spark, {"source_file": None}), number=1)

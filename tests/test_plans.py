@@ -6,11 +6,13 @@ import pytest
 
 from tests.support import WEEK_1, configured, each, physical_plan
 from voltrail.operators import landing
+from voltrail.operators.quality import column_checks
 from voltrail.operators.sessions import SILVER_COLUMNS
-from voltrail.plans.layers import profile_columns
 from voltrail.queries import energy, fleet, positions, quality, scooters, sessions
+from voltrail.schema import LOGGED
 from voltrail.sources.inputs import read_table
 from voltrail.sources.logs import logs_from_text
+from voltrail.sources.rules import rules_for
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8_000
@@ -63,7 +65,8 @@ def test_the_chosen_trip_is_pushed_to_the_scan(spark, odd_dir):
 
 
 def test_all_null_and_range_checks_share_one_scan_without_a_join(spark, data_dir):
-    checks = profile_columns(read_table(spark, data_dir, "pings"), read_table(spark, data_dir, "range_rules"))
+    rules = rules_for(read_table(spark, data_dir, "range_rules"), LOGGED)
+    checks = column_checks(read_table(spark, data_dir, "pings"), LOGGED, rules)
     assert len(ping_scans(physical_plan(checks))) == 1 and "Join" not in physical_plan(checks)
 
 

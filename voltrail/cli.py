@@ -35,14 +35,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     written: list[str] = []
     warehouse = Warehouse(spark, args.warehouse, after_write=written.append)
     vehicles = conform_sheets(*(read_sheet(spark, path) for path in args.sheets))
-    inputs = layers.Inputs(vehicles, _rules(spark, args), partial(logs_from_text, spark, args.logs))
+    rules = read_rules(spark, args.rules) if args.rules else default_rules(spark)
+    inputs = layers.Inputs(vehicles, rules, partial(logs_from_text, spark, args.logs))
     layers.run(warehouse, inputs, args.layer, first_files=args.first_files, gap_ms=args.gap_ms)
     _show_summaries(warehouse, lambda table: table in written)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, delivery = Warehouse(spark, args.warehouse), spark.read.parquet(args.delivery)
-    refresh.apply_delivery(warehouse, delivery, args.number, _rules(spark, args))
+    refresh.apply_delivery(warehouse, delivery, args.number)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,10 +81,6 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_rules(spark, args.rules) if args.rules else default_rules(spark)
-
-
 def _show_summaries(warehouse: Warehouse, is_wanted: Callable[[str], bool]) -> None:
     for title, rows in summaries(warehouse, is_wanted):
         print(title)
@@ -109,19 +106,18 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    ruled = argparse.ArgumentParser(add_help=False)
-    ruled.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--out", help="a new folder for the whole result as Parquet; else its first rows are shown")
 
-    run = add("run", _run, "build all layers, or one from the stored tables before it", stored, ruled)
+    run = add("run", _run, "build all layers, or one from the stored tables before it", stored)
     run.add_argument("--sheets", nargs="+", required=True, help="the vehicle sheets, as CSV or Parquet")
     run.add_argument("--logs", help="a folder or glob under which the weekly files lie")
+    run.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
     run.add_argument("--layer", choices=("all", *layers.LAYERS), default="all")
     run.add_argument("--first-files", type=int, metavar="N", help="load only the first N weekly files, as a trial")
     run.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS, help="a longer pause starts a new session")
 
-    late = add("refresh", _refresh, "carry a late delivery through quality, silver and gold", stored, ruled)
+    late = add("refresh", _refresh, "carry a late delivery through quality, silver and gold", stored)
     late.add_argument("--delivery", required=True, help="the late pings, as Parquet")
     late.add_argument("--number", type=int, required=True, help="higher for each new delivery, the same for a retry")
 

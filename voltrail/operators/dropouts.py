@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from voltrail.functions.numbers import rounded_mean
+from voltrail.functions.numbers import rounded_total
 from voltrail.functions.rows import as_rows, bit_mask, named, text
 from voltrail.operators.quality import PER_FILE
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
@@ -17,16 +17,26 @@ WATCHED_SIGNALS = ("speed_kmh", "rpm", "oat_c", "hv_soc_pct")
 _TRIP_IN_FILE = Series((*PER_FILE, *TRIP), ("load_seq",))
 
 
-def dropout_runs(
+def count_runs(
     rows: DataFrame,
     signals: Sequence[str] = WATCHED_SIGNALS,
     by: Sequence[str] = PER_FILE,
     series: Sequence[str] = TRIP,
     arrival: str = "load_seq",
 ) -> DataFrame:
-    """The longest and the mean run, in rows, per group and signal that has one. A run stays within its series."""
-    lengths = {"max_null_run": "max(n_pings)", "avg_null_run": rounded_mean("n_pings", 1)}
-    return _runs(rows, Series((*by, *series), (arrival,)), signals).groupBy(*by, "signal").agg(*named(lengths))
+    """Per group and signal that has runs: their number, their rows and the longest. A run stays within its series."""
+    counts = {"n_runs": "count(*)", "n_missing": "sum(n_pings)", "max_null_run": "max(n_pings)"}
+    return _runs(rows, Series((*by, *series), (arrival,)), signals).groupBy(*by, "signal").agg(*named(counts))
+
+
+def run_lengths(counts: DataFrame, by: Sequence[str] = PER_FILE) -> DataFrame:
+    """The longest and the mean run, in rows, from the result of `count_runs`."""
+    return counts.selectExpr(*by, "signal", "max_null_run", f"{rounded_total('n_missing / n_runs', 1)} AS avg_null_run")
+
+
+def dropout_runs(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS) -> DataFrame:
+    """The longest and the mean run within a trip, per file and signal that has a run."""
+    return run_lengths(count_runs(pings, signals))
 
 
 def dropout_episodes(pings: DataFrame, signals: Sequence[str] = WATCHED_SIGNALS, min_pings: int = 20) -> DataFrame:

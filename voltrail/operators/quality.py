@@ -43,7 +43,7 @@ def column_checks(
     checks += [
         ("'range_violation'", text(rule.column), present[rule.column], f"broken_{n}") for n, rule in enumerate(rules)
     ]
-    return _with_rate(rows.groupBy(*by).agg(*named(counts)).select(*by, as_rows(_COUNTS, checks)))
+    return with_rate(rows.groupBy(*by).agg(*named(counts)).select(*by, as_rows(_COUNTS, checks)))
 
 
 def structural_checks(
@@ -72,16 +72,14 @@ def key_checks(structural: DataFrame, by: Sequence[str] = PER_FILE) -> DataFrame
         ("'duplicate_key'", "'natural_key_dup'", "n_rows", "n_dup_key"),
         ("'out_of_order'", "'late_timestamp'", "n_rows", "n_out_of_order"),
     ]
-    return _with_rate(structural.select(*by, as_rows(_COUNTS, checks)))
+    return with_rate(structural.select(*by, as_rows(_COUNTS, checks)))
 
 
-def scorecard(columns: DataFrame, structural: DataFrame, dropouts: DataFrame) -> DataFrame:
-    """Stack the results of `column_checks`, `structural_checks` and `dropout_runs` under one `metric_value`."""
-    rates = columns.unionByName(key_checks(structural)).withColumn("metric_value", F.col("flagged_pct"))
-    runs = dropouts.selectExpr(
-        *PER_FILE, "'dropout_run' AS check_category", "signal AS check_name", "double(max_null_run) AS metric_value"
-    )
-    return rates.unionByName(runs, allowMissingColumns=True)
+def with_rate(counts: DataFrame) -> DataFrame:
+    """Add `flagged_pct`, to two decimals for null rates and to four for the rarer faults."""
+    rate = percent("n_flagged", "n_total")
+    flagged_pct = f"IF(check_category = 'null_rate', {rounded(rate, 2)}, {rounded(rate, 4)})"
+    return counts.selectExpr("*", f"{flagged_pct} AS flagged_pct")
 
 
 def overall_score(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -136,9 +134,3 @@ def sensor_spikes(pings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "n_vehicles bigint, worst_veh_id bigint"
     )
     return pings.groupBy("veh_id").agg(*named(per_vehicle)).agg(*named(overall)).select(as_rows(schema, profiles))
-
-
-def _with_rate(counts: DataFrame) -> DataFrame:
-    rate = percent("n_flagged", "n_total")
-    flagged_pct = f"IF(check_category = 'null_rate', {rounded(rate, 2)}, {rounded(rate, 4)})"
-    return counts.selectExpr("*", f"{flagged_pct} AS flagged_pct")

@@ -10,7 +10,7 @@ from voltrail.functions.numbers import total
 from voltrail.functions.rows import named, text
 from voltrail.functions.times import HOUR_US, SECOND_US, epoch_us
 from voltrail.operators.battery import capacity_trends, costliest_routes, route_ends
-from voltrail.operators.dropouts import dropout_runs
+from voltrail.operators.dropouts import count_runs, run_lengths
 from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH, energy_sums
 from voltrail.operators.quality import column_checks, key_checks, structural_checks
 from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING, label_sessions, on_first_copies
@@ -46,7 +46,7 @@ def scooter_health(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def scooter_dropouts(messages: DataFrame) -> DataFrame:
     """The longest and the mean run of a scooter's messages that lack a signal, per firmware version and region."""
-    return dropout_runs(messages, SCOOTER_SIGNALS, _RELEASE, ["scooter_id"], "ingest_seq")
+    return run_lengths(count_runs(messages, SCOOTER_SIGNALS, _RELEASE, ["scooter_id"], "ingest_seq"), _RELEASE)
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ and a run that stopped is completed by running its layer again.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from voltrail.operators import energy, landing, quality, reports, sessions
-from voltrail.operators.dropouts import dropout_runs
+from voltrail.operators import energy, landing, quality, reports, sessions, tallies
 from voltrail.operators.fleet import plugin_vehicles
 from voltrail.operators.positions import sample_positions
 from voltrail.operators.serving import flat_sessions
@@ -94,27 +93,25 @@ def read_bronze(warehouse: Warehouse) -> DataFrame:
 
 
 def build_quality(warehouse: Warehouse, rules: DataFrame) -> None:
-    """Write the structural and dropout tables, the scorecard with its CSV copy, and the overall score."""
+    """Count all checks, over whatever columns the pings were stored with, and publish the quality tables."""
     pings = read_bronze(warehouse)
-    checks = together(
-        warehouse.spark,
-        lambda: profile_columns(pings, rules),
-        lambda: warehouse.write(tables.STRUCTURAL, quality.structural_checks(pings)),
-        lambda: warehouse.write(tables.DROPOUTS, dropout_runs(pings)),
-    )
-    publish_score(warehouse, warehouse.write(tables.SCORECARD, quality.scorecard(*checks)))
-
-
-def profile_columns(pings: DataFrame, rules: DataFrame) -> DataFrame:
-    """The null and range checks of every column that the pings were stored with."""
     columns = quality.logged_columns(pings)
-    return quality.column_checks(pings, columns, rules_for(rules, columns))
+    applied = rules_for(rules, columns)
+    counted_through = 0
+    if warehouse.has(tables.DELIVERIES):
+        (counted_through,) = warehouse.read(tables.DELIVERIES).selectExpr("coalesce(max(load_seq), 0)").first()
+    options = {"columns": columns, "rules": list(map(asdict, applied)), "counted_through": counted_through}
+    publish_quality(warehouse, warehouse.write(tables.TALLY, tallies.tally(pings, columns, applied), **options))
 
 
-def publish_score(warehouse: Warehouse, card: DataFrame) -> None:
-    """Derive the overall score and the CSV copy from the stored scorecard."""
+def publish_quality(warehouse: Warehouse, counts: DataFrame) -> None:
+    """From a stored tally, write the structural and dropout tables, the scorecard, its CSV copy and the score."""
+    card = tallies.as_scorecard(counts)
     together(
         warehouse.spark,
+        lambda: warehouse.write(tables.STRUCTURAL, tallies.as_structural_checks(counts)),
+        lambda: warehouse.write(tables.DROPOUTS, tallies.as_dropout_runs(counts)),
+        lambda: warehouse.write(tables.SCORECARD, card),
         lambda: warehouse.write(tables.SCORE, quality.overall_score(card)),
         lambda: warehouse.write_csv(tables.as_csv(tables.SCORECARD), card, [*quality.PER_FILE, *quality.CHECK]),
     )
@@ -127,9 +124,7 @@ def build_silver(warehouse: Warehouse, gap_ms: int = sessions.DEFAULT_GAP_MS) ->
 
 
 def write_silver_pings(warehouse: Warehouse, gap_ms: int = sessions.DEFAULT_GAP_MS) -> DataFrame:
-    silver = sessions.silver_pings(read_bronze(warehouse), gap_ms)
-    warehouse.save_options(tables.SILVER, {"gap_ms": gap_ms})
-    return warehouse.write(tables.SILVER, silver)
+    return warehouse.write(tables.SILVER, sessions.silver_pings(read_bronze(warehouse), gap_ms), gap_ms=gap_ms)
 
 
 def write_sessions(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,8 @@
 """Carrying a late delivery of pings through the stored layers, without rebuilding what it doesn't touch.
 
-Each step recomputes the touched files or trips from bronze and swaps their rows, rather than adding to
-stored figures. Repeating a step, after a stop or by mistake, therefore gives the same tables.
+The touched trips are recomputed from bronze and their rows swapped. What the delivery adds to the quality
+checks is stored under its own number. Repeating a step, after a stop or by mistake, therefore gives the same
+tables.
 """
 
 from dataclasses import dataclass
@@ -9,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.operators import energy, quality, sessions
-from voltrail.operators.dropouts import dropout_runs
+from voltrail.operators import energy, sessions, tallies
 from voltrail.operators.fleet import plugin_vehicles
 from voltrail.plans import layers, tables
 from voltrail.plans.concurrency import together
 from voltrail.scaling.joins import Lookup
 from voltrail.schema import TRIP
-from voltrail.sources.scratch import scratch_scope
+from voltrail.sources.rules import Rule
+from voltrail.sources.scratch import materialize, scratch_scope
 from voltrail.sources.warehouse import Warehouse
 
 # Deliveries are numbered from here at least, which keeps them last even if bronze is landed again.
@@ -32,13 +33,13 @@ class RebuiltTrips:
     silver: DataFrame
 
 
-def apply_delivery(warehouse: Warehouse, pings: DataFrame, number: int, rules: DataFrame) -> None:
+def apply_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> None:
     """Add a delivery to bronze and bring the quality, silver and gold layers up to date."""
     with scratch_scope(warehouse.spark):
         delivery = add_delivery(warehouse, pings, number)
         together(
             warehouse.spark,
-            lambda: refresh_quality(warehouse, delivery, rules),
+            lambda: refresh_quality(warehouse, delivery),
             lambda: refresh_gold(warehouse, refresh_silver(warehouse, delivery)),
         )
 
@@ -50,36 +51,37 @@ def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFra
     """
     if not pings.where("load_seq IS NULL OR source_file IS NULL").isEmpty():
         raise ValueError("every ping of a delivery needs a load_seq and a source_file")
-    loaded = warehouse.read(tables.BRONZE)
+    bronze = loaded = warehouse.read(tables.BRONZE)
     if warehouse.has(tables.DELIVERIES):
-        loaded = loaded.unionByName(warehouse.read(tables.DELIVERIES, before_batch=number), allowMissingColumns=True)
+        numbers = warehouse.batches(tables.DELIVERIES)
+        if number not in numbers and any(number < other for other in numbers):
+            raise ValueError(f"a new delivery needs a number above {max(numbers)}")
+        loaded = bronze.unionByName(warehouse.read(tables.DELIVERIES, before_batch=number), allowMissingColumns=True)
     marked = loaded.unionByName(pings.selectExpr("load_seq", "true AS is_new"), allowMissingColumns=True)
     # Parquet's statistics answer this filter, so the landed pings themselves aren't read.
     late = marked.where(f"is_new OR load_seq >= {_FIRST_LATE_SEQ}")
     last, first = late.selectExpr("max(IF(is_new, NULL, load_seq))", "min(IF(is_new, load_seq, NULL))").first()
     start = _FIRST_LATE_SEQ if last is None else last + 1
     moved_up = pings.withColumn("load_seq", F.col("load_seq") - (first or 0) + start)
-    return warehouse.append(tables.DELIVERIES, moved_up, number)
-
-
-def refresh_quality(warehouse: Warehouse, delivery: DataFrame, rules: DataFrame) -> None:
-    """Score the files that a stored delivery names again."""
-    bronze, files = layers.read_bronze(warehouse), Lookup.of_keys(delivery, quality.PER_FILE)
-    pings = _in_files_of(delivery, bronze)
-
-    def check_structure() -> DataFrame:
-        # A ping is out of order relative to its trip's previous one, which may lie in any other file.
-        related = Lookup.of_keys(pings, TRIP).narrow(bronze)
-        return warehouse.replace(tables.STRUCTURAL, files.join(quality.structural_checks(related), "left_semi"), files)
-
-    columns, structural, dropouts = together(
-        warehouse.spark,
-        lambda: layers.profile_columns(pings, rules),
-        check_structure,
-        lambda: warehouse.replace(tables.DROPOUTS, dropout_runs(pings), files),
-    )
-    card = quality.scorecard(columns, files.matching(structural), files.matching(dropouts))
-    layers.publish_score(warehouse, warehouse.replace(tables.SCORECARD, card, files))
+    # The union gives the delivery every column of bronze, in bronze's types.
+    return warehouse.append(tables.DELIVERIES, bronze.limit(0).unionByName(moved_up, allowMissingColumns=True), number)
+
+
+def refresh_quality(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Add a stored delivery to the checks of its files, under the rules that the layer was built with."""
+    options = warehouse.options(tables.TALLY)
+    first, last = delivery.selectExpr("min(load_seq)", "max(load_seq)").first()
+    if first is None:
+        return
+    # Repeats, late arrivals and runs depend on the earlier pings of the same trip, in whichever file.
+    loaded = layers.read_bronze(warehouse).where(f"load_seq < {first}").select(*tallies.SEQUENCE_COLUMNS)
+    earlier = materialize(Lookup.of_keys(delivery, TRIP).matching(loaded))
+    added = tallies.difference(delivery, earlier, options["columns"], [Rule(**rule) for rule in options["rules"]])
+    warehouse.append(tables.LATE_TALLIES, added.withColumn("last_load_seq", F.lit(last)), batch=first)
+
+    # A delivery that was already in bronze when the layer was built is part of its tally.
+    uncounted = warehouse.read(tables.LATE_TALLIES).where(F.col("last_load_seq") > options["counted_through"])
+    layers.publish_quality(warehouse, materialize(tallies.add_up(warehouse.read(tables.TALLY), uncounted)))
 
 
 def refresh_silver(warehouse: Warehouse, delivery: DataFrame) -> RebuiltTrips:

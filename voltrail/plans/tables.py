@@ -7,6 +7,8 @@ QUARANTINE = "bronze_quarantine"
 DELIVERIES = "bronze_deliveries"
 CORRECTED = "corrected_pings"
 
+TALLY = "quality_tally"
+LATE_TALLIES = "quality_late_tallies"
 STRUCTURAL = "structural_checks"
 DROPOUTS = "dropout_runs"
 SCORECARD = "quality_scorecard"

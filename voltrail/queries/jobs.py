@@ -79,9 +79,9 @@ def upsert_resent_pings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def refresh_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the quality layer, then bring it up to date with a late delivery."""
-    warehouse, rules = warehouse_on_pings(spark, data_dir, out_dir), read_table(spark, data_dir, "range_rules")
-    layers.build_quality(warehouse, rules)
-    refresh.refresh_quality(warehouse, _deliver(warehouse, data_dir), rules)
+    warehouse = warehouse_on_pings(spark, data_dir, out_dir)
+    layers.build_quality(warehouse, read_table(spark, data_dir, "range_rules"))
+    refresh.refresh_quality(warehouse, _deliver(warehouse, data_dir))
     return warehouse.read(tables.SCORECARD)
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.operators import dropouts, quality, reports, sketches
+from voltrail.operators import dropouts, quality, reports, sketches, tallies
 from voltrail.operators.cleaning import guard_ranges
 from voltrail.plans import tables
-from voltrail.plans.layers import build_quality, profile_columns
+from voltrail.plans.layers import build_quality
 from voltrail.queries.sessions import warehouse_on_pings
 from voltrail.queries.sql import decimal_round, readings
 from voltrail.schema import LOGGED, SIGNALS
@@ -74,10 +74,9 @@ def null_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's metrics, with an alert where one got much worse than in the weeks before."""
-    pings = read_table(spark, data_dir, "pings")
-    columns = profile_columns(pings, read_table(spark, data_dir, "range_rules"))
-    card = quality.scorecard(columns, quality.structural_checks(pings), dropouts.dropout_runs(pings))
-    return quality.scorecard_drift(materialize(card))
+    rules = rules_for(read_table(spark, data_dir, "range_rules"), LOGGED)
+    counts = materialize(tallies.tally(read_table(spark, data_dir, "pings"), LOGGED, rules))
+    return quality.scorecard_drift(tallies.as_scorecard(counts))
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def names_in(self, folder: str) -> list[str]:
+        system, location = self._locate(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(location)]
+
     def read_text(self, path: str) -> str:
         """The content of a small text file, or an empty string if there is no such file."""
         system, location = self._locate(path)

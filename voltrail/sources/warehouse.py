@@ -48,7 +48,7 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         """Whether the table is there and complete."""
-        return table in self._external or self._read_marker(self._schema_file(table)) is not None
+        return table in self._external or self._read_marker(self._table_file(table)) is not None
 
     def read(self, table: str, before_batch: int | None = None) -> DataFrame:
         """A table's rows with its patches applied. `before_batch` leaves out what was appended from that batch on."""
@@ -64,10 +64,10 @@ class Warehouse:
         for table in filter(self.has, tables):
             self.read(table).createOrReplaceTempView(table)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
+    def write(self, table: str, rows: DataFrame, **options: object) -> DataFrame:
+        """Replace a table and return it as stored. `options` say how it was built, for the jobs that update it."""
         self._clear_marker(self._pending_file(table))
-        self._overwrite(table, rows)
+        self._overwrite(table, rows, options)
         if self._after_write:
             self._after_write(table)
         return self._load(self.path(table), rows.schema)
@@ -85,9 +85,14 @@ class Warehouse:
             raise ValueError(f"{self.path(table)} was written whole, so batches can't be added to it")
         stored = self._save(rows, f"{self.path(table)}/{_BATCH}={batch}")
         if is_new:
-            self._write_marker(self._schema_file(table), _extended(rows.schema, {_BATCH: "long"}).jsonValue())
+            self._announce(table, _extended(rows.schema, {_BATCH: "long"}), {})
         return stored
 
+    def batches(self, table: str) -> set[int]:
+        """The numbers of the batches that were appended to a table."""
+        names = self._files.names_in(self.path(table))
+        return {int(name.removeprefix(f"{_BATCH}=")) for name in names if name.startswith(f"{_BATCH}=")}
+
     def replace(self, table: str, rows: DataFrame, scope: Lookup) -> DataFrame:
         """Swap the stored rows whose keys are in `scope` for `rows` by rewriting the table, and return all of it."""
         self._finish_rewrite(table)
@@ -115,15 +120,9 @@ class Warehouse:
         if len(self._patch_keys(table)) > (max_patches(self.spark) if if_due else 0):
             self._rewrite(table, self.read(table))
 
-    def save_options(self, table: str, options: Mapping[str, object]) -> None:
-        """Note what a table was built with, for the jobs that update it."""
-        self._write_marker(self.path(f"options/{table}.json"), options)
-
     def options(self, table: str) -> dict:
-        options = self._read_marker(self.path(f"options/{table}.json"))
-        if options is None:
-            raise IncompleteTable(f"the options of {self.path(table)} are unknown; run the job that writes it")
-        return options
+        """The options that a table was written with."""
+        return self._description(table)["options"]
 
     def _patched(self, table: str, base: DataFrame) -> DataFrame:
         patches = self._patch_keys(table)
@@ -148,20 +147,24 @@ class Warehouse:
         """Replace a table by rows that are computed from it. They are staged first, so a stop loses nothing."""
         staging = f"staging/{uuid.uuid4().hex}"
         rows.write.parquet(self.path(staging))
-        self._write_marker(self._pending_file(table), {"staging": staging, "schema": rows.schema.jsonValue()})
+        self._write_marker(self._pending_file(table), {**self._description(table), "staging": staging})
         self._finish_rewrite(table)
         self._files.discard(self.path(staging))
 
     def _finish_rewrite(self, table: str) -> None:
         pending = self._read_marker(self._pending_file(table))
         if pending is not None:
-            self._overwrite(table, self._load(self.path(pending["staging"]), StructType.fromJson(pending["schema"])))
+            staged = self._load(self.path(pending["staging"]), StructType.fromJson(pending["schema"]))
+            self._overwrite(table, staged, pending["options"])
             self._clear_marker(self._pending_file(table))
 
-    def _overwrite(self, table: str, rows: DataFrame) -> None:
-        self._clear_marker(self._schema_file(table))
+    def _overwrite(self, table: str, rows: DataFrame, options: Mapping[str, object]) -> None:
+        self._clear_marker(self._table_file(table))
         rows.write.parquet(self.path(table), mode="overwrite")
-        self._write_marker(self._schema_file(table), rows.schema.jsonValue())
+        self._announce(table, rows.schema, options)
+
+    def _announce(self, table: str, schema: StructType, options: Mapping[str, object]) -> None:
+        self._write_marker(self._table_file(table), {"schema": schema.jsonValue(), "options": options})
 
     def _save(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder, mode="overwrite")
@@ -171,13 +174,16 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(folder)
 
     def _schema(self, table: str) -> StructType:
-        described = self._read_marker(self._schema_file(table))
+        return StructType.fromJson(self._description(table)["schema"])
+
+    def _description(self, table: str) -> dict:
+        described = self._read_marker(self._table_file(table))
         if described is None:
             raise IncompleteTable(f"{self.path(table)} is missing or incomplete; run the job that writes it")
-        return StructType.fromJson(described)
+        return described
 
-    def _schema_file(self, table: str) -> str:
-        return self.path(f"{table}/_schema.json")
+    def _table_file(self, table: str) -> str:
+        return self.path(f"{table}/_table.json")
 
     def _patch_folder(self, table: str, number: int) -> str:
         return self.path(f"{table}/_patches/{number}")
