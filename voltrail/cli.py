@@ -66,7 +66,7 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(spark, args.warehouse).create_views(tables.ALL_CAR_TABLES)
+    Warehouse(spark, args.warehouse).create_views(tables.QUERYABLE)
     _deliver(spark.sql(args.statement), args)
 
 

@@ -1,12 +1,12 @@
-"""Helpers for expressions that are generated per column.
+"""Helpers for building columns and reshaping rows.
 
-These are written as SQL text: one call hands Spark a whole expression, where the Column API needs a round
-trip to the JVM for every operator in it.
+Expressions are written as SQL text: one call hands Spark a whole expression, where the Column API needs a
+call into the JVM for every operator in it.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,10 @@ def as_rows(schema: str, records: Iterable[Sequence[str]]) -> Column:
     """
     structs = ", ".join(f"CAST(struct({', '.join(record)}) AS struct<{schema}>)" for record in records)
     return F.expr(f"inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+
+
+def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name, with null where a table lacks a column."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first

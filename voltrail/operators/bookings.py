@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.limits import possible
 from voltrail.functions.numbers import rounded, total
-from voltrail.functions.rows import named
+from voltrail.functions.rows import named, stacked
 from voltrail.operators.energy import IS_LONG_ENOUGH
 from voltrail.operators.scooters import IS_PLAUSIBLE_RIDE, RIDE
 from voltrail.scaling.intervals import Spans, overlap_join
@@ -30,9 +30,11 @@ def validate_bookings(rides: DataFrame, bookings: DataFrame) -> DataFrame:
     matches = with_bookings(rides.select(*RIDE, "ride_end", "distance_km"), bookings)
     claims = matches.groupBy(*RIDE).agg(*named({"n_bookings": "count(distance_km)", "ride_id": "min(ride_id)"}))
     # Stacking the facts about a booking and grouping them needs one shuffle, and no join on a busy ride.
-    facts = bookings.selectExpr(*booking, f"{IS_USABLE} AS is_usable")
-    facts = facts.unionByName(matches.select(*booking, "distance_km"), allowMissingColumns=True)
-    facts = facts.unionByName(claims.selectExpr(*booking, "n_bookings = 1 AS has_own_ride"), allowMissingColumns=True)
+    facts = stacked(
+        bookings.selectExpr(*booking, f"{IS_USABLE} AS is_usable"),
+        matches.select(*booking, "distance_km"),
+        claims.selectExpr(*booking, "n_bookings = 1 AS has_own_ride"),
+    )
     verdict = """
         CASE WHEN bool_or(is_usable) IS NOT TRUE THEN 'unusable'
              WHEN count(distance_km) = 0 THEN 'no_telemetry'

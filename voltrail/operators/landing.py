@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions import cells
 from voltrail.functions.numbers import total
-from voltrail.functions.rows import as_rows, named, text
+from voltrail.functions.rows import as_rows, named, stacked, text
 from voltrail.functions.times import file_name
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Series
@@ -84,14 +84,14 @@ def landing_report(landed: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row that accounts for a load: rows, files, rows that repeat a natural key, and rejected lines."""
     keys = landed.groupBy(*PING_KEY).count().selectExpr("count AS n_rows", "count - 1 AS n_dup_keys")
     files = landed.select("source_file").distinct().selectExpr("1L AS n_files")
-    tallies = _stacked(keys, files, rejected.selectExpr("1L AS n_rejected"))
+    tallies = stacked(keys, files, rejected.selectExpr("1L AS n_rejected"))
     return tallies.agg(*named({name: total(name) for name in ("n_rows", "n_files", "n_dup_keys", "n_rejected")}))
 
 
 def file_report(files: DataFrame, landed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per file of a load, even one in which nothing landed: its rows, rejected lines and trips."""
     trips = landed.groupBy("file_path", *TRIP).count().selectExpr("file_path", "count AS n_landed", "1L AS n_trips")
-    tallies = _stacked(files.select("file_path"), trips, rejected.selectExpr("file_path", "1L AS n_rejected"))
+    tallies = stacked(files.select("file_path"), trips, rejected.selectExpr("file_path", "1L AS n_rejected"))
     counts = {name: total(name) for name in ("n_landed", "n_rejected", "n_trips")}
     return tallies.groupBy("file_path").agg(*named({"source_file": file_name("file_path"), **counts}))
 
@@ -104,9 +104,3 @@ def _parsed(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _typed(name: str) -> str:
     return (cells.to_bigint if name in PING_KEY else cells.finite_or_null)(f"parsed.{name}")
-
-
-def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

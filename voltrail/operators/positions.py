@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.geo import HAS_FIX, cell_of, haversine_km, pack_cell, packed_cell_of, packed_step, unpack_cell
 from voltrail.functions.limits import possible
-from voltrail.functions.rows import named
+from voltrail.functions.rows import named, stacked
 from voltrail.functions.times import HOUR_MS
 from voltrail.operators.sessions import DEFAULT_GAP_MS, silver_pings
 from voltrail.scaling.components import connected_components
@@ -93,7 +93,7 @@ def stop_places(silver: DataFrame, min_stops: int = 2) -> DataFrame:
     areas = Lookup.computed_once(connected_components(touching), ["node"])
 
     # A quiet cell has no links and no marker row, so it ends up as an area without cells.
-    members = visits.unionByName(busy.selectExpr("node", "true AS is_cell"), allowMissingColumns=True)
+    members = stacked(visits, busy.selectExpr("node", "true AS is_cell"))
     figures = {
         "n_cells": "count(is_cell)",
         "n_stops": "sum(n_stops)",

@@ -70,11 +70,14 @@ def efficiency_with_hvac(efficiency: DataFrame, hvac: DataFrame) -> DataFrame:
 
 def drivetrain_efficiency(energy: DataFrame) -> DataFrame:
     """Mean energy per kilometre for every plug-in type in every temperature band; null where none drove."""
+
+    def mean(kind: str, label: str) -> str:
+        return f"avg(wh_per_km) FILTER (WHERE engine_type = {text(kind)} AND chart_band = {text(label)})"
+
     means = (
-        (text(kind), text(label), str(order), f"avg(wh_per_km) FILTER (WHERE engine_type = {text(kind)} AND {test})")
+        (text(kind), text(label), str(order), mean(kind, label))
         for kind in PLUGIN_TYPES
         for order, label in enumerate(CHART_LABELS, start=1)
-        for test in [f"chart_band = {text(label)}"]
     )
     drives = energy.where(IS_BATTERY_DRIVE).selectExpr("*", f"{band('avg_oat_c', EDGES_C, CHART_LABELS)} AS chart_band")
     return drives.select(as_rows("engine_type string, band string, band_order int, wh_per_km double", means))

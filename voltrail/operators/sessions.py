@@ -28,11 +28,13 @@ SILVER_COLUMNS = (
 )
 
 _TRIP_BY_TIME = Series(TRIP, ("ts_ms", "load_seq"))
+# min_by and max_by skip the rows whose sort key is null, here those without a charge reading.
 _CHARGE_TIME = "IF(hv_soc_pct IS NULL, NULL, ts_ms)"
 
 _SESSION_FIGURES = {
     "start_day": "min(day_num)",
     "end_day": "max(day_num)",
+    # Two corrupt times may be further apart than a bigint can hold.
     "duration_s": "double(CAST(max(ts_ms) AS decimal(20,0)) - min(ts_ms)) / 1000",
     "n_pings": "count(*)",
     "distance_km": rounded(total("seg_km"), 3),
@@ -88,7 +90,7 @@ def silver_pings(pings: DataFrame, gap_ms: int = DEFAULT_GAP_MS, *then: Step) ->
     """
     cleaned = pings.selectExpr(*(f"{possible(name)} AS {name}" for name in SILVER_COLUMNS))
     labelled = on_first_copies(_TRIP_BY_TIME, cleaned, label_sessions("ts_ms", gap_ms, "dt_ms"), *then)
-    added = labelled.columns[len(SILVER_COLUMNS) + 1 :]
+    added = labelled.drop(*SILVER_COLUMNS, "session_idx").columns
     return labelled.selectExpr(*SILVER_COLUMNS, "session_idx", f"{SESSION_KEY} AS session_key", *added)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltrail.functions.rows import named
+from voltrail.functions.rows import named, stacked
 from voltrail.operators import quality
 from voltrail.operators.dropouts import WATCHED_SIGNALS, count_runs, run_lengths
 from voltrail.operators.quality import CHECK, PER_FILE
@@ -23,7 +23,7 @@ _IS_DROPOUT = "check_category = 'dropout_run'"
 
 def tally(pings: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """All checks: the nulls of `columns`, the `rules`, repeated keys, late arrivals and dropouts."""
-    return _column_tally(pings, columns, rules).unionByName(_sequence_tally(pings), allowMissingColumns=True)
+    return stacked(_column_tally(pings, columns, rules), _sequence_tally(pings))
 
 
 def difference(delivery: DataFrame, earlier: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
@@ -34,19 +34,17 @@ def difference(delivery: DataFrame, earlier: DataFrame, columns: Sequence[str],
     return add_up(_column_tally(delivery, columns, rules), gained, replaced)
 
 
-def add_up(first: DataFrame, *others: DataFrame) -> DataFrame:
+def add_up(*parts: DataFrame) -> DataFrame:
     """The sum of tallies. Later pings can only lengthen a run, so the longest run is the longest of any."""
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
     figures = {"n_total": "sum(n_total)", "n_flagged": "sum(n_flagged)", "max_null_run": "max(max_null_run)"}
-    return first.groupBy(*PER_FILE, *CHECK).agg(*named(figures))
+    return stacked(*parts).groupBy(*PER_FILE, *CHECK).agg(*named(figures))
 
 
 def as_scorecard(counts: DataFrame) -> DataFrame:
     """Every check with one `metric_value`: its failure rate, or for a dropout check its longest run."""
     rates = quality.with_rate(counts.where(f"NOT {_IS_DROPOUT}").drop("max_null_run"))
     runs = counts.where(_IS_DROPOUT).selectExpr(*PER_FILE, *CHECK, "double(max_null_run) AS metric_value")
-    return rates.selectExpr("*", "flagged_pct AS metric_value").unionByName(runs, allowMissingColumns=True)
+    return stacked(rates.selectExpr("*", "flagged_pct AS metric_value"), runs)
 
 
 def as_structural_checks(counts: DataFrame) -> DataFrame:
@@ -71,4 +69,4 @@ def _sequence_tally(pings: DataFrame) -> DataFrame:
     keys = quality.key_checks(quality.structural_checks(pings)).drop("flagged_pct")
     names = {"signal": "check_name", "n_runs": "n_total", "n_missing": "n_flagged"}
     runs = count_runs(pings).withColumnsRenamed(names).selectExpr("*", "'dropout_run' AS check_category")
-    return keys.unionByName(runs, allowMissingColumns=True)
+    return stacked(keys, runs)

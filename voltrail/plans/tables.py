@@ -30,8 +30,10 @@ BOOKING_CHECKS = "ride_validation"
 
 # The tables that grow with the fleet, which a late delivery patches rather than rewrites.
 PATCHED = (SILVER, SESSIONS, TRIPS, PLUGIN_SESSIONS, ENERGY, CORRECTED)
-ALL_CAR_TABLES = (VEHICLES, BRONZE, QUARANTINE, DELIVERIES, STRUCTURAL, DROPOUTS, SCORECARD, SCORE, EFFICIENCY, HVAC)
-ALL_CAR_TABLES += PATCHED
+
+# The tables that `voltrail sql` offers as views.
+QUERYABLE = (VEHICLES, BRONZE, QUARANTINE, DELIVERIES, STRUCTURAL, DROPOUTS, SCORECARD, SCORE, EFFICIENCY, HVAC)
+QUERYABLE += PATCHED
 
 
 def report(name: str) -> str:

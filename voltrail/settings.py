@@ -15,8 +15,8 @@ def small_input_bytes(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """Rows up to which a key is always left to one task, whatever its share of the table."""
-    return max(1, int(spark.conf.get(HOT_KEY_ROWS, "100000")))
+    """Rows up to which a key is always left to one task. By default that takes seconds, less than splitting it."""
+    return max(1, int(spark.conf.get(HOT_KEY_ROWS, "1000000")))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
