@@ -11,7 +11,8 @@ from tests.support import AS_IF_HUGE, AS_IF_SKEWED, assert_same_rows, at, config
 from voltrail.scaling.components import connected_components
 from voltrail.scaling.hot_keys import find_hot_keys
 from voltrail.scaling.intervals import Spans, overlap_join
-from voltrail.scaling.joins import Lookup
+from voltrail.scaling.joins import Lookup, with_group_totals
+from voltrail.scaling.prefix_sums import with_running_total
 from voltrail.scaling.ranges import Events, aggregate_within
 from voltrail.scaling.ranking import ranked, top_rows
 from voltrail.scaling.series import Series
@@ -83,6 +84,20 @@ def test_a_large_lookup_joins_like_a_broadcast_one(spark, facts, how):
     assert how == "left_anti" or largest_share([row.task for row in placed if row.key == 1]) < 0.4
 
 
+def test_group_totals_reach_every_row_without_gathering_a_group(spark, facts):
+    sizes = Counter(key for key, *_ in FACTS)
+    with configured(spark, UNMERGED):
+        counted = with_group_totals(facts, ["key"], {"size": "count(*)"}, spread_by="n")
+        placed = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows((row[:-1] for row in placed), ((*row, sizes[row[0]]) for row in FACTS))
+    assert largest_share([row.task for row in placed if row.key == 1]) < 0.4
+
+
+def test_a_running_total_goes_on_from_part_to_part(facts):
+    summed = with_running_total(facts.selectExpr("n", "n div 70 AS part"), "part", ["n"], "n", "total")
+    assert values(summed, "n", "total") == list(enumerate(accumulate(range(len(FACTS)))))
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 def test_ranks_over_a_large_group(spark, facts, groups):
     counts, expected = Counter(), []

@@ -17,23 +17,31 @@ from voltrail.sources.scratch import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `(a, b, block)`, each `node` with its `component`, the least node that it is connected to."""
-    pieces = materialize(_solve_blocks(edges))
+    return merge_pieces(materialize(_solve_blocks(edges)))
+
+
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """The same from solved blocks, in which each `node` names its `piece`: the least node that it reaches there."""
     # A node lies in as many pieces as it has edges in different blocks.
     nodes = pieces.groupBy("node").agg(*named({"piece": "min(piece)", "pieces": "collect_set(piece)"}))
     wholes = _merge_stars(nodes.selectExpr("explode(pieces) AS node", "piece AS lower").where("node != lower"))
     return wholes.join(nodes.drop("pieces"), "left").selectExpr("node", "coalesce(component, piece) AS component")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node of one block, numbered from 0, the least node that the edges from `a` to `b` connect it to."""
+    least = np.arange(n_nodes)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _solve_blocks(edges: DataFrame) -> DataFrame:
     def solve(block: pa.Table) -> pa.Table:
         nodes, ends = np.unique(np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()]), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        least = np.arange(len(nodes))
-        while (least[a] != least[b]).any():
-            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
-            while (least[least] != least).any():
-                least = least[least]
-        return pa.table({"node": nodes, "piece": nodes[least]})
+        return pa.table({"node": nodes, "piece": nodes[least_connected(*ends.reshape(2, -1), len(nodes))]})
 
     return edges.groupBy("block").applyInArrow(solve, "node bigint, piece bigint")
 

@@ -1,11 +1,11 @@
 """Equi-joins that broadcast only after a size check and spread hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.functions.rows import quoted
+from voltrail.functions.rows import named, quoted
 from voltrail.scaling.hot_keys import HotKeys, find_hot_keys
 from voltrail.scaling.sizes import has_small_input
 from voltrail.settings import max_broadcast_rows, shuffle_partitions
@@ -19,6 +19,17 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(copies), F.expr(condition), how).drop(*copies.values())
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], spread_by: str) -> DataFrame:
+    """Add to every row the SQL aggregates `totals` of its group, like a window that no large group can overload.
+
+    The rows are salted by the column `spread_by`, and a group's totals go to just the salts that it uses, so
+    small groups cost nothing extra. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), 4 * shuffle_partitions(rows.sparkSession)))
+    groups = salted.groupBy(*keys).agg(*named({**totals, "_salt": "collect_set(_salt)"}))
+    return join_keys(salted, groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
 class Lookup:
     """A narrow table of unknown size, to be joined on `keys` to facts in which any key may be hot.
 

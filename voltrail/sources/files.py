@@ -15,6 +15,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def uri(self, path: str) -> str:
+        """A path in full, with the file system that Spark would take it to be on."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -35,10 +40,13 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

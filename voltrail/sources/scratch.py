@@ -24,12 +24,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+def application_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that lasts until the application ends."""
     folder = f"{_shared_folder(spark)}/voltrail-{label}-{uuid.uuid4().hex}"
     files = Files(spark)
     files.make_folder(folder)
     files.discard(folder, at_exit=True)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    folder = application_folder(spark, label)
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
