@@ -1,10 +1,10 @@
 """Best-fit packing of documents into training sequences, in bulk-synchronous rounds.
 
-A round opens the sequences that the waiting pieces are sure to need, and sorts pieces and gaps together by
+A round opens the sequences that the longest waiting pieces are sure to need, and sorts pieces and gaps together by
 falling size, in ranges that are swept in parallel. Along that order a gap raises a running count and a piece
 lowers it. A piece then takes the last gap before it at its own level of the count, which is the tightest gap
 that no larger piece has taken; among equals, their rank decides. The gaps are updated and the rest wait for the
-next round. Only lengths and ids take part in the rounds, and fewer than ten rounds are usual at any size.
+next round. Only lengths and ids take part in the rounds, and about a dozen rounds are usual at any size.
 """
 
 from collections.abc import Sequence
@@ -37,8 +37,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     def cut(texts: list[bytes]) -> list[list[bytes]]:
         ids, bounds = vocabulary.encode(texts)
-        documents = np.split(ids, bounds[1:-1])
-        return [[own[start : start + capacity].tobytes() for start in range(0, len(own), capacity)] for own in documents]
+        per_text = np.split(ids, bounds[1:-1])
+        return [[own[start : start + capacity].tobytes() for start in range(0, len(own), capacity)] for own in per_text]
 
     pieces = F.posexplode(apply_to_texts(docs.sparkSession, cut, "array<binary>")).alias("piece", "ids")
     figures = {"start": f"piece * {capacity}L", "length": f"length(ids) div {ID_TYPE.itemsize}"}
@@ -93,13 +93,15 @@ class _Census:
             (self.gaps if is_gap else self.pieces)[size] = count
 
     def open_sequences(self) -> int:
-        """Add the empty sequences without which the pieces from some size up can't fit, and return their number."""
-        lacking_room = _from_each_size_up((self.pieces - self.gaps) * self.sizes).max()
+        """Add the empty sequences without which the pieces from some size up can't fit, and return their number.
+
+        Pieces of under half the longest size open none yet. They stay in supply to fill the gaps exactly.
+        """
+        sizes = np.flatnonzero(self.pieces)
+        sizes = sizes[2 * sizes >= sizes[-1]]
+        lacking_room = _from_each_size_up((self.pieces - self.gaps) * self.sizes)[sizes].max()
         n_pieces, n_gaps = _from_each_size_up(self.pieces), _from_each_size_up(self.gaps)
-        by_count = (
-            -((n_gaps[size::size].sum() - n_pieces[size]) // (self.capacity // size))
-            for size in np.flatnonzero(self.pieces)
-        )
+        by_count = (-((n_gaps[size::size].sum() - n_pieces[size]) // (self.capacity // size)) for size in sizes)
         n_new = int(max(0, -(-lacking_room // self.capacity), *by_count))
         self.gaps[self.capacity] += n_new
         return n_new

@@ -27,7 +27,7 @@ _PADDING = b"\xff"
 _CHUNKS_AT_ONCE = 1_024
 
 _TEXTS_PER_STEP = 32
-_CHUNKS_PER_TEXT_AND_STEP = 8
+_CHUNKS_PER_TEXT_AND_STEP = 4
 _LEARNING_RATE = 0.01
 
 
@@ -97,7 +97,7 @@ def fit_quality(
     label: str = "quality",
     max_rows: int = 8_000,
     max_chunks_per_row: int = 24,
-    n_steps: int = 400,
+    n_steps: int = 1_200,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn the 0/1 column `label` of `labels` from the texts alone.
@@ -113,9 +113,10 @@ def fit_quality(
         return [own[:: -(-len(own) // max_chunks_per_row)].tobytes() for own in per_text]
 
     chunks = apply_to_texts(docs.sparkSession, spread_chunks, "binary").alias("chunks")
-    sample = labelled_sample(docs, labels, label, max_rows).select("doc_id", "label", chunks).toArrow().sort_by("doc_id")
+    rows = labelled_sample(docs, labels, label, max_rows).select("doc_id", "label", chunks)
+    sample = rows.toArrow().sort_by("doc_id")
     examples = [np.frombuffer(each, np.uint8).reshape(-1, CHUNK_BYTES) for each in sample["chunks"].to_pylist()]
-    return _train(examples, sample["label"].to_numpy() > 0, n_steps, np.random.default_rng(seed))
+    return _train(examples, sample["label"].to_numpy() > 0, n_steps, seed)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -145,7 +146,8 @@ def _summarise(described: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([means, np.maximum.reduceat(described, bounds[:-1])])
 
 
-def _train(examples: Sequence[np.ndarray], labels: np.ndarray, n_steps: int, random: np.random.Generator) -> ByteNetwork:
+def _train(examples: Sequence[np.ndarray], labels: np.ndarray, n_steps: int, seed: int) -> ByteNetwork:
+    random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
     optimiser = Adam(network)
     for step in range(n_steps if examples else 0):

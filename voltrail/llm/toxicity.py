@@ -2,7 +2,8 @@
 
 One weight vector turns the counts of a text's terms into a score, and ordered thresholds cut that score into
 grades: P(grade > k) = sigmoid(score - thresholds[k]). Terms are words and their stems. No term has a negative
-weight, so harmless words can't be added to outweigh harmful ones. Texts are scored where they are read.
+weight, so no harmless word outweighs a harmful one; only the logarithm of the length lowers the score, because a
+long text holds more terms by chance. Texts are scored where they are read.
 """
 
 from dataclasses import dataclass
@@ -15,16 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.functions.rows import double, named
 from voltrail.llm.arrays import HashIndex, distinct_per_list
 from voltrail.llm.batches import apply_to_texts, list_array, struct_array
 from voltrail.llm.training import Adam, labelled_sample, sigmoid
 from voltrail.llm.words import BY_ASCII_SYMBOLS, Words
 
-_STEM_BYTES = (4, 6, 8)
+_STEM_BYTES = range(4, 9)
+_SHORT_TEXT_WORDS = 100
 _N_STEPS = 500
 _LEARNING_RATE = 0.2
 # The penalties on a weight and on its square, against the summed log loss.
 _LASSO, _RIDGE = 0.3, 0.003
+# A text without any term scores 0 at most, which must stay below every threshold however many labels are toxic.
+_LEAST_THRESHOLD = 0.5
 
 _VERDICT = "struct<severity: double, grade: int, p_toxic: double, toxic: boolean>"
 
@@ -43,7 +48,7 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the `terms` that count, their `weights`, and the rising `thresholds` between the grades."""
+    """The hashes of the `terms` that count, the `weights` of the length and of them, and the rising `thresholds`."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -77,19 +82,21 @@ def fit_severity(
     sample = labelled_sample(docs, labels, label, max_rows)
     terms = _telling_terms(sample, max_terms)
     features, grades = _collect_features(sample, terms)
-    weights, thresholds = fit_cumulative_link(features, grades, len(terms))
+    weights, thresholds = fit_cumulative_link(features, grades, len(terms) + 1)
     if top_grades > 1 and grades.any():
-        is_top, scores = grades == grades.max(), features.scores(weights)
-        edges = np.unique(np.quantile(scores[is_top], np.arange(1, top_grades) / top_grades))
-        weights, thresholds = fit_cumulative_link(features, grades + is_top * np.searchsorted(edges, scores), len(terms))
-    return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds)
+        is_top, evidence = grades == grades.max(), features.scores(np.concatenate([[0], weights[1:]]))
+        edges = np.unique(np.quantile(evidence[is_top], np.arange(1, top_grades) / top_grades))
+        grades = grades + is_top * np.searchsorted(edges, evidence)
+        weights, thresholds = fit_cumulative_link(features, grades, len(terms) + 1)
+    idle = np.flatnonzero(weights[1:] == 0)
+    return SeverityModel(np.delete(terms, idle), np.delete(weights, idle + 1), thresholds)
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, min_probability: float = 0.5) -> DataFrame:
     """Per row of `docs`: `doc_id`, the expected grade `severity`, the median `grade`, `p_toxic` and `toxic`.
 
     A text is toxic if `p_toxic`, its probability of a grade above 0, reaches `min_probability`. A null or empty
-    text has no terms and so the least severity. Repeated rows and rows without an id each get their row.
+    text has no terms and the grade 0. Repeated rows and rows without an id each get their row.
     """
     verdict = _verdict(docs.sparkSession, model, min_probability)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -118,7 +125,7 @@ def fit_cumulative_link(features: Features, grades: np.ndarray, n_terms: int) ->
         optimiser.step([at_weights + _LASSO + 2 * _RIDGE * weights, at_thresholds], rate)
         np.maximum(weights, 0, out=weights)
         apart = 1e-3 * np.arange(len(thresholds))
-        thresholds[:] = np.maximum.accumulate(thresholds - apart) + apart
+        thresholds[:] = np.maximum.accumulate((thresholds - apart).clip(_LEAST_THRESHOLD)) + apart
     return weights, thresholds
 
 
@@ -130,25 +137,33 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(texts: list[bytes], index: HashIndex) -> Features:
-    """A term that occurs once has the value 1, and repeats add less and less."""
+    """Number 0 stands for the length. A term that occurs once has the value 1, and repeats add less and less."""
     hashes, bounds = _terms(texts)
     places, terms = index.find(hashes)
-    entries, counts = np.unique((np.searchsorted(bounds, places, side="right") - 1) << 32 | terms, return_counts=True)
-    return Features(len(texts), *np.divmod(entries, 2**32), 2 * counts / (counts + 1))
+    found = (np.searchsorted(bounds, places, side="right") - 1) << 32 | terms + 1
+    entries, counts = np.unique(np.concatenate([np.arange(len(texts)) << 32, found]), return_counts=True)
+    features = Features(len(texts), *np.divmod(entries, 2**32), 2 * counts / (counts + 1))
+    n_words = np.diff(bounds) / (len(_STEM_BYTES) + 1)
+    features.values[features.terms == 0] = -np.log1p(n_words / _SHORT_TEXT_WORDS)
+    return features
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose presence correlates most with the grade."""
+    """The terms whose presence correlates most with reaching some grade."""
 
     def distinct_terms(texts: list[bytes]) -> pa.Array:
         return list_array(*distinct_per_list(*_terms(texts)))
 
-    n_texts, mean = sample.selectExpr("count(*)", "coalesce(avg(label), 0)").first()
-    present = sample.select("label", F.explode(apply_to_texts(sample.sparkSession, distinct_terms, "array<bigint>")))
-    strength = f"sum(label - double({mean})) / sqrt(count(*) * ({n_texts} + 1 - count(*)))"
-    terms = present.toDF("label", "term").groupBy("term").agg(F.expr(f"round({strength}, 9) AS strength"), F.count("*"))
-    telling = terms.toDF("term", "strength", "n_texts").where("n_texts > 1 AND strength > 0")
-    return np.array([row.term for row in telling.orderBy(F.desc("strength"), "term").take(max_terms)], np.int64)
+    per_grade = dict(sample.groupBy("label").count().collect())
+    n_texts = sum(per_grade.values())
+    shares = {grade: sum(n for other, n in per_grade.items() if other >= grade) / n_texts for grade in per_grade}
+    surpluses = (f"count_if(label >= {grade}) - count(*) * {double(share)}" for grade, share in shares.items())
+    strength = f"array_max(array({', '.join(['0d', *surpluses])})) / sqrt(count(*) * ({n_texts} + 1 - count(*)))"
+
+    term = F.explode(apply_to_texts(sample.sparkSession, distinct_terms, "array<bigint>")).alias("term")
+    terms = sample.select("label", term).groupBy("term").agg(*named({"strength": strength, "n_texts": "count(*)"}))
+    telling = terms.where("n_texts > 1 AND strength > 0").orderBy(F.desc("strength"), "term")
+    return np.array([row.term for row in telling.take(max_terms)], np.int64)
 
 
 def _collect_features(sample: DataFrame, terms: np.ndarray) -> tuple[Features, np.ndarray]:
