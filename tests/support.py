@@ -22,9 +22,9 @@ from voltrail.sources.files import Files
 WEEK_1, WEEK_2, WEEK_9 = "FLT_230102_week.csv", "FLT_230109_week.csv", "FLT_230227_week.csv"
 
 # Limits under which a few hundred rows take the paths that are meant for tables of many terabytes.
-AS_IF_HUGE = {settings.SMALL_INPUT_BYTES: -1, settings.HOT_KEY_ROWS: 20, settings.MAX_BROADCAST_ROWS: 0}
+AS_IF_HUGE = {settings.HOT_KEY_ROWS: 20, settings.MAX_BROADCAST_ROWS: 0}
 # The same for hot keys alone, with lookup tables still small enough to be broadcast.
-AS_IF_SKEWED = {settings.SMALL_INPUT_BYTES: -1, settings.HOT_KEY_ROWS: 20}
+AS_IF_SKEWED = {settings.HOT_KEY_ROWS: 20}
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -93,6 +93,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_of_any_step(rows: DataFrame) -> int:
+    """Compute `rows`, and tell the most rows that any step of the plan put out."""
+    rows.collect()
+    as_java = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    waiting, most = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        waiting.extend([step.plan()] if "QueryStage" in step.nodeName() else as_java(step.children()))
+    return most
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows, up to their order and floating-point noise."""
     got, wanted = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))

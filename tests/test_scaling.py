@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_HUGE, AS_IF_SKEWED, assert_same_rows, at, configured, physical_plan, table, values
 from voltrail.scaling.components import connected_components
 from voltrail.scaling.hot_keys import find_hot_keys
-from voltrail.scaling.intervals import Spans, overlap_join
+from voltrail.scaling.intervals import Overlaps
 from voltrail.scaling.joins import Lookup, with_group_totals
 from voltrail.scaling.prefix_sums import with_running_total
-from voltrail.scaling.ranges import Events, aggregate_within
+from voltrail.scaling.pruning import covering_ranges
+from voltrail.scaling.ranges import Events, Spans, aggregate_within
 from voltrail.scaling.ranking import ranked, top_rows
 from voltrail.scaling.series import Series
-from voltrail.scaling.sizes import input_bytes
 from voltrail.scaling.windows import lag, lead, running_sum
 
 # Partitions stay apart, so that a test can see how rows are spread over them.
@@ -34,12 +34,14 @@ def largest_share(partitions):
     return max(Counter(partitions).values()) / len(partitions)
 
 
-def test_input_size_is_that_of_the_files_whatever_the_filter(spark, data_root):
-    path = data_root / "sf0.01" / "pings.parquet"
-    assert input_bytes(spark.read.parquet(str(path)).where("false").select("trip")) == path.stat().st_size
+def test_a_tiny_file_of_very_many_rows_is_not_broadcast_and_has_hot_keys(spark, tmp_path):
+    spark.range(0, 5_000_000, 1, 1).selectExpr("id div 2500000 AS key").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert not Lookup(rows, ["key"]).is_small and values(find_hot_keys(rows, ["key"]).keys, "key") == [0, 1]
 
 
-def test_hot_keys_are_found_unless_the_input_is_small(spark, facts):
+def test_hot_keys_are_those_over_the_row_limit(spark, facts):
     assert find_hot_keys(facts, ["key"]) is None
     with configured(spark, AS_IF_SKEWED):
         assert values(find_hot_keys(facts, ["key"]).keys, "key") == [1, None]
@@ -72,6 +74,25 @@ def test_a_hot_series_is_windowed_by_many_tasks(spark, facts):
     assert largest_share([row.task for row in windowed if row.key == 1]) < 0.4
 
 
+def test_only_hot_rows_are_mended_and_their_source_is_not_read_again_for_it(spark, facts, tmp_path):
+    def step(rows, windows):
+        return windows.add(windows.add(rows, {"before": lag("n")}), {"so_far": running_sum("n")})
+
+    facts.write.parquet(str(tmp_path / "facts"))
+    with configured(spark, AS_IF_SKEWED):
+        plan = physical_plan(Series(("key",), ("n",)).apply(spark.read.parquet(str(tmp_path / "facts")), step))
+    cold, hot = plan.split("/facts]")
+    assert cold.count("Join") == 1 and "LeftAnti" in cold and "_mend" in hot
+
+
+@pytest.mark.parametrize("keys", [[], [None], [7], [-(2**63), 0, 2**63 - 1, None], range(0, 9_000, 7)])
+def test_covering_ranges_hold_every_key_in_a_bounded_filter(spark, keys):
+    rows = table(spark, "key bigint", ((key,) for key in keys))
+    condition = covering_ranges(rows, "key")
+    assert rows.where(condition).count() == len(keys) and condition.count(" OR ") <= 34
+    assert table(spark, "key bigint", [(-5,)]).where(condition).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_joins_like_a_broadcast_one(spark, facts, how):
     labels = table(spark, "key bigint, label string", [(1, "a"), (1, "b"), (None, "c"), (12, "d"), (999, "e")])
@@ -114,23 +135,33 @@ def test_top_rows_need_no_full_sort(facts):
     assert values(top, "position", "n") == [(1, 899), (2, 898)]
 
 
-def test_overlap_join_finds_each_pair_once_for_spans_of_any_length(spark):
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["plain", "huge"])
+def test_overlaps_are_those_of_all_pairs_for_spans_of_any_length(spark, limits):
     random = Random(0)
-
-    def spans(lengths):
-        starts = (random.choice((0, -1_677_672_000)) + 150 * random.randrange(-40, 40) for _ in range(150))
-        return [(n % 2, n, at(start), at(start + random.choice(lengths))) for n, start in enumerate(starts)]
-
-    short, other = spans((0, 150, 900)), spans((0, 300, 20_000, 2e6, 2e9))
-    expected = [
-        (a, b, int((min(a_end, b_end) - max(a_start, b_start)).total_seconds() * 1e6))
-        for a_key, a, a_start, a_end in short
-        for b_key, b, b_start, b_end in other
-        if a_key == b_key and a_start <= b_end and b_start <= a_end
+    spans = [(n % 2, 10 * n, 10 * n + random.choice((0, 5, 19)), n / 8) for n in range(150)]
+    starts = (random.randrange(-50, 1_600) for _ in range(70))
+    others = [(n % 3, n - 9, start, start + random.choice((0, 0, 7, 7, 40, 300))) for n, start in enumerate(starts)]
+    pairs = [
+        (key, start, amount, other, min(end, until) - max(start, since))
+        for key, start, end, amount in spans
+        for own, other, since, until in others
+        if own == key and start <= until and since <= end
     ]
-    a = Spans(table(spark, "key int, a int, a_from timestamp_ntz, a_to timestamp_ntz", short), "a_from", "a_to")
-    b = Spans(table(spark, "key int, b int, b_from timestamp_ntz, b_to timestamp_ntz", other), "b_from", "b_to")
-    assert_same_rows(overlap_join(a, b, "key").select("a", "b", "overlap_us"), expected)
+    of_span = {start: [(-overlap, n) for _, own, _, n, overlap in pairs if own == start] for _, start, *_ in spans}
+    of_other = {n: [(start, amount) for _, start, amount, own, _ in pairs if own == n] for _, n, *_ in others}
+
+    times = "a timestamp_ntz, b timestamp_ntz"
+    apart = table(spark, f"key int, {times}, km double", ((key, at(a), at(b), km) for key, a, b, km in spans))
+    mixed = table(spark, f"key int, n bigint, {times}", ((key, n, at(a), at(b)) for key, n, a, b in others))
+    with configured(spark, limits):
+        found = Overlaps(Spans(apart, "a", "b"), Spans(mixed, "a", "b"), "key", "n", amount="km")
+        assert_same_rows(found.per_span(), ((key, at(a), len(of_span[a])) for key, a, *_ in spans))
+        assert_same_rows(found.longest(), ((key, at(a), min(of_span[a])[1]) for key, a, *_ in spans if of_span[a]))
+        per_other = (
+            (n, len(own), float(sum(km for _, km in own)), len(own) == 1 == len(of_span[own[0][0]]))
+            for n, own in of_other.items()
+        )
+        assert_same_rows(found.per_other(), per_other)
 
 
 @pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["plain", "huge"])

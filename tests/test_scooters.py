@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import at, message, table, values
+from tests.support import at, message, most_rows_of_any_step, table, values
 from voltrail.operators import bookings, scooters
 from voltrail.schema import BOOKING_SCHEMA, MESSAGE_SCHEMA
 
@@ -26,7 +26,7 @@ def booked(spark, *rows):
 
 def test_a_ride_ends_a_microsecond_past_thirty_seconds(spark):
     sent = [message(1, 0, speed_kmh=9.0), message(2, 30), message(3, 0, speed_kmh=0.0), message(4, 60.000001)]
-    rebuilt = scooters.rebuild_rides(messages(spark, *sent, message(5, None)))
+    rebuilt = scooters.summarise_rides(scooters.ride_pings(messages(spark, *sent, message(5, None))))
     times = values(rebuilt, "ride_end", "n_pings", "moving_s", "idle_s")
     assert times == [(at(30), 2, 30, 0), (at(60.000001), 1, 0, 0)]
 
@@ -34,7 +34,7 @@ def test_a_ride_ends_a_microsecond_past_thirty_seconds(spark):
 def test_an_impossible_voltage_adds_no_energy_and_a_ride_without_readings_has_no_row(spark):
     readings = [(0, 36.0, -10.0), (10, 501.0, -10.0), (20, 36.0, 5.0), (30, 36.0, -99.0), (900, None, -1.0)]
     sent = (message(n, t, hv_voltage_v=volts, hv_current_a=amps) for n, (t, volts, amps) in enumerate(readings))
-    energy = scooters.ride_energy(messages(spark, *sent))
+    energy = scooters.ride_energy(scooters.ride_pings(messages(spark, *sent)))
     assert values(energy, "discharge_wh", "regen_wh", "wh_per_km") == [(pytest.approx(1), pytest.approx(0.5), None)]
 
 
@@ -47,7 +47,7 @@ def test_every_verdict_of_a_booking(spark):
     spans = [(10, 20), (10, 20), (30, 99), (100, 200), (300, 305), (305, 310), (0, None), (9, 1)]
     rows = [(max(n, 1), None, *span) for n, span in enumerate(spans)]
     rebuilt = rides(spark, (0, 10), (100, 110), (200, 210), (300, 310))
-    checked = bookings.validate_bookings(rebuilt, booked(spark, *rows))
+    checked = bookings.validate_bookings(bookings.match_rides(rebuilt, booked(spark, *rows)), booked(spark, *rows))
     assert values(checked, "ride_id", "matched_km", "verdict") == [
         (1, 3.0, "matches_ride"),
         (2, 0.0, "no_telemetry"),
@@ -66,7 +66,21 @@ def test_an_open_booking_covers_no_ride(spark):
 
 def test_a_ride_counts_for_its_longest_booking_even_if_that_has_no_rider(spark):
     rows = booked(spark, (1, 7, 0, 4), (3, 9, 5, 99), (2, 8, 5, 10), (4, None, 100, 109), (5, 7, 108, 110))
-    assert values(bookings.inefficient_riders(rides(spark, (0, 10), (100, 110)), rows)) == [(1, 8, 1, 3.0, 15.0)]
+    driven = rides(spark, (0, 10), (100, 110))
+    owners = bookings.ride_owners(bookings.match_rides(driven, rows), rows)
+    assert values(bookings.inefficient_riders(driven, owners)) == [(1, 8, 1, 3.0, 15.0)]
+
+
+def test_the_work_for_a_busy_scooter_grows_with_its_bookings_and_not_with_their_pairs(spark):
+    def most_rows(n):
+        rows = booked(spark, *((key, key, key, key + 43_200) for key in range(n)))
+        matches = bookings.match_rides(rides(spark, *((9_000 + 9 * k, 9_005 + 9 * k) for k in range(n // 4))), rows)
+        checked = bookings.validate_bookings(matches, rows)
+        assert values(checked.select("n_matches").distinct()) == [(n // 4,)]
+        return max(map(most_rows_of_any_step, (checked, bookings.ride_owners(matches, rows))))
+
+    few, many = most_rows(1_000), most_rows(8_000)
+    assert many < 12 * few and many < 25 * 8_000
 
 
 def test_a_booking_holds_the_first_copies_at_both_of_its_ends(spark):

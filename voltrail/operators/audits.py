@@ -35,9 +35,9 @@ def audit_delivery(pings: DataFrame, delivery: DataFrame) -> DataFrame:
     The last copy of a ping in the delivery is set against its first copy among the loaded pings.
     """
     readings = f"struct({', '.join(SIGNALS)})"
-    known = Lookup.of_keys(delivery, PING_KEY).narrow(pings)
+    known = Lookup.of_keys(delivery, PING_KEY).matching(pings)
     firsts = known.groupBy(*PING_KEY).agg(*named({"loaded": f"min_by({readings}, load_seq)"}))
-    trips = Lookup.of_keys(delivery, TRIP).narrow(pings).groupBy(*TRIP).agg(*named({"n_in_trip": "count(*)"}))
+    trips = Lookup.of_keys(delivery, TRIP).matching(pings).groupBy(*TRIP).agg(*named({"n_in_trip": "count(*)"}))
 
     latest = one_per_key(delivery, PING_KEY, "load_seq", latest=True)
     compared = join_keys(Lookup.computed_once(trips, TRIP).join(latest, "left"), firsts, PING_KEY, "left")

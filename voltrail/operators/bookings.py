@@ -7,58 +7,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.limits import possible
-from voltrail.functions.numbers import rounded, total
-from voltrail.functions.rows import named, stacked
+from voltrail.functions.numbers import rounded
+from voltrail.functions.rows import named
 from voltrail.operators.energy import IS_LONG_ENOUGH
 from voltrail.operators.scooters import IS_PLAUSIBLE_RIDE, RIDE
-from voltrail.scaling.intervals import Spans, overlap_join
-from voltrail.scaling.ranges import Events, aggregate_within
+from voltrail.scaling.intervals import Overlaps
+from voltrail.scaling.joins import Lookup
+from voltrail.scaling.ranges import Events, Spans, aggregate_within
 from voltrail.scaling.ranking import top_rows
 
 # An open booking, or one that ends before it starts, covers nothing.
 IS_USABLE = "ended_at >= started_at"
 
 
-def with_bookings(rides: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Pair rides with those of their scooter's bookings that share an instant with them."""
-    return overlap_join(Spans(rides, "ride_start", "ride_end"), _usable_spans(bookings), "scooter_id")
+def match_rides(rides: DataFrame, bookings: DataFrame) -> Overlaps:
+    """Which of their scooter's usable bookings share an instant with which rides."""
+    spans = Spans(rides, "ride_start", "ride_end")
+    return Overlaps(spans, _usable_spans(bookings), "scooter_id", "ride_id", amount="distance_km")
 
 
-def validate_bookings(rides: DataFrame, bookings: DataFrame) -> DataFrame:
+def validate_bookings(matches: Overlaps, bookings: DataFrame) -> DataFrame:
     """Per booking, the rides that it overlaps and whether it corresponds to exactly one of them."""
-    booking = ("ride_id", "scooter_id")
-    matches = with_bookings(rides.select(*RIDE, "ride_end", "distance_km"), bookings)
-    claims = matches.groupBy(*RIDE).agg(*named({"n_bookings": "count(distance_km)", "ride_id": "min(ride_id)"}))
-    # Stacking the facts about a booking and grouping them needs one shuffle, and no join on a busy ride.
-    facts = stacked(
-        bookings.selectExpr(*booking, f"{IS_USABLE} AS is_usable"),
-        matches.select(*booking, "distance_km"),
-        claims.selectExpr(*booking, "n_bookings = 1 AS has_own_ride"),
-    )
     verdict = """
-        CASE WHEN bool_or(is_usable) IS NOT TRUE THEN 'unusable'
-             WHEN count(distance_km) = 0 THEN 'no_telemetry'
-             WHEN count(distance_km) > 1 THEN 'split_by_gap'
-             WHEN bool_or(has_own_ride) THEN 'matches_ride'
+        CASE WHEN n_overlaps IS NULL THEN 'unusable'
+             WHEN n_overlaps = 0 THEN 'no_telemetry'
+             WHEN n_overlaps > 1 THEN 'split_by_gap'
+             WHEN is_one_to_one THEN 'matches_ride'
              ELSE 'shared_ride' END
     """
-    figures = {"n_matches": "count(distance_km)", "matched_km": total("distance_km"), "verdict": verdict}
-    return facts.groupBy(*booking).agg(*named(figures))
+    figures = {"n_matches": "coalesce(n_overlaps, 0)", "matched_km": "coalesce(amount, 0)", "verdict": verdict}
+    each = bookings.select("ride_id", "scooter_id").distinct().join(matches.per_other(), "ride_id", "left")
+    return each.select("ride_id", "scooter_id", *named(figures))
 
 
 def unbooked_rides(rides: DataFrame, bookings: DataFrame) -> DataFrame:
     """The rides with real movement that no booking overlaps."""
     moved = rides.where(IS_LONG_ENOUGH).select(*RIDE, "ride_end", "n_pings", "distance_km")
-    booked = with_bookings(moved, bookings).select(*RIDE).distinct()
-    return moved.join(booked, list(RIDE), "left_anti")
+    return moved.join(match_rides(moved, bookings).per_span().where("n_overlaps = 0"), list(RIDE), "left_semi")
 
 
-def inefficient_riders(energy: DataFrame, bookings: DataFrame, k: int = 100, min_km: float = 2) -> DataFrame:
-    """The `k` riders with the most energy per kilometre. A ride counts for the booking that overlaps it longest."""
-    drives = energy.where(IS_PLAUSIBLE_RIDE)
-    matches = with_bookings(drives, bookings)
-    owner = {"rider_id": "min_by(rider_id, struct(-overlap_us, ride_id))"}
-    owned = matches.groupBy(*RIDE, "distance_km", "net_consumed_wh").agg(*named(owner)).where("rider_id IS NOT NULL")
+def ride_owners(matches: Overlaps, bookings: DataFrame) -> DataFrame:
+    """Per ride with a booking, the `ride_id` and `rider_id` of the one that overlaps it longest, or the least such."""
+    riders = bookings.select("ride_id", "rider_id").distinct()
+    return Lookup(riders, ["ride_id"]).join(matches.longest())
+
+
+def inefficient_riders(energy: DataFrame, owners: DataFrame, k: int = 100, min_km: float = 2) -> DataFrame:
+    """The `k` riders with the most energy per kilometre, over the plausible rides that they are `ride_owners` of."""
+    owned = energy.where(IS_PLAUSIBLE_RIDE).join(owners.where("rider_id IS NOT NULL"), list(RIDE))
     usage = {
         "n_rides": "count(*)",
         "total_km": "sum(distance_km)",

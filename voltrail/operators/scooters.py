@@ -15,6 +15,7 @@ from voltrail.operators.energy import IS_BATTERY_DRIVE, IS_LONG_ENOUGH, energy_s
 from voltrail.operators.quality import column_checks, key_checks, structural_checks
 from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING, label_sessions, on_first_copies
 from voltrail.scaling.series import Series
+from voltrail.scaling.windows import Windows
 from voltrail.schema import MESSAGE_KEY, SCOOTER_SIGNALS
 from voltrail.sources.rules import Rule
 
@@ -49,34 +50,48 @@ def scooter_dropouts(messages: DataFrame) -> DataFrame:
     return run_lengths(count_runs(messages, SCOOTER_SIGNALS, _RELEASE, ["scooter_id"], "ingest_seq"), _RELEASE)
 
 
-def clean_messages(messages: DataFrame) -> DataFrame:
-    """The readings of the messages that have a time, with impossible values turned into null."""
+def clean_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The readings of the messages that have a time, with impossible values turned into null, and columns to `keep`."""
     readings = named({name: possible(name) for name in SCOOTER_SIGNALS})
-    return messages.where("event_time IS NOT NULL").select(*MESSAGE_KEY, "ingest_seq", *readings)
+    return messages.where("event_time IS NOT NULL").select(*MESSAGE_KEY, "ingest_seq", *keep, *readings)
 
 
-def aggregate_rides(pings: DataFrame, figures: Mapping[str, str], gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Split each scooter's first copies into rides at gaps over `gap_ms`, and find `figures` for each ride.
+def label_rides(pings: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Each scooter's first copies, split into rides at gaps over `gap_ms`.
 
-    The figures may use `dt_us`, the time until the ride's next ping, and `seg_km`, the way from its last.
+    A ping gets its ride's `session_idx`; `opens_ride`; `dt_us`, the time until the ride's next ping; and `seg_km`,
+    the way from its last.
     """
+
+    def mark_first_pings(rows: DataFrame, _: Windows) -> DataFrame:
+        return rows.selectExpr("*", f"coalesce(event_us - time_before > {gap_ms * 1000}, true) AS opens_ride")
+
     timed = pings.selectExpr("*", f"{epoch_us('event_time')} AS event_us")
-    labelled = on_first_copies(_SCOOTER_BY_TIME, timed, label_sessions("event_us", gap_ms * 1000, "dt_us"))
+    steps = mark_first_pings, label_sessions("event_us", gap_ms * 1000, "dt_us")
+    return on_first_copies(_SCOOTER_BY_TIME, timed, *steps)
+
+
+def ride_pings(messages: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """The cleaned messages, with their firmware and region, as `label_rides` returns them."""
+    return label_rides(clean_messages(messages, _RELEASE), gap_ms)
+
+
+def aggregate_rides(labelled: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """The `figures` of each ride in the result of `label_rides`."""
     return labelled.groupBy("scooter_id", "session_idx").agg(*named(figures)).drop("session_idx")
 
 
-def rebuild_rides(messages: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+def summarise_rides(labelled: DataFrame) -> DataFrame:
     """One row per ride, a lone heartbeat included."""
-    return aggregate_rides(clean_messages(messages), _RIDE_FIGURES, gap_ms)
+    return aggregate_rides(labelled, _RIDE_FIGURES)
 
 
-def ride_energy(messages: DataFrame, gap_ms: int = DEFAULT_GAP_MS, extra: Mapping[str, str] | None = None) -> DataFrame:
+def ride_energy(labelled: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Energy, charge used, energy per kilometre and `extra` aggregates of each ride that has pack readings."""
     charge_time = "IF(hv_soc_pct IS NULL, NULL, event_us)"
     figures = {name: _RIDE_FIGURES[name] for name in ("ride_start", "ride_end", "distance_km", "avg_oat_c")}
     figures["soc_drop_pct"] = f"min_by(hv_soc_pct, {charge_time}) - max_by(hv_soc_pct, {charge_time})"
-    figures |= energy_sums("dt_us", HOUR_US) | dict(extra or {})
-    rides = aggregate_rides(clean_messages(messages), figures, gap_ms)
+    rides = aggregate_rides(labelled, figures | energy_sums("dt_us", HOUR_US) | dict(extra or {}))
     net_wh = "(discharge_wh - regen_wh)"
     per_km = f"IF({IS_LONG_ENOUGH}, {net_wh} / distance_km, NULL)"
     metered = rides.where("n_metered > 0").drop("n_metered")
@@ -104,7 +119,7 @@ def pack_degradation(energy: DataFrame) -> DataFrame:
     return capacity_trends(dated, ["scooter_id"]).withColumnRenamed("n_sessions", "n_rides")
 
 
-def inefficient_ride_routes(messages: DataFrame, k: int = 100) -> DataFrame:
+def inefficient_ride_routes(labelled: DataFrame, k: int = 100) -> DataFrame:
     """The `k` routes, from map cell to map cell, on which rides use the most energy per kilometre."""
-    rides = ride_energy(messages, extra=route_ends("event_us")).where(IS_PLAUSIBLE_RIDE)
+    rides = ride_energy(labelled, route_ends("event_us")).where(IS_PLAUSIBLE_RIDE)
     return costliest_routes(rides, k, min_km=2).withColumnRenamed("n_sessions", "n_rides")

@@ -21,7 +21,7 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
     with scratch_scope(warehouse.spark):
         warehouse.compact(CORRECTED, if_due=True)
         keys = Lookup.of_keys(delivery, PING_KEY)
-        stored = keys.narrow(warehouse.read(CORRECTED).select(*PING_KEY, "origin"))
+        stored = keys.matching(warehouse.read(CORRECTED).select(*PING_KEY, "origin"))
         latest = one_per_key(delivery, PING_KEY, "load_seq", latest=True).drop("n_copies")
         # Keeping 'inserted' is what lets a repeated merge change nothing.
         origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"

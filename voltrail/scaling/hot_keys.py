@@ -7,7 +7,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.scaling.sizes import has_small_input
 from voltrail.settings import hot_key_rows, shuffle_partitions
 
 # Key sizes are estimated from a sample in which a key of the least hot size shows up this often.
@@ -28,8 +27,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     There can't be more of those than twice the number of partitions, which bounds what is collected and
     broadcast. The answer only chooses how a key's rows are processed; every row is processed either way.
     """
-    if has_small_input(rows):
-        return None
     spark = rows.sparkSession
     limit, most_keys = hot_key_rows(spark), 2 * shuffle_partitions(spark)
     fraction = min(1.0, _HITS_AT_LIMIT / limit)

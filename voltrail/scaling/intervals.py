@@ -1,48 +1,95 @@
-"""Joining time spans that overlap, without pairing up all spans of a key."""
+"""Overlaps between time spans, found by counting along a timeline instead of pairing the spans.
 
-from dataclasses import dataclass
+The spans of one side don't overlap each other, so they can be numbered in time, and each of the others overlaps
+a range of those numbers. A span overlaps as many as have started by its end, less those that ended before its
+start. Running counts of starts and ends therefore answer for all spans at once, however heavily the others
+overlap each other.
+"""
 
 from pyspark.sql import DataFrame
 
-from voltrail.functions.rows import named
-from voltrail.functions.times import SECOND_US, epoch_us
+from voltrail.functions.rows import named, stacked
+from voltrail.functions.times import elapsed_us, epoch_us
+from voltrail.scaling.joins import Lookup
+from voltrail.scaling.ranges import Spans, least_covering
+from voltrail.scaling.series import Series
+from voltrail.scaling.windows import Windows, running_sum
+from voltrail.sources.scratch import materialize
 
-# Bin widths in microseconds: five minutes, five hours, two weeks, two years and a century and a half.
-_BINS_PER_LEVEL = 64
-_WIDTHS = tuple(300 * SECOND_US * _BINS_PER_LEVEL**level for level in range(5))
+# Differences of running sums are exact in decimals, where doubles would lose the small amounts.
+_EXACT = "decimal(24,15)"
 
 
-@dataclass(frozen=True)
-class Spans:
-    """Rows that each last from the timestamp column `start` to `end`, both included."""
+class Overlaps:
+    """Which `spans` share an instant with which `others` of their `key`.
 
-    rows: DataFrame
-    start: str
-    end: str
+    The spans of a key must not overlap each other, and may have an `amount`. The others have a unique `other_id`.
+    """
 
+    def __init__(self, spans: Spans, others: Spans, key: str, other_id: str, amount: str = "0"):
+        self._key, self._start, self._other_id = key, spans.start, other_id
+        sides = (
+            self._edges(spans, "true", epoch_us(spans.start), f"coalesce(try_cast({amount} AS {_EXACT}), 0)"),
+            self._edges(others, "false", other_id, "0"),
+        )
+        timeline = Series((key,), ("_time", "_is_end", "_is_span", "_id"))
+        counted = materialize(timeline.apply(stacked(*sides), self._count))
+        self._spans, self._others = counted.where("_is_span"), counted.where("NOT _is_span")
 
-def overlap_join(short: Spans, other: Spans, key: str) -> DataFrame:
-    """Pair the rows of two sides that have one `key` and share an instant; `overlap_us` says for how long.
+    def per_span(self) -> DataFrame:
+        """Each span's key and start, with its `n_overlaps`."""
+        return self._spans.selectExpr(self._key, f"_from AS {self._start}", "_end - _first AS n_overlaps")
 
-    The join is an equi-join on key and time bin, so a hot key spreads over its bins. Each span of `other`
-    is binned at the finest width that cuts it into a few dozen bins at most, so a span of years costs no
-    more than one of hours. The spans of `short` are binned at every width in use. `other` is read twice,
-    and the sides share no column but `key`.
-    """
-    fitting = " ".join(f"WHEN _to - _from <= {width * _BINS_PER_LEVEL} THEN {width}L" for width in _WIDTHS[:-1])
-    right = other.rows.select("*", *named({"_from": epoch_us(other.start), "_to": epoch_us(other.end)}))
-    right = right.selectExpr("*", f"CASE {fitting} ELSE {_WIDTHS[-1]}L END AS _width")
-    widths = [row["_width"] for row in right.select("_width").distinct().collect()] or _WIDTHS[:1]
+    def per_other(self) -> DataFrame:
+        """Each other's id with its `n_overlaps` and their summed `amount`.
+
+        It `is_one_to_one` if it overlaps a single span, and that span nothing else.
+        """
+        lone_spans = self._spans.where("_end - _first = 1").selectExpr(self._key, "_number AS _first")
+        claims = self._others.where("_end - _first = 1").groupBy(self._key, "_first").agg(*named({"_id": "min(_id)"}))
+        couples = claims.join(lone_spans, [self._key, "_first"]).selectExpr("_id", "true AS _is_couple")
+        figures = {"n_overlaps": "_end - _first", "amount": "double(_amount)", "is_one_to_one": "_is_couple <=> true"}
+        return self._others.join(couples, "_id", "left").select(*named({self._other_id: "_id", **figures}))
 
-    left = short.rows.select("*", *named({"_start": epoch_us(short.start), "_end": epoch_us(short.end)}))
-    left = left.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in widths)})) AS _width")
-    pairs = _binned(left, "_start", "_end").join(_binned(right, "_from", "_to"), [key, "_width", "_bin"])
+    def longest(self) -> DataFrame:
+        """Each overlapped span's key and start, with the id of the other that overlaps it longest, or the least such.
 
-    pairs = pairs.selectExpr("*", "least(_end, _to) - greatest(_start, _from) AS overlap_us")
-    # Two spans can meet in several bins; the bin in which their overlap begins reports the pair.
-    reported = pairs.where("overlap_us >= 0 AND greatest(_start, _from) div _width = _bin")
-    return reported.drop("_start", "_end", "_from", "_to", "_width", "_bin")
+        An other is compared with the first and the last of its spans only, since it holds all between in full.
+        """
+        key, spans = self._key, self._spans.select(self._key, "_number", "_from", "_to")
+        outer = self._others.where("_end > _first").selectExpr(
+            key, "_id", "_from AS _since", "_to AS _until", "explode(array(_first, _end - 1)) AS _number"
+        )
+        inner = self._others.where("_end - _first > 2")
+        ranges = inner.selectExpr(key, "_id", "_first + 1 AS _first", "_end - 1 AS _end")
+        offers = stacked(
+            Lookup(spans, [key, "_number"]).join(outer, is_stored=True),
+            least_covering(spans, "_number", ranges, "_id", key),
+        )
+        overlap = elapsed_us("greatest(_from, _since)", "least(_to, _until)")
+        best = {self._other_id: f"min(struct(-{overlap}, _id))._id"}
+        return offers.groupBy(key, *named({self._start: "_from"})).agg(*named(best))
 
+    def _edges(self, spans: Spans, is_span: str, identity: str, amount: str) -> DataFrame:
+        # At one instant, starts sort before ends, so spans that only touch overlap.
+        edges = f"stack(2, {spans.start}, false, {spans.end}, true) AS (_time, _is_end)"
+        own = {"_is_span": is_span, "_id": f"bigint({identity})", "_amount": f"CAST({amount} AS {_EXACT})"}
+        return spans.rows.selectExpr(self._key, *(f"{value} AS {name}" for name, value in own.items()), edges)
 
-def _binned(spans: DataFrame, start: str, end: str) -> DataFrame:
-    return spans.selectExpr("*", f"explode(sequence({start} div _width, {end} div _width)) AS _bin")
+    def _count(self, edges: DataFrame, windows: Windows) -> DataFrame:
+        """Per span of either side: how many of the opposite side end before it (`_first`) and start by its `_end`."""
+        sums = {}
+        for edge, is_edge in (("started", "NOT _is_end"), ("ended", "_is_end")):
+            sums[f"_spans_{edge}"] = running_sum(f"int({is_edge} AND _is_span)")
+            sums[f"_others_{edge}"] = running_sum(f"int({is_edge} AND NOT _is_span)")
+            sums[f"_amount_{edge}"] = running_sum(f"IF({is_edge}, _amount, 0)")
+        at_start, at_end = "FILTER (WHERE NOT _is_end)", "FILTER (WHERE _is_end)"
+        figures = {
+            "_from": "min(_time)",
+            "_to": "max(_time)",
+            "_number": f"max(_spans_ended) {at_start}",
+            "_first": f"max(IF(_is_span, _others_ended, _spans_ended)) {at_start}",
+            "_end": f"max(IF(_is_span, _others_started, _spans_started)) {at_end}",
+            "_amount": f"max(_amount_started) {at_end} - max(_amount_ended) {at_start}",
+        }
+        return windows.add(edges, sums).groupBy(self._key, "_is_span", "_id").agg(*named(figures))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named, quoted
 from voltrail.scaling.hot_keys import HotKeys, find_hot_keys
-from voltrail.scaling.sizes import has_small_input
 from voltrail.settings import max_broadcast_rows, shuffle_partitions
 from voltrail.sources.scratch import materialize
 
@@ -33,24 +32,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
 class Lookup:
     """A narrow table of unknown size, to be joined on `keys` to facts in which any key may be hot.
 
-    The table is counted once, unless the caller knows that it has `at_most` so many rows or it is drawn from
-    small files. A small table is broadcast. A large one is joined by shuffle, with the facts of hot keys
-    salted. Null matches null.
+    The table is counted once, unless the caller knows that it has `at_most` so many rows. A small table is
+    broadcast. A large one is joined by shuffle, with the facts of hot keys salted. The rows are the same either
+    way, and null matches null.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None):
         self.rows = rows
         self.keys = tuple(keys)
-        limit = max_broadcast_rows(rows.sparkSession)
-        if at_most is None:
-            self.is_small = has_small_input(rows) or rows.count() <= limit
-        else:
-            self.is_small = at_most <= limit
+        self.is_small = (rows.count() if at_most is None else at_most) <= max_broadcast_rows(rows.sparkSession)
 
     @classmethod
     def computed_once(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
         """A table that takes a pass over large input to find. It is stored, so that its count costs no second one."""
-        return cls(rows if has_small_input(rows) else materialize(rows), keys)
+        return cls(materialize(rows), keys)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -69,13 +64,9 @@ class Lookup:
         return join_keys(facts, self.rows, self.keys, how) if hot is None else self._salted_join(facts, hot, how)
 
     def matching(self, stored: DataFrame) -> DataFrame:
-        """The rows of a stored table that have a partner."""
+        """The rows that have a partner, of a table whose keys are cheap to read twice."""
         return self.join(stored, "left_semi", is_stored=True)
 
-    def narrow(self, facts: DataFrame) -> DataFrame:
-        """Drop the facts without a partner early if that takes no shuffle; else leave them to a later join."""
-        return self.join(facts, "left_semi") if self.is_small else facts
-
     def _salted_join(self, facts: DataFrame, hot: HotKeys, how: str) -> DataFrame:
         salts = hot.keys.withColumn("_salts", F.lit(4 * shuffle_partitions(facts.sparkSession)).cast("bigint"))
 

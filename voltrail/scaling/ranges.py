@@ -11,13 +11,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from voltrail.functions.rows import named
-from voltrail.scaling.intervals import Spans
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.series import Series
 from voltrail.scaling.windows import Windows, running_sum
 from voltrail.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Spans:
+    """Rows that each last from the timestamp column `start` to `end`, both included."""
+
+    rows: DataFrame
+    start: str
+    end: str
+
+
 @dataclass(frozen=True)
 class Events:
     """Rows that happen at the timestamp column `time`. Of a key's rows at one time, the least `arrival` counts."""
@@ -47,6 +55,21 @@ def aggregate_within(
     return tree.join(_covering_nodes(ranges.selectExpr("*", levels)), is_stored=True).groupBy(span_id).agg(*merged)
 
 
+def least_covering(places: DataFrame, place: str, ranges: DataFrame, value: str, key: str) -> DataFrame:
+    """The rows of `places`, once for each tree node above their number `place`, with the least `value` there.
+
+    The stored `ranges` cover their key's numbers from `_first` up to `_end`, and leave their value on a few nodes
+    per level. The least over a place's rows is therefore the least of all ranges that cover it.
+    """
+    n_ranges, longest = ranges.selectExpr("count(*)", "coalesce(max(_end - _first), 1)").first()
+    levels = f"explode(sequence(0, {longest.bit_length() - 1})) AS _level"
+    nodes = _covering_nodes(ranges.selectExpr("*", levels)).groupBy(key, "_level", "_node")
+    least = nodes.agg(*named({value: f"min({value})"}))
+    above = places.selectExpr("*", levels).selectExpr("*", f"shiftright({place}, _level) AS _node")
+    tree = Lookup(least, [key, "_level", "_node"], 2 * n_ranges * longest.bit_length())
+    return tree.join(above, is_stored=True).drop("_level", "_node")
+
+
 def _timeline(spans: Spans, span_id: str, events: Events, key: str, values: Mapping[str, str]) -> DataFrame:
     """Events and the ends of spans, each with the number of the `_stretch` that it lies in or opens."""
 

@@ -1,19 +1,19 @@
 """Ordered work on series of rows, such as the pings of a trip, however long one series gets.
 
-A plain window sends a whole series to one task. That is the cheapest plan, and `Series.apply` uses it unless
-a series is hot: a logger that never ends its trip, all rows without an id, a flood of copies. Hot series are
-cut at sampled rows into slices that are windowed in parallel. The sample only decides where the cuts lie;
-the result is the same for any cuts.
+A plain window sends a whole series to one task. That is the cheapest plan, and `Series.apply` uses it for all
+series but the hot ones: a logger that never ends its trip, all rows without an id, a flood of copies. Those are
+stored apart, once, and cut at sampled rows into slices that are windowed in parallel. The sample only decides
+where the cuts lie; the result is the same for any cuts.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named, quoted
-from voltrail.scaling.hot_keys import HotKeys, find_hot_keys
+from voltrail.scaling.hot_keys import find_hot_keys
 from voltrail.scaling.joins import join_keys
 from voltrail.scaling.windows import SLICE, SlicedWindows, Windows, lag
 from voltrail.settings import shuffle_partitions
@@ -49,23 +49,22 @@ class Series:
         previous = previous or {}
         hot = find_hot_keys(rows, self.keys)
         if hot is None:
-            windows = Windows(self.keys, self.order)
-            rows = windows.add(rows, {name: lag(value) for name, value in previous.items()})
-        else:
-            windows = SlicedWindows(self.keys, self.order)
-            rows = self._sliced(rows, hot, previous)
-        for step in steps:
-            rows = step(rows, windows)
-        return rows.drop(*SLICE)
-
-    def _sliced(self, rows: DataFrame, hot: HotKeys, previous: Mapping[str, str]) -> DataFrame:
+            return self._whole(rows, steps, previous)
+        cold = self._whole(join_keys(rows, hot.keys, self.keys, "left_anti"), steps, previous)
+        sliced = self._sliced(materialize(join_keys(rows, hot.keys, self.keys, "left_semi")), hot.n_rows, previous)
+        return cold.unionByName(_run(steps, sliced, SlicedWindows(self.keys, self.order)).drop(SLICE))
+
+    def _whole(self, rows: DataFrame, steps: Sequence[Step], previous: Mapping[str, str]) -> DataFrame:
+        windows = Windows(self.keys, self.order)
+        return _run(steps, windows.add(rows, {name: lag(value) for name, value in previous.items()}), windows)
+
+    def _sliced(self, rows: DataFrame, n_rows: int, previous: Mapping[str, str]) -> DataFrame:
         """The rows with their `_slice`, the number of their series' cuts that they come after, and `previous`."""
         n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        cuts = self._cuts(rows, hot, previous, n_slices)
+        cuts = self._cuts(rows, n_rows, previous, n_slices)
         # Casting once to the type as stored spares every comparison its own cast.
         place = F.expr(self._place).cast(cuts.schema["_cuts"].dataType.elementType["place"].dataType)
-        start = {"_place": place, "_slice": F.lit(0), "_is_sliced": F.col("_cuts").isNotNull()}
-        placed = join_keys(rows, cuts, self.keys, "left").withColumns(start)
+        placed = join_keys(rows, cuts, self.keys, "left").withColumns({"_place": place, SLICE: F.lit(0)})
         # The binary search is unrolled so that it stays in generated code, which reads the cuts without copying them.
         for stride in (2**power for power in range(n_slices.bit_length(), -1, -1)):
             is_past = f"get(_cuts, _slice + {stride - 1}).place < _place"
@@ -73,20 +72,26 @@ class Series:
 
         # A cut is the last row of its slice, and so the row before the first of the next.
         at_cut = named({f"_cut_{name}": f"get(_cuts, _slice - 1).{name}" for name in previous})
-        columns = (*map(quoted, rows.columns), *SLICE)
+        columns = (*map(quoted, rows.columns), SLICE)
         in_slice = {"_is_inner": lag("true"), **{name: lag(value) for name, value in previous.items()}}
-        compared = Windows((*self.keys, *SLICE), self.order).add(placed.select(*columns, *at_cut), in_slice)
+        compared = Windows((*self.keys, SLICE), self.order).add(placed.select(*columns, *at_cut), in_slice)
         return compared.select(*columns, *named({name: f"IF(_is_inner, {name}, _cut_{name})" for name in previous}))
 
-    def _cuts(self, rows: DataFrame, hot: HotKeys, previous: Mapping[str, str], n_slices: int) -> DataFrame:
+    def _cuts(self, rows: DataFrame, n_rows: int, previous: Mapping[str, str], n_slices: int) -> DataFrame:
         """Per hot key, its sorted `_cuts`. They number about `n_slices` in all, which bounds the broadcast."""
-        sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / hot.n_rows), seed=0)
+        sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
         cut = F.struct(*named({"place": self._place, **previous}))
         cuts = F.filter(F.sort_array(F.collect_list(cut)), lambda _, n: (n + 1) % _SAMPLES_PER_SLICE == 0)
-        per_key = join_keys(sample, hot.keys, self.keys, "left_semi").groupBy(*self.keys).agg(cuts.alias("_cuts"))
+        per_key = sample.groupBy(*self.keys).agg(cuts.alias("_cuts"))
         # Stored, the cuts are the same for every pass, and for a task that has to be run again.
         return F.broadcast(materialize(per_key))
 
     @property
     def _place(self) -> str:
         return f"struct({', '.join(f'{quoted(name)} IS NULL, {quoted(name)}' for name in self.order)})"
+
+
+def _run(steps: Sequence[Step], rows: DataFrame, windows: Windows) -> DataFrame:
+    for step in steps:
+        rows = step(rows, windows)
+    return rows

@@ -10,8 +10,7 @@ from voltrail.functions.rows import named, quoted
 from voltrail.scaling.joins import Lookup
 from voltrail.sources.scratch import materialize
 
-# The marker is among the partition columns so that Spark can push a filter on it below the windows.
-SLICE = ("_slice", "_is_sliced")
+SLICE = "_slice"
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
@@ -49,6 +48,11 @@ class Windows:
     def __init__(self, keys: Sequence[str], order: Sequence[str]):
         sort = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
         self._window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {sort}"
+        self._keys, self._order = keys, order
+
+    def within(self, *keys: str) -> "Windows":
+        """Windows over the parts of each series that further `keys` tell apart. They need no new shuffle."""
+        return type(self)((*self._keys, *keys), self._order)
 
     def add(self, rows: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
         """Add a column for each of `functions`."""
@@ -57,7 +61,7 @@ class Windows:
 
 
 class SlicedWindows(Windows):
-    """The same windows where the series marked `_is_sliced` are spread over tasks by a rising `_slice` number.
+    """The same windows where the series are spread over tasks by a rising `_slice` number.
 
     Each slice is windowed on its own. That is wrong only for the rows at its ends, and for running sums by a
     constant, so one extra pass over the sliced series finds the corrections. They are a few rows per slice,
@@ -65,21 +69,23 @@ class SlicedWindows(Windows):
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        super().__init__((*keys, *SLICE), order)
-        self._whole = Windows(keys, order)
-        self._slice, self._row = (*keys, "_slice"), (*keys, *order)
+        super().__init__((*keys, SLICE), order)
+        self._keys, self._whole = keys, Windows(keys, order)
+        self._slice, self._row = (*keys, SLICE), (*keys, *order)
 
     def add(self, rows: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
         sums = {name: each for name, each in functions.items() if each.reach is None}
         shifts = {name: each for name, each in functions.items() if name not in sums}
-        ends = materialize(self._mend_ends(rows.where("_is_sliced"), shifts, sums))
+        ends = materialize(self._mend_ends(rows, shifts, sums))
+        n_ends = ends.count()
         rows = super().add(rows, functions)
         if shifts:
-            mends = Lookup(ends.select(*self._row, F.struct(*shifts).alias("_mend")), self._row)
+            mends = Lookup(ends.select(*self._row, F.struct(*shifts).alias("_mend")), self._row, n_ends)
             mended = {name: F.expr(f"IF(_mend IS NULL, {name}, _mend.{name})") for name in shifts}
             rows = mends.join(rows, "left").withColumns(mended).drop("_mend")
         if sums:
-            offsets = Lookup(ends.where("_is_last").select(*self._slice, F.struct(*sums).alias("_offset")), self._slice)
+            lasts = ends.where("_is_last").select(*self._slice, F.struct(*sums).alias("_offset"))
+            offsets = Lookup(lasts, self._slice, n_ends)
             raised = {name: F.expr(f"{name} + coalesce(_offset.{name}, 0)") for name in sums}
             rows = offsets.join(rows, "left").withColumns(raised).drop("_offset")
         return rows
@@ -102,4 +108,4 @@ class SlicedWindows(Windows):
         through = {name: running_sum(f"IF(_is_last, _own_{name}, 0)") for name in sums}
         ends = self._whole.add(seams, {**shifts, **through}).where(is_near_end(reach))
         before = named({name: f"{name} - _own_{name}" for name in sums})
-        return ends.select(*self._row, "_slice", "_is_last", *shifts, *before)
+        return ends.select(*self._row, SLICE, "_is_last", *shifts, *before)

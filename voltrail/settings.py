@@ -2,18 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-SMALL_INPUT_BYTES = "spark.voltrail.smallInputBytes"
 HOT_KEY_ROWS = "spark.voltrail.hotKeyRows"
 MAX_BROADCAST_ROWS = "spark.voltrail.maxBroadcastRows"
 MAX_PATCHES = "spark.voltrail.maxPatches"
 MAX_BATCH_BYTES = "spark.voltrail.maxBatchBytes"
 
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """Bytes of stored input up to which rows need neither a search for hot keys nor a count to be broadcast."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows up to which a key is always left to one task. By default that takes seconds, less than splitting it."""
     return max(1, int(spark.conf.get(HOT_KEY_ROWS, "1000000")))

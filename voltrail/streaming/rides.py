@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from voltrail.functions.numbers import total
 from voltrail.functions.rows import named
 from voltrail.functions.times import SECOND_US, elapsed_us, epoch_us
-from voltrail.operators.scooters import aggregate_rides, clean_messages
+from voltrail.operators.scooters import aggregate_rides, clean_messages, label_rides
 from voltrail.operators.sessions import DEFAULT_GAP_MS, IS_MOVING
 from voltrail.plans.concurrency import together
 from voltrail.sources.scratch import materialize
@@ -81,7 +81,7 @@ def _folded(stretches: DataFrame, gap_ms: int) -> DataFrame:
     figures |= {"ride_start": "min(ride_start)", **{name: f"sum({name})" for name in _TOTALS}}
     figures["distance_km"] += f" + {total('seg_km')}"
     figures["moving_us"] += f" + {total(f'IF({IS_MOVING}, dt_us, 0)')}"
-    return aggregate_rides(stretches, figures, gap_ms)
+    return aggregate_rides(label_rides(stretches, gap_ms), figures)
 
 
 def _as_rides(stretches: DataFrame) -> DataFrame:
