@@ -1,16 +1,20 @@
 """The layered job and its updates, driven through the command line over real text files."""
 
 import csv
+import re
 import shutil
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_fleet
 from tests.support import (
+    WEEK_1,
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    physical_plan,
     pings,
     run_sql,
     stopping_at_marker,
@@ -18,9 +22,11 @@ from tests.support import (
     write_tables,
 )
 from voltrail.cli import main
-from voltrail.plans import corrections, layers, tables
-from voltrail.plans.refresh import add_delivery, refresh_quality, refresh_silver
-from voltrail.queries import jobs, landing
+from voltrail.plans import corrections, layers, scooter_layers, tables
+from voltrail.plans.refresh import add_delivery, pings_of_trips, refresh_quality, refresh_silver
+from voltrail.queries import jobs, landing, scooters
+from voltrail.scaling.joins import Lookup
+from voltrail.schema import LOG_HEADER, TRIP
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import default_rules
 from voltrail.sources.warehouse import Warehouse
@@ -49,7 +55,10 @@ def write_logs(folder, under=""):
 
 
 def contents(spark, root):
-    return {table: Warehouse(spark, str(root)).read(table).collect() for table in DERIVED_TABLES}
+    """The rows of the derived tables, and of the published folders as a plain Parquet reader finds them."""
+    published = (*root.glob("reports/table=*"), *root.glob("serving/table=*"))
+    stored = {table: Warehouse(spark, str(root)).read(table).collect() for table in DERIVED_TABLES}
+    return stored | {folder: [tuple(row.values()) for row in pq.read_table(folder).to_pylist()] for folder in published}
 
 
 def data_files(root):
@@ -69,7 +78,7 @@ def sheets(tmp_path_factory):
 def built(spark, tmp_path_factory, sheets):
     folder = tmp_path_factory.mktemp("built")
     write_logs(folder)
-    command("run", "--warehouse", folder / "warehouse", "--logs", folder / "in", *sheets)
+    command("run", "--warehouse", folder / "warehouse", "--logs", folder / "in", "--by-position", *sheets)
     return folder / "warehouse"
 
 
@@ -82,9 +91,10 @@ def root(built, tmp_path):
 def test_a_full_run_stores_every_layer(spark, built, odd_dir):
     warehouse = Warehouse(spark, str(built))
     assert_matches_sql(warehouse.read(tables.EFFICIENCY), jobs.WAREHOUSE_FULL_RUN_SQL, odd_dir)
-    for table, sql in ((tables.BRONZE, landing.BRONZE_LANDING_SQL), (tables.QUARANTINE, landing.BRONZE_QUARANTINE_SQL)):
+    stored = layers.read_landed(warehouse), warehouse.read(tables.QUARANTINE)
+    for rows, sql in zip(stored, (landing.BRONZE_LANDING_SQL, landing.BRONZE_QUARANTINE_SQL)):
         _, expected = run_sql(f"SELECT * EXCLUDE (file_path) FROM ({sql})", odd_dir)
-        assert_same_rows(warehouse.read(table).drop("load_seq", "file_path"), expected)
+        assert_same_rows(rows.drop("load_seq", "file_path"), expected)
     assert [len(list((built / folder).iterdir())) for folder in ("reports", "serving")] == [11, 5]
     for table in (tables.SCORECARD, tables.EFFICIENCY):
         (file,) = (built / tables.as_csv(table)).glob("*.csv")
@@ -137,14 +147,43 @@ def test_refreshes_that_stop_and_repeat_end_where_a_rebuild_does(spark, root, tm
         refresh(number)
     refreshed = contents(spark, root)
     command("compact", "--warehouse", root)
-    assert_same_rows(spark.read.parquet(str(root / tables.SESSIONS)), refreshed[tables.SESSIONS])
+    assert_same_rows(Warehouse(spark, str(root)).read(tables.SESSIONS), refreshed[tables.SESSIONS])
 
-    for layer in ("quality", "silver", "gold"):
+    for layer in layers.LAYERS[1:]:
         command("run", "--warehouse", root, "--layer", layer, *sheets)
     for table, rebuilt in contents(spark, root).items():
         assert_same_rows(refreshed[table], rebuilt)
 
 
+def test_a_delivery_for_one_trip_reads_only_its_file_and_vehicle(spark, built):
+    warehouse = Warehouse(spark, str(built))
+    sessions = warehouse.read(tables.SESSIONS)
+    veh_id, trip, _ = values(sessions.dropna(subset=TRIP).groupBy(*TRIP).count().where("count = 1"))[0]
+    found = pings_of_trips(warehouse, Lookup.of_keys(pings(spark, {"veh_id": veh_id, "trip": trip}), TRIP), sessions)
+    assert_same_rows(found, layers.read_bronze(warehouse).where(f"veh_id = {veh_id} AND trip = {trip}"))
+    assert re.search(r"PartitionFilters: \[[^]]*source_file#\d+ = \w+_week.csv", physical_plan(found))
+    assert re.search(rf"PushedFilters: \[[^]]*GreaterThanOrEqual\(veh_id,{veh_id}\)", physical_plan(found))
+
+
+def test_a_file_with_swapped_columns_lands_right_and_shows_in_the_summary(spark, tmp_path, sheets, capsys):
+    header = [LOG_HEADER[0], LOG_HEADER[2], LOG_HEADER[1], *LOG_HEADER[3:]]
+    (tmp_path / WEEK_1).write_text(f"{','.join(header)}\n1.5,70,3{',NaN' * 19}\n")
+    command("run", "--warehouse", tmp_path / "out", "--logs", tmp_path, "--layer", "bronze", *sheets)
+    assert values(layers.read_landed(Warehouse(spark, str(tmp_path / "out"))), *TRIP) == [(3, 70)]
+    assert WEEK_1 in capsys.readouterr().out.partition("Changed headers")[2]
+
+
+def test_the_scooter_layers_can_be_run_one_by_one(spark, odd_dir, tmp_path):
+    inputs = ("--messages", odd_dir / "scooter_pings.parquet", "--bookings", odd_dir / "app_rides.parquet")
+    inputs += ("--rules", odd_dir / "range_rules.parquet")
+    for layer in scooter_layers.LAYERS:
+        command("scooters", "--warehouse", tmp_path, *inputs, "--layer", layer)
+    stored = (tables.SCOOTER_HEALTH, tables.SCOOTER_DROPOUTS, tables.RIDES, tables.BOOKING_CHECKS)
+    for table in (*stored, tables.RIDE_EFFICIENCY, tables.PACK_DEGRADATION, tables.RIDERS):
+        sql = getattr(scooters, f"{table.upper()}_SQL")
+        assert_matches_sql(Warehouse(spark, str(tmp_path)).read(table), sql, odd_dir)
+
+
 def test_a_refresh_uses_the_gap_that_silver_was_built_with(spark, tmp_path):
     first_load = pings(spark, {"ts_ms": 0}, {"ts_ms": 20}, {"ts_ms": 99})
     warehouse = Warehouse(spark, str(tmp_path), external={tables.BRONZE: first_load})

@@ -72,15 +72,31 @@ def test_headers_with_swapped_or_missing_titles_are_found(spark):
         "marked": ("\ufeff" + LOG_HEADER[0], *LOG_HEADER[1:], "Extra"),
         "short": LOG_HEADER[:-1],
         "swapped": (LOG_HEADER[0], LOG_HEADER[2], LOG_HEADER[1], *LOG_HEADER[3:]),
+        "usual": LOG_HEADER,
     }
     lines = table(spark, LOG_LINE_SCHEMA, ((path, 1, ",".join(titles)) for path, titles in headers.items()))
     assert values(landing.check_headers(lines)) == [
-        ("marked", 0, None, None),
-        ("short", 1, "ltft_b2", None),
-        ("swapped", 2, "veh_id", "Trip"),
+        ("marked", 0, None, None, True),
+        ("short", 1, "ltft_b2", None, True),
+        ("swapped", 2, "veh_id", "Trip", True),
+        ("usual", 0, None, None, False),
     ]
 
 
+def test_cells_are_taken_by_the_first_exact_title(spark):
+    header = ["Trip", "vehid", "Trip", *LOG_HEADER[3:], "DayNum"]
+    rows = [",".join(header), ",".join(map(str, range(23))), ",".join(map(str, range(22))), "cut,short"]
+    files = {"moved": rows, "usual": [",".join(LOG_HEADER), line(trip="7")]}
+    numbered = ((path, n, text) for path, lines in files.items() for n, text in enumerate(lines, 1))
+    landed = landing.land_all(landing.by_title(table(spark, LOG_LINE_SCHEMA, numbered)))
+    assert values(landing.pings_of(landed), "trip", "day_num", "veh_id", "lat") == [
+        (0, 22.0, None, 4.0),
+        (0, None, None, 4.0),
+        (7, None, None, None),
+    ]
+    assert values(landing.quarantine(landed), "line_no", "line") == [(4, "cut,short")]
+
+
 def test_cast_failures_tell_junk_from_missing(spark):
     lines = log(spark, *(line(veh_id=cell) for cell in ("1", " NaN ", "", "nan", "9" * 20, "ERR")))
     ids = landing.cast_failures(lines).where("column_name = 'veh_id'")
@@ -121,6 +137,13 @@ def test_text_files_are_numbered_across_their_splits(spark, tmp_path, text_files
     assert values(logs.files) == sorted((path, len(lines)) for path, lines in text_files.items())
 
 
+def test_text_files_are_read_once_and_the_session_is_left_alone(spark, tmp_path, text_files):
+    settings = spark.conf.getAll
+    logs = logs_from_text(spark, str(tmp_path))
+    (tmp_path / "a" / WEEK_1).write_text("written\nanew\n")
+    assert logs.lines.count() == sum(map(len, text_files.values())) and spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("count", [2, 9])
 def test_a_trial_load_takes_the_first_text_files(spark, tmp_path, text_files, count):
     assert values(logs_from_text(spark, f"{tmp_path}/*", count).files, "file_path") == sorted(text_files)[:count]

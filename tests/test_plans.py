@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import WEEK_1, configured, each, physical_plan
-from voltrail.operators import landing
+from voltrail.operators import landing, tallies
 from voltrail.operators.quality import column_checks
 from voltrail.operators.sessions import SILVER_COLUMNS
+from voltrail.plans.layers import build_bronze
 from voltrail.queries import energy, fleet, positions, quality, scooters, sessions
 from voltrail.schema import LOGGED
 from voltrail.sources.inputs import read_table
-from voltrail.sources.logs import logs_from_text
+from voltrail.sources.logs import logs_from_table, logs_from_text, weekly_only
 from voltrail.sources.rules import rules_for
+from voltrail.sources.warehouse import Warehouse
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8_000
@@ -70,6 +73,23 @@ def test_all_null_and_range_checks_share_one_scan_without_a_join(spark, data_dir
     assert len(ping_scans(physical_plan(checks))) == 1 and "Join" not in physical_plan(checks)
 
 
+def test_the_quality_layer_shuffles_the_pings_once(spark, data_dir):
+    plan = physical_plan(tallies.trip_counts(read_table(spark, data_dir, "pings")))
+    assert (len(ping_scans(plan)), plan.count("Exchange")) == (1, 1)
+
+
+def test_the_bronze_layer_reads_the_text_of_each_line_once(spark, data_dir):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(lines):
+        n_read.add(len(lines))
+        return lines
+
+    lines = weekly_only(read_table(spark, data_dir, "log_lines"))
+    build_bronze(Warehouse(spark), logs_from_table(lines.withColumn("line", F.arrow_udf(counted, "string")("line"))))
+    assert n_read.value == lines.count()
+
+
 def test_landing_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in physical_plan(landing.land(read_table(spark, data_dir, "log_lines")))
 
@@ -78,7 +98,7 @@ def test_the_code_that_lands_text_files_is_short_enough_to_be_compiled(spark, tm
     (tmp_path / WEEK_1).write_text("header\n")
     logs = logs_from_text(spark, str(tmp_path))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        landing.with_load_order(landing.land(logs.lines), logs.files).explain("codegen")
+        landing.with_load_order(landing.land_all(logs.lines), logs.files).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
 
 

@@ -11,6 +11,8 @@ from voltrail.queries import audits, energy, fleet, jobs, landing, positions, qu
 ON_EMPTY_TABLES = (
     jobs.warehouse_full_run,
     jobs.refresh_gold,
+    jobs.refresh_serving,
+    scooters.scooter_full_run,
     jobs.refresh_scorecard,
     jobs.upsert_resent_pings,
     landing.first_files_run,

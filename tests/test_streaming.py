@@ -78,11 +78,37 @@ def test_a_backlog_of_logs_lands_in_bounded_batches(spark, tmp_path):
         write_tables(data_dir, **delivery)
     with configured(spark, {MAX_BATCH_BYTES: 1}):
         landed = streams.stream_landing(spark, str(data_dir), str(out_dir))
-    assert len(list(out_dir.glob("bronze_pings/batch=*"))) == 3
+    assert len({folder.name for folder in out_dir.glob("bronze_pings/**/batch=*")}) == 3
     assert_matches_sql(landed, landing.BRONZE_LANDING_SQL, data_dir)
     assert_matches_sql(Warehouse(spark, str(out_dir)).read(QUARANTINE), landing.BRONZE_QUARANTINE_SQL, data_dir)
 
 
+@each(streams.stream_dedup, streams.stream_booking_pings)
+def test_a_batch_opens_only_the_stored_days_that_it_touches(spark, tmp_path, query):
+    day = 86_400
+    bookings = [(n, 1, 1, at(n * day), at(n * day + 60)) for n in range(3)]
+    write_tables(tmp_path, scooter_pings=[message(n, n * day) for n in range(3)], app_rides=bookings)
+    query(spark, str(tmp_path), str(tmp_path / "out"))
+    # The middle day's file is corrupted for the test, so that opening it would fail.
+    _, middle, _ = sorted(tmp_path.glob("out/**/event_day=*/*/*.parquet"))
+    content = middle.read_bytes()
+    middle.write_bytes(bytes(len(content)))
+    add_file(tmp_path, "scooter_pings", [message(7, 0), message(8, 5), message(9, 2 * day + 5)])
+    result = query(spark, str(tmp_path), str(tmp_path / "out"))
+    middle.write_bytes(content)
+    assert_matches_sql(result, STREAM_STATEMENTS[query], tmp_path)
+
+
+def test_a_batch_writes_only_the_state_of_its_own_scooters(spark, tmp_path):
+    def deliver(*messages):
+        add_file(tmp_path, "scooter_pings", messages)
+        assert streams.stream_latest_state(spark, str(tmp_path), str(tmp_path / "out")).count() == 50
+        return set(tmp_path.glob("out/live_*/**/*.parquet"))
+
+    first, second = deliver(*(message(n, 0, scooter_id=n) for n in range(50))), deliver(message(99, 5))
+    assert first < second and set(values(spark.read.parquet(*map(str, second - first)), "scooter_id")) == {1}
+
+
 def test_a_ping_in_time_joins_two_open_rides_and_one_too_late_is_set_aside(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
 

@@ -26,23 +26,59 @@ def ids(spark, *keys):
     return Lookup(table(spark, "id bigint", ((key,) for key in keys)), ["id"])
 
 
-def test_a_table_is_plain_parquet_that_a_write_replaces(spark, warehouse):
+def failing_notes(spark):
+    return spark.range(0, 5, 1, 5).selectExpr("id", "string(assert_true(id < 4)) AS note")
+
+
+def data_files(warehouse, name):
+    return set(Path(warehouse.path(name)).rglob("part-*"))
+
+
+def test_a_write_replaces_the_rows_and_the_patches(spark, warehouse):
     warehouse.patch("notes", notes(spark, (3, "x")), ids(spark, 3))
-    warehouse.write("notes", notes(spark, (9, "z")))
-    assert values(warehouse.read("notes")) == values(spark.read.parquet(warehouse.path("notes"))) == [(9, "z")]
+    for note in "xyz":
+        warehouse.write("notes", notes(spark, (9, note)))
+        assert values(warehouse.read("notes")) == [(9, note)]
 
 
-def test_a_table_whose_write_failed_is_not_read(spark, warehouse):
+def test_a_failed_write_leaves_the_earlier_rows_and_can_be_repeated(spark, warehouse):
     with pytest.raises(PySparkException):
-        warehouse.write("notes", spark.range(5).selectExpr("id", "string(assert_true(id < 4)) AS note"))
-    with pytest.raises(IncompleteTable):
-        warehouse.read("notes")
+        warehouse.write("notes", failing_notes(spark))
+    with stopping_at_marker(0), pytest.raises(Stopped):
+        warehouse.write("notes", notes(spark, (8, "unannounced")))
+    assert values(Warehouse(spark, warehouse.root).read("notes")) == FIRST
+    assert values(warehouse.write("notes", notes(spark, (9, "z")))) == [(9, "z")]
 
 
-@pytest.mark.parametrize("change", [Warehouse.replace, Warehouse.patch])
-def test_part_of_a_table_is_never_taken_for_all_of_it(spark, warehouse, change):
+def test_a_reader_is_not_disturbed_by_the_next_write(spark, warehouse):
+    opened = warehouse.read("notes")
+    warehouse.write("notes", opened.where("id = 2"))
+    assert (values(opened), values(warehouse.read("notes"))) == (FIRST, [(2, "c")])
+
+
+def test_a_published_folder_is_plain_parquet_that_only_a_whole_write_replaces(spark, warehouse):
+    def as_plain_parquet():
+        return [tuple(row) for row in spark.read.parquet(warehouse.path("serving/table=notes")).collect()]
+
+    warehouse.publish("serving/table=notes", notes(spark, *reversed(FIRST)), order=["note"])
+    with pytest.raises(PySparkException):
+        warehouse.publish("serving/table=notes", failing_notes(spark))
+    assert as_plain_parquet() == FIRST
+    warehouse.publish("serving/table=notes", notes(spark))
+    assert as_plain_parquet() == []
+
+
+def test_part_of_a_table_is_never_taken_for_all_of_it(spark, warehouse):
     with pytest.raises(IncompleteTable):
-        change(warehouse, "never_written", notes(spark, (1, "x")), ids(spark, 1))
+        warehouse.patch("never_written", notes(spark, (1, "x")), ids(spark, 1))
+
+
+def test_only_the_chosen_partitions_are_opened(spark, warehouse):
+    for batch in range(2):
+        warehouse.append("log", notes(spark, (1, "a"), (2, f"b{batch}")), batch, partition_by="id")
+    chosen = warehouse.read("log", partitions=lambda value: value == "2")
+    assert values(chosen) == [(2, "b0"), (2, "b1")] and all("/id=2/" in file for file in chosen.inputFiles())
+    assert warehouse.read("log", partitions=lambda value: False).collect() == []
 
 
 def test_a_batch_that_is_appended_again_replaces_itself(spark, warehouse):
@@ -55,26 +91,24 @@ def test_a_batch_that_is_appended_again_replaces_itself(spark, warehouse):
 
 
 @pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
-@pytest.mark.parametrize("change", [Warehouse.replace, Warehouse.patch])
-def test_changes_update_insert_and_delete_by_key(spark, warehouse, change, limits):
+def test_patches_update_insert_and_delete_by_key(spark, warehouse, limits):
     with configured(spark, limits):
-        change(warehouse, "notes", notes(spark, (1, "x"), (3, "y"), (4, "gone")), ids(spark, 1, 3, 4, None))
-        change(warehouse, "notes", notes(spark, (3, "z")), ids(spark, 3, 4))
+        warehouse.patch("notes", notes(spark, (1, "x"), (3, "y"), (4, "gone")), ids(spark, 1, 3, 4, None))
+        warehouse.patch("notes", notes(spark, (3, "z")), ids(spark, 3, 4))
         assert values(warehouse.read("notes")) == [(1, "x"), (2, "c"), (3, "z")]
 
 
 def test_a_patch_leaves_the_files_alone_until_compaction_is_due(spark, warehouse):
-    def as_plain_parquet():
-        return values(spark.read.parquet(warehouse.path("notes")))
-
+    first_files = data_files(warehouse, "notes")
     with configured(spark, {MAX_PATCHES: 1}):
         warehouse.patch("notes", notes(spark, (1, "x")), ids(spark, 1))
         warehouse.compact("notes", if_due=True)
-        assert as_plain_parquet() == FIRST
+        assert all("_patches" in file.parts for file in data_files(warehouse, "notes") ^ first_files)
         warehouse.patch("notes", notes(spark), ids(spark, 2))
+        before = data_files(warehouse, "")
         warehouse.compact("notes", if_due=True)
-    assert as_plain_parquet() == values(warehouse.read("notes")) == [(1, "x"), (None, "d")]
-    assert not list(Path(warehouse.path("staging")).rglob("*.parquet"))
+    assert values(warehouse.read("notes")) == [(1, "x"), (None, "d")]
+    assert {file.as_uri() for file in data_files(warehouse, "") - before} == set(warehouse.read("notes").inputFiles())
 
 
 def test_a_patch_that_stopped_is_not_seen(spark, warehouse):
@@ -83,21 +117,17 @@ def test_a_patch_that_stopped_is_not_seen(spark, warehouse):
     assert values(warehouse.read("notes")) == FIRST
 
 
-@pytest.mark.parametrize("markers_written", range(4))
-def test_a_rewrite_that_stopped_at_any_point_is_completed_by_the_next(spark, warehouse, markers_written):
-    with stopping_at_marker(markers_written), pytest.raises(Stopped):
-        warehouse.replace("notes", notes(spark, (1, "x")), ids(spark, 1))
-    assert values(warehouse.replace("notes", notes(spark, (1, "x")), ids(spark, 1))) == [(1, "x"), *FIRST[2:]]
-
-
-def test_a_patch_is_refused_while_a_rewrite_could_still_undo_it(spark, warehouse):
-    with stopping_at_marker(1), pytest.raises(Stopped):
-        warehouse.replace("notes", notes(spark, (1, "x")), ids(spark, 1))
-    with pytest.raises(IncompleteTable, match="compact"):
-        warehouse.patch("notes", notes(spark), ids(spark, 2))
+def test_a_compaction_that_stopped_loses_no_patch(spark, warehouse):
+    warehouse.patch("notes", notes(spark, (1, "x")), ids(spark, 1))
+    with stopping_at_marker(0), pytest.raises(Stopped):
+        warehouse.compact("notes")
+    warehouse.patch("notes", notes(spark), ids(spark, 2))
+    warehouse.compact("notes")
+    assert values(warehouse.read("notes")) == [(1, "x"), (None, "d")]
 
 
-def test_a_summary_becomes_one_sorted_csv_file(spark, warehouse):
-    warehouse.write_csv("csv/notes", warehouse.write("few", notes(spark, (2, 'a "b", c'), (1, " x"))), ["id"])
-    (file,) = Path(warehouse.path("csv/notes")).glob("*.csv")
-    assert file.read_text() == 'id,note\n1, x\n2,"a ""b"", c"\n'
+def test_a_summary_becomes_as_many_sorted_csv_files_as_asked(spark, warehouse):
+    few = warehouse.write("few", notes(spark, (2, 'a "b", c'), (1, " x")))
+    for contents in (['id,note\n1, x\n2,"a ""b"", c"\n'], ["id,note\n1, x\n", 'id,note\n2,"a ""b"", c"\n']):
+        warehouse.publish_csv("csv/table=notes", few, ["id"], n_files=len(contents))
+        assert [file.read_text() for file in sorted(data_files(warehouse, "csv"))] == contents

@@ -8,8 +8,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators.sessions import DEFAULT_GAP_MS
-from voltrail.plans import layers, refresh, tables
-from voltrail.plans.summary import summaries
+from voltrail.plans import layers, refresh, scooter_layers, tables
+from voltrail.plans.summary import show_summaries
 from voltrail.sources.logs import logs_from_text
 from voltrail.sources.rules import default_rules, read_rules
 from voltrail.sources.sheets import conform_sheets, read_sheet
@@ -35,10 +35,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     written: list[str] = []
     warehouse = Warehouse(spark, args.warehouse, after_write=written.append)
     vehicles = conform_sheets(*(read_sheet(spark, path) for path in args.sheets))
-    rules = read_rules(spark, args.rules) if args.rules else default_rules(spark)
-    inputs = layers.Inputs(vehicles, rules, partial(logs_from_text, spark, args.logs))
-    layers.run(warehouse, inputs, args.layer, first_files=args.first_files, gap_ms=args.gap_ms)
-    _show_summaries(warehouse, lambda table: table in written)
+    inputs = layers.Inputs(vehicles, _rules(spark, args), partial(logs_from_text, spark, args.logs))
+    options = {"first_files": args.first_files, "by_title": not args.by_position, "gap_ms": args.gap_ms}
+    layers.run(warehouse, inputs, args.layer, **options)
+    show_summaries(warehouse, lambda table: table in written)
+
+
+def _run_scooters(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = {tables.MESSAGES: spark.read.parquet(args.messages), tables.BOOKINGS: spark.read.parquet(args.bookings)}
+    scooter_layers.run(Warehouse(spark, args.warehouse, external=inputs), _rules(spark, args), args.layer)
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_rules(spark, args.rules) if args.rules else default_rules(spark)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,11 +71,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    _show_summaries(warehouse, warehouse.has)
+    show_summaries(warehouse, warehouse.has)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(spark, args.warehouse).create_views(tables.QUERYABLE)
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_views(tables.QUERYABLE)
+    if warehouse.has(tables.BRONZE):
+        layers.read_landed(warehouse).createOrReplaceTempView(tables.BRONZE)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -81,12 +93,6 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _show_summaries(warehouse: Warehouse, is_wanted: Callable[[str], bool]) -> None:
-    for title, rows in summaries(warehouse, is_wanted):
-        print(title)
-        rows.show(truncate=False)
-
-
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -115,9 +121,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
     run.add_argument("--layer", choices=("all", *layers.LAYERS), default="all")
     run.add_argument("--first-files", type=int, metavar="N", help="load only the first N weekly files, as a trial")
+    run.add_argument("--by-position", action="store_true", help="take cells in the usual order, whatever their titles")
     run.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS, help="a longer pause starts a new session")
 
-    late = add("refresh", _refresh, "carry a late delivery through quality, silver and gold", stored)
+    scooters = add("scooters", _run_scooters, "build all scooter layers, or one from the tables before it", stored)
+    scooters.add_argument("--messages", required=True, help="the scooter messages, as Parquet")
+    scooters.add_argument("--bookings", required=True, help="the app's bookings, as Parquet")
+    scooters.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
+    scooters.add_argument("--layer", choices=("all", *scooter_layers.LAYERS), default="all")
+
+    late = add("refresh", _refresh, "carry a late delivery through all layers after bronze", stored)
     late.add_argument("--delivery", required=True, help="the late pings, as Parquet")
     late.add_argument("--number", type=int, required=True, help="higher for each new delivery, the same for a retry")
 

@@ -15,6 +15,8 @@ from voltrail.schema import LOG_HEADER, LOGGED, PING_KEY, TRIP
 
 _PLACE = ("file_path", "line_no", f"{file_name('file_path')} AS source_file")
 _IS_WHOLE = cells.has_cells("line", len(LOGGED))
+_IS_LANDED = f"line_no > 1 AND {_IS_WHOLE}"
+_IS_CHANGED_HEADER = f"line != {text(','.join(LOG_HEADER))}"
 
 
 def land(lines: DataFrame, up_to: str = LOGGED[-1]) -> DataFrame:
@@ -26,6 +28,32 @@ def land(lines: DataFrame, up_to: str = LOGGED[-1]) -> DataFrame:
     return _parsed(lines, columns).selectExpr(*_PLACE, *(f"{_typed(name)} AS {name}" for name in columns))
 
 
+def land_all(lines: DataFrame) -> DataFrame:
+    """The rows of `land` and, from the same pass, all other lines. Only those others keep their text in `line`."""
+    parsed = lines.selectExpr("*", f"IF({_IS_LANDED}, {_parse(LOGGED)}, NULL) AS parsed")
+    typed = (f"{_typed(name)} AS {name}" for name in LOGGED)
+    return parsed.selectExpr(*_PLACE, *typed, "IF(parsed IS NULL, line, NULL) AS line")
+
+
+def pings_of(bronze: DataFrame) -> DataFrame:
+    """A bronze table without the headers and broken lines that `land_all` keeps in it."""
+    return bronze.where("line IS NULL").drop("line") if "line" in bronze.columns else bronze
+
+
+def by_title(lines: DataFrame) -> DataFrame:
+    """The lines with every cell moved to the usual place of its title, so that a moved column lands as itself.
+
+    Titles must match exactly. One that a header repeats counts at its first place, and one that it lacks gives
+    empty cells. Headers and broken lines stay as they are, and so do all files with the usual header.
+    """
+    places = f"transform(array({', '.join(map(text, LOG_HEADER))}), title -> array_position(split(line, ','), title))"
+    changed = lines.where(f"line_no = 1 AND {_IS_CHANGED_HEADER}").selectExpr("file_path", f"{places} AS places")
+    placed = Lookup.computed_once(changed, ["file_path"]).join(lines, "left", is_stored=True)
+    split = placed.selectExpr("*", f"IF(places IS NOT NULL AND {_IS_LANDED}, split(line, ','), NULL) AS cells")
+    moved = "array_join(transform(places, place -> get(cells, int(place) - 1)), ',', '')"
+    return split.selectExpr("file_path", "line_no", f"IF(cells IS NULL, line, {moved}) AS line")
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """The lines that `land` leaves out for lack of cells, unchanged, with their place and a reason."""
     return lines.where(f"line_no > 1 AND NOT {_IS_WHOLE}").selectExpr(
@@ -39,18 +67,18 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file, how many columns don't bear their usual title, and the first of them with the title `found`.
 
-    Cells are typed by their position, so a file with other columns would land without complaint, but wrong.
+    Such a file lands without complaint, but wrong, unless it goes through `by_title`. `header_changed` also
+    notes what is no other title: padding, and columns after the usual ones.
     """
     # Some editors put a byte order mark before the first title.
-    titled = lines.where("line_no = 1").selectExpr("file_path", r"split(btrim(line, '\uFEFF'), ',') AS titles")
+    titled = lines.where("line_no = 1").selectExpr("*", r"split(btrim(line, '\uFEFF'), ',') AS titles")
     columns = (
         f"struct({text(name)} AS name, {text(title)} AS usual, trim(get(titles, {index})) AS found)"
         for index, (name, title) in enumerate(zip(LOGGED, LOG_HEADER))
     )
     compared = titled.selectExpr("*", f"filter(array({', '.join(columns)}), c -> NOT c.found <=> c.usual) AS odd")
-    return compared.selectExpr(
-        "file_path", "size(odd) AS n_mistitled", "get(odd, 0).name AS column_name", "get(odd, 0).found AS found"
-    )
+    findings = {"n_mistitled": "size(odd)", "column_name": "get(odd, 0).name", "found": "get(odd, 0).found"}
+    return compared.select("file_path", *named({**findings, "header_changed": _IS_CHANGED_HEADER}))
 
 
 def with_load_order(landed: DataFrame, files: DataFrame) -> DataFrame:
@@ -97,9 +125,12 @@ def file_report(files: DataFrame, landed: DataFrame, rejected: DataFrame) -> Dat
 
 
 def _parsed(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return lines.where(_IS_LANDED).selectExpr("*", f"{_parse(columns)} AS parsed")
+
+
+def _parse(columns: Sequence[str]) -> str:
     # Ids stay text for now, because a double would lose the last digits of a long one.
-    types = {name: "string" if name in PING_KEY else "double" for name in columns}
-    return lines.where(f"line_no > 1 AND {_IS_WHOLE}").selectExpr("*", f"{cells.parse_cells('line', types)} AS parsed")
+    return cells.parse_cells("line", {name: "string" if name in PING_KEY else "double" for name in columns})
 
 
 def _typed(name: str) -> str:

@@ -25,15 +25,15 @@ _TILE_CELLS = 256
 _LOTS = 2**62
 
 
-def sample_positions(pings: DataFrame, size: int = 60_000, seed: int = 0) -> DataFrame:
-    """The valid positions among `size` pings drawn uniformly without replacement.
+def sample_positions(pings: DataFrame, size: int = 60_000, seed: int = 0, n_pings: int | None = None) -> DataFrame:
+    """The valid positions among `size` pings drawn uniformly without replacement. `n_pings` spares counting them.
 
     Every ping draws a lot from a hash of its `load_seq`, and the lowest lots win, so the sample is the same
     for any partitioning and after any retry. Lots too high to stand a chance are dropped in the scan; the
     margin of ten standard deviations makes it certain in practice that enough remain.
     """
     drawn = pings.select("load_seq", "lon", "lat")
-    n_pings = pings.count()
+    n_pings = pings.count() if n_pings is None else n_pings
     if n_pings > size:
         lot = f"pmod(xxhash64(load_seq, {seed}), {_LOTS})"
         share = min(1.0, (size + 10 * math.sqrt(size) + 50) / n_pings)

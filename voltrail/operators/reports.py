@@ -104,6 +104,6 @@ def soc_curve(
     return readings.selectExpr("load_seq", "session_key", "ts_ms", f"ts_ms / {MINUTE_MS} AS minutes", "hv_soc_pct")
 
 
-def weekly_volume(pings: DataFrame) -> DataFrame:
-    """Pings per weekly file, with the week that its name gives."""
-    return pings.groupBy("source_file").agg(*named({"week_start": week_start("source_file"), "n_pings": "count(*)"}))
+def weekly_volume(files: DataFrame, n_pings: str) -> DataFrame:
+    """The pings per weekly file, which a column of `files` has counted, with the week that the file's name gives."""
+    return files.select("source_file", *named({"week_start": week_start("source_file"), "n_pings": n_pings}))

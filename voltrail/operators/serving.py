@@ -1,12 +1,14 @@
-"""The flat fact table that dashboards read."""
+"""The flat fact tables that dashboards read."""
 
 from pyspark.sql import DataFrame
 
+from voltrail.operators.scooters import RIDE
 from voltrail.scaling.joins import Lookup
 from voltrail.schema import SESSION
 
 _ATTRIBUTES = ("engine_type", "vehicle_class", "weight")
 _ENERGY = ("discharge_wh", "regen_wh", "net_consumed_wh", "soc_drop_pct", "soc_pct_per_km", "wh_per_km")
+_RIDE_ENERGY = ("soc_drop_pct", "discharge_wh", "regen_wh", "net_consumed_wh", "wh_per_km")
 
 
 def flat_sessions(sessions: DataFrame, vehicles: DataFrame, energy: DataFrame) -> DataFrame:
@@ -18,3 +20,11 @@ def flat_sessions(sessions: DataFrame, vehicles: DataFrame, energy: DataFrame) -
     listed = Lookup(vehicles.where("veh_id IS NOT NULL"), ["veh_id"]).join(sessions, "left", is_stored=True)
     metered = listed.join(energy.select(*SESSION, *_ENERGY), list(SESSION), "left")
     return metered.select(*sessions.columns, *_ATTRIBUTES, *_ENERGY)
+
+
+def flat_rides(rides: DataFrame, pings: DataFrame, energy: DataFrame, owners: DataFrame) -> DataFrame:
+    """Every ride with the firmware and region of its first ping, and its energy and booking if it has them."""
+    firsts = pings.where("opens_ride").selectExpr("scooter_id", "event_time AS ride_start", "firmware", "region_name")
+    for more in (firsts, energy.select(*RIDE, *_RIDE_ENERGY), owners):
+        rides = rides.join(more, list(RIDE), "left")
+    return rides

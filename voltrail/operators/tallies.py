@@ -8,29 +8,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltrail.functions.rows import named, stacked
+from voltrail.functions.rows import as_rows, named, stacked, text
 from voltrail.operators import quality
-from voltrail.operators.dropouts import WATCHED_SIGNALS, count_runs, run_lengths
+from voltrail.operators.dropouts import WATCHED_SIGNALS, run_lengths
 from voltrail.operators.quality import CHECK, PER_FILE
-from voltrail.schema import PING_KEY
+from voltrail.scaling.series import Series
+from voltrail.scaling.windows import Windows, running_sum
+from voltrail.schema import PING_KEY, TRIP
 from voltrail.sources.rules import Rule
 
 # What the checks that depend on the order of a trip's pings need of each.
 SEQUENCE_COLUMNS = ("load_seq", *PER_FILE, *PING_KEY, *WATCHED_SIGNALS)
 
 _IS_DROPOUT = "check_category = 'dropout_run'"
+# The kinds of group below this one are the runs of the watched signals.
+_COPIES = len(WATCHED_SIGNALS)
 
 
-def tally(pings: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """All checks: the nulls of `columns`, the `rules`, repeated keys, late arrivals and dropouts."""
-    return stacked(_column_tally(pings, columns, rules), _sequence_tally(pings))
+def trip_counts(pings: DataFrame) -> DataFrame:
+    """Per trip, file and `kind`, the groups that its pings form: the copies of a key, or a signal's dropout runs.
+
+    One shuffle of the pings, by trip, serves all checks that depend on their order. A row has `n_groups`, the
+    `n_pings` in them, the `largest` group, and the `n_late` among those pings.
+    """
+    runs = ((str(n), f"readings_{signal}", f"NOT has_{signal}") for n, signal in enumerate(WATCHED_SIGNALS))
+    memberships = as_rows("kind int, label bigint, is_member boolean", [*runs, (str(_COPIES), "ts_ms", "true")])
+    keys = (*PER_FILE, *TRIP, "kind")
+
+    def count_groups(rows: DataFrame, windows: Windows) -> DataFrame:
+        so_far = {f"readings_{signal}": running_sum(f"int(has_{signal})") for signal in WATCHED_SIGNALS}
+        members = windows.within(*PER_FILE).add(rows, so_far).select("*", memberships).where("is_member")
+        groups = members.groupBy(*keys, "label").agg(*named({"n": "count(*)", "late": "count_if(ts_ms < time_before)"}))
+        figures = {"n_groups": "count(*)", "n_pings": "sum(n)", "largest": "max(n)", "n_late": "sum(late)"}
+        return groups.groupBy(*keys).agg(*named(figures))
+
+    presence = named({f"has_{signal}": f"{signal} IS NOT NULL" for signal in WATCHED_SIGNALS})
+    flags = pings.select("load_seq", *PER_FILE, *PING_KEY, *presence)
+    return Series(TRIP, ("load_seq",)).apply(flags, count_groups, previous={"time_before": "ts_ms"})
+
+
+def tally(pings: DataFrame, per_trip: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """All checks: the nulls of `columns` and the `rules`, and from the pings' `trip_counts` the rest."""
+    return stacked(_column_tally(pings, columns, rules), _sequence_tally(per_trip))
 
 
 def difference(delivery: DataFrame, earlier: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """What a delivery adds to a tally, given the `SEQUENCE_COLUMNS` of the `earlier` pings of its trips."""
-    gained = _sequence_tally(earlier.unionByName(delivery.select(*SEQUENCE_COLUMNS)))
+    gained = _sequence_tally(trip_counts(earlier.unionByName(delivery.select(*SEQUENCE_COLUMNS))))
     negated = named({"n_total": "-n_total", "n_flagged": "-n_flagged"})
-    replaced = _sequence_tally(earlier).select(*PER_FILE, *CHECK, *negated)
+    replaced = _sequence_tally(trip_counts(earlier)).select(*PER_FILE, *CHECK, *negated)
     return add_up(_column_tally(delivery, columns, rules), gained, replaced)
 
 
@@ -65,8 +91,16 @@ def _column_tally(pings: DataFrame, columns: Sequence[str], rules: Sequence[Rule
     return quality.column_checks(pings, columns, rules).drop("flagged_pct")
 
 
-def _sequence_tally(pings: DataFrame) -> DataFrame:
-    keys = quality.key_checks(quality.structural_checks(pings)).drop("flagged_pct")
-    names = {"signal": "check_name", "n_runs": "n_total", "n_missing": "n_flagged"}
-    runs = count_runs(pings).withColumnsRenamed(names).selectExpr("*", "'dropout_run' AS check_category")
-    return stacked(keys, runs)
+def _sequence_tally(per_trip: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("n_groups", "n_pings", "n_late")} | {"largest": "max(largest)"}
+    signal = f"get(array({', '.join(map(text, WATCHED_SIGNALS))}), kind)"
+    checks = as_rows(
+        "check_category string, check_name string, n_total bigint, n_flagged bigint, max_null_run bigint",
+        [
+            ("'duplicate_key'", "'natural_key_dup'", "n_pings", "n_pings - n_groups", "NULL"),
+            ("'out_of_order'", "'late_timestamp'", "n_pings", "n_late", "NULL"),
+            ("'dropout_run'", signal, "n_groups", "n_pings", "largest"),
+        ],
+    )
+    per_file = per_trip.groupBy(*PER_FILE, "kind").agg(*named(sums)).select(*PER_FILE, "kind", checks)
+    return per_file.where(f"({_IS_DROPOUT}) = (kind < {_COPIES})").drop("kind")

@@ -10,12 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from voltrail.functions.numbers import total
 from voltrail.operators import energy, landing, quality, reports, sessions, tallies
 from voltrail.operators.fleet import plugin_vehicles
 from voltrail.operators.positions import sample_positions
 from voltrail.operators.serving import flat_sessions
 from voltrail.plans import tables
 from voltrail.plans.concurrency import together
+from voltrail.schema import TRIP
 from voltrail.sources.logs import Logs, list_files
 from voltrail.sources.rules import rules_for
 from voltrail.sources.scratch import scratch_scope
@@ -23,6 +25,9 @@ from voltrail.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "quality", "silver", "gold", "reports", "export")
 
+# The chart datasets that are drawn in their stored order.
+_REPORT_ORDERS = {"null_rate_matrix": ["source_file"], "weekly_volume": ["week_start", "source_file"]}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -39,6 +44,7 @@ def run(
     layer: str = "all",
     *,
     first_files: int | None = None,
+    by_title: bool = False,
     gap_ms: int = sessions.DEFAULT_GAP_MS,
 ) -> None:
     """Reload the vehicle table, then build the named layer, or all of them.
@@ -50,7 +56,7 @@ def run(
     if layer in ("all", "bronze") and inputs.open_logs is None:
         raise ValueError("the bronze layer needs log files")
     builders = {
-        "bronze": lambda: build_bronze(warehouse, inputs.open_logs(first_files)),
+        "bronze": lambda: build_bronze(warehouse, inputs.open_logs(first_files), by_title),
         "quality": lambda: build_quality(warehouse, inputs.rules),
         "silver": lambda: build_silver(warehouse, gap_ms),
         "gold": lambda: build_gold(warehouse),
@@ -63,27 +69,40 @@ def run(
             with scratch_scope(warehouse.spark):
                 builders[name]()
 
-    warehouse.write(tables.VEHICLES, inputs.vehicles)
+    load_vehicles = partial(warehouse.write, tables.VEHICLES, inputs.vehicles)
     if layer != "all":
+        load_vehicles()
         build(layer)
         return
-    build("bronze")
+    together(warehouse.spark, load_vehicles, partial(build, "bronze"))
     together(warehouse.spark, partial(build, "quality"), partial(build, "silver", "gold"))
     together(warehouse.spark, partial(build, "reports"), partial(build, "export"))
 
 
-def build_bronze(warehouse: Warehouse, logs: Logs) -> None:
-    """Write the typed pings, in their load order, and the quarantine."""
+def build_bronze(warehouse: Warehouse, logs: Logs, by_title: bool = False) -> None:
+    """Write the typed pings with their load order, the quarantine, and the check of each file's header.
+
+    The lines are parsed once. Cells are taken by position, or `by_title`. The pings are stored by file name and
+    within that by trip, so that a refresh can skip the other weeks and vehicles.
+    """
+    landed = landing.land_all(landing.by_title(logs.lines) if by_title else logs.lines)
+    clustered = landing.with_load_order(landed, logs.files).sortWithinPartitions("source_file", *TRIP)
+    others = warehouse.write(tables.BRONZE, clustered, partition_by="source_file").where("line IS NOT NULL")
     together(
         warehouse.spark,
-        lambda: warehouse.write(tables.BRONZE, landing.with_load_order(landing.land(logs.lines), logs.files)),
-        lambda: warehouse.write(tables.QUARANTINE, landing.quarantine(logs.lines)),
+        lambda: warehouse.write(tables.QUARANTINE, landing.quarantine(others)),
+        lambda: warehouse.write(tables.HEADERS, landing.check_headers(others)),
     )
 
 
+def read_landed(warehouse: Warehouse) -> DataFrame:
+    """The pings of the logs."""
+    return landing.pings_of(warehouse.read(tables.BRONZE))
+
+
 def read_bronze(warehouse: Warehouse) -> DataFrame:
     """All landed pings and late deliveries, with their load order in `load_seq`."""
-    pings = warehouse.read(tables.BRONZE)
+    pings = read_landed(warehouse)
     if "load_seq" not in pings.columns:
         # A stream lands files in any order, so their load order is only settled when they are read.
         pings = landing.with_load_order(pings, list_files(pings))
@@ -101,7 +120,8 @@ def build_quality(warehouse: Warehouse, rules: DataFrame) -> None:
     if warehouse.has(tables.DELIVERIES):
         (counted_through,) = warehouse.read(tables.DELIVERIES).selectExpr("coalesce(max(load_seq), 0)").first()
     options = {"columns": columns, "rules": list(map(asdict, applied)), "counted_through": counted_through}
-    publish_quality(warehouse, warehouse.write(tables.TALLY, tallies.tally(pings, columns, applied), **options))
+    counts = tallies.tally(pings, warehouse.write(tables.TRIP_COUNTS, tallies.trip_counts(pings)), columns, applied)
+    publish_quality(warehouse, warehouse.write(tables.TALLY, counts, **options))
 
 
 def publish_quality(warehouse: Warehouse, counts: DataFrame) -> None:
@@ -113,7 +133,7 @@ def publish_quality(warehouse: Warehouse, counts: DataFrame) -> None:
         lambda: warehouse.write(tables.DROPOUTS, tallies.as_dropout_runs(counts)),
         lambda: warehouse.write(tables.SCORECARD, card),
         lambda: warehouse.write(tables.SCORE, quality.overall_score(card)),
-        lambda: warehouse.write_csv(tables.as_csv(tables.SCORECARD), card, [*quality.PER_FILE, *quality.CHECK]),
+        lambda: warehouse.publish_csv(tables.as_csv(tables.SCORECARD), card, [*quality.PER_FILE, *quality.CHECK]),
     )
 
 
@@ -144,7 +164,7 @@ def build_gold(warehouse: Warehouse) -> None:
 
 def write_efficiency(warehouse: Warehouse, session_energy: DataFrame) -> DataFrame:
     bands = warehouse.write(tables.EFFICIENCY, energy.efficiency_by_temp(session_energy))
-    warehouse.write_csv(tables.as_csv(tables.EFFICIENCY), bands, ["temp_band"])
+    warehouse.publish_csv(tables.as_csv(tables.EFFICIENCY), bands, ["temp_band"])
     return bands
 
 
@@ -152,10 +172,11 @@ def write_hvac(warehouse: Warehouse, plugin_sessions: DataFrame) -> DataFrame:
     return warehouse.write(tables.HVAC, energy.hvac_by_temp(plugin_sessions))
 
 
-def build_reports(warehouse: Warehouse) -> list[str]:
-    """Write the dataset behind every chart and return their names."""
+def build_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the dataset behind every chart, and return them by name."""
     read = warehouse.read
     pings, card, drives = read_bronze(warehouse), read(tables.SCORECARD), read(tables.ENERGY)
+    files = read(tables.STRUCTURAL)
     datasets = {
         "top_null_columns": lambda: reports.top_null_columns(card),
         "violation_rates": lambda: reports.violation_rates(card),
@@ -166,26 +187,25 @@ def build_reports(warehouse: Warehouse) -> list[str]:
         "null_rate_matrix": lambda: reports.null_rate_matrix(card, quality.logged_columns(pings)),
         "energy_vs_distance": lambda: reports.energy_vs_distance(drives),
         "soc_curve": lambda: reports.soc_curve(read(tables.SILVER), drives),
-        "weekly_volume": lambda: reports.weekly_volume(pings),
-        "gps_sample": lambda: sample_positions(pings),
+        "weekly_volume": lambda: reports.weekly_volume(files, "n_rows"),
+        "gps_sample": lambda: sample_positions(pings, n_pings=files.selectExpr(total("n_rows")).first()[0]),
     }
-    _write_all(warehouse, {tables.report(name): rows for name, rows in datasets.items()})
-    return list(datasets)
+    return _publish_all(warehouse, tables.report, datasets)
 
 
-def build_export(warehouse: Warehouse) -> None:
-    """Write the flat session table and its four companion tables for dashboards."""
+def build_export(warehouse: Warehouse) -> DataFrame:
+    """Publish the flat session table and its four companion tables for dashboards, and return the former."""
     read = warehouse.read
     companions = (tables.VEHICLES, tables.SCORECARD, tables.EFFICIENCY, tables.HVAC)
-    exports = {tables.served(table): partial(read, table) for table in companions}
-    exports[tables.FLAT_SESSIONS] = lambda: flat_sessions(
-        read(tables.SESSIONS), read(tables.VEHICLES), read(tables.ENERGY)
-    )
-    _write_all(warehouse, exports)
+    exports = {table: partial(read, table) for table in companions}
+    exports["sessions"] = lambda: flat_sessions(read(tables.SESSIONS), read(tables.VEHICLES), read(tables.ENERGY))
+    return _publish_all(warehouse, tables.served, exports)["sessions"]
 
 
-def _write_all(warehouse: Warehouse, contents: dict[str, Callable[[], DataFrame]]) -> None:
-    def write(table: str) -> None:
-        warehouse.write(table, contents[table]())
+def _publish_all(
+    warehouse: Warehouse, folder_of: Callable[[str], str], contents: dict[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(folder_of(name), contents[name](), _REPORT_ORDERS.get(name, ()))
 
-    together(warehouse.spark, *(partial(write, table) for table in contents))
+    return dict(zip(contents, together(warehouse.spark, *(partial(publish, name) for name in contents))))

@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.functions.rows import stacked
 from voltrail.operators import energy, sessions, tallies
 from voltrail.operators.fleet import plugin_vehicles
 from voltrail.plans import layers, tables
 from voltrail.plans.concurrency import together
 from voltrail.scaling.joins import Lookup
+from voltrail.scaling.pruning import covering_ranges
 from voltrail.schema import TRIP
 from voltrail.sources.rules import Rule
 from voltrail.sources.scratch import materialize, scratch_scope
@@ -22,7 +24,6 @@ from voltrail.sources.warehouse import Warehouse
 
 # Deliveries are numbered from here at least, which keeps them last even if bronze is landed again.
 _FIRST_LATE_SEQ = 2**62
-_MAX_LISTED_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class RebuiltTrips:
 
 
 def apply_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> None:
-    """Add a delivery to bronze and bring the quality, silver and gold layers up to date."""
+    """Add a delivery to bronze and bring all later layers up to date, the reports and the export included."""
     with scratch_scope(warehouse.spark):
         delivery = add_delivery(warehouse, pings, number)
         together(
@@ -42,6 +43,7 @@ def apply_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> None:
             lambda: refresh_quality(warehouse, delivery),
             lambda: refresh_gold(warehouse, refresh_silver(warehouse, delivery)),
         )
+        together(warehouse.spark, lambda: layers.build_reports(warehouse), lambda: layers.build_export(warehouse))
 
 
 def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFrame:
@@ -51,7 +53,7 @@ def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFra
     """
     if not pings.where("load_seq IS NULL OR source_file IS NULL").isEmpty():
         raise ValueError("every ping of a delivery needs a load_seq and a source_file")
-    bronze = loaded = warehouse.read(tables.BRONZE)
+    bronze = loaded = layers.read_landed(warehouse)
     if warehouse.has(tables.DELIVERIES):
         numbers = warehouse.batches(tables.DELIVERIES)
         if number not in numbers and any(number < other for other in numbers):
@@ -64,7 +66,8 @@ def add_delivery(warehouse: Warehouse, pings: DataFrame, number: int) -> DataFra
     start = _FIRST_LATE_SEQ if last is None else last + 1
     moved_up = pings.withColumn("load_seq", F.col("load_seq") - (first or 0) + start)
     # The union gives the delivery every column of bronze, in bronze's types.
-    return warehouse.append(tables.DELIVERIES, bronze.limit(0).unionByName(moved_up, allowMissingColumns=True), number)
+    warehouse.append(tables.DELIVERIES, bronze.limit(0).unionByName(moved_up, allowMissingColumns=True), number)
+    return warehouse.read(tables.DELIVERIES, before_batch=number + 1).where(f"load_seq >= {start}")
 
 
 def refresh_quality(warehouse: Warehouse, delivery: DataFrame) -> None:
@@ -74,8 +77,9 @@ def refresh_quality(warehouse: Warehouse, delivery: DataFrame) -> None:
     if first is None:
         return
     # Repeats, late arrivals and runs depend on the earlier pings of the same trip, in whichever file.
-    loaded = layers.read_bronze(warehouse).where(f"load_seq < {first}").select(*tallies.SEQUENCE_COLUMNS)
-    earlier = materialize(Lookup.of_keys(delivery, TRIP).matching(loaded))
+    whereabouts = warehouse.read(tables.TRIP_COUNTS), warehouse.read(tables.DELIVERIES)
+    loaded = pings_of_trips(warehouse, Lookup.of_keys(delivery, TRIP), *whereabouts)
+    earlier = materialize(loaded.where(f"load_seq < {first}").select(*tallies.SEQUENCE_COLUMNS))
     added = tallies.difference(delivery, earlier, options["columns"], [Rule(**rule) for rule in options["rules"]])
     warehouse.append(tables.LATE_TALLIES, added.withColumn("last_load_seq", F.lit(last)), batch=first)
 
@@ -90,8 +94,7 @@ def refresh_silver(warehouse: Warehouse, delivery: DataFrame) -> RebuiltTrips:
         warehouse.compact(table, if_due=True)
     trips = Lookup.of_keys(delivery, TRIP)
     # The session table tells in which files the kept pings of those trips lie.
-    files = trips.matching(warehouse.read(tables.SESSIONS)).select("source_file").union(delivery.select("source_file"))
-    pings = trips.matching(_in_files_of(files, layers.read_bronze(warehouse)))
+    pings = pings_of_trips(warehouse, trips, warehouse.read(tables.SESSIONS), delivery)
 
     gap_ms = warehouse.options(tables.SILVER)["gap_ms"]
     silver = warehouse.patch(tables.SILVER, sessions.silver_pings(pings, gap_ms), trips)
@@ -117,10 +120,12 @@ def refresh_gold(warehouse: Warehouse, trips: RebuiltTrips) -> None:
     together(warehouse.spark, refresh_energy, refresh_hvac)
 
 
-def _in_files_of(rows: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The bronze rows of the files that `rows` name. Given a list of them, Parquet skips the other files unread."""
-    files = rows.select("source_file").distinct()
-    names = [name for (name,) in files.orderBy("source_file").take(_MAX_LISTED_FILES + 1)]
-    if len(names) > _MAX_LISTED_FILES:
-        return Lookup(files, ["source_file"]).matching(bronze)
-    return bronze.where(F.col("source_file").isin(names))
+def pings_of_trips(warehouse: Warehouse, trips: Lookup, *whereabouts: DataFrame) -> DataFrame:
+    """The bronze pings of some trips, from the files in which the tables `whereabouts` have seen them.
+
+    Only those files' partitions are read, and in them only the row groups that can hold the trips' vehicles.
+    """
+    seen = trips.matching(stacked(*(rows.select(*TRIP, "source_file") for rows in whereabouts)))
+    names = [name for (name,) in seen.select("source_file").distinct().collect()]
+    in_files = layers.read_bronze(warehouse).where(F.col("source_file").isin(names))
+    return trips.matching(in_files.where(covering_ranges(trips.rows, "veh_id")))

@@ -1,12 +1,12 @@
 """The few figures that tell at a glance how a run went."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.operators.fleet import fleet_mix
-from voltrail.operators.landing import landing_report
+from voltrail.operators.landing import landing_report, pings_of
 from voltrail.operators.quality import worst_checks
 from voltrail.operators.sessions import rebuild_report
 from voltrail.plans import tables
@@ -15,7 +15,8 @@ from voltrail.sources.warehouse import Warehouse
 # Each summary's title, the stored tables that it reads, and how it follows from them.
 _SUMMARIES: tuple[tuple[str, tuple[str, ...], Callable[..., DataFrame]], ...] = (
     ("Listed vehicles", (tables.VEHICLES,), lambda vehicles: fleet_mix(vehicles).orderBy(F.desc("n_vehicles"))),
-    ("Landing", (tables.BRONZE, tables.QUARANTINE), landing_report),
+    ("Landing", (tables.BRONZE, tables.QUARANTINE), lambda bronze, broken: landing_report(pings_of(bronze), broken)),
+    ("Changed headers", (tables.HEADERS,), lambda headers: headers.where("header_changed").orderBy("file_path")),
     ("Quality score", (tables.SCORE,), lambda score: score),
     ("Worst checks", (tables.SCORECARD,), worst_checks),
     ("Sessions", (tables.TRIPS,), rebuild_report),
@@ -23,8 +24,9 @@ _SUMMARIES: tuple[tuple[str, tuple[str, ...], Callable[..., DataFrame]], ...] =
 )
 
 
-def summaries(warehouse: Warehouse, is_wanted: Callable[[str], bool]) -> Iterator[tuple[str, DataFrame]]:
-    """The title and rows of every summary of stored tables that `is_wanted` accepts."""
+def show_summaries(warehouse: Warehouse, is_wanted: Callable[[str], bool]) -> None:
+    """Print every summary of stored tables that `is_wanted` accepts."""
     for title, sources, summarise in _SUMMARIES:
         if all(map(is_wanted, sources)):
-            yield title, summarise(*map(warehouse.read, sources))
+            print(title)
+            summarise(*map(warehouse.read, sources)).show(truncate=False)

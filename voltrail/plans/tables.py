@@ -4,9 +4,11 @@ VEHICLES = "vehicle_dimension"
 
 BRONZE = "bronze_pings"
 QUARANTINE = "bronze_quarantine"
+HEADERS = "bronze_headers"
 DELIVERIES = "bronze_deliveries"
 CORRECTED = "corrected_pings"
 
+TRIP_COUNTS = "quality_trip_counts"
 TALLY = "quality_tally"
 LATE_TALLIES = "quality_late_tallies"
 STRUCTURAL = "structural_checks"
@@ -23,32 +25,41 @@ ENERGY = "gold_session_energy"
 EFFICIENCY = "efficiency_by_temp"
 HVAC = "hvac_by_temp"
 
+MESSAGES = "scooter_pings"
+BOOKINGS = "app_rides"
 SCOOTER_HEALTH = "scooter_health"
+SCOOTER_DROPOUTS = "scooter_dropout_runs"
+RIDE_PINGS = "scooter_ride_pings"
 RIDES = "scooter_rides"
-RIDE_ENERGY = "scooter_ride_energy"
 BOOKING_CHECKS = "ride_validation"
+RIDE_ENERGY = "scooter_ride_energy"
+RIDE_EFFICIENCY = "scooter_efficiency_by_temp"
+PACK_DEGRADATION = "scooter_battery_degradation"
+RIDE_OWNERS = "scooter_ride_owners"
+RIDERS = "inefficient_riders"
 
 # The tables that grow with the fleet, which a late delivery patches rather than rewrites.
 PATCHED = (SILVER, SESSIONS, TRIPS, PLUGIN_SESSIONS, ENERGY, CORRECTED)
 
-# The tables that `voltrail sql` offers as views.
-QUERYABLE = (VEHICLES, BRONZE, QUARANTINE, DELIVERIES, STRUCTURAL, DROPOUTS, SCORECARD, SCORE, EFFICIENCY, HVAC)
+# The tables that `voltrail sql` offers as views, besides the landed pings.
+QUERYABLE = (VEHICLES, HEADERS, QUARANTINE, DELIVERIES, STRUCTURAL, DROPOUTS, SCORECARD, SCORE, EFFICIENCY, HVAC)
 QUERYABLE += PATCHED
 
 
 def report(name: str) -> str:
     """The dataset behind a chart."""
-    return f"reports/{name}"
+    return f"reports/table={name}"
 
 
 def served(name: str) -> str:
     """A table that is exported for dashboards."""
-    return f"serving/{name}"
+    return f"serving/table={name}"
 
 
 def as_csv(name: str) -> str:
     """The CSV copy of a table."""
-    return f"csv/{name}"
+    return f"csv/table={name}"
 
 
 FLAT_SESSIONS = served("sessions")
+FLAT_RIDES = served("rides")

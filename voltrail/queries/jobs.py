@@ -52,21 +52,18 @@ def layer_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         layers.run(Warehouse(spark, warehouse.root, external=bronze, after_write=stop_after_pings), inputs, "silver")
     for layer in ("silver", "gold"):
         layers.run(warehouse, inputs, layer)
-    return _row_counts(warehouse, "table_name", {table: table for table in _LAYER_TABLES})
+    return _row_counts(spark, "table_name", {table: warehouse.read(table) for table in _LAYER_TABLES})
 
 
 def sessions_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the flat session table with its four companion tables for dashboards, and return it."""
-    warehouse = _built_to_gold(spark, data_dir, out_dir)
-    layers.build_export(warehouse)
-    return warehouse.read(tables.FLAT_SESSIONS)
+    return layers.build_export(_built_to_gold(spark, data_dir, out_dir))
 
 
 def report_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dataset behind every chart, and count the rows of all but the random sample."""
-    warehouse = _built_to_gold(spark, data_dir, out_dir)
-    written = layers.build_reports(warehouse)
-    return _row_counts(warehouse, "dataset", {name: tables.report(name) for name in written if name != "gps_sample"})
+    written = layers.build_reports(_built_to_gold(spark, data_dir, out_dir))
+    return _row_counts(spark, "dataset", {name: rows for name, rows in written.items() if name != "gps_sample"})
 
 
 def upsert_resent_pings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,6 +105,14 @@ def refresh_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return warehouse.read(tables.EFFICIENCY).join(before, "temp_band", "left").fillna({"n_sessions_before": 0})
 
 
+def refresh_serving(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build every layer, carry a late delivery through to the export, and read that as a dashboard would."""
+    warehouse = _built_to_gold(spark, data_dir, out_dir)
+    together(spark, partial(layers.build_reports, warehouse), partial(layers.build_export, warehouse))
+    refresh.apply_delivery(warehouse, read_as_stored(spark, data_dir, "resent_pings"), number=1)
+    return spark.read.parquet(warehouse.path(tables.FLAT_SESSIONS))
+
+
 def _built_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     warehouse = warehouse_on_pings(spark, data_dir, out_dir)
     together(
@@ -131,10 +136,10 @@ def _deliver(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return refresh.add_delivery(warehouse, read_as_stored(warehouse.spark, data_dir, "resent_pings"), number=1)
 
 
-def _row_counts(warehouse: Warehouse, label: str, stored: Mapping[str, str]) -> DataFrame:
+def _row_counts(spark: SparkSession, label: str, stored: Mapping[str, DataFrame]) -> DataFrame:
     # Each name starts with a row that counts for nothing, so that an empty table is listed too.
-    names = warehouse.spark.sql(f"SELECT explode(array({', '.join(map(text, stored))})) AS {label}, 0L AS n_rows")
-    rows = (warehouse.read(table).selectExpr(text(name), "1L") for name, table in stored.items())
+    names = spark.sql(f"SELECT explode(array({', '.join(map(text, stored))})) AS {label}, 0L AS n_rows")
+    rows = (table.selectExpr(text(name), "1L") for name, table in stored.items())
     return reduce(DataFrame.union, rows, names).groupBy(label).agg(*named({"n_rows": "sum(n_rows)"}))
 
 
@@ -212,6 +217,8 @@ QUALIFY row_number() OVER (copies ORDER BY is_resent DESC, if(is_resent, -load_s
 
 REFRESH_SCORECARD_SQL = _after_delivery_sql(quality.QUALITY_SCORECARD_SQL)
 
+REFRESH_SERVING_SQL = _after_delivery_sql(SESSIONS_EXPORT_SQL)
+
 REFRESH_SESSIONS_SQL = f"""
 SELECT *, EXISTS (
     SELECT * FROM resent_pings r WHERE r.veh_id IS NOT DISTINCT FROM s.veh_id AND r.trip IS NOT DISTINCT FROM s.trip

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators import landing
 from voltrail.plans import tables
-from voltrail.plans.layers import build_bronze
+from voltrail.plans.layers import build_bronze, read_landed
 from voltrail.schema import LOG_HEADER, LOGGED, PING_KEY
 from voltrail.sources.inputs import read_table
 from voltrail.sources.logs import logs_from_table, weekly_only
@@ -15,7 +15,7 @@ def bronze_landing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Land the weekly logs as the typed bronze table, and their broken lines in the quarantine."""
     warehouse = Warehouse(spark, out_dir)
     build_bronze(warehouse, logs_from_table(read_table(spark, data_dir, "log_lines")))
-    return warehouse.read(tables.BRONZE).drop("load_seq")
+    return read_landed(warehouse).drop("load_seq")
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, whether its header names the columns that the landing takes its cells for."""
-    return landing.check_headers(_weekly_lines(spark, data_dir))
+    return landing.check_headers(_weekly_lines(spark, data_dir)).drop("header_changed")
 
 
 def first_files_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_files: int = 3) -> DataFrame:
@@ -44,7 +44,7 @@ def first_files_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     warehouse = Warehouse(spark, out_dir)
     logs = logs_from_table(read_table(spark, data_dir, "log_lines"), n_files)
     build_bronze(warehouse, logs)
-    return landing.file_report(logs.files, warehouse.read(tables.BRONZE), warehouse.read(tables.QUARANTINE))
+    return landing.file_report(logs.files, read_landed(warehouse), warehouse.read(tables.QUARANTINE))
 
 
 def _weekly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,12 @@ def _cell_sql(name: str) -> str:
 
 
 def _value_sql(name: str) -> str:
-    cell = _cell_sql(name)
+    return typed_cell_sql(name, f"cells[{LOGGED.index(name) + 1}]")
+
+
+def typed_cell_sql(name: str, text: str) -> str:
+    """The value that the column `name` takes from a cell's `text`."""
+    cell = f"trim({text}, ' ')"
     is_number = rf"regexp_full_match({cell}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
     kind = "BIGINT" if name in PING_KEY else "DOUBLE"
     return f"if({is_number} AND isfinite(try_cast({cell} AS DOUBLE)), try_cast({cell} AS {kind}), NULL)"

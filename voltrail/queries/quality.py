@@ -7,7 +7,7 @@ from voltrail.operators.cleaning import guard_ranges
 from voltrail.plans import tables
 from voltrail.plans.layers import build_quality
 from voltrail.queries.sessions import warehouse_on_pings
-from voltrail.queries.sql import decimal_round, readings
+from voltrail.queries.sql import decimal_round, exact_percent, readings
 from voltrail.schema import LOGGED, SIGNALS
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
@@ -74,8 +74,8 @@ def null_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's metrics, with an alert where one got much worse than in the weeks before."""
-    rules = rules_for(read_table(spark, data_dir, "range_rules"), LOGGED)
-    counts = materialize(tallies.tally(read_table(spark, data_dir, "pings"), LOGGED, rules))
+    pings, rules = read_table(spark, data_dir, "pings"), rules_for(read_table(spark, data_dir, "range_rules"), LOGGED)
+    counts = materialize(tallies.tally(pings, tallies.trip_counts(pings), LOGGED, rules))
     return quality.scorecard_drift(tallies.as_scorecard(counts))
 
 
@@ -93,7 +93,7 @@ def rule_guarded_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings in each weekly file, dated from its name."""
-    return reports.weekly_volume(read_table(spark, data_dir, "pings"))
+    return reports.weekly_volume(read_table(spark, data_dir, "pings").groupBy("source_file").count(), "count")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +124,14 @@ _RULES = f"(SELECT * FROM range_rules WHERE column_name IN {LOGGED})"
 
 NULL_RATES_SQL = f"""
 SELECT source_file, name AS check_name, count(*) AS n_total, count(*) FILTER (reading IS NULL) AS n_flagged,
-       round(1e2 * n_flagged / n_total, 2) AS flagged_pct
+       {exact_percent("n_flagged", "n_total", 2)} AS flagged_pct
 FROM {readings("pings", "source_file")} GROUP BY source_file, name
 """
 
 RANGE_VIOLATIONS_SQL = f"""
 SELECT source_file, name AS check_name, count(reading) AS n_total,
        count(*) FILTER (reading NOT BETWEEN min_value AND max_value) AS n_flagged,
-       round(1e2 * n_flagged / nullif(n_total, 0), 4) AS flagged_pct
+       {exact_percent("n_flagged", "n_total", 4)} AS flagged_pct
 FROM {readings("pings", "source_file")} JOIN range_rules ON name = column_name GROUP BY source_file, name
 """
 
@@ -164,7 +164,7 @@ FROM ({_RUNS}) GROUP BY ALL
 DROPOUT_EPISODES_SQL = f"SELECT * FROM ({_RUNS}) WHERE n_pings >= 20"
 
 _KEY_CHECKS = f"""
-SELECT *, round(1e2 * n_flagged / n_total, 4) AS flagged_pct
+SELECT *, {exact_percent("n_flagged", "n_total", 4)} AS flagged_pct
 FROM (
     SELECT source_file, unnest(['duplicate_key', 'out_of_order']) AS check_category,
            unnest(['natural_key_dup', 'late_timestamp']) AS check_name, n_rows AS n_total,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators import bookings, scooters
 from voltrail.operators.quality import overall_score
-from voltrail.plans import tables
-from voltrail.queries.sql import band_label, decimal_round, km_from_previous, readings, within
+from voltrail.plans import scooter_layers, tables
+from voltrail.queries.sql import band_label, decimal_round, exact_percent, km_from_previous, readings, within
 from voltrail.schema import SCOOTER_SIGNALS
 from voltrail.sources.inputs import read_table
 from voltrail.sources.rules import rules_for
@@ -13,6 +13,14 @@ from voltrail.sources.scratch import materialize
 from voltrail.sources.warehouse import Warehouse
 
 
+def scooter_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every scooter layer, from the messages and bookings to the export, and return the flat ride table."""
+    inputs = {name: read_table(spark, data_dir, name) for name in (tables.MESSAGES, tables.BOOKINGS)}
+    warehouse = Warehouse(spark, out_dir, external=inputs)
+    scooter_layers.run(warehouse, read_table(spark, data_dir, "range_rules"))
+    return spark.read.parquet(warehouse.path(tables.FLAT_RIDES))
+
+
 def scooter_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the quality scorecard of the scooter messages, per firmware version and region."""
     return Warehouse(spark, out_dir).write(tables.SCOOTER_HEALTH, _health_checks(spark, data_dir))
@@ -30,14 +38,14 @@ def scooter_dropout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scooter_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the rides that the pauses between a scooter's messages mark off."""
-    rides = scooters.rebuild_rides(read_table(spark, data_dir, "scooter_pings"))
+    rides = scooters.summarise_rides(_ride_pings(spark, data_dir))
     return Warehouse(spark, out_dir).write(tables.RIDES, rides)
 
 
 def ride_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the rides, and for each booking whether it corresponds to one of them."""
-    rides = scooter_rides(spark, data_dir, out_dir)
-    checked = bookings.validate_bookings(rides, read_table(spark, data_dir, "app_rides"))
+    rides, booked = scooter_rides(spark, data_dir, out_dir), read_table(spark, data_dir, "app_rides")
+    checked = bookings.validate_bookings(bookings.match_rides(rides, booked), booked)
     return Warehouse(spark, out_dir).write(tables.BOOKING_CHECKS, checked)
 
 
@@ -48,29 +56,35 @@ def unbooked_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scooter_ride_energy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each ride's energy drawn and recovered, charge used and energy per kilometre."""
-    energy = scooters.ride_energy(read_table(spark, data_dir, "scooter_pings"))
+    energy = scooters.ride_energy(_ride_pings(spark, data_dir))
     return Warehouse(spark, out_dir).write(tables.RIDE_ENERGY, energy).drop("ride_end")
 
 
 def scooter_efficiency_by_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scooters' energy per kilometre and range loss in five temperature bands."""
-    return scooters.ride_efficiency_by_temp(scooters.ride_energy(read_table(spark, data_dir, "scooter_pings")))
+    return scooters.ride_efficiency_by_temp(scooters.ride_energy(_ride_pings(spark, data_dir)))
 
 
 def inefficient_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred riders who use the most energy per kilometre."""
-    energy = materialize(scooters.ride_energy(read_table(spark, data_dir, "scooter_pings")))
-    return bookings.inefficient_riders(energy, read_table(spark, data_dir, "app_rides"))
+    energy = materialize(scooters.ride_energy(_ride_pings(spark, data_dir)))
+    booked = read_table(spark, data_dir, "app_rides")
+    matches = bookings.match_rides(energy.where(scooters.IS_PLAUSIBLE_RIDE), booked)
+    return bookings.inefficient_riders(energy, bookings.ride_owners(matches, booked))
 
 
 def scooter_battery_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the scooters whose usable pack capacity falls over time."""
-    return scooters.pack_degradation(scooters.ride_energy(read_table(spark, data_dir, "scooter_pings")))
+    return scooters.pack_degradation(scooters.ride_energy(_ride_pings(spark, data_dir)))
 
 
 def inefficient_scooter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred routes on which scooters use the most energy per kilometre."""
-    return scooters.inefficient_ride_routes(read_table(spark, data_dir, "scooter_pings"))
+    return scooters.inefficient_ride_routes(_ride_pings(spark, data_dir))
+
+
+def _ride_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scooters.ride_pings(read_table(spark, data_dir, "scooter_pings"))
 
 
 def _health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +147,8 @@ WITH signals AS {readings("scooter_pings", "firmware, region_name", SCOOTER_SIGN
     FROM (SELECT *, lag(event_time) OVER (PARTITION BY scooter_id ORDER BY ingest_seq) AS before FROM scooter_pings)
     GROUP BY ALL
 )
-SELECT *, round(1e2 * n_flagged / nullif(n_total, 0), if(check_category = 'null_rate', 2, 4)) AS flagged_pct
+SELECT *, if(check_category = 'null_rate', {exact_percent("n_flagged", "n_total", 2)},
+             {exact_percent("n_flagged", "n_total", 4)}) AS flagged_pct
 FROM counts
 """
 
@@ -209,6 +224,16 @@ SELECT row_number() OVER (ORDER BY wh_per_km DESC, rider_id)::INT AS position, *
 FROM riders WHERE total_km >= 2 QUALIFY position <= 100
 """
 
+SCOOTER_FULL_RUN_SQL = f"""
+SELECT r.*, firmware, region_name, soc_drop_pct, discharge_wh, regen_wh, net_consumed_wh, wh_per_km, ride_id, rider_id
+FROM ({SCOOTER_RIDES_SQL}) r
+JOIN (SELECT *, event_time AS ride_start FROM ({first_copies_sql("scooter_pings")})) USING (scooter_id, ride_start)
+LEFT JOIN ({SCOOTER_RIDE_ENERGY_SQL}) USING (scooter_id, ride_start)
+LEFT JOIN (
+    SELECT DISTINCT ON (scooter_id, ride_start) * FROM {_MATCHES} ORDER BY overlap_us DESC, ride_id
+) USING (scooter_id, ride_start)
+"""
+
 SCOOTER_BATTERY_DEGRADATION_SQL = f"""
 SELECT scooter_id, count(*) AS n_rides, avg(capacity) AS mean_capacity_wh,
        covar_pop(capacity, day) / var_pop(day) AS slope_wh_per_day,

@@ -12,6 +12,11 @@ def decimal_round(value: str, digits: int) -> str:
     return f"round(({value})::DECIMAL(38, 10), {digits})::DOUBLE"
 
 
+def exact_percent(count: str, whole: str, digits: int) -> str:
+    """One count as a percentage of another, rounded by the next digit of the long division."""
+    return f"(({count}::HUGEINT * {10 ** (digits + 3)} // nullif({whole}, 0) + 5) // 10) / 1e{digits}"
+
+
 def within(name: str, low: int, high: int) -> str:
     return f"if({name} >= {low} AND {name} <= {high}, {name}, NULL) AS {name}"
 

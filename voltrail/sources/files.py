@@ -25,8 +25,9 @@ class Files:
         return system.exists(location)
 
     def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if there is no such folder."""
         system, location = self._locate(folder)
-        return [entry.getPath().getName() for entry in system.listStatus(location)]
+        return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
     def read_text(self, path: str) -> str:
         """The content of a small text file, or an empty string if there is no such file."""

@@ -15,7 +15,6 @@ WEEKLY_SUFFIX = "_week.csv"
 WEEKLY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{WEEKLY_SUFFIX}"}
 
 _SPLIT = ("file_path", "split_start")
-_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -48,9 +47,6 @@ def logs_from_table(lines: DataFrame, first_files: int | None = None) -> Logs:
 
 def logs_from_text(spark: SparkSession, pattern: str, first_files: int | None = None) -> Logs:
     """The weekly text files under a folder or glob; with `first_files`, the others aren't opened."""
-    # By default Spark sizes splits by the cores that it has at the moment. Fixing that number keeps the
-    # two passes of `number_lines` alike when executors come and go between them.
-    spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
     raw = with_origin(spark.read.options(**WEEKLY_FILES).text(pattern))
     if first_files is not None:
         listing = spark.read.format("binaryFile").options(**WEEKLY_FILES).load(pattern)
@@ -68,23 +64,18 @@ def with_origin(raw: DataFrame) -> DataFrame:
 
 
 def number_lines(raw: DataFrame) -> Logs:
-    """Number the lines of `with_origin` within their files, without shuffling or copying them.
+    """Number the lines of `with_origin` within their files, reading the text once and without shuffling it.
 
     A large file is read as many splits at once. Spark's row ids are consecutive within a split, so a line's
-    number follows from its id and the line counts of the splits before, which one extra pass finds.
+    number follows from its id and the line counts of the splits before. The lines are stored with their ids, which
+    fixes them even if a file grows or the cluster changes.
     """
-    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
+    raw = materialize(raw.withColumn("row_id", F.monotonically_increasing_id()))
     splits = raw.groupBy(*_SPLIT).agg(*named({"first_id": "min(row_id)", "n_lines": "count(*)"}))
     splits = materialize(Windows(["file_path"], ["split_start"]).add(splits, {"through": running_sum("n_lines")}))
-
-    line_no = """
-        IF(row_id - first_id BETWEEN 0 AND n_lines - 1,
-           through - n_lines + row_id - first_id + 1,
-           raise_error(concat(file_path, ' changed while it was being read')))
-    """
     placed = Lookup(splits, _SPLIT).join(raw, "left", is_stored=True)
     files = splits.groupBy("file_path").agg(*named({"last_line_no": "max(through)"}))
-    return Logs(placed.selectExpr("file_path", f"{line_no} AS line_no", "line"), files)
+    return Logs(placed.selectExpr("file_path", "through - n_lines + row_id - first_id + 1 AS line_no", "line"), files)
 
 
 def _of_first_files(lines: DataFrame, paths: DataFrame, count: int) -> DataFrame:

@@ -1,32 +1,40 @@
-"""A folder of Parquet tables in which every write can be repeated after a stop."""
+"""A folder of Parquet tables in which a failed write leaves the earlier rows in place and can be repeated."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltrail.functions.rows import quoted
 from voltrail.scaling.joins import Lookup
-from voltrail.scaling.sizes import has_small_input
 from voltrail.settings import max_patches
 from voltrail.sources.files import Files
 from voltrail.sources.scratch import scratch_folder
 
 _BATCH = "batch"
+_SLOTS = ("a", "b")
 
 
 class IncompleteTable(RuntimeError):
-    """A table was never written, or the run that was changing it stopped before the end."""
+    """No run has ever finished writing a table."""
+
+
+class _Version(NamedTuple):
+    number: int
+    folder: str
+    schema: StructType
+    options: dict
 
 
 class Warehouse:
     """The tables under `root` (by default a scratch folder), for one writer per table at a time.
 
-    Data is always written before the small marker file that announces it, so what a stopped run leaves half
-    done is never read. `external` maps tables to rows that are kept elsewhere and only read. `after_write`
-    is told the name of each table that `write` has finished.
+    A table has two folders that take turns. A write goes to the one that isn't in use and ends with a small marker
+    file, from which on readers take that folder. `external` maps tables to rows that are kept elsewhere and only
+    read. `after_write` is told the name of each table that `write` has finished.
     """
 
     def __init__(
@@ -48,148 +56,145 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         """Whether the table is there and complete."""
-        return table in self._external or self._read_marker(self._table_file(table)) is not None
+        return table in self._external or self._latest(table) is not None
+
+    def read(
+        self, table: str, before_batch: int | None = None, partitions: Callable[[str], bool] | None = None
+    ) -> DataFrame:
+        """A table's rows with its patches applied. `before_batch` leaves out what was appended from that batch on.
 
-    def read(self, table: str, before_batch: int | None = None) -> DataFrame:
-        """A table's rows with its patches applied. `before_batch` leaves out what was appended from that batch on."""
+        `partitions` chooses by their value the partitions to read; the others aren't even listed.
+        """
         if table in self._external:
             return self._external[table]
-        rows = self._load(self.path(table), self._schema(table))
+        version = self._current(table)
+        paths = [version.folder]
+        if partitions:
+            names = (name for name in self._files.names_in(version.folder) if "=" in name)
+            paths = [f"{version.folder}/{name}" for name in names if partitions(name.partition("=")[2])]
+        rows = self._load(version.schema, *paths, basePath=version.folder)
         if before_batch is not None:
             rows = rows.where(F.col(_BATCH) < before_batch)
-        return self._patched(table, rows.drop(_BATCH))
+        return self._patched(version, rows.drop(_BATCH))
+
+    def options(self, table: str) -> dict:
+        """The options that a table was written with."""
+        return self._current(table).options
 
     def create_views(self, tables: Iterable[str]) -> None:
         """Let `spark.sql` read those of `tables` that are complete, as they are now, under their names."""
         for table in filter(self.has, tables):
             self.read(table).createOrReplaceTempView(table)
 
-    def write(self, table: str, rows: DataFrame, **options: object) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None, **options: object) -> DataFrame:
         """Replace a table and return it as stored. `options` say how it was built, for the jobs that update it."""
-        self._clear_marker(self._pending_file(table))
-        self._overwrite(table, rows, options)
+        version = self._next(table, rows.schema, options)
+        rows.write.parquet(version.folder, mode="overwrite", partitionBy=partition_by)
+        self._announce(version)
         if self._after_write:
             self._after_write(table)
-        return self._load(self.path(table), rows.schema)
-
-    def write_csv(self, name: str, summary: DataFrame, order: Sequence[str]) -> None:
-        """Replace a folder of sorted CSV with a header. A small stored summary becomes one file."""
-        in_order = summary.coalesce(1).sortWithinPartitions if has_small_input(summary) else summary.orderBy
-        padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        in_order(*order).write.csv(self.path(name), mode="overwrite", header=True, escape='"', **padding)
+        return self._load(rows.schema, version.folder)
 
-    def append(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a numbered batch of rows and return it as stored. Adding a batch again replaces it."""
-        is_new = not self.has(table)
-        if not is_new and _BATCH not in self._schema(table).names:
+    def append(self, table: str, rows: DataFrame, batch: int, partition_by: str | None = None) -> None:
+        """Add a numbered batch of rows. Adding the same batch again changes nothing."""
+        numbered, existing = rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), self._latest(table)
+        version = existing or self._next(table, numbered.schema, {})
+        if _BATCH not in version.schema.names:
             raise ValueError(f"{self.path(table)} was written whole, so batches can't be added to it")
-        stored = self._save(rows, f"{self.path(table)}/{_BATCH}={batch}")
-        if is_new:
-            self._announce(table, _extended(rows.schema, {_BATCH: "long"}), {})
-        return stored
+        _swapping_partitions(numbered, *filter(None, [partition_by, _BATCH])).parquet(version.folder)
+        if not existing:
+            self._announce(version)
 
     def batches(self, table: str) -> set[int]:
-        """The numbers of the batches that were appended to a table."""
-        names = self._files.names_in(self.path(table))
+        """The numbers of the batches with rows that were appended to a table without partitions."""
+        names = self._files.names_in(self._current(table).folder)
         return {int(name.removeprefix(f"{_BATCH}=")) for name in names if name.startswith(f"{_BATCH}=")}
 
-    def replace(self, table: str, rows: DataFrame, scope: Lookup) -> DataFrame:
-        """Swap the stored rows whose keys are in `scope` for `rows` by rewriting the table, and return all of it."""
-        self._finish_rewrite(table)
-        self._rewrite(table, scope.join(self.read(table), "left_anti", is_stored=True).unionByName(rows))
-        return self.read(table)
-
     def patch(self, table: str, rows: DataFrame, scope: Lookup) -> DataFrame:
-        """Like `replace`, for a table too large to rewrite for every change. Returns `rows` as stored.
+        """Swap the stored rows whose keys are in `scope` for `rows`, and return those as stored.
 
-        Only the new rows and the keys that they replace are written, and `read` applies them. Other readers
-        of the folder see the change after `compact`. All patches of a table must have the same key columns.
+        Only the new rows and the keys that they replace are written, and `read` applies them. All patches of a
+        table must have the same key columns.
         """
-        if self._read_marker(self._pending_file(table)) is not None:
-            raise IncompleteTable(f"a rewrite of {self.path(table)} has stopped halfway; compact the table first")
-        columns, number = self._schema(table).names, len(self._patch_keys(table))
+        version = self._current(table)
+        columns, number = version.schema.names, len(self._patch_keys(version))
         removals = scope.rows.select(*scope.keys, F.lit(True).alias("_is_removal"))
         change = rows.select(columns).unionByName(removals, allowMissingColumns=True)
-        stored = self._save(change.withColumn("_patch", F.lit(number)), self._patch_folder(table, number))
-        self._write_marker(f"{self._patch_folder(table, number)}/_keys.json", scope.keys)
-        return stored.where("_is_removal IS NULL").select(columns)
+        change.withColumn("_patch", F.lit(number)).write.parquet(_patch_folder(version, number), mode="overwrite")
+        self._files.write_text(f"{_patch_folder(version, number)}/_keys.json", json.dumps(scope.keys))
+        return self._load(change.schema, _patch_folder(version, number)).where("_is_removal IS NULL").select(columns)
 
     def compact(self, table: str, *, if_due: bool = False) -> None:
         """Fold a table's patches into it; with `if_due`, only once they number more than `max_patches`."""
-        self._finish_rewrite(table)
-        if len(self._patch_keys(table)) > (max_patches(self.spark) if if_due else 0):
-            self._rewrite(table, self.read(table))
+        version = self._latest(table)
+        if version and len(self._patch_keys(version)) > (max_patches(self.spark) if if_due else 0):
+            self.write(table, self.read(table), **version.options)
 
-    def options(self, table: str) -> dict:
-        """The options that a table was written with."""
-        return self._description(table)["options"]
+    def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Replace a plain Parquet folder for other tools, and return it as stored.
+
+        The `name` has the form `folder/key=value`, so that Spark takes it for a partition, which it swaps only
+        when all new files are written. With an `order`, the rows go to one sorted file, which suits summaries.
+        """
+        self._swap(name, rows.coalesce(1).sortWithinPartitions(*order) if order else rows, format="parquet")
+        return self._load(rows.schema, self.path(name))
 
-    def _patched(self, table: str, base: DataFrame) -> DataFrame:
-        patches = self._patch_keys(table)
+    def publish_csv(self, name: str, summary: DataFrame, order: Sequence[str], n_files: int = 1) -> None:
+        """Like `publish`, for a stored summary as `n_files` sorted CSV files with a header."""
+        dealt = summary.coalesce(1) if n_files == 1 else summary.repartitionByRange(n_files, *order)
+        padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        self._swap(name, dealt.sortWithinPartitions(*order), format="csv", header=True, escape='"', **padding)
+
+    def _swap(self, name: str, rows: DataFrame, **options: object) -> None:
+        folder, _, partition = name.rpartition("/")
+        key, value = partition.split("=")
+        before = set(self._files.names_in(self.path(name)))
+        _swapping_partitions(rows.withColumn(key, F.lit(value)), key).save(self.path(folder), **options)
+        if set(self._files.names_in(self.path(name))) == before:
+            # Without rows there was no partition to swap.
+            rows.limit(0).write.save(self.path(name), mode="overwrite", **options)
+
+    def _patched(self, version: _Version, base: DataFrame) -> DataFrame:
+        patches = self._patch_keys(version)
         if not patches:
             return base
-        folders = (self._patch_folder(table, number) for number in range(len(patches)))
-        schema = _extended(base.schema, {"_is_removal": "boolean", "_patch": "integer"})
-        changes, keys = self.spark.read.schema(schema).parquet(*folders), patches[0]
+        schema = StructType(list(base.schema)).add("_is_removal", "boolean").add("_patch", "integer")
+        changes, keys = self._load(schema, *(_patch_folder(version, n) for n in range(len(patches)))), patches[0]
         newest = changes.where("_is_removal").groupBy(keys).agg(F.max("_patch").alias("_newest"))
         versions = base.unionByName(changes.where("_is_removal IS NULL"), allowMissingColumns=True)
         current = Lookup(newest, keys).join(versions, "left", is_stored=True).where("_patch <=> _newest")
         return current.select(base.columns)
 
-    def _patch_keys(self, table: str) -> list[list[str]]:
-        """The key columns of each complete patch of a table, oldest first."""
+    def _patch_keys(self, version: _Version) -> list[list[str]]:
+        """The key columns of each complete patch, oldest first."""
         found = []
-        while keys := self._read_marker(f"{self._patch_folder(table, len(found))}/_keys.json"):
+        while keys := self._read_marker(f"{_patch_folder(version, len(found))}/_keys.json"):
             found.append(keys)
         return found
 
-    def _rewrite(self, table: str, rows: DataFrame) -> None:
-        """Replace a table by rows that are computed from it. They are staged first, so a stop loses nothing."""
-        staging = f"staging/{uuid.uuid4().hex}"
-        rows.write.parquet(self.path(staging))
-        self._write_marker(self._pending_file(table), {**self._description(table), "staging": staging})
-        self._finish_rewrite(table)
-        self._files.discard(self.path(staging))
-
-    def _finish_rewrite(self, table: str) -> None:
-        pending = self._read_marker(self._pending_file(table))
-        if pending is not None:
-            staged = self._load(self.path(pending["staging"]), StructType.fromJson(pending["schema"]))
-            self._overwrite(table, staged, pending["options"])
-            self._clear_marker(self._pending_file(table))
-
-    def _overwrite(self, table: str, rows: DataFrame, options: Mapping[str, object]) -> None:
-        self._clear_marker(self._table_file(table))
-        rows.write.parquet(self.path(table), mode="overwrite")
-        self._announce(table, rows.schema, options)
-
-    def _announce(self, table: str, schema: StructType, options: Mapping[str, object]) -> None:
-        self._write_marker(self._table_file(table), {"schema": schema.jsonValue(), "options": options})
-
-    def _save(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder, mode="overwrite")
-        return self._load(folder, rows.schema)
-
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder)
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._description(table)["schema"])
-
-    def _description(self, table: str) -> dict:
-        described = self._read_marker(self._table_file(table))
-        if described is None:
-            raise IncompleteTable(f"{self.path(table)} is missing or incomplete; run the job that writes it")
-        return described
+    def _load(self, schema: StructType, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*map(quoted, schema.names))
 
-    def _table_file(self, table: str) -> str:
-        return self.path(f"{table}/_table.json")
+    def _latest(self, table: str) -> _Version | None:
+        versions = []
+        for folder in (self.path(f"{table}/{slot}") for slot in _SLOTS):
+            if marker := self._read_marker(f"{folder}/_table.json"):
+                schema = StructType.fromJson(marker["schema"])
+                versions.append(_Version(marker["number"], folder, schema, marker["options"]))
+        return max(versions, key=lambda version: version.number, default=None)
+
+    def _current(self, table: str) -> _Version:
+        if (version := self._latest(table)) is None:
+            raise IncompleteTable(f"{self.path(table)} is missing or incomplete; run the job that writes it")
+        return version
 
-    def _patch_folder(self, table: str, number: int) -> str:
-        return self.path(f"{table}/_patches/{number}")
+    def _next(self, table: str, schema: StructType, options: dict) -> _Version:
+        number = latest.number + 1 if (latest := self._latest(table)) else 0
+        return _Version(number, self.path(f"{table}/{_SLOTS[number % len(_SLOTS)]}"), schema, options)
 
-    def _pending_file(self, table: str) -> str:
-        return self.path(f"staging/{table}.json")
+    def _announce(self, version: _Version) -> None:
+        marker = {"number": version.number, "schema": version.schema.jsonValue(), "options": version.options}
+        self._files.write_text(f"{version.folder}/_table.json", json.dumps(marker))
 
     def _read_marker(self, path: str) -> dict | list | None:
         """A marker file's content; one that is absent, empty or cut off counts as never written."""
@@ -198,16 +203,11 @@ class Warehouse:
         except json.JSONDecodeError:
             return None
 
-    def _write_marker(self, path: str, content: Mapping | Sequence) -> None:
-        self._files.write_text(path, json.dumps(content))
 
-    def _clear_marker(self, path: str) -> None:
-        if self._files.exists(path):
-            self._files.write_text(path, "")
+def _patch_folder(version: _Version, number: int) -> str:
+    return f"{version.folder}/_patches/{number}"
 
 
-def _extended(schema: StructType, columns: Mapping[str, str]) -> StructType:
-    extended = StructType(list(schema))
-    for name, data_type in columns.items():
-        extended.add(name, data_type)
-    return extended
+def _swapping_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that stages its files, and at the end replaces just the partitions that it has rows for."""
+    return rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")

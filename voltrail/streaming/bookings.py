@@ -1,12 +1,14 @@
 """Attaching live scooter messages to the bookings that they fall into, whichever arrives first."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltrail.functions.rows import named
 from voltrail.operators.bookings import IS_USABLE, booking_pings
+from voltrail.plans.concurrency import together
+from voltrail.scaling.intervals import Overlaps
 from voltrail.scaling.joins import Lookup
+from voltrail.scaling.ranges import Spans
 from voltrail.schema import MESSAGE_KEY
 from voltrail.sources.scratch import materialize
 from voltrail.sources.warehouse import Warehouse
@@ -23,7 +25,7 @@ def keep_booking_pings(messages: DataFrame, bookings: DataFrame, warehouse: Ware
 
     Nothing may be dropped for being late, so a stream-stream join would hold both inputs in its state store
     for ever. They go to tables instead, and a batch recomputes just the bookings that it can have changed.
-    Both tables carry day numbers, by which Parquet skips the files of other days.
+    Both tables are partitioned by day, and only the days that those bookings cover are opened.
     """
     pings = messages.where("event_time IS NOT NULL").selectExpr(
         *MESSAGE_KEY, "ingest_seq", "speed_kmh", f"{_day('event_time')} AS event_day"
@@ -31,29 +33,36 @@ def keep_booking_pings(messages: DataFrame, bookings: DataFrame, warehouse: Ware
     usable = bookings.where(IS_USABLE).selectExpr("*", f"{_day('ended_at')} AS end_day")
 
     def advance(batch: DataFrame, number: int) -> None:
-        new_pings = warehouse.append(_PINGS, batch.where("ride_id IS NULL").select(pings.columns), number)
-        new_bookings = warehouse.append(_BOOKINGS, batch.where("ride_id IS NOT NULL").select(usable.columns), number)
+        arrived = materialize(batch)
+        new_pings = arrived.where("ride_id IS NULL").select(pings.columns)
+        new_bookings = arrived.where("ride_id IS NOT NULL").select(usable.columns)
+        together(
+            warehouse.spark,
+            lambda: warehouse.append(_PINGS, new_pings, number, partition_by="event_day"),
+            lambda: warehouse.append(_BOOKINGS, new_bookings, number, partition_by="end_day"),
+        )
         if number == 0:
             warehouse.write(BOOKING_PINGS, booking_pings(new_pings, new_bookings))
         else:
-            reached = _in_reach(warehouse.read(_BOOKINGS, before_batch=number), new_pings)
-            _recompute(warehouse, materialize(new_bookings.unionByName(reached)))
+            _recompute(warehouse, materialize(new_bookings.unionByName(_in_reach(warehouse, new_pings, number))))
 
     return each_batch(pings.unionByName(usable, allowMissingColumns=True), warehouse, BOOKING_PINGS, advance)
 
 
-def _in_reach(bookings: DataFrame, pings: DataFrame) -> DataFrame:
-    """The bookings that overlap the time which their scooter's `pings` span."""
-    n_pings, first_day = pings.selectExpr("count(*)", "min(event_day)").first()
-    spans = pings.groupBy("scooter_id").agg(*named({"first_ping": "min(event_time)", "last_ping": "max(event_time)"}))
-    recent = Lookup(spans, ["scooter_id"], n_pings).join(bookings.where(F.col("end_day") >= first_day), is_stored=True)
-    return recent.where("started_at <= last_ping AND ended_at >= first_ping").select(bookings.columns)
+def _in_reach(warehouse: Warehouse, pings: DataFrame, batch: int) -> DataFrame:
+    """The bookings of earlier batches that overlap the time which their scooter's `pings` span on some day."""
+    (first_day,) = pings.selectExpr("min(event_day)").first()
+    earlier = warehouse.read(_BOOKINGS, batch, partitions=lambda day: first_day is not None and int(day) >= first_day)
+    extent = {"first_ping": "min(event_time)", "last_ping": "max(event_time)"}
+    days = Spans(materialize(pings.groupBy("scooter_id", "event_day").agg(*named(extent))), *extent)
+    matches = Overlaps(days, Spans(earlier.distinct(), "started_at", "ended_at"), "scooter_id", "ride_id")
+    return earlier.join(matches.per_other().where("n_overlaps > 0"), "ride_id", "left_semi")
 
 
 def _recompute(warehouse: Warehouse, bookings: DataFrame) -> None:
-    first_day, last_day = bookings.selectExpr(f"min({_day('started_at')})", "max(end_day)").first()
-    in_range = warehouse.read(_PINGS).where(F.col("event_day").between(first_day, last_day))
-    nearby = Lookup.of_keys(bookings, ["scooter_id"]).narrow(in_range)
+    covered = bookings.groupBy(*named({"start_day": _day("started_at")})).max("end_day").collect()
+    in_range = warehouse.read(_PINGS, partitions=lambda day: any(first <= int(day) <= last for first, last in covered))
+    nearby = Lookup.of_keys(bookings, ["scooter_id"]).matching(in_range)
     warehouse.compact(BOOKING_PINGS, if_due=True)
     warehouse.patch(BOOKING_PINGS, booking_pings(nearby, bookings), Lookup.of_keys(bookings, ["ride_id"]))
 

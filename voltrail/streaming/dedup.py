@@ -1,7 +1,6 @@
 """Turning at-least-once scooter messages into a table with each ping once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltrail.operators.cleaning import one_per_key
@@ -17,17 +16,17 @@ def keep_first_copies(messages: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Append the first copy of every message that has a time, with its `event_day`.
 
     A copy may come days later, so no watermark could ever expire a key. The output table serves as the
-    memory instead: a batch looks up its keys there, in the files that hold its days.
+    memory instead: a batch looks up its keys there, in the partitions of its days.
     """
 
     def append_new(batch: DataFrame, number: int) -> None:
         new = one_per_key(batch, MESSAGE_KEY, "ingest_seq")
         if number > 0:
-            n_messages, days = batch.selectExpr("count(*)", "collect_set(event_day)").first()
-            earlier = warehouse.read(FIRST_COPIES, before_batch=number).where(F.col("event_day").isin(days))
-            seen = Lookup(batch.select(*MESSAGE_KEY), MESSAGE_KEY, n_messages).narrow(earlier)
+            n_messages, days = batch.selectExpr("count(*)", "collect_set(string(event_day))").first()
+            earlier = warehouse.read(FIRST_COPIES, before_batch=number, partitions=lambda day: day in days)
+            seen = Lookup(batch.select(*MESSAGE_KEY), MESSAGE_KEY, n_messages).matching(earlier)
             new = new.join(seen, list(MESSAGE_KEY), "left_anti")
-        warehouse.append(FIRST_COPIES, new.select(batch.columns), number)
+        warehouse.append(FIRST_COPIES, new.select(batch.columns), number, partition_by="event_day")
 
     timed = messages.where("event_time IS NOT NULL").selectExpr("*", "date(event_time) AS event_day")
     return each_batch(timed, warehouse, FIRST_COPIES, append_new)

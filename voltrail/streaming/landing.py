@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from voltrail.operators.landing import land, quarantine
 from voltrail.plans.concurrency import together
 from voltrail.plans.tables import BRONZE, QUARANTINE
+from voltrail.schema import TRIP
 from voltrail.sources.logs import number_lines, weekly_only
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import each_batch
@@ -22,8 +23,9 @@ def land_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def _append(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
+    clustered = land(lines).sortWithinPartitions("source_file", *TRIP)
     together(
         warehouse.spark,
-        lambda: warehouse.append(BRONZE, land(lines), batch),
+        lambda: warehouse.append(BRONZE, clustered, batch, partition_by="source_file"),
         lambda: warehouse.append(QUARANTINE, quarantine(lines), batch),
     )

@@ -29,14 +29,15 @@ def each_batch(
 
 
 def upsert(aggregate: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataStreamWriter:
-    """A writer that keeps `table` equal to a streaming aggregate, by replacing the rows that a batch changed."""
+    """A writer that keeps `table` equal to a streaming aggregate, by patching in the rows that a batch changed."""
 
     def replace_changed(batch: DataFrame, number: int) -> None:
         if number == 0:
             warehouse.write(table, batch)
         else:
             changed = materialize(batch)
-            warehouse.replace(table, changed, Lookup(changed.select(*keys), keys))
+            warehouse.compact(table, if_due=True)
+            warehouse.patch(table, changed, Lookup(changed.select(*keys), keys))
 
     return each_batch(aggregate, warehouse, table, replace_changed).outputMode("update")
 
