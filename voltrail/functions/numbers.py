@@ -25,6 +25,12 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(1e2 * ({part}), {whole})"
 
 
+def rounded_percent(count: str, whole_count: str, digits: int) -> str:
+    """One count as a percentage of another, rounded in whole numbers so that an exact half always goes up."""
+    doubled = f"CAST({count} AS decimal(20,0)) * {2 * 10 ** (digits + 2)} + ({whole_count})"
+    return f"((({doubled}) div nullif(2 * ({whole_count}), 0)) / 1e{digits})"
+
+
 def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null."""
     return f"(abs({value}) < double('inf'))"

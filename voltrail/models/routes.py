@@ -16,7 +16,7 @@ from voltrail.functions.geo import packed_cell_of
 from voltrail.functions.numbers import rounded_total
 from voltrail.functions.rows import named
 from voltrail.operators.battery import IS_PLAUSIBLE
-from voltrail.operators.energy import plugin_sessions, session_energy
+from voltrail.operators.energy import whole_session_energy
 from voltrail.scaling.joins import Lookup
 from voltrail.scaling.ranking import ranked
 from voltrail.sources.scratch import materialize
@@ -31,12 +31,18 @@ _SIGNATURE_ROWS = 5
 
 
 def route_families(
-    silver: DataFrame, plugins: Lookup, variant_overlap: float = 0.8, family_overlap: float = 0.6
+    silver: DataFrame,
+    plugins: Lookup,
+    variant_overlap: float = 0.8,
+    family_overlap: float = 0.6,
+    min_sessions: int = 3,
+    min_km: float = 5,
 ) -> DataFrame:
     """One row per plausible plug-in drive, with its family and that family's rank by energy per kilometre.
 
     `variant` and `family` are the session keys of model drives. A drive shares about `variant_overlap` of its
-    cells or more with its variant, and that shares `family_overlap` or more with its family.
+    cells or more with its variant, and that shares `family_overlap` or more with its family. Only a family
+    with `min_sessions` drives and `min_km` has a rank, since one odd drive says little about its route.
     """
     tracks = materialize(_tracks(silver, plugins))
     variants = _gather(tracks, variant_overlap).toDF("session_key", "variant")
@@ -51,15 +57,18 @@ def route_families(
         "family_km": rounded_total("sum(distance_km)", 3),
         "family_wh_per_km": rounded_total("sum(net_consumed_wh) / sum(distance_km)", 3),
     }
-    ranks = ranked(members.groupBy("family").agg(*named(usage)), [], ["0 - family_wh_per_km", "family"])
-    return Lookup(ranks.withColumnRenamed("position", "family_position"), ["family"]).join(members, is_stored=True)
+    is_route = f"family_sessions >= {min_sessions} AND family_km >= {min_km}"
+    order = [f"NOT ({is_route})", "0 - family_wh_per_km", "family"]
+    ranks = ranked(members.groupBy("family").agg(*named(usage)), [], order)
+    routes = ranks.selectExpr("family", *usage, f"IF({is_route}, position, NULL) AS family_position")
+    return Lookup(routes, ["family"]).join(members, is_stored=True)
 
 
 def _tracks(silver: DataFrame, plugins: Lookup) -> DataFrame:
     located = silver.selectExpr("*", f"{packed_cell_of('lat', 'lon', _TRACK_CELLS)} AS cell")
     minima = {f"min_{n}": f"min(IF(cell IS NULL, NULL, hash({n}, cell)))" for n in range(_SIGNATURE_SIZE)}
-    energy = session_energy(plugin_sessions(located, plugins, minima), keep=list(minima))
-    return energy.where(f"{IS_PLAUSIBLE} AND n_files = 1").selectExpr(
+    drives = whole_session_energy(located, plugins, minima).where(IS_PLAUSIBLE)
+    return drives.selectExpr(
         "session_key", "veh_id", "distance_km", "net_consumed_wh", f"array({', '.join(minima)}) AS signature"
     )
 

@@ -46,9 +46,9 @@ def efficiency_confidence(energy: DataFrame) -> DataFrame:
     """The energy per kilometre of all plausible drives in each temperature band, with its standard error.
 
     A vehicle's drives resemble each other, so the error is that of a ratio over a sample of vehicles rather
-    than of drives. It is null for a band with one vehicle.
+    than of drives. It is null for a band with one vehicle. `energy` should come from `whole_session_energy`.
     """
-    drives = energy.where(f"{IS_PLAUSIBLE} AND n_files = 1 AND avg_oat_c IS NOT NULL")
+    drives = energy.where(f"{IS_PLAUSIBLE} AND avg_oat_c IS NOT NULL")
     usage = {"n_sessions": "count(*)", "km": "sum(distance_km)", "wh": "sum(net_consumed_wh)"}
     vehicles = drives.groupBy(*named({"temp_band": temp_band("avg_oat_c")}), "veh_id").agg(*named(usage))
     rate = "(sum(wh) / sum(km))"

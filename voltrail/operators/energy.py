@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltrail.functions.bands import temp_band
 from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total, total
@@ -50,7 +51,7 @@ def plugin_sessions(silver: DataFrame, plugins: Lookup, extra: Mapping[str, str]
     """
     sums = {f"own_{name}": value for name, value in _PACK_SUMS.items()}
     sums |= {f"{kind}_{name}": f"{kind}({name})" for name in _CABIN_SIGNALS for kind in ("sum", "count")}
-    pings = plugins.narrow(silver.where("veh_id IS NOT NULL"))
+    pings = plugins.matching(silver.where("veh_id IS NOT NULL"))
     return plugins.join(summarise_sessions(pings, sums | dict(extra or {})))
 
 
@@ -77,6 +78,12 @@ def session_energy(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return metered.select("*", *named(derived)).select(*ENERGY_COLUMNS, *_CONTEXT_COLUMNS, *keep)
 
 
+def whole_session_energy(silver: DataFrame, plugins: Lookup, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """The `session_energy` with one row per session, however many files its pings lie in, and `extra` aggregates."""
+    as_one_file = silver.withColumn("source_file", F.lit(""))
+    return session_energy(plugin_sessions(as_one_file, plugins, extra), keep=list(extra or ()))
+
+
 def efficiency_by_temp(energy: DataFrame, null_band: str | None = None) -> DataFrame:
     """Mean battery use per temperature band. Drives of unknown temperature join `null_band`, or the warmest."""
     means = {
@@ -119,7 +126,7 @@ def hvac_energy_share(silver: DataFrame, plugins: Lookup) -> DataFrame:
         "heater_wh": total(f"heater_w * {hours}"),
         "ac_wh": total(f"1000 * ac_kw * {hours}"),
     }
-    metered = plugins.narrow(silver).dropna(subset=["veh_id", "hv_voltage_v", "hv_current_a", "oat_c", "dt_ms"])
+    metered = plugins.matching(silver).dropna(subset=["veh_id", "hv_voltage_v", "hv_current_a", "oat_c", "dt_ms"])
     per_vehicle = metered.groupBy("veh_id", *named({"temp_band": temp_band("oat_c")})).agg(*named(sums))
     per_type = plugins.join(per_vehicle).groupBy("engine_type", "temp_band")
     share = f"IF(net_consumed_wh > 0, {percent('heater_wh + ac_wh', 'net_consumed_wh')}, NULL) AS hvac_share_pct"

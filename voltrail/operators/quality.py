@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total
+from voltrail.functions.numbers import rounded_mean, rounded_percent, rounded_total
 from voltrail.functions.rows import as_rows, named, quoted, text
 from voltrail.scaling.ranking import top_rows
 from voltrail.scaling.series import Series
@@ -77,9 +77,8 @@ def key_checks(structural: DataFrame, by: Sequence[str] = PER_FILE) -> DataFrame
 
 def with_rate(counts: DataFrame) -> DataFrame:
     """Add `flagged_pct`, to two decimals for null rates and to four for the rarer faults."""
-    rate = percent("n_flagged", "n_total")
-    flagged_pct = f"IF(check_category = 'null_rate', {rounded(rate, 2)}, {rounded(rate, 4)})"
-    return counts.selectExpr("*", f"{flagged_pct} AS flagged_pct")
+    coarse, fine = (rounded_percent("n_flagged", "n_total", digits) for digits in (2, 4))
+    return counts.selectExpr("*", f"IF(check_category = 'null_rate', {coarse}, {fine}) AS flagged_pct")
 
 
 def overall_score(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:

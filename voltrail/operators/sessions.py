@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.functions.geo import haversine_km
 from voltrail.functions.limits import possible
-from voltrail.functions.numbers import percent, rounded, rounded_mean, rounded_total, total
+from voltrail.functions.numbers import rounded, rounded_mean, rounded_percent, rounded_total, total
 from voltrail.functions.rows import as_rows, named
 from voltrail.scaling.series import Series, Step
 from voltrail.scaling.windows import Windows, lag, lead, running_sum
@@ -111,7 +111,7 @@ def rebuild_report(validation: DataFrame) -> DataFrame:
     """One row with the sessions, the trips and the share of trips that were split."""
     n_split = "count_if(n_sessions > 1)"
     counts = {"n_sessions": total("n_sessions"), "n_trips": "count(*)", "n_split_trips": n_split}
-    return validation.agg(*named({**counts, "split_pct": rounded(percent(n_split, "count(*)"), 1)}))
+    return validation.agg(*named({**counts, "split_pct": rounded_percent(n_split, "count(*)", 1)}))
 
 
 def sweep_gaps(pings: DataFrame, gaps_ms: Sequence[int] = SWEPT_GAPS_MS) -> DataFrame:

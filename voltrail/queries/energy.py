@@ -18,7 +18,7 @@ from voltrail.sources.warehouse import Warehouse
 def silver_and_plugins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
     """The plug-in vehicles, and a plan of the silver pings that leaves the others' out before its shuffle."""
     plugins = plugin_vehicles(read_vehicles(spark, data_dir))
-    return silver_pings(plugins.narrow(read_table(spark, data_dir, "pings"))), plugins
+    return silver_pings(plugins.matching(read_table(spark, data_dir, "pings"))), plugins
 
 
 def unstored_plugin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def cold_weather_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficiency_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's energy per kilometre with its standard error, to tell a real difference from chance."""
-    return battery.efficiency_confidence(unstored_energy(spark, data_dir))
+    return battery.efficiency_confidence(energy.whole_session_energy(*silver_and_plugins(spark, data_dir)))
 
 
 def power_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +201,11 @@ FROM {_SCOPES} LEFT JOIN (
 """
 
 EFFICIENCY_CONFIDENCE_SQL = f"""
-WITH usage AS (
+WITH one_file AS (SELECT * REPLACE ('' AS source_file) FROM pings), usage AS (
+    WITH pings AS (SELECT * FROM one_file)
     SELECT {band_label("avg_oat_c")} AS temp_band, veh_id, count(*) AS n, sum(distance_km) AS km,
            sum(net_consumed_wh) AS wh
-    FROM ({PLAUSIBLE_DRIVES_SQL}) JOIN {_SINGLE_FILE} USING (session_key) WHERE avg_oat_c IS NOT NULL GROUP BY ALL
+    FROM ({PLAUSIBLE_DRIVES_SQL}) WHERE avg_oat_c IS NOT NULL GROUP BY ALL
 )
 SELECT temp_band, count(*) AS n_vehicles, sum(n)::BIGINT AS n_sessions, sum(km) AS total_km, max(rate) AS wh_per_km,
        sqrt(sum((wh - rate * km) ** 2) * n_vehicles / nullif(n_vehicles - 1, 0)) / total_km AS standard_error

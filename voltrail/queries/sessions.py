@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.operators import dropouts, reports, sessions
 from voltrail.operators.cleaning import one_per_key
 from voltrail.plans import layers, tables
-from voltrail.queries.sql import decimal_round, km_from_previous, within
+from voltrail.queries.sql import decimal_round, exact_percent, km_from_previous, within
 from voltrail.schema import PING_KEY
 from voltrail.sources.inputs import read_as_stored, read_table
 from voltrail.sources.warehouse import Warehouse
@@ -127,7 +127,7 @@ FROM ({SILVER_SESSIONS_SQL}) GROUP BY veh_id, trip
 SILVER_REPORT_SQL = f"""
 SELECT coalesce(sum(t.n_sessions), 0)::BIGINT AS n_sessions, count(*) AS n_trips,
        count(*) FILTER (verdict = 'trip_split_by_gap') AS n_split_trips,
-       round(1e2 * n_split_trips / nullif(n_trips, 0), 1) AS split_pct
+       {exact_percent("n_split_trips", "n_trips", 1)} AS split_pct
 FROM ({TRIP_VALIDATION_SQL}) t
 """
 
