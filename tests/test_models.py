@@ -1,13 +1,26 @@
 """What is learned, against brute force, held-out rows and planted faults."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, each, pings, run_sql, values, vehicles
+from tests.support import (
+    AS_IF_HUGE,
+    WEEK_1,
+    WEEK_2,
+    assert_same_rows,
+    configured,
+    each,
+    pings,
+    run_sql,
+    values,
+    vehicles,
+)
 from voltrail.models import consumption, drivetrain, limits, routes, sensors
 from voltrail.operators.fleet import plugin_vehicles
 from voltrail.operators.sessions import silver_pings
@@ -16,9 +29,13 @@ from voltrail.queries.energy import PLAUSIBLE_DRIVES_SQL, unstored_energy
 from voltrail.queries.sessions import SILVER_PINGS_SQL
 from voltrail.schema import GAUGES
 from voltrail.sources.inputs import read_vehicles
-from voltrail.sources.rules import Rule
+from voltrail.sources.rules import Rule, default_rules, rules_for
 from voltrail.sources.scratch import materialize
 
+_MOVING_SIGNALS = ("speed_kmh", "rpm", "maf_g_s", "hv_current_a", "hv_voltage_v")
+LEAST_RECALL = {("stuck", name): 0.8 for name in (*_MOVING_SIGNALS, "hv_soc_pct")}
+LEAST_RECALL |= {("drifting", name): 0.6 for name in _MOVING_SIGNALS}
+
 
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request, data_root, odd_dir):
@@ -107,16 +124,18 @@ def test_vehicles_that_the_sheets_miss_or_contradict_are_guessed(spark):
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
 def test_roads_between_the_same_end_points_are_different_families(spark, settings):
     random, rows = Random(0), []
-    for trip in range(45):
-        detour, current = [(0.05, -40.0), (-0.05, -20.0), (-0.05, -20.0)][trip % 3]
+    for trip in range(46):
+        detour, current = [(0.05, -40.0), (-0.05, -20.0), (-0.05, -20.0)][trip % 3] if trip < 45 else (0, -99.0)
         for n in range(101):
             place = {"lat": 48 + n / 1000, "lon": 9 + detour * min(n, 100 - n) / 50 + random.gauss(0, 5e-5)}
             pack = {"hv_voltage_v": 360.0, "hv_current_a": current, "hv_soc_pct": 90 - n / 10}
+            pack["source_file"] = WEEK_2 if trip == 0 and n > 50 else WEEK_1
             rows.append({"trip": trip, "ts_ms": 5_000 * n, **pack, **(place if random.random() < 0.95 else {})})
     silver, plugins = silver_pings(pings(spark, *rows)), plugin_vehicles(vehicles(spark, (1, "EV")))
     with configured(spark, settings):
         found = values(routes.route_families(silver, plugins), "session_key", "family_position", "family_sessions")
-    assert found == sorted((f"1-{trip}-0", *((2, 30) if trip % 3 else (1, 15))) for trip in range(45))
+    ranked = [(f"1-{trip}-0", *((2, 30) if trip % 3 else (1, 15))) for trip in range(45)]
+    assert found == sorted([*ranked, ("1-45-0", None, 1)])
 
 
 def test_families_agree_with_the_exact_overlap_of_all_pairs_of_tracks(spark, data_root):
@@ -136,14 +155,46 @@ def test_families_agree_with_the_exact_overlap_of_all_pairs_of_tracks(spark, dat
 def test_planted_sensor_faults_are_found_and_healthy_trips_left_alone(spark):
     random, rows = Random(0), []
     for trip in range(200):
-        for _ in range(25):
+        for n in range(25):
             speed = random.uniform(0, 100)
             row = {"speed_kmh": speed, "rpm": random.gauss(800 + 25 * speed, 60), "maf_g_s": random.gauss(speed / 4, 1)}
             faults = {0: {"rpm": 2_000.0}, 1: {"maf_g_s": row["maf_g_s"] + 9}, 2: {"rpm": None}, 3: {"rpm": 65_535.0}}
-            rows.append({"trip": trip, **row, **faults.get(trip, {})})
+            rows.append({"trip": trip, "ts_ms": 1_000 * n, **row, **faults.get(trip, {})})
     assessed = sensors.assess_sensors(pings(spark, *rows, {"trip": None}), vehicles(spark), [Rule("rpm", 0, 8_000)])
-    flagged = values(assessed.where("verdict != 'normal'"), "trip", "signal", "verdict")
+    flagged = values(assessed.where("verdict IN ('stuck', 'drifting')"), "trip", "signal", "verdict")
     assert flagged == [(0, "rpm", "stuck"), (1, "maf_g_s", "drifting")]
+    unchecked = values(assessed.where("verdict = 'unchecked' AND signal = 'rpm'"), "trip", "reason")
+    assert unchecked == [(2, "no_readings"), (3, "no_readings"), (None, "no_trip")]
+    assert assessed.count() == 201 * len(sensors.WATCHED)
+
+
+def plant_faults(frame):
+    """Spoil 30 trips for each kind of fault: hold a signal at its median, or raise its gain by half over the trip."""
+    trips, planted = frame.groupby(["veh_id", "trip"]), {}
+    for fault, signal in LEAST_RECALL:
+        varying = trips[signal].agg(["count", "nunique"]).query("count >= 20 and nunique > 1").index
+        for key in Random(0).sample([key for key in varying if key not in planted], 30):
+            times, readings = trips.get_group(key)["ts_ms"], trips.get_group(key)[signal]
+            drifting = readings * (1 + 0.5 * (times - times.min()) / (times.max() - times.min()))
+            frame.loc[times.index, signal] = drifting if fault == "drifting" else readings * 0 + readings.median()
+            planted[key] = fault, signal
+    return planted
+
+
+def test_faults_planted_in_the_sample_pings_are_found_with_few_false_alarms(spark, data_root):
+    data_dir, rules = data_root / "sf0.1", rules_for(default_rules(spark), sensors.WATCHED)
+    frame = pq.read_table(data_dir / "pings.parquet").to_pandas()
+    planted = plant_faults(frame)
+    faulty = spark.createDataFrame(pa.Table.from_pandas(frame, pq.read_schema(data_dir / "pings.parquet")))
+    assessed = sensors.assess_sensors(materialize(faulty), read_vehicles(spark, str(data_dir)), rules)
+
+    flagged = set(values(assessed.where("verdict IN ('stuck', 'drifting')"), "veh_id", "trip", "verdict", "signal"))
+    for kind, least in LEAST_RECALL.items():
+        assert np.mean([(*key, *own) in flagged for key, own in planted.items() if own == kind]) >= least, kind
+    n_untouched = frame.groupby(["veh_id", "trip"]).ngroups - len(planted)
+    false_alarms = [row for row in flagged if row[:2] not in planted]
+    assert len({row[:2] for row in false_alarms}) < 0.02 * n_untouched
+    assert max(Counter(signal for *_, signal in false_alarms).values(), default=0) < 0.01 * n_untouched
 
 
 @each(models.drive_profiles, models.drivetrain_guess, models.route_families, models.in_range_anomalies)

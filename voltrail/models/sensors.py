@@ -1,116 +1,233 @@
 """Finding sensors that are stuck or have drifted although their readings are within range.
 
-Related signals move together: air flow with engine load, pack voltage with charge, the heater with the
-weather. A straight line is learned for each such pair and drivetrain. A sensor is then checked, trip by
-trip, against every partner that it normally follows closely. The pings are read once, into a few moments
-per trip and pair; both the learning and the checking use only those.
+Related signals move together: air flow with engine load, pack current with speed and acceleration, the
+speedometer with the GPS track. Each such relation is fitted within every trip, together with a gain that grows
+over the trip, and also across each vehicle's trips, which shows a trip that is off as a whole. Both findings are
+scored against their spread over all trips of the drivetrain. A sensor is stuck if it stands still although it
+hardly ever does on comparable trips. Only a few moments per trip and relation outlive the pass over the pings.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.functions.geo import haversine_km
 from voltrail.functions.rows import as_rows, named, text
+from voltrail.functions.times import HOUR_MS
+from voltrail.models.regression import moments, partial_out, pooled_moments
 from voltrail.operators.cleaning import guard_ranges
 from voltrail.operators.fleet import listed_drivetrains
+from voltrail.operators.sessions import on_first_copies
 from voltrail.scaling.joins import Lookup
-from voltrail.schema import TRIP
+from voltrail.scaling.series import Series
+from voltrail.scaling.windows import Windows, lag, lead
+from voltrail.schema import GAUGES, TRIP
 from voltrail.sources.rules import Rule
 from voltrail.sources.scratch import materialize
 
-# The engine, the traction battery and the cabin. Which of their signals really go together is learned.
-_SYSTEMS = (
-    ("speed_kmh", "rpm", "maf_g_s", "abs_load_pct", "fuel_rate_lph"),
-    ("speed_kmh", "hv_current_a", "hv_soc_pct", "hv_voltage_v"),
-    ("oat_c", "heater_w", "ac_kw"),
+WATCHED = (*GAUGES, "maf_g_s")
+
+
+class _Relation(NamedTuple):
+    """A `signal`, as `reading`, follows its `partners` linearly in the SQL expressions `predictors`."""
+
+    signal: str
+    partners: str
+    reading: str
+    predictors: tuple[str, ...]
+
+
+# A hybrid's engine is often off, and then says nothing about the speed.
+_RUNNING_RPM = "nullif(rpm, 0)"
+_ROAD_LOAD = ("speed_kmh", "pow(speed_kmh / 10, 3)", "speed_kmh * acceleration", "speed_kmh * abs(acceleration)")
+_RELATIONS = (
+    _Relation("speed_kmh", "lat,lon", "stretch_kmh", ("stretch_gps_kmh",)),
+    _Relation("speed_kmh", "rpm", "speed_kmh", (_RUNNING_RPM,)),
+    _Relation("speed_kmh", "maf_g_s,rpm", "speed_kmh", (_RUNNING_RPM, "maf_g_s")),
+    _Relation("rpm", "speed_kmh", _RUNNING_RPM, (*_ROAD_LOAD[::2], "acceleration + abs(acceleration)", _ROAD_LOAD[3])),
+    _Relation("maf_g_s", "abs_load_pct,rpm", "maf_g_s", (_RUNNING_RPM, "abs_load_pct", "rpm * abs_load_pct / 1000")),
+    _Relation("maf_g_s", "fuel_rate_lph", "maf_g_s", ("fuel_rate_lph",)),
+    _Relation("maf_g_s", "speed_kmh", "maf_g_s", _ROAD_LOAD),
+    _Relation("abs_load_pct", "maf_g_s,rpm", "abs_load_pct", (_RUNNING_RPM, "maf_g_s")),
+    _Relation("abs_load_pct", "speed_kmh", "abs_load_pct", _ROAD_LOAD),
+    _Relation("fuel_rate_lph", "maf_g_s", "fuel_rate_lph", ("maf_g_s",)),
+    _Relation("fuel_rate_lph", "speed_kmh", "nullif(fuel_rate_lph, 0)", _ROAD_LOAD),
+    _Relation("hv_current_a", "hv_soc_pct,hv_voltage_v", "hv_current_a", ("hv_soc_pct", "hv_voltage_v")),
+    _Relation("hv_current_a", "speed_kmh", "hv_current_a", _ROAD_LOAD),
+    _Relation("hv_voltage_v", "hv_current_a", "hv_voltage_v", ("hv_current_a",)),
 )
-_PAIRS = [pair for system in _SYSTEMS for pair in combinations(system, 2)]
-_RELATION = ["drivetrain", "signal", "partner"]
-
-_MIN_CORRELATION = 0.6
+_PREDICTORS = ("x0", "x1", "x2", "x3")
+
+# The position is renewed only every few pings, so the speedometer is compared with it over this many.
+_STRETCH_PINGS = 8
+_MAX_STEP_MS = 20_000
+_MAX_GPS_KMH = 300
+
+# A relation counts on a trip if it explains this share of the signal's variance there.
+_MIN_EXPLAINED = 0.6
+# A gain that more than doubles has fitted a spike instead of a drift, and none is known to better than a percent.
+_MAX_GAIN_CHANGE, _LEAST_GAIN_ERROR = 0.7, 0.01
+# A vehicle with fewer trips than this is held against the fit of its drivetrain.
+_MIN_OWN_TRIPS = 8
 # Standing still is a fault only if the signal does so on under this share of comparable trips.
-_MAX_USUALLY_FLAT = 0.1
+_MAX_USUALLY_FLAT = 0.05
+# A usual deviation from the interquartile range. That of a trend is at least its standard error, and that of a
+# level is taken wide, because vehicles differ by more than chance.
+_DEVIATIONS = {"trend": "greatest({} / 1.349, 1)", "level_error": "greatest({} / 0.9, 0.001)"}
 
 
 def assess_sensors(
-    pings: DataFrame, vehicles: DataFrame, rules: Sequence[Rule], min_pings: int = 20, max_score: float = 4
+    pings: DataFrame,
+    vehicles: DataFrame,
+    rules: Sequence[Rule],
+    min_pings: int = 20,
+    max_score: float = 4,
+    min_error: float = 0.2,
 ) -> DataFrame:
-    """A `verdict` of 'stuck', 'drifting' or 'normal' per trip and signal that has a partner to be checked against.
+    """A `verdict` for every trip and watched signal: 'stuck', 'drifting', 'normal', or 'unchecked' with a `reason`.
 
-    A signal is stuck if it never changes while a partner says that it should. It is drifting if its mean is
-    more than `max_score` normal deviations from what every partner predicts; `drift_score` is the least of
-    those distances. Readings that break one of `rules` are ignored.
+    A signal is judged by the relation that fits its trip best. It is drifting if its `gain_change` over the trip,
+    or its `level_error` against other trips, is over `min_error` of its size and over `max_score` usual deviations;
+    `drift_score` is that distance. Readings that break one of `rules` are ignored.
+    """
+    guarded, drivetrains = guard_ranges(pings, rules), Lookup(listed_drivetrains(vehicles), ["veh_id"])
+
+    def typed(trips: DataFrame) -> DataFrame:
+        listed = drivetrains.join(trips, "left").withColumnRenamed("listed_type", "drivetrain")
+        return materialize(listed.fillna({"drivetrain": "unknown"}))
+
+    readings = _with_flat_shares(typed(_readings(guarded)), min_pings)
+    fits = typed(_trip_moments(guarded.dropna(subset=[*TRIP, "ts_ms"])).where(f"n_pings >= {min_pings}"))
+    reason = f"""
+        CASE WHEN veh_id IS NULL OR trip IS NULL THEN 'no_trip'
+             WHEN n_readings = 0 THEN 'no_readings'
+             WHEN n_readings < {min_pings} THEN 'too_few_readings'
+             WHEN is_flat THEN IF(flat_share < {_MAX_USUALLY_FLAT}, NULL, 'often_flat')
+             WHEN compared_with IS NULL THEN 'no_close_partner' END
     """
-    moments = _trip_moments(guard_ranges(pings.dropna(subset=TRIP), rules)).where(f"n_pings >= {min_pings}")
-    typed = Lookup(listed_drivetrains(vehicles), ["veh_id"]).join(moments, "left")
-    trips = _both_ways(materialize(typed.selectExpr("*", "coalesce(listed_type, 'unknown') AS drivetrain")))
-
-    # Five drivetrains times a fixed list of pairs bound the two tables that are broadcast.
-    compared = trips.join(F.broadcast(_learn_lines(trips)), _RELATION).selectExpr(
-        "*",
-        "intercept + slope * partner_mean AS expected",
-        "try_divide(abs(mean - expected), noise) AS score",
-        "abs(slope) * sqrt(partner_variance) > noise / 2 AS should_move",
-    )
-    habits = compared.groupBy(_RELATION).agg(*named({"flat_share": "avg(int(is_flat)) FILTER (WHERE should_move)"}))
     verdict = f"""
-        CASE WHEN bool_or(is_flat AND should_move AND flat_share < {_MAX_USUALLY_FLAT}) THEN 'stuck'
-             WHEN min(score) > {max_score} AND NOT bool_and(partner_is_flat) THEN 'drifting'
-             ELSE 'normal' END
+        CASE WHEN reason IS NOT NULL THEN 'unchecked' WHEN is_flat THEN 'stuck'
+             WHEN drift_score > {max_score} THEN 'drifting' ELSE 'normal' END
     """
-    findings = {
-        "compared_with": "array_join(array_sort(collect_list(partner)), ',')",
-        "n_pings": "max(n_pings)",
-        "mean_reading": "avg(mean)",
-        "expected_reading": "avg(expected)",
-        "drift_score": "min(score)",
-        "verdict": verdict,
-    }
-    return compared.join(F.broadcast(habits), _RELATION).groupBy(*TRIP, "drivetrain", "signal").agg(*named(findings))
+    assessed = readings.join(_best_fits(fits, min_error), [*TRIP, "signal"], "left")
+    findings = ("n_readings", "compared_with", "gain_change", "level_error", "drift_score")
+    return assessed.select(*TRIP, "drivetrain", "signal", *findings, *named({"reason": reason, "verdict": verdict}))
+
+
+def _readings(pings: DataFrame) -> DataFrame:
+    per_signal = ((text(name), f"count({name})", f"min({name}) = max({name})", f"max({name}) = 0") for name in WATCHED)
+    figures = as_rows("signal string, n_readings bigint, is_flat boolean, is_zero boolean", per_signal)
+    return pings.groupBy(*TRIP).agg(figures)
+
+
+def _with_flat_shares(readings: DataFrame, min_pings: int) -> DataFrame:
+    """Add how often a signal stands still on trips of that drivetrain and length.
+
+    A part that is switched off reads zero, which excuses no other constant reading.
+    """
+    peers = ["drivetrain", "signal", "is_long"]
+    classed = readings.selectExpr("*", f"n_readings >= {6 * min_pings} AS is_long")
+    shares = {"anywhere": "avg(int(is_flat))", "off_zero": "avg(int(is_flat AND NOT is_zero))"}
+    # Five drivetrains times a fixed list of signals or relations bound every table that this module broadcasts.
+    habits = F.broadcast(classed.where(f"n_readings >= {min_pings}").groupBy(peers).agg(*named(shares)))
+    return classed.join(habits, peers, "left").selectExpr("*", "IF(is_zero, anywhere, off_zero) AS flat_share")
 
 
 def _trip_moments(pings: DataFrame) -> DataFrame:
-    pairs = as_rows("pair int, a double, b double", ((str(n), *pair) for n, pair in enumerate(_PAIRS)))
-    moments = {"n_pings": "count(*)", "covariance": "covar_pop(a, b)"}
-    for side in "ab":
-        moments |= {
-            f"mean_{side}": f"avg({side})",
-            f"variance_{side}": f"var_pop({side})",
-            f"is_flat_{side}": f"min({side}) = max({side})",
-        }
-    return pings.select(*TRIP, pairs).dropna(subset=["a", "b"]).groupBy(*TRIP, "pair").agg(*named(moments))
-
-
-def _both_ways(moments: DataFrame) -> DataFrame:
-    """Each pair twice, with either signal as the one that is checked."""
-
-    def side(index: int) -> list[str]:
-        name = f"array({', '.join(text(pair[index]) for pair in _PAIRS)})[pair]"
-        return [name, *(f"{figure}_{'ab'[index]}" for figure in ("mean", "variance", "is_flat"))]
-
-    schema = (
-        "signal string, mean double, variance double, is_flat boolean, "
-        "partner string, partner_mean double, partner_variance double, partner_is_flat boolean"
-    )
-    sides = as_rows(schema, [side(0) + side(1), side(1) + side(0)])
-    return moments.select(*TRIP, "drivetrain", "n_pings", "covariance", sides)
-
-
-def _learn_lines(trips: DataFrame) -> DataFrame:
-    """The line, and the `noise` around it, of each close relation. Every trip weighs the same, however long."""
-    pooled = {
-        "centre": "avg(mean)",
-        "partner_centre": "avg(partner_mean)",
-        "spread": "avg(variance) + var_pop(mean)",
-        "partner_spread": "avg(partner_variance) + var_pop(partner_mean)",
-        "joint": "avg(covariance) + covar_pop(mean, partner_mean)",
+    """Per trip and `relation`, the moments of its predictors, its reading `y`, and `yt`, that times the minute."""
+
+    def record(number: int, relation: _Relation) -> list[str]:
+        return [str(number), relation.reading, *(*relation.predictors, "0", "0", "0")[: len(_PREDICTORS)]]
+
+    variables = ", ".join(f"{name} double" for name in ("y", *_PREDICTORS))
+    observations = as_rows(f"relation int, {variables}", (record(*each) for each in enumerate(_RELATIONS)))
+    extent = {"n_pings": "count(*)", "middle": "avg(minute)", "minutes": "max(minute) - min(minute)"}
+
+    def sum_up(rows: DataFrame, windows: Windows) -> DataFrame:
+        observed = _with_motion(rows, windows).select(*TRIP, F.expr("ts_ms / 6e4 AS minute"), observations).dropna()
+        per_relation = observed.selectExpr("*", "y * minute AS yt").groupBy(*TRIP, "relation")
+        return per_relation.agg(*named(extent | moments([*_PREDICTORS, "y", "yt"])))
+
+    needed = pings.select(*TRIP, "ts_ms", "load_seq", "lat", "lon", *WATCHED)
+    return on_first_copies(Series(TRIP, ("ts_ms", "load_seq")), needed, sum_up)
+
+
+def _with_motion(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Add the `acceleration` towards the next ping, and the last stretch's mean speed by speedometer and by GPS."""
+    around = {"next_ms": lead("double(ts_ms)"), "next_kmh": lead("speed_kmh")}
+    around |= {f"{name}_back": lag(name, _STRETCH_PINGS) for name in ("lat", "lon")}
+    for n in range(_STRETCH_PINGS + 1):
+        around |= {f"ms_{n}": lag("double(ts_ms)", n), f"kmh_{n}": lag("speed_kmh", n)}
+
+    def step_ms(earlier: str, later: str) -> str:
+        return f"IF({later} - {earlier} BETWEEN 1 AND {_MAX_STEP_MS}, {later} - {earlier}, NULL)"
+
+    ways = (f"{step_ms(f'ms_{n + 1}', f'ms_{n}')} * (kmh_{n + 1} + kmh_{n}) / 2" for n in range(_STRETCH_PINGS))
+    duration = f"nullif(ms_0 - ms_{_STRETCH_PINGS}, 0)"
+    gps_kmh = f"{haversine_km('lat_back', 'lon_back', 'lat', 'lon')} * {HOUR_MS} / {duration}"
+    motion = {
+        "acceleration": f"(next_kmh - speed_kmh) * 1000 / {step_ms('ms_0', 'next_ms')}",
+        "stretch_kmh": f"({' + '.join(ways)}) / {duration}",
+        "stretch_gps_kmh": f"IF({gps_kmh} < {_MAX_GPS_KMH}, {gps_kmh}, NULL)",
     }
-    is_close = f"try_divide(abs(joint), sqrt(spread * partner_spread)) >= {_MIN_CORRELATION}"
-    line = {
-        "slope": "joint / partner_spread",
-        "intercept": "centre - slope * partner_centre",
-        "noise": "sqrt(greatest(spread - slope * joint, 0))",
+    return windows.add(rows, around).select("*", *named(motion))
+
+
+def _best_fits(fits: DataFrame, min_error: float) -> DataFrame:
+    """Per trip and signal, the findings of the relation that explains the most."""
+    keys, peers = [*TRIP, "relation"], ["drivetrain", "relation"]
+    is_close = f"explained >= {_MIN_EXPLAINED} AND abs(gain_change) < {_MAX_GAIN_CHANGE}"
+    found = materialize(_gain_changes(fits).join(_level_errors(fits), keys)).where(is_close)
+    quartiles = {f"{name}_usual": f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in _DEVIATIONS}
+    compared = found.join(F.broadcast(found.groupBy(peers).agg(*named(quartiles))), peers)
+
+    def score(name: str, size: str) -> str:
+        deviation = _DEVIATIONS[name].format(f"({name}_usual[2] - {name}_usual[0])")
+        return f"IF(abs({size}) > {min_error}, abs({name} - {name}_usual[1]) / {deviation}, 0)"
+
+    def of_relation(field: str) -> str:
+        return f"array({', '.join(text(getattr(relation, field)) for relation in _RELATIONS)})[relation]"
+
+    drift_score = f"greatest({score('trend', 'gain_change')}, {score('level_error', 'level_error')})"
+    finding = f"{of_relation('partners')} AS compared_with, gain_change, level_error, {drift_score} AS drift_score"
+    per_signal = compared.groupBy(*TRIP, *named({"signal": of_relation("signal")}))
+    return per_signal.agg(*named({"best": f"max(struct(explained, {finding}))"})).select(*TRIP, "signal", "best.*")
+
+
+def _gain_changes(fits: DataFrame) -> DataFrame:
+    """Within each trip, the fit of y = predictors + rate * y * (minute - middle).
+
+    `gain_change` is the rate over the whole trip, and `trend` its ratio to its standard error.
+    """
+    centred = {f"cov_{name}_yt": f"cov_{name}_yt - middle * cov_{name}_y" for name in (*_PREDICTORS, "y")}
+    centred |= {"cov_yt_yt": "cov_yt_yt - 2 * middle * cov_y_yt + middle * middle * cov_y_y", "variance": "cov_y_y"}
+    fits = fits.withColumns({name: F.expr(value) for name, value in centred.items()})
+    left = partial_out(fits, _PREDICTORS, ["y", "yt"])
+    figures = {
+        "rate": "try_divide(cov_y_yt, cov_yt_yt)",
+        "noise": "greatest(cov_y_y - rate * cov_y_yt, 1e-9 * variance)",
+        "explained": "1 - try_divide(noise, variance)",
+        "gain_change": "rate * minutes",
+        "gain_error": "minutes * sqrt(try_divide(noise, n_pings * abs(cov_yt_yt)))",
+        "trend": f"gain_change / hypot(gain_error, {_LEAST_GAIN_ERROR})",
     }
-    return trips.groupBy(_RELATION).agg(*named(pooled)).where(is_close).select(*_RELATION, *named(line))
+    return left.select(*TRIP, "relation", "drivetrain", *named(figures))
+
+
+def _level_errors(fits: DataFrame) -> DataFrame:
+    """Each trip's mean residual under the fit of its vehicle, or else its drivetrain, relative to the signal's size."""
+    variables, keys = [*_PREDICTORS, "y"], ["drivetrain", "relation"]
+    pooled = pooled_moments(variables)
+    model = F.struct(*named(pooled))
+    own = fits.groupBy("veh_id", "relation").agg(model.alias("own"), F.count("*").alias("n_trips"))
+    vehicles = Lookup(own.where(f"n_trips >= {_MIN_OWN_TRIPS}"), ["veh_id", "relation"])
+    drivetrains = F.broadcast(fits.groupBy(keys).agg(model.alias("shared")))
+    modelled = vehicles.join(fits, "left", is_stored=True).join(drivetrains, keys)
+
+    figures = {name: f"coalesce(own, shared).{name}" for name in pooled}
+    figures |= {f"mean_{name}": f"mean_{name} - {figures[f'mean_{name}']}" for name in variables}
+    figures["size"] = "sqrt(pow(shared.mean_y, 2) + shared.cov_y_y)"
+    left = partial_out(modelled.select(*TRIP, "relation", *named(figures)), _PREDICTORS, ["y"])
+    return left.selectExpr(*TRIP, "relation", "try_divide(mean_y, size) AS level_error")
