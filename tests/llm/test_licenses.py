@@ -31,7 +31,8 @@ def test_every_template_is_found_as_its_own_license_only():
 def test_matches_are_those_of_comparing_every_passage(rows_per_band):
     random, templates = Random(0), [(f"license {n}", prose(n, n)) for n in (3, 9, 30, 70, 200)]
     quoted = (random.choice(templates)[1] for _ in range(150))
-    texts = [f"{prose(n % 40, -n)} {edited(own, len(own) * (n % 4) // 200, n)} {prose(n % 3, n)}" for n, own in enumerate(quoted)]
+    altered = (edited(own, len(own) * (n % 4) // 200, n) for n, own in enumerate(quoted))
+    texts = [f"{prose(n % 40, -n)} {own} {prose(n % 3, n)}" for n, own in enumerate(altered)]
     found = LicenseIndex(templates, rows_per_band=rows_per_band).scan([text.encode() for text in texts])
     shares = [{name: best_containment(text, template) for name, template in templates} for text in texts]
     expected = [{name: share for name, share in own.items() if share >= 0.8} for own in shares]
@@ -58,8 +59,8 @@ def test_a_template_shorter_than_a_shingle_is_refused():
 def test_every_row_gets_its_licenses_and_their_places(spark):
     dual = "Voilà 😀: released under the MIT License, or licensed under the Apache License (Version 2.0)"
     scanned = scan_licenses(documents(spark, [(1, dual), (2, f"{LONG_TEXT} All rights reserved."), *ODD_ROWS]))
-    expected = [(1, ["Apache-2.0", "MIT"]), (2, ["LicenseRef-All-Rights-Reserved"]), *((key, []) for key, _ in ODD_ROWS)]
-    assert_same_rows(scanned.drop("matches"), expected)
+    declared = [(1, ["Apache-2.0", "MIT"]), (2, ["LicenseRef-All-Rights-Reserved"])]
+    assert_same_rows(scanned.drop("matches"), [*declared, *((key, []) for key, _ in ODD_ROWS)])
     quotes = [dual[match.start : match.end] for match in scanned.where("doc_id = 1").first().matches]
     assert quotes == ["under the MIT License", "licensed under the Apache License (Version 2.0"]
     assert physical_plan(scanned).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(scanned)

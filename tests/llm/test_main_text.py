@@ -16,22 +16,22 @@ PAGES = "page_id bigint, url string, html string"
 
 MARKUP = {
     "references and white space": ("<p> a &amp;amp;\n b&nbsp;&#233;&#x1F600; &lt;p&gt;</p>", ["a &amp; b é😀 <p>"]),
-    "inline and block tags": ("<P>un<b>bro</b>ken<br>next<p>open <i>ends<div>last", ["unbroken", "next", "open ends", "last"]),
+    "inline and block tags": ("<P>un<b>bro</b>ken<br>a<p>open <i>ends<div>b", ["unbroken", "a", "open ends", "b"]),
     "scripts and comments": ('<title>t</title><script>a="</p><p>x"</script><!-- <p>y --><style>p{}</style>z', ["z"]),
     "signs that are no markup": ('1 < 2 > 0 <a title="a > b">and</a> <3 more words', ["1 < 2 > 0 and <3 more words"]),
     "cut off in a tag": ('<p>text</p><div class="unfinis', ["text"]),
     "cut off in a script": ("<p>text</p><script>var x", ["text"]),
     "a huge reference": (f"a&#{'9' * 5_000};b", ["a\N{REPLACEMENT CHARACTER}b"]),
-    "furniture by tag": ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f</footer>", ["a"]),
+    "furniture by tag": ("<header>h</header><nav>n</nav>a<aside>s</aside><form>f</form><footer>f</footer>", ["a"]),
     "furniture by name": ('<div id=cookieBar><div>x</div>y</div><p class="ad-slot">x<p class="loaded">a', ["a"]),
     "hidden things": ('<p hidden>x</p><p style="display: none">x</p><div role="navigation">x</div>a', ["a"]),
-    "an article's own header": ("x<article><header><h1>T</h1></header><p>a</p><footer>x</footer></article>", ["T", "a"]),
+    "an article's own header": ("x<article><header><h1>T</h1></header>a<footer>x</footer></article>", ["T", "a"]),
     "comments and teasers": (
-        '<article><h1>T</h1>a<div class="comments"><article>x</article></div></article><article>a longer teaser</article>',
+        '<article><h1>T</h1>a<div class="comments"><article>x</article></div></article><article>teaser</article>',
         ["T", "a"],
     ),
     "a page inside a form": ('<form><div class="sidebar-left"><main>a<nav>x</nav></main>x</div></form>', ["a"]),
-    "the part around the headline": ("<div>x</div><div><h1>T</h1><p>some words</p></div><div>y</div>", ["T", "some words"]),
+    "around the headline": ("<div>x</div><div><h1>T</h1><p>some words</p></div><div>y</div>", ["T", "some words"]),
     "a list of links": ('<li><a href="/">Home</a><li><a>Shop</a></li><p>See <a>this</a> page.', ["See this page."]),
     "deep nesting": ("<div><b>" * 20_000 + "a" + "</i>" * 20_000, ["a"]),
 }
@@ -71,7 +71,9 @@ def site():
         yield n + 10, f"http://bare-copies.example/{n}", f"<p>{quote}", quote
     yield from [(300, "http://alone.example/", f"<p>{top}<p>{quote}", f"{top} {quote}")] * 3
     yield 301, "http://long.example/", f"<nav>x</nav><p>{LONG_TEXT}", LONG_TEXT
-    yield from [(302, None, "<p>no address", "no address"), (None, "not a url", "", ""), (303, "http://x.example", None, "")]
+    yield 302, None, "<p>no address", "no address"
+    yield 303, "http://empty.example", None, ""
+    yield None, "not an address", "", ""
 
 
 @pytest.mark.parametrize(("n_partitions", "shard_bytes"), [(1, 2**22), (8, 6_000)], ids=["whole hosts", "shards"])

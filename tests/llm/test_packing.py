@@ -49,17 +49,18 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, name):
 
 def test_a_piece_takes_the_tightest_gap_under_any_partitioning(spark):
     pieces = pieces_of(spark, [90, 80, 70, 70, 60, 29, 29, 9]).selectExpr("*", "'own' AS item", "-1 AS offset")
-    placed = values(best_fit(pieces, 100), "sequence_id", "offset", "length", "doc_id", "item")
+    columns = ("sequence_id", "offset", "length", "doc_id", "item")
+    placed = values(best_fit(pieces, 100), *columns)
     contents = sorted([row[2] for row in own] for _, own in groupby(placed, lambda row: row[0]))
     assert contents == [[60], [70, 29], [70, 29], [80], [90, 9]] and {row[-1] for row in placed} == {"own"}
     with configured(spark, {"spark.sql.shuffle.partitions": 3}):
-        assert values(best_fit(pieces.repartition(5), 100), "sequence_id", "offset", "length", "doc_id", "item") == placed
+        assert values(best_fit(pieces.repartition(5), 100), *columns) == placed
 
 
 def test_documents_can_be_put_together_again_from_the_sequences(spark, vocabulary, plain_ids):
     rows = [*((n, prose(9 * n, n)) for n in range(40)), (50, "a " * (CAPACITY - 1)), (51, "a " * CAPACITY), *ODD_ROWS]
     placed = best_fit(cut_into_pieces(documents(spark, rows), vocabulary, CAPACITY), CAPACITY)
-    sequences = {key: np.frombuffer(ids, "<u4") for key, ids in values(assemble_sequences(placed), "sequence_id", "ids")}
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
     assert count_valid_sequences(placed) == len(sequences)
     found = (
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist())

@@ -40,7 +40,8 @@ def test_gradients_are_the_slopes_of_the_loss_of_the_scores():
 def test_the_sample_is_bounded_and_takes_copies_once(spark):
     rows = [*((n, prose(50, n)) for n in range(40)), *((n, edited(prose(900, 0), n % 2, 1)) for n in range(40, 80))]
     docs = documents(spark, [*rows, *ODD_ROWS])
-    labels = table(spark, LABELS, [*((n, 1) for n in range(80)), (0, 0), (9_009, 0), (9_001, 0), (9_004, None), (None, 1)])
+    odd_labels = [(0, 0), (9_009, 0), (9_001, 0), (9_004, None), (None, 1)]
+    labels = table(spark, LABELS, [*((n, 1) for n in range(80)), *odd_labels])
     sample = values(labelled_sample(docs, labels, "quality", 1_000), "doc_id", "label")
     assert [row for row in sample if not 40 <= row[0] < 80] == [*((n, 1) for n in range(40)), (9_001, 0), (9_009, 0)]
     assert len(sample) <= 44 and 0 < labelled_sample(docs, labels, "quality", 10).count() <= 10

@@ -96,7 +96,7 @@ def test_stored_tokens_are_the_tokenizers(spark, sample, plain_ids):
 def test_the_packed_pieces_need_no_spare_sequence(spark, sample, plain_ids):
     size, placed = queries.SEQUENCE_TOKENS, queries.packed_pieces(spark, str(sample))
     encoded = {key: plain_ids(text) for key, text in rows_of(sample, "documents", "doc_id", "text")}
-    pieces = [(key, start, ids[start : start + size]) for key, ids in encoded.items() for start in range(0, len(ids), size)]
+    pieces = [(key, n, ids[n : n + size]) for key, ids in encoded.items() for n in range(0, len(ids), size)]
     expected = [(key, start // size, start, len(ids), checksum(ids)) for key, start, ids in pieces]
     assert values(placed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert count_valid_sequences(placed, size) == -(-sum(map(len, encoded.values())) // size)

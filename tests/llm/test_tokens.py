@@ -87,4 +87,5 @@ def test_a_written_folder_is_never_replaced(spark, written, vocabulary):
 def test_empty_texts_under_a_wide_end_id(spark, vocabulary, tmp_path, n_rows):
     wide = Vocabulary(vocabulary.definition, end_id=70_000)
     write_token_files(documents(spark, ((n, "") for n in range(n_rows))), str(tmp_path), wide, sequence_length=2)
-    assert values(read_token_files(spark, str(tmp_path))) == [(n, n, (70_000).to_bytes(4, "little")) for n in range(n_rows)]
+    ending = wide.end_id.to_bytes(4, "little")
+    assert values(read_token_files(spark, str(tmp_path))) == [(n, n, ending) for n in range(n_rows)]

@@ -36,7 +36,8 @@ def _node(path: str, value: str, rule: str) -> str:
     return f"named_struct('path', {path}, 'value', {value}, 'rule', {rule})"
 
 
-_FIELD_RULE = f"coalesce({_keyword('properties', 'map<string, variant>')}[field.key], {_keyword('additionalProperties')})"
+_PROPERTIES = _keyword("properties", "map<string, variant>")
+_FIELD_RULE = f"coalesce({_PROPERTIES}[field.key], {_keyword('additionalProperties')})"
 _CHILDREN = f"""concat(
     transform(map_entries({_FIELDS}), field -> {_node("node.path || '.' || field.key", "field.value", _FIELD_RULE)}),
     transform({_ELEMENTS}, (element, n) -> {_node("node.path || '[' || n || ']'", "element", _keyword("items"))}))"""

@@ -65,7 +65,9 @@ class TemplateRule:
         return Recurrence(1, min(self.in_articles.min_percent, self.elsewhere.min_percent))
 
 
-def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url`, the main `text` and `n_template_blocks`.
 
     The text is the remaining blocks in page order, joined by a space; `n_template_blocks` counts those that went

@@ -1,10 +1,10 @@
-"""Best-fit packing of documents into training sequences, in bulk-synchronous rounds.
+"""Best-fit packing of documents into training sequences, in bulk-synchronous supersteps.
 
-A round opens the sequences that the longest waiting pieces are sure to need, and sorts pieces and gaps together by
-falling size, in ranges that are swept in parallel. Along that order a gap raises a running count and a piece
-lowers it. A piece then takes the last gap before it at its own level of the count, which is the tightest gap
-that no larger piece has taken; among equals, their rank decides. The gaps are updated and the rest wait for the
-next round. Only lengths and ids take part in the rounds, and about a dozen rounds are usual at any size.
+A superstep opens the sequences that the longest waiting pieces are sure to need, and sorts pieces and gaps together
+by falling size, in ranges that are swept in parallel. Along that order a gap raises a running count and a piece
+lowers it. A piece then takes the last gap before it at its own level of the count, which is the tightest gap that
+no larger piece has taken; among equals, their rank decides. The gaps are updated, and the other pieces wait for
+the next superstep. Only lengths and ids take part, and about a dozen supersteps are usual at any size.
 """
 
 from collections.abc import Sequence
@@ -80,7 +80,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 class _Census:
-    """How many waiting `pieces` and how many `gaps` there are of each size. That is all a round collects."""
+    """How many waiting `pieces` and how many `gaps` there are of each size. There are `capacity` sizes."""
 
     def __init__(self, state: DataFrame, capacity: int):
         self.capacity, self.sizes = capacity, np.arange(capacity + 1)
@@ -112,7 +112,7 @@ def _from_each_size_up(counts: np.ndarray) -> np.ndarray:
 
 
 def _sweep(state: DataFrame, census: _Census) -> DataFrame:
-    """One round: the pieces that were waiting, now with a `sequence_id` if they found a gap, and the gaps left."""
+    """One superstep: the pieces that were waiting, now with a `sequence_id` if they found a gap, and the gaps left."""
     order = ["size DESC", "step DESC", "rank", "item", "sequence_id"]
     counted = with_running_total(_in_ranges(state, census), "size_range", order, "step", "depth")
     # At one level gaps and pieces alternate, and there is at most one of either kind per size.
@@ -130,7 +130,7 @@ def _in_ranges(state: DataFrame, census: _Census) -> DataFrame:
     """Waiting pieces (`step` -1) and the slots of usable gaps (1), dealt evenly into numbered `size_range`s.
 
     A gap that could hold the longest piece several times over is offered as that many slots, so that short
-    pieces don't take a round each.
+    pieces don't take a superstep each.
     """
     shortest, longest = np.flatnonzero(census.pieces)[[0, -1]]
     most_slots = 2 * (census.pieces.sum() // census.gaps[longest:].sum() + 1)

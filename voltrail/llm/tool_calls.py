@@ -147,8 +147,8 @@ def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         WHEN call_place IS NULL THEN 'unknown dependency'
         WHEN struct(call_place.turn, call_place.message) > struct(turn, message) THEN 'later dependency' END)"""
     found = stacked(
-        linked.select(*_MESSAGE, *named({"problems": _problems("call_id", of_calls)})),
-        join_keys(needs, links, _CALL, "left").select(*_MESSAGE, *named({"problems": _problems("dependent", of_needs)})),
+        linked.selectExpr(*_MESSAGE, f"{_problems('call_id', of_calls)} AS problems"),
+        join_keys(needs, links, _CALL, "left").selectExpr(*_MESSAGE, f"{_problems('dependent', of_needs)} AS problems"),
     )
     return materialize(found).where("size(problems) > 0")
 

@@ -20,7 +20,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     copies, told by their least shingle, count once for each label, so that a model doesn't learn them by heart.
     """
     known = labels.dropna(subset=["doc_id", label]).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    # The lowest hashes win. Those that stand no chance are left out early, so that few meet in the last task.
+    lot, share = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(known.count(), 1)
+    chosen = F.broadcast(known.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(max_rows))
     family = apply_to_texts(docs.sparkSession, _least_shingles, "bigint").alias("family")
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("*", family)
     firsts = examples.groupBy("family", "label").agg(F.expr("min(struct(doc_id, text)) AS first"))
