@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 from itertools import batched, groupby
@@ -67,13 +66,6 @@ class _Element:
         self.block_depth = parent.block_depth + (tag in _BLOCK_TAGS) if parent else 0
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
 
-    def lineage(self) -> Iterator["_Element"]:
-        """The element and all around it, up to but without the page's root."""
-        element = self
-        while element.parent:
-            yield element
-            element = element.parent
-
 
 class _Run(NamedTuple):
     """Text between two tags, with the number of its `block` and its innermost `element`."""
@@ -109,9 +101,9 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
     elements, runs, open_ones = [current], [_Run(block, current, first)], defaultdict(list)
 
     def close(element: _Element) -> _Element:
-        for inner in current.lineage():
-            if open_ones[inner.tag].pop() is element:
-                break
+        inner = current
+        while open_ones[inner.tag].pop() is not element:
+            inner = inner.parent
         return element.parent
 
     for _, slash, tag, attributes, text in batched(rest, 5):
