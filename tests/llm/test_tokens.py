@@ -1,5 +1,7 @@
 """Token ids and token files against the tokenizer library itself."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,7 +16,8 @@ from voltrail.llm.token_files import SEQUENCES_PER_BATCH, TokenFile, read_token_
 from voltrail.llm.tokens import Vocabulary
 
 TRICKY = [
-    *"a B J s t re ll word Word 7 . , ' ! | < > É é Σ ς İ ß 中 😀 ² \0 \x1c <|endoftext|> <|ENDOFTEXT|> </w>".split(" "),
+    *"a B J s t re ll word Word 7 . , ' ! | < > É é à í ª ǅ ʼ Σ ς İ ß 中 😀 ²".split(),
+    *("\0", "\1", "\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"),
     *" \n\t\x85\N{NO-BREAK SPACE}\N{COMBINING CARON}\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}",
 ]
 ROWS = [*((n * 7 % 300, prose(n, n)) for n in range(300)), *ODD_ROWS]
@@ -32,9 +35,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary, plain_id
     assert encoded(vocabulary, texts) == list(map(plain_ids, texts))
 
 
-def test_forgetting_words_changes_nothing(vocabulary, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 10)
-    for text in (prose(50, n % 2) for n in range(4)):
+def test_words_that_share_a_slot_a_beginning_or_are_forgotten_keep_their_ids(vocabulary, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_N_SLOTS", 8)
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 9_000)
+    monkeypatch.setattr(tokens, "_encoder", cache(tokens._encoder.__wrapped__))
+    alike = " ".join("ab" * 10 + "c" * n + ending for n in range(6) for ending in ("", "x", "y", "\0"))
+    for text in (f"{prose(50, n % 2)} {alike}" for n in range(8)):
         assert encoded(vocabulary, [text]) == [plain_ids(text)]
 
 

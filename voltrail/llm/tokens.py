@@ -1,26 +1,29 @@
-"""Token ids from the `tokenizers` library, which is asked only once for each word that a worker meets."""
+"""Token ids from the `tokenizers` library, which is asked only for the words that a worker hasn't met lately."""
 
 import json
 import os
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from voltrail.llm.arrays import bounds_of
+from voltrail.llm.arrays import bounds_of, mixed, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-# A remembered word takes about 150 bytes.
-_MAX_REMEMBERED_WORDS = 1_300_000
-_MAX_REMEMBERED_BYTES = 64
-_WORDS_PER_CALL = 128
+# A word is remembered under its own bytes, padded and followed by their number, in one slot of a table.
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.int64)
+# The table takes 64 MB, and starts afresh when the ids of its words take as much.
+_N_SLOTS = 2**21
+_MAX_REMEMBERED_BYTES = 2**26
+# Characters from here on may combine with the one before them.
+_FIRST_ACCENT = 0x300
+_SEPARATOR = " \x01 "
 
 # The settings of a lower-casing tokenizer that marks word ends. Under them, no token reaches across white space
 # or from a letter into a symbol.
@@ -91,60 +94,99 @@ class _WordEncoder(_TextEncoder):
         suffix = tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(self.largest_id + 1, bool)
         self._ends_word[[n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self._remembered: dict[bytes, bytes] = {}
+        self._separator = self._ids(_SEPARATOR)
+        self._model_alone = Tokenizer(tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
+        self._spellings = _plain_letters(tokenizer)
+        self._is_plain = np.isin(np.arange(_FIRST_ACCENT + 1), [ord(" "), *self._spellings])
+        self._forget()
+
+    def _forget(self) -> None:
+        self._remembered = bytearray()
+        self._keys = np.zeros((_N_SLOTS, _KEY_MASKS.shape[1]), np.int64)
+        # Where each slot's ids start among the remembered ones, and their number.
+        self._places = np.zeros((_N_SLOTS, 2), np.int32)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = _split_words(texts)
-        coded = words.dictionary_encode()
-        per_word = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
-        _, offsets, content = per_word.buffers()
-        places = np.frombuffer(offsets, np.int64, len(per_word) + 1)[bounds] // ID_TYPE.itemsize
-        return np.frombuffer(content, ID_TYPE, places[-1]), places
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = {words[n]: n for n, ids in enumerate(found) if ids is None}
-        if len(self._remembered) + len(missing) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        for word, ids in self._encode_words(list(missing)):
-            found[missing[word]] = ids
-            if len(word) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[word] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Words of letters alone share a call, since each has exactly one token that marks its end."""
-        plain, others = [], []
-        for word in words:
-            (plain if word.decode(errors="replace").isalpha() else others).append(word)
-        for group in batched(plain, _WORDS_PER_CALL):
-            ids = self._ids(b" ".join(group).decode())
-            ends, content = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize, ids.tobytes()
-            if len(ends) == len(group):
-                yield from zip(group, [content[start:end] for start, end in pairwise([0, *ends.tolist()])])
-            else:
-                others += group
-        for word in others:
-            yield word, self._ids(word.decode(errors="replace")).tobytes()
-
-
-def _split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut at ASCII white space and where a symbol follows a letter, and the bounds of each text's words."""
-    joined = bytearray(b" ").join([b"", *texts, b""])
-    data, kinds = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_KIND_OF_BYTE), np.uint8)
-    in_word = kinds != _BLANK
-    is_cut = (kinds[:-1] == _LETTER) & (kinds[1:] == _SYMBOL)
-    starts = np.flatnonzero(is_cut | (in_word[1:] > in_word[:-1])) + 1
-    ends = np.flatnonzero(is_cut | (in_word[1:] < in_word[:-1])) + 1
-
-    # The tokenizer lowers a first capital anyway, unless an accent follows that it has to compose first.
-    initials = data[starts]
-    capitals = starts[(initials >= ord("A")) & (initials <= ord("Z"))]
-    data[capitals[data[capitals + 1] < 128]] += ord("a") - ord("A")
-
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(data[in_word])]
-    text_starts = bounds_of([len(text) + 1 for text in texts]) + 1
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, text_starts)
+        if len(self._remembered) > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        words = _SplitTexts(texts)
+        slots = mixed(words.keys[:, 0] + 3 * words.keys[:, 1] + 5 * words.keys[:, 2]).view(np.int64) & _N_SLOTS - 1
+        places, differences = self._places.take(slots, axis=0), self._keys.take(slots, axis=0) ^ words.keys
+        missed = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2])
+
+        # Of the new words that fall into one slot, the first takes it. Its repeats are not encoded again.
+        _, firsts, rivals = np.unique(slots[missed], return_index=True, return_inverse=True)
+        earliest = missed[firsts][rivals]
+        is_repeat = words.fits_key[missed] & (words.keys[earliest] == words.keys[missed]).all(axis=1)
+        new, sources = np.unique(np.where(is_repeat, earliest, missed), return_inverse=True)
+        places[missed] = self._learn(words.spelled(new))[sources]
+        kept = missed[firsts][words.fits_key[missed[firsts]]]
+        self._keys[slots[kept]], self._places[slots[kept]] = words.keys[kept], places[kept]
+        return np.frombuffer(self._remembered, ID_TYPE)[ranges(*places.T)], bounds_of(places[:, 1])[words.bounds]
+
+    def _learn(self, words: str) -> np.ndarray:
+        """Add the ids of `words`, which each end in a space, to the remembered ones, and return their places."""
+        characters = np.frombuffer(words.encode("utf-32-le"), "<u4")
+        edges = np.flatnonzero(np.concatenate([[True], characters == ord(" ")]))
+        is_plain = np.logical_and.reduceat(self._is_plain[characters.clip(max=_FIRST_ACCENT)], edges[:-1])
+        places = np.empty((len(is_plain), 2), np.int32)
+        for is_chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            chosen = characters[np.repeat(is_chosen, np.diff(edges))].tobytes().decode("utf-32-le")
+            ids, bounds = encode(chosen)
+            if len(bounds) != is_chosen.sum() + 1:
+                ids, bounds = super().encode(chosen.encode().split())
+            places[is_chosen] = np.stack([len(self._remembered) // ids.itemsize + bounds[:-1], np.diff(bounds)], axis=1)
+            self._remembered += ids.tobytes()
+        return places
+
+    def _encode_plain(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Words of plain letters go straight to the model, and each has one token that marks its end."""
+        ids = np.array(self._model_alone.encode_batch_fast([words.translate(self._spellings)])[0].ids, ID_TYPE)
+        return ids, np.flatnonzero(np.concatenate([[True], self._ends_word[ids]]))
+
+    def _encode_any(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Other words are told apart by a separator. If one holds that itself, the bounds come out too many."""
+        ids = self._ids(f" {words}".replace(" ", _SEPARATOR))
+        separators = np.flatnonzero(np.isin(ids, self._separator))
+        return np.delete(ids, separators), separators - np.arange(len(separators))
+
+
+def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """The letters that the tokenizer neither changes nor cuts at, each as its model sees it."""
+    letters = [chr(n) for n in range(_FIRST_ACCENT) if chr(n).isalpha()]
+    unchanged = [letter for letter in letters if tokenizer.normalizer.normalize_str(letter) == letter]
+    return {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in unchanged}
+
+
+class _SplitTexts:
+    """Texts cut at ASCII white space and where a symbol follows a letter, with the `bounds` of each one's words."""
+
+    def __init__(self, texts: list[bytes]):
+        joined = bytearray(b" ").join([b"", *texts, b" " * _KEY_BYTES])
+        self._data = data = np.frombuffer(joined, np.uint8)
+        kinds = np.frombuffer(joined.translate(_KIND_OF_BYTE), np.uint8)
+        in_word, is_cut = kinds != _BLANK, (kinds[:-1] == _LETTER) & (kinds[1:] == _SYMBOL)
+        self._starts = starts = np.flatnonzero(is_cut | (in_word[1:] > in_word[:-1])) + 1
+        self._ends = np.flatnonzero(is_cut | (in_word[1:] < in_word[:-1])) + 1
+        self.bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]) + 1)
+
+        # The tokenizer lowers a first capital anyway, unless an accent follows that it has to compose first.
+        initials = data[starts]
+        capitals = starts[(initials >= ord("A")) & (initials <= ord("Z"))]
+        data[capitals[data[capitals + 1] < 128]] += ord("a") - ord("A")
+
+        lengths = np.minimum(self._ends - starts, _KEY_BYTES)
+        windows = np.ndarray(len(data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", data, strides=(1,))
+        self.keys = windows[starts].view(np.int64).reshape(-1, _KEY_MASKS.shape[1]) & _KEY_MASKS.take(lengths, axis=0)
+        self.keys.view(np.uint8)[:, -1], self.fits_key = lengths, lengths < _KEY_BYTES
+
+    def spelled(self, numbers: np.ndarray) -> str:
+        """Some of the words, each followed by a space."""
+        lengths = self._ends[numbers] - self._starts[numbers] + 1
+        content = self._data[ranges(self._starts[numbers], lengths)]
+        content[np.cumsum(lengths) - 1] = ord(" ")
+        return content.tobytes().decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
