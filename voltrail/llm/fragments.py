@@ -25,9 +25,9 @@ from voltrail.sources.scratch import materialize
 
 MAX_HOLDERS = 4_096
 
-_FRAGMENT_SHINGLES = 2**20
+_FRAGMENT_SHINGLES = 2**19
 # The shingles of this much text are sent on together, one row per fragment.
-_SEGMENT_TEXT_BYTES = 2**22
+_SEGMENT_TEXT_BYTES = 2**21
 # Common shingles are told from a sample in which one with `max_holders` shows up this often.
 _HITS_AT_LIMIT = 12
 _MAX_COMMON_SHINGLES = 2**19

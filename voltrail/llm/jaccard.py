@@ -19,9 +19,12 @@ from voltrail.functions.rows import named, stacked
 from voltrail.llm.fragments import MAX_HOLDERS, shingle_shares
 from voltrail.scaling.components import least_connected, merge_pieces
 from voltrail.scaling.joins import Lookup, with_group_totals
+from voltrail.settings import shuffle_partitions
 from voltrail.sources.scratch import materialize
 
 BLOCK_DOCUMENTS = 512
+# A crowd is cut into blocks down to this size if its tiles would otherwise leave tasks idle.
+_SMALL_BLOCK_DOCUMENTS = 48
 # A document with more shares than this takes the room of several in its block.
 _SHARES_PER_PLACE = 1_024
 # A tile multiplies its matrices in strips of this many shares.
@@ -114,7 +117,8 @@ def _tiles(profiles: DataFrame, leaders: DataFrame, block_documents: int) -> Dat
     """The leaders' profiles, once for each pair of `low_block` and `high_block` in which they may find a link."""
     # Documents that resemble each other mostly have one anchor, so few blocks have to meet.
     crowds = with_group_totals(leaders, ["anchor"], {"crowd": "sum(n_places)"}, spread_by="doc_id")
-    block = f"xxhash64(anchor, pmod(hash(doc_id), ceil(crowd / {block_documents}))) AS block"
+    to_fill_tasks = f"least(crowd / {_SMALL_BLOCK_DOCUMENTS}, 3 * sqrt({shuffle_partitions(profiles.sparkSession)}))"
+    block = f"xxhash64(anchor, pmod(hash(doc_id), ceil(greatest(crowd / {block_documents}, {to_fill_tasks})))) AS block"
     columns = ("doc_id", "n_shingles", "share_ids", "share_sizes")
     placed = profiles.select(*columns, "prefix").join(crowds.selectExpr("doc_id", "n_twins", block), "doc_id")
     placed = materialize(placed)
