@@ -2,8 +2,8 @@
 
 One weight vector turns the counts of a text's terms into a score, and ordered thresholds cut that score into
 grades: P(grade > k) = sigmoid(score - thresholds[k]). Terms are words and their stems. No term has a negative
-weight, so no harmless word outweighs a harmful one; only the logarithm of the length lowers the score, because a
-long text holds more terms by chance. Texts are scored where they are read.
+weight, so no harmless word outweighs a harmful one; only the length lowers the score, by a bounded amount, because
+a long text holds more terms by chance. Texts are scored where they are read.
 """
 
 from dataclasses import dataclass
@@ -125,7 +125,8 @@ def fit_cumulative_link(features: Features, grades: np.ndarray, n_terms: int) ->
         optimiser.step([at_weights + _LASSO + 2 * _RIDGE * weights, at_thresholds], rate)
         np.maximum(weights, 0, out=weights)
         apart = 1e-3 * np.arange(len(thresholds))
-        thresholds[:] = np.maximum.accumulate((thresholds - apart).clip(_LEAST_THRESHOLD)) + apart
+        thresholds[:] = np.maximum.accumulate(thresholds - apart) + apart
+        thresholds += (_LEAST_THRESHOLD - thresholds).max(initial=0)
     return weights, thresholds
 
 
@@ -144,7 +145,7 @@ def _features(texts: list[bytes], index: HashIndex) -> Features:
     entries, counts = np.unique(np.concatenate([np.arange(len(texts)) << 32, found]), return_counts=True)
     features = Features(len(texts), *np.divmod(entries, 2**32), 2 * counts / (counts + 1))
     n_words = np.diff(bounds) / (len(_STEM_BYTES) + 1)
-    features.values[features.terms == 0] = -np.log1p(n_words / _SHORT_TEXT_WORDS)
+    features.values[features.terms == 0] = -3 * n_words / (n_words + _SHORT_TEXT_WORDS)
     return features
 
 
