@@ -26,6 +26,9 @@ from voltrail.sources.scratch import materialize
 MAX_HOLDERS = 4_096
 
 _FRAGMENT_SHINGLES = 2**19
+# A pair has a partial overlap in every fragment that it touches. With more fragments than most documents have
+# shingles, further ones add few, so their number stays in proportion to the corpus as it grows.
+_LEAST_FRAGMENTS = 1_024
 # The shingles of this much text are sent on together, one row per fragment.
 _SEGMENT_TEXT_BYTES = 2**21
 # Common shingles are told from a sample in which one with `max_holders` shows up this often.
@@ -53,7 +56,7 @@ def shingle_shares(texts: DataFrame, shingle_words: int, max_holders: int = MAX_
     common = spark.sparkContext.broadcast(_find_common(named_texts, shingle_words, max_holders))
     measured = materialize(_measure(texts, shingle_words, common))
     n_shingles = measured.selectExpr(total("n_shingles")).first()[0]
-    n_fragments = max(3 * shuffle_partitions(spark), n_shingles // _FRAGMENT_SHINGLES)
+    n_fragments = max(_LEAST_FRAGMENTS, 3 * shuffle_partitions(spark), n_shingles // _FRAGMENT_SHINGLES)
 
     fragments = _segments(named_texts, shingle_words, common, n_fragments).groupBy("fragment")
     partial = fragments.applyInArrow(_partial_overlaps, "holders array<bigint>, overlap bigint")
