@@ -32,7 +32,7 @@ def listed_drivetrains(vehicles: DataFrame) -> DataFrame:
 def plugin_vehicles(vehicles: DataFrame) -> Lookup:
     """The vehicles with a traction battery to account for. One that is listed as both types is an 'EV'."""
     listed = vehicles.where(f"engine_type IN ({', '.join(map(text, PLUGIN_TYPES))})")
-    return Lookup(engine_types(listed), ["veh_id"])
+    return Lookup(engine_types(listed), ["veh_id"], listed.count())
 
 
 def signal_coverage(pings: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ class Warehouse:
         self._external = dict(external or {})
         self._after_write = after_write
         self._files = Files(spark)
+        # Listing many partitions takes a Spark job, so a version that was written here is listed only once.
+        self._listed: dict[tuple[str, int], DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -68,11 +70,12 @@ class Warehouse:
         if table in self._external:
             return self._external[table]
         version = self._current(table)
-        paths = [version.folder]
         if partitions:
             names = (name for name in self._files.names_in(version.folder) if "=" in name)
             paths = [f"{version.folder}/{name}" for name in names if partitions(name.partition("=")[2])]
-        rows = self._load(version.schema, *paths, basePath=version.folder)
+            rows = self._load(version.schema, *paths, basePath=version.folder)
+        elif (rows := self._listed.get((table, version.number))) is None:
+            rows = self._load(version.schema, version.folder)
         if before_batch is not None:
             rows = rows.where(F.col(_BATCH) < before_batch)
         return self._patched(version, rows.drop(_BATCH))
@@ -93,7 +96,10 @@ class Warehouse:
         self._announce(version)
         if self._after_write:
             self._after_write(table)
-        return self._load(rows.schema, version.folder)
+        stored = self._load(rows.schema, version.folder)
+        if partition_by:
+            self._listed[table, version.number] = stored
+        return stored
 
     def append(self, table: str, rows: DataFrame, batch: int, partition_by: str | None = None) -> None:
         """Add a numbered batch of rows. Adding the same batch again changes nothing."""
