@@ -1,9 +1,14 @@
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing
 from tests.support import assert_same_rows, physical_plan, table
+from voltrail.llm.arrays import bounds_of
+from voltrail.llm.automaton import Automaton
 from voltrail.llm.decontamination import drop_contaminated, find_contamination
 
 # The benchmark items are made up for the test.
@@ -63,6 +68,27 @@ def test_hits_are_those_of_every_window_at_every_place(spark, items, limits):
     assert_same_rows(find_contamination(documents(spark, ROWS), items, **limits).drop("spans"), brute_force(ROWS))
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=7), max_size=12), st.integers(0, 400))
+def test_the_automaton_finds_patterns_that_overlap_nest_or_cross_lanes(patterns, n_letters):
+    letters, lengths = np.array(sum(patterns, []), int), np.array(list(map(len, patterns)), int)
+    text = np.random.default_rng(n_letters).integers(0, 10, n_letters) % (letters.max(initial=0) + 1)
+    automaton = Automaton(letters, bounds_of(lengths)[:-1], lengths)
+    expected = {
+        (first, first + len(pattern), state)
+        for pattern, state in zip(patterns, automaton.accepting)
+        for first in range(n_letters)
+        if text[first : first + len(pattern)].tolist() == pattern
+    }
+    assert sorted(zip(*automaton.find(text))) == sorted(expected)
+
+
+def test_a_benchmark_of_a_megabyte_takes_one_scan(spark):
+    found = find_contamination(documents(spark, ROWS[5:7]), table(spark, "item_id int, text string", [(1, LONG_TEXT)]))
+    assert "Join" not in physical_plan(found)
+    assert_same_rows(found.select("doc_id", "n_hit"), [(6, len(words_of(LONG_TEXT))), (7, 0)])
+
+
 def test_spans_point_into_the_original_text(spark, items):
     found = dict(find_contamination(documents(spark, ROWS[:4]), items).select("doc_id", "spans").collect())
     quotes = {doc_id: [text[span.start : span.end] for span in found[doc_id]] for doc_id, text in ROWS[:4]}

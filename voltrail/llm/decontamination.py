@@ -1,29 +1,32 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Both sides are normalised alike: A-Z are lowered, and every run of ASCII characters other than letters and digits
-becomes one space. The automaton holds every window of consecutive benchmark words, so one pass over a text finds
-all occurrences, however many items there are. Texts are scanned where they are read and never shuffled.
+separates words. The automaton's letters are the benchmark's distinct words, and its patterns all windows of
+consecutive ones, so one pass over a text finds all occurrences, however many items there are. Texts are scanned
+where they are read and never shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.numbers import total
-from voltrail.llm.arrays import bounds_of
+from voltrail.functions.rows import named, stacked
+from voltrail.llm.arrays import bounds_of, owners_of, ranges
+from voltrail.llm.automaton import Automaton, Occurrences
 from voltrail.llm.batches import apply_to_texts
-from voltrail.llm.words import BY_ASCII_SYMBOLS, SPACE, Words
+from voltrail.llm.words import BY_ASCII_SYMBOLS, Words
 from voltrail.scaling.joins import Lookup
 from voltrail.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# An automaton takes about 600 bytes of a Python worker's memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 2**19
+# An automaton takes up to 160 bytes of a Python worker's memory for each benchmark word.
+AUTOMATON_TEXT_BYTES = 2**23
 
 _SPAN = "struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>"
 _FINDINGS = f"struct<n_words: bigint, item_ids: array<string>, spans: array<{_SPAN}>>"
@@ -39,48 +42,56 @@ _WORDS_IN_SPANS = """aggregate(
     seen -> seen.n)"""
 
 
+class _Windows:
+    """The automaton of all windows of some `texts`, and which of those hold each."""
+
+    def __init__(self, texts: Sequence[bytes], window_words: int):
+        words = Words(texts, BY_ASCII_SYMBOLS)
+        n_windows = np.maximum(words.counts - window_words + 1, words.counts > 0)
+        holders, starts = owners_of(bounds_of(n_windows)), ranges(words.bounds[:-1], n_windows)
+        encoded = words.spelled().dictionary_encode()
+        self._alphabet = encoded.dictionary
+        self._automaton = Automaton(encoded.indices.to_numpy() + 1, starts, words.counts[holders].clip(0, window_words))
+        order = np.argsort(self._automaton.accepting)
+        self._states, self._holders = self._automaton.accepting[order].astype(np.int64), holders[order]
+
+    def find(self, words: Words) -> Occurrences:
+        """The occurrences that lie within one text."""
+        found = self._automaton.find(pc.index_in(words.spelled(), self._alphabet).fill_null(-1).to_numpy() + 1)
+        is_within = found.firsts >= words.bounds[np.searchsorted(words.bounds, found.ends) - 1]
+        return Occurrences(*(column[is_within] for column in found))
+
+    def holders(self, states: np.ndarray) -> list[int]:
+        """The numbers of the texts with a window that one of `states` accepts."""
+        firsts, ends = np.searchsorted(self._states, np.unique(states) + [[0], [1]])
+        return np.unique(self._holders[ranges(firsts, ends - firsts)]).tolist()
+
+
 class WindowMatcher:
-    """Searches texts for the windows of benchmark `items`, which are pairs of an id and a text."""
+    """Searches texts for the windows of benchmark `items`, which are pairs of an id and a text.
+
+    Only the items travel to the executors. A Python worker builds the automaton when it first needs it.
+    """
 
     def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int):
         self._items = items
         self._window_words = window_words
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        holders = defaultdict(set)
-        for item_id, text in self._items:
-            words = text.translate(BY_ASCII_SYMBOLS).split()
-            for first in range(max(len(words) - self._window_words + 1, bool(words))):
-                holders[tuple(words[first : first + self._window_words])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in holders.items():
-            # The outer spaces make a pattern match whole words only.
-            automaton.add_word(b" ".join([b"", *window, b""]).decode("latin-1"), (len(window), frozenset(item_ids)))
-        automaton.make_automaton()
-        return automaton
+    def _windows(self) -> _Windows:
+        return _Windows([text for _, text in self._items], self._window_words)
 
     def scan(self, texts: list[bytes]) -> list[tuple]:
         """Per text: its number of words, the sorted ids of the items found, and the spans that they cover."""
         words = Words(texts, BY_ASCII_SYMBOLS)
-        is_kept = words.data != SPACE
-        is_kept[0] = is_kept[words.ends] = True
-        normalised = words.data[is_kept].tobytes().decode("latin-1")
-        # The n-th of these spaces lies just before word n, which maps a match back to the original.
-        spaces = bounds_of(words.lengths + 1)
-        edges = spaces[words.bounds].tolist()
-
-        findings = []
-        for n, n_words in enumerate(words.counts.tolist()):
-            matches = list(self._automaton.iter(normalised[edges[n] : edges[n + 1] + 1])) if self._automaton else []
-            if not matches:
-                findings.append((n_words, [], []))
-                continue
-            last_places, windows = zip(*matches)
-            lengths, holders = zip(*windows)
-            ends = np.searchsorted(spaces, np.array(last_places) + edges[n]) - words.bounds[n]
-            item_ids = sorted(frozenset().union(*set(holders)) - {None})
-            findings.append((n_words, item_ids, _covered_spans(words, n, ends - lengths, ends)))
+        found = self._windows.find(words)
+        findings = [(n_words, [], []) for n_words in words.counts.tolist()]
+        for n, (first, end) in enumerate(pairwise(np.searchsorted(found.ends, words.bounds, side="right").tolist())):
+            if first < end:
+                firsts, ends, states = (column[first:end] for column in found)
+                item_ids = {self._items[holder][0] for holder in self._windows.holders(states)} - {None}
+                spans = _covered_spans(words, n, firsts - words.bounds[n], ends - words.bounds[n])
+                findings[n] = (int(words.counts[n]), sorted(item_ids), spans)
         return findings
 
 
@@ -134,14 +145,15 @@ def _with_findings(
 
     rows = docs.selectExpr("doc_id", "text", "sha2(text, 256) AS digest", "struct(*) AS document")
     scanned = rows.select(*_ROW_KEY, "document", findings(0)).select(*_ROW_KEY, "document", "found.*")
-    for part in range(1, n_parts):
-        hits = rows.select(*_ROW_KEY, F.explode(F.array(findings(part))).alias("more")).where("size(more.spans) > 0")
-        merged = {
-            name: F.expr(f"array_sort(array_union({name}, coalesce(more.{name}, array())))")
-            for name in ("item_ids", "spans")
-        }
-        scanned = Lookup(materialize(hits.distinct()), _ROW_KEY).join(scanned, "left").withColumns(merged).drop("more")
-    return scanned
+    if n_parts == 1:
+        return scanned
+
+    later = (rows.select(*_ROW_KEY, F.inline(F.array(findings(part)))) for part in range(1, n_parts))
+    hits = stacked(*(materialize(part.where("size(spans) > 0")) for part in later))
+    lists = ("item_ids", "spans")
+    more = hits.groupBy(*_ROW_KEY).agg(*named({f"more_{name}": f"flatten(collect_set({name}))" for name in lists}))
+    merged = {name: f"array_sort(array_union({name}, coalesce(more_{name}, array())))" for name in lists}
+    return Lookup.computed_once(more, _ROW_KEY).join(scanned, "left").select("document", "n_words", *named(merged))
 
 
 def _covered_spans(words: Words, text: int, firsts: np.ndarray, ends: np.ndarray) -> list[tuple]:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from voltrail.llm.arrays import bounds_of, mixed, ranges
 
@@ -54,6 +55,11 @@ class Words:
         hashes[long] += np.add.reduceat(mixed(tails + skipped).view(np.int64), bounds_of(n_more)[:-1])
         return hashes
 
+    def spelled(self) -> pa.LargeBinaryArray:
+        """The folded bytes of each word."""
+        buffers = map(pa.py_buffer, (bounds_of(self.lengths), self.data[self.data != SPACE]))
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *buffers])
+
     def stem_hashes(self, n_bytes: int) -> np.ndarray:
         """A hash of each word's first `n_bytes`, at most eight, which differs from that of a whole word."""
         return self._lane_hashes(self.starts, np.minimum(self.lengths, n_bytes)) + n_bytes
