@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT
 from tests.support import configured, physical_plan, table, values
-from voltrail.llm.json_schema import violations
+from voltrail.llm.json_schema import parsed_schema, violations
 from voltrail.llm.tool_calls import MESSAGE_SCHEMA, format_tool_chats
 
 FORECAST = {
@@ -90,7 +90,8 @@ def chats(formatted):
 
 def test_arguments_are_checked_at_every_depth(spark):
     cases = table(spark, "arguments string, schema string", ((each, json.dumps(FORECAST)) for each in ARGUMENTS))
-    found = cases.selectExpr("arguments", f"sort_array({violations('parse_json(arguments)', 'schema')})")
+    parsed = cases.selectExpr("arguments", f"{parsed_schema('schema')} AS schema")
+    found = parsed.selectExpr("arguments", f"sort_array({violations('parse_json(arguments)', 'schema')})")
     assert dict(found.collect()) == ARGUMENTS
 
 
@@ -113,6 +114,16 @@ def test_calls_and_results_come_after_what_they_depend_on(chats):
     assert chats[2].valid
 
 
+def test_a_long_chain_and_a_long_cycle_of_calls(spark, tools):
+    ids = [f"c{n}" for n in range(1_500)]
+    chain, cycle = [call(ids[0]), *map(call, ids[1:], ids)], list(map(call, ids, [ids[-1], *ids]))
+    messages = table(spark, MESSAGE_SCHEMA, [asking(1, 0, *reversed(chain)), asking(2, 0, *cycle)])
+    chained, cyclic = format_tool_chats(messages, tools).orderBy("conv_id").collect()
+    assert [each["id"] for each in json.loads(chained.json)["messages"][0]["tool_calls"]] == ids
+    assert {each.problem for each in chained.problems} == {"call without result"}
+    assert {each.call_id for each in cyclic.problems if each.problem == "cyclic dependency"} == set(ids)
+
+
 def test_every_fault_is_named_and_no_message_is_lost(chats):
     assert set(chats[3].problems) == {
         (0, "a", "cyclic dependency"),

@@ -6,25 +6,28 @@ are checked, at any depth. Other keywords are ignored.
 
 _FIELDS = "coalesce(try_cast(node.value AS map<string, variant>), map())"
 _ELEMENTS = "coalesce(try_cast(node.value AS array<variant>), array())"
-_KIND = """CASE left(to_json(node.value), 1)
-    WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-_NUMBER = f"IF({_KIND} = 'number', try_cast(node.value AS double), NULL)"
+_NUMBER = "IF(node.kind = 'number', try_cast(node.value AS double), NULL)"
+# What a JSON text is, by its first character. Any other begins a number.
+_KINDS = """map('{', 'object', '[', 'array', '"', 'string', 'n', 'null', 't', 'boolean', 'f', 'boolean')"""
+
+
+def parsed_schema(text: str) -> str:
+    """SQL for the JSON `text` of a schema as `violations` takes it: its `rule`, and a bound on its `depth`."""
+    return f"named_struct('rule', try_parse_json({text}), 'depth', coalesce(regexp_count({text}, '[{{]'), 0))"
 
 
 def violations(value: str, schema: str) -> str:
-    """SQL for the array of all that the variant `value` does against the JSON text `schema`, such as `$.days: type`.
+    """SQL for the array of all that the variant `value` does against a `parsed_schema`, such as `$.days: type`.
 
     The value is walked level by level, with a list of the nodes that are still open. A null or unreadable schema
     forbids nothing.
     """
-    start = f"named_struct('open', array({_node("'$'", value, f'try_parse_json({schema})')}), 'found', {_NO_FAULTS})"
     return f"""aggregate(
-        sequence(0, coalesce(regexp_count({schema}, '[{{]'), 0)),
-        {start},
-        (walk, level) -> named_struct(
+        sequence(0, coalesce({schema}.depth, 0)),
+        named_struct('open', array({_node("'$'", value, f"{schema}.rule")}), 'found', {_NO_FAULTS}),
+        (walk, level) -> IF(size(walk.open) = 0, walk, named_struct(
             'open', filter(flatten(transform(walk.open, node -> {_CHILDREN})), child -> child.rule IS NOT NULL),
-            'found', concat(walk.found, flatten(transform(walk.open, node -> {_FAULTS})))),
+            'found', concat(walk.found, flatten(transform(walk.open, node -> {_FAULTS}))))),
         walk -> walk.found)"""
 
 
@@ -33,7 +36,8 @@ def _keyword(name: str, as_type: str = "variant") -> str:
 
 
 def _node(path: str, value: str, rule: str) -> str:
-    return f"named_struct('path', {path}, 'value', {value}, 'rule', {rule})"
+    kind = f"coalesce(try_element_at({_KINDS}, left(to_json({value}), 1)), 'number')"
+    return f"named_struct('path', {path}, 'value', {value}, 'kind', {kind}, 'rule', {rule})"
 
 
 _PROPERTIES = _keyword("properties", "map<string, variant>")
@@ -45,8 +49,8 @@ _CHILDREN = f"""concat(
 _TYPES = f"coalesce({_keyword('type', 'array<string>')}, array({_keyword('type', 'string')}))"
 # A condition is null, and so no fault, where the schema lacks its keyword.
 _BREACHES = {
-    "unexpected": "to_json(node.rule) = 'false'",
-    "type": f"NOT arrays_overlap({_TYPES}, array({_KIND}, IF({_NUMBER} % 1 = 0, 'integer', {_KIND})))",
+    "unexpected": "try_cast(node.rule AS boolean) <=> false AND to_json(node.rule) = 'false'",
+    "type": f"NOT arrays_overlap({_TYPES}, array(node.kind, IF({_NUMBER} % 1 = 0, 'integer', node.kind)))",
     "enum": f"NOT exists({_keyword('enum', 'array<variant>')}, choice -> to_json(choice) = to_json(node.value))",
     "minimum": f"{_NUMBER} < {_keyword('minimum', 'double')}",
     "maximum": f"{_NUMBER} > {_keyword('maximum', 'double')}",
@@ -56,4 +60,4 @@ _OWN_FAULTS = ", ".join(f"IF({condition}, node.path || ': {name}', NULL)" for na
 _MISSING = f"array_except(coalesce({_keyword('required', 'array<string>')}, array()), map_keys({_FIELDS}))"
 _FAULTS = f"""concat(
     array_compact(array({_OWN_FAULTS})),
-    IF({_KIND} = 'object', transform({_MISSING}, key -> node.path || '.' || key || ': required'), array()))"""
+    IF(node.kind = 'object', transform({_MISSING}, key -> node.path || '.' || key || ': required'), array()))"""

@@ -5,11 +5,13 @@ each result follows that message in the order of its call. Arguments are checked
 The linking works on identifiers only: the text of a message is shuffled once, and that of a result twice.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.rows import named, stacked
-from voltrail.llm.json_schema import violations
+from voltrail.llm.json_schema import parsed_schema, violations
 from voltrail.scaling.joins import Lookup, join_keys
 from voltrail.sources.scratch import materialize
 
@@ -22,14 +24,21 @@ _CALL = ("conv_id", "call_id")
 _MESSAGE = ("conv_id", "turn", "message")
 _IS_RESULT = "(role <=> 'tool' OR tool_call_id IS NOT NULL)"
 
-# Kahn's algorithm: each pass moves the calls that wait for no waiting call. What is left waits on a cycle.
-_IS_BLOCKED = "coalesce(arrays_overlap(call.depends_on, sort.waiting.id), false)"
+# Kahn's algorithm: each pass moves the calls that need no other, and strikes their ids from the needs of the rest.
+# That takes at most the square of a message's calls. What is left at the end waits on a cycle.
+_NEEDS = "coalesce(array_intersect(array_compact(call.depends_on), tool_calls.id), array())"
+_READY = "filter(sort.waiting, each -> size(each.needs) = 0)"
+_BLOCKED = "filter(sort.waiting, each -> size(each.needs) > 0)"
+_SORTING_PASS = f"""transform(array(array_except({_READY}.call.id, {_BLOCKED}.call.id)), met -> named_struct(
+    'done', concat(sort.done, {_READY}.call),
+    'waiting', transform({_BLOCKED}, each -> named_struct('call', each.call, 'needs', array_except(each.needs, met)))
+    ))[0]"""
 _SORTED_CALLS = f"""aggregate(
     tool_calls,
-    named_struct('done', slice(tool_calls, 1, 0), 'waiting', array_compact(tool_calls)),
-    (sort, pass) -> named_struct(
-        'done', concat(sort.done, filter(sort.waiting, call -> NOT {_IS_BLOCKED})),
-        'waiting', filter(sort.waiting, call -> {_IS_BLOCKED})))"""
+    named_struct(
+        'done', slice(tool_calls, 1, 0),
+        'waiting', transform(array_compact(tool_calls), call -> named_struct('call', call, 'needs', {_NEEDS}))),
+    (sort, pass) -> IF(exists(sort.waiting, each -> size(each.needs) = 0), {_SORTING_PASS}, sort))"""
 
 # Fields stand in alphabetical order, as those of a variant do.
 _CANONICAL_MESSAGE = """to_json(named_struct(
@@ -64,11 +73,12 @@ def format_tool_chats(
     calls = materialize(_calls(messages))
     results = messages.where(_IS_RESULT).withColumn("call_id", F.col("tool_call_id"))
     links = materialize(_link(calls, results)).hint("shuffle_hash")
+    problems = materialize(stacked(_argument_problems(calls, tools), _link_problems(calls, links)))
 
     entries = stacked(
         _entries(messages.where(f"NOT {_IS_RESULT}"), _own_place(), "NULL"),
         _result_entries(join_keys(results, links, _CALL, "left")),
-        _call_problems(calls, links, tools).selectExpr("conv_id", "message", f"{_own_place()} AS place", "problems"),
+        problems.selectExpr("conv_id", "message", f"{_own_place()} AS place", "array(problem) AS problems"),
     )
     return _gathered(entries.withColumn("part", F.expr(f"place.turn div {turns_per_part}")), max_messages)
 
@@ -79,7 +89,11 @@ def _with_sorted_calls(messages: DataFrame) -> DataFrame:
     identity = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in content)})"
     known = messages.select("conv_id", "turn", *content)
     ordered = known.select("*", *named({"message": identity, "sorted": _SORTED_CALLS}))
-    calls = {"calls": "concat(sorted.done, sorted.waiting)", "n_sorted": "size(sorted.done)"}
+    calls = {
+        "calls": "concat(sorted.done, sorted.waiting.call)",
+        "n_sorted": "size(sorted.done)",
+        "n_calls": "size(coalesce(array_compact(tool_calls), array()))",
+    }
     return ordered.select(*_MESSAGE, "role", "text", "tool_call_id", *named(calls))
 
 
@@ -115,10 +129,9 @@ def _entries(messages: DataFrame, place: str, reason: str) -> DataFrame:
     figures = {
         "place": place,
         "json": _CANONICAL_MESSAGE,
-        "n_calls": "size(coalesce(calls, array()))",
         "problems": _problems("tool_call_id", f"array({lacks}, {reason})"),
     }
-    return messages.select("conv_id", "message", *named(figures))
+    return messages.select("conv_id", "message", "n_calls", *named(figures))
 
 
 def _result_entries(linked: DataFrame) -> DataFrame:
@@ -127,30 +140,41 @@ def _result_entries(linked: DataFrame) -> DataFrame:
     return _entries(linked, f"IF({is_first}, call_place, {_own_place()})", reason)
 
 
-def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.expr("coalesce(max(parameters), '{}') AS schema"))
-    described = Lookup(schemas, ["name"]).join(calls, "left", is_stored=True)
-    linked = join_keys(described, links, _CALL, "left").withColumn("parsed", F.expr("try_parse_json(arguments)"))
-    breaches = {
+def _breaches(calls: DataFrame, call_id: str, conditions: Mapping[str, str], more: str = "array()") -> DataFrame:
+    """A `problem` for each reason whose condition holds for a call, and for each in the array `more`."""
+    reasons = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in conditions.items())
+    return calls.selectExpr(*_MESSAGE, f"explode({_problems(call_id, f'concat(array({reasons}), {more})')}) AS problem")
+
+
+def _argument_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each schema is parsed once, and arguments are checked where they are stored."""
+    schema = parsed_schema("coalesce(parameters, '{}')")
+    listed = tools.where("name IS NOT NULL").groupBy("name").agg(F.max("parameters").alias("parameters"))
+    described = Lookup(listed.selectExpr("name", f"{schema} AS schema"), ["name"]).join(calls, "left", is_stored=True)
+    return _breaches(
+        described.withColumn("parsed", F.try_parse_json("arguments")),
+        "call_id",
+        {"unknown tool": "schema IS NULL", "malformed arguments": "parsed IS NULL"},
+        more=f"IF(parsed IS NULL, array(), {violations('parsed', 'schema')})",
+    )
+
+
+def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
+    of_calls = {
         "call without id": "call_id IS NULL",
         "repeated call id": "call_place != own_place",
         "call without result": "result_place IS NULL",
         "cyclic dependency": "is_cyclic",
-        "unknown tool": "schema IS NULL",
-        "malformed arguments": "parsed IS NULL",
     }
-    own = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in breaches.items())
-    of_calls = f"concat(array({own}), IF(parsed IS NULL, array(), {violations('parsed', 'schema')}))"
-
+    of_needs = {
+        "unknown dependency": "call_place IS NULL",
+        "later dependency": "struct(call_place.turn, call_place.message) > struct(turn, message)",
+    }
     needs = calls.selectExpr(*_MESSAGE, "call_id AS dependent", "explode(depends_on) AS call_id")
-    of_needs = """array(CASE
-        WHEN call_place IS NULL THEN 'unknown dependency'
-        WHEN struct(call_place.turn, call_place.message) > struct(turn, message) THEN 'later dependency' END)"""
-    found = stacked(
-        linked.selectExpr(*_MESSAGE, f"{_problems('call_id', of_calls)} AS problems"),
-        join_keys(needs, links, _CALL, "left").selectExpr(*_MESSAGE, f"{_problems('dependent', of_needs)} AS problems"),
+    return stacked(
+        _breaches(join_keys(calls, links, _CALL, "left"), "call_id", of_calls),
+        _breaches(join_keys(needs, links, _CALL, "left"), "dependent", of_needs),
     )
-    return materialize(found).where("size(problems) > 0")
 
 
 def _gathered(entries: DataFrame, max_messages: int) -> DataFrame:
