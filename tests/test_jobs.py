@@ -132,6 +132,17 @@ def test_files_landed_by_the_stream_feed_the_later_layers(spark, built, tmp_path
     assert_same_rows(*(Warehouse(spark, str(root)).read(tables.SESSIONS) for root in (tmp_path / "live", built)))
 
 
+@pytest.mark.parametrize("flags, position", [([], (5.0, 4.0)), (["--by-position"], (4.0, 5.0))])
+def test_the_stream_follows_swapped_titles_and_reports_them(spark, tmp_path, flags, position):
+    titles = [*LOG_HEADER[:4], LOG_HEADER[5], LOG_HEADER[4], *LOG_HEADER[6:]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "FLT_230102_week.csv").write_text(f"{','.join(titles)}\n{','.join(map(str, range(22)))}\n")
+    command("watch", "--warehouse", tmp_path / "live", "--logs", tmp_path / "in", *flags)
+    warehouse = Warehouse(spark, str(tmp_path / "live"))
+    assert values(warehouse.read(tables.BRONZE), "lat", "lon") == [position]
+    assert values(warehouse.read(tables.HEADERS), "n_mistitled", "column_name") == [(2, "lat")]
+
+
 def test_refreshes_that_stop_and_repeat_end_where_a_rebuild_does(spark, root, tmp_path, sheets):
     late = odd_fleet.tables()["resent_pings"]
 

@@ -3,29 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from voltrail.operators.landing import land, quarantine
+from voltrail.operators import landing
 from voltrail.plans.concurrency import together
-from voltrail.plans.tables import BRONZE, QUARANTINE
+from voltrail.plans.tables import BRONZE, HEADERS, QUARANTINE
 from voltrail.schema import TRIP
 from voltrail.sources.logs import number_lines, weekly_only
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.sinks import each_batch
 
 
-def land_files(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the text files that `watch_logs` finds to bronze, and their broken lines to the quarantine."""
-    return each_batch(raw, warehouse, BRONZE, lambda batch, n: _append(warehouse, number_lines(batch).lines, n))
+def land_files(raw: DataFrame, warehouse: Warehouse, by_title: bool = False) -> DataStreamWriter:
+    """Append the text files that `watch_logs` finds to bronze, with their broken lines and header checks beside it.
+
+    Cells are taken by position, or `by_title`. A file arrives in one batch, so its header is always at hand.
+    """
+
+    def land_batch(batch: DataFrame, number: int) -> None:
+        lines = number_lines(batch).lines
+        together(
+            warehouse.spark,
+            lambda: _append(warehouse, landing.by_title(lines) if by_title else lines, number),
+            lambda: warehouse.append(HEADERS, landing.check_headers(lines), number),
+        )
+
+    return each_batch(raw, warehouse, BRONZE, land_batch)
 
 
 def land_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Like `land_files`, for a stream of lines that are already numbered."""
+    """Append numbered lines, in any order, to bronze and the quarantine. Cells are taken by position."""
     return each_batch(weekly_only(lines), warehouse, BRONZE, lambda batch, n: _append(warehouse, batch, n))
 
 
 def _append(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
-    clustered = land(lines).sortWithinPartitions("source_file", *TRIP)
+    clustered = landing.land(lines).sortWithinPartitions("source_file", *TRIP)
     together(
         warehouse.spark,
         lambda: warehouse.append(BRONZE, clustered, batch, partition_by="source_file"),
-        lambda: warehouse.append(QUARANTINE, quarantine(lines), batch),
+        lambda: warehouse.append(QUARANTINE, landing.quarantine(lines), batch),
     )
