@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, prose
-from tests.support import assert_same_rows, configured, physical_plan, table
+from tests.support import assert_same_rows, configured, most_rows_of_any_step, physical_plan, table
 from voltrail.llm.html_blocks import read_page
 from voltrail.llm.main_text import extract_main_text
 from voltrail.llm.suffix_arrays import TokenStream
@@ -91,5 +91,13 @@ def test_the_passes_over_a_large_host_share_one_shuffle(spark, data_root):
     assert physical_plan(texts).count("ReusedExchange [page_id") == 2
 
 
+def test_shards_of_a_few_pages_do_not_send_each_other_their_own_phrases(spark):
+    n_pages, n_words = 100, 200
+    rows = [(n, "http://long.example/", f"<p>Welcome to our fine site<p>{prose(n_words, n)}") for n in range(n_pages)]
+    texts = extract_main_text(table(spark, PAGES, rows), shard_bytes=2_000)
+    assert most_rows_of_any_step(texts) < 2 * n_pages * n_words
+    assert_same_rows(texts.select("page_id", "text"), ((n, prose(n_words, n)) for n in range(n_pages)))
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).collect() == []

@@ -5,9 +5,10 @@ distinct pages. Blocks that such phrases cover are the host's template and go; t
 Repetition can't expose a comment, or anything on a host of one page, so `html_blocks` first drops what the markup
 declares to be furniture.
 
-A host that is too large for one task is dealt into shards, with the same result: a phrase on some share of its
-pages is on that share of at least one shard's. So every shard's suffix array nominates phrases, all shards count
-all nominees, and the sums decide. The text is shuffled once, and those passes read the same shuffle.
+A host that is too large for one task is dealt into shards, with the same result. Every shard's suffix array
+nominates the phrases that reach half the required share of its pages. The silent shards hold less than that half,
+so a recurring phrase gets the other half from those that nominate it, which only a few pages' worth of phrases
+can. All shards count those, and the sums decide. The text is shuffled once, and the passes read the same shuffle.
 """
 
 import math
@@ -33,6 +34,8 @@ SHARD_BYTES = 2**22
 
 _HOST = r"coalesce(lower(regexp_extract(url, '^\\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#\\s]*)', 1)), '')"
 _SHARD = ("host", "shard")
+_LARGE_HOST = ("host", "n_shards", "n_host_pages")
+_TALLY = "host binary, n_shards bigint, n_host_pages bigint, phrase bigint, n bigint"
 _RESULT = "page_id bigint, url binary, text binary, n_template_blocks bigint"
 
 
@@ -62,7 +65,7 @@ class TemplateRule:
 
     @property
     def nomination(self) -> Recurrence:
-        return Recurrence(1, min(self.in_articles.min_percent, self.elsewhere.min_percent))
+        return Recurrence(1, min(self.in_articles.min_percent, self.elsewhere.min_percent) // 2)
 
 
 def extract_main_text(
@@ -145,10 +148,10 @@ def _large_hosts(pages: DataFrame, shard_bytes: int) -> Lookup:
 
 
 def _clean_in_shards(pages: DataFrame, rule: TemplateRule) -> DataFrame:
-    shards, tally = pages.repartition(*_SHARD).groupBy(*_SHARD), "host binary, n_shards bigint, phrase bigint, n bigint"
+    shards = pages.repartition(*_SHARD).groupBy(*_SHARD)
 
     def tallied(rows: pa.Table, phrases: np.ndarray, n_holders: np.ndarray) -> pa.Table:
-        host = {name: pa.repeat(rows[name][0], len(phrases)) for name in ("host", "n_shards")}
+        host = {name: pa.repeat(rows[name][0], len(phrases)) for name in _LARGE_HOST}
         return pa.table({**host, "phrase": phrases, "n": n_holders})
 
     def nominate(rows: pa.Table) -> pa.Table:
@@ -165,9 +168,10 @@ def _clean_in_shards(pages: DataFrame, rule: TemplateRule) -> DataFrame:
 
     def with_sums(tallies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run `step` on every shard that has pages, with the `tallies` of all shards of its host summed."""
-        sums = tallies.groupBy("host", "n_shards", "phrase").agg(F.sum("n").alias("n"))
-        copies = sums.selectExpr("host AS to_host", "explode(sequence(0, n_shards - 1)) AS to_shard", "phrase", "n")
+        sums = tallies.groupBy(*_LARGE_HOST, "phrase").agg(F.sum("n").alias("n"))
+        viable = sums.where(f"100 * n >= {rule.nomination.min_percent} * n_host_pages")
+        copies = viable.selectExpr("host AS to_host", "explode(sequence(0, n_shards - 1)) AS to_shard", "phrase", "n")
         paired = shards.cogroup(copies.groupBy("to_host", "to_shard"))
         return paired.applyInArrow(lambda rows, own: step(rows, own) if rows.num_rows else pa.table({}), schema)
 
-    return with_sums(with_sums(shards.applyInArrow(nominate, tally), count, tally), clean, _RESULT)
+    return with_sums(with_sums(shards.applyInArrow(nominate, _TALLY), count, _TALLY), clean, _RESULT)
