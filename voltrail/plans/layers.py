@@ -64,10 +64,9 @@ def run(
         "export": lambda: build_export(warehouse),
     }
 
-    def build(*names: str) -> None:
-        for name in names:
-            with scratch_scope(warehouse.spark):
-                builders[name]()
+    def build(name: str) -> None:
+        with scratch_scope(warehouse.spark):
+            builders[name]()
 
     load_vehicles = partial(warehouse.write, tables.VEHICLES, inputs.vehicles)
     if layer != "all":
@@ -75,7 +74,7 @@ def run(
         build(layer)
         return
     together(warehouse.spark, load_vehicles, partial(build, "bronze"))
-    together(warehouse.spark, partial(build, "quality"), partial(build, "silver", "gold"))
+    build_to_gold(warehouse, inputs.rules, gap_ms)
     together(warehouse.spark, partial(build, "reports"), partial(build, "export"))
 
 
@@ -111,6 +110,17 @@ def read_bronze(warehouse: Warehouse) -> DataFrame:
     return pings
 
 
+def build_to_gold(warehouse: Warehouse, rules: DataFrame, gap_ms: int = sessions.DEFAULT_GAP_MS) -> None:
+    """Build quality, silver and gold side by side. Gold starts as soon as the silver pings are stored."""
+
+    def silver_and_gold() -> None:
+        write_silver_pings(warehouse, gap_ms)
+        together(warehouse.spark, partial(_summarise_silver, warehouse), partial(build_gold, warehouse))
+
+    with scratch_scope(warehouse.spark):
+        together(warehouse.spark, silver_and_gold, partial(build_quality, warehouse, rules))
+
+
 def build_quality(warehouse: Warehouse, rules: DataFrame) -> None:
     """Count all checks, over whatever columns the pings were stored with, and publish the quality tables."""
     pings = read_bronze(warehouse)
@@ -140,6 +150,10 @@ def publish_quality(warehouse: Warehouse, counts: DataFrame) -> None:
 def build_silver(warehouse: Warehouse, gap_ms: int = sessions.DEFAULT_GAP_MS) -> None:
     """Write the cleaned pings, their sessions, and the comparison with the recorded trips."""
     write_silver_pings(warehouse, gap_ms)
+    _summarise_silver(warehouse)
+
+
+def _summarise_silver(warehouse: Warehouse) -> None:
     warehouse.write(tables.TRIPS, sessions.validate_trips(write_sessions(warehouse)))
 
 

@@ -115,11 +115,8 @@ def refresh_serving(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _built_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     warehouse = warehouse_on_pings(spark, data_dir, out_dir)
-    together(
-        spark,
-        lambda: layers.build_quality(warehouse, read_table(spark, data_dir, "range_rules")),
-        lambda: _build_silver_and_gold(warehouse, data_dir),
-    )
+    warehouse.write(tables.VEHICLES, read_vehicles(spark, data_dir))
+    layers.build_to_gold(warehouse, read_table(spark, data_dir, "range_rules"))
     return warehouse
 
 

@@ -179,7 +179,9 @@ class Warehouse:
         return found
 
     def _load(self, schema: StructType, *paths: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*map(quoted, schema.names))
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        # Spark puts partition columns last.
+        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _latest(self, table: str) -> _Version | None:
         versions = []
