@@ -132,8 +132,8 @@ def test_files_landed_by_the_stream_feed_the_later_layers(spark, built, tmp_path
     assert_same_rows(*(Warehouse(spark, str(root)).read(tables.SESSIONS) for root in (tmp_path / "live", built)))
 
 
-@pytest.mark.parametrize("flags, position", [([], (5.0, 4.0)), (["--by-position"], (4.0, 5.0))])
-def test_the_stream_follows_swapped_titles_and_reports_them(spark, tmp_path, flags, position):
+@pytest.mark.parametrize("flags, position", [([], (4.0, 5.0)), (["--by-title"], (5.0, 4.0))])
+def test_the_stream_reports_swapped_titles_and_can_follow_them(spark, tmp_path, flags, position):
     titles = [*LOG_HEADER[:4], LOG_HEADER[5], LOG_HEADER[4], *LOG_HEADER[6:]]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "FLT_230102_week.csv").write_text(f"{','.join(titles)}\n{','.join(map(str, range(22)))}\n")

@@ -62,7 +62,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = land_files(watch_logs(spark, args.logs), Warehouse(spark, args.warehouse), by_title=not args.by_position)
+    job = land_files(watch_logs(spark, args.logs), Warehouse(spark, args.warehouse), args.by_title)
     if args.every:
         job.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -121,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rules", help="range rules as CSV or Parquet, instead of the built-in ones")
     run.add_argument("--layer", choices=("all", *layers.LAYERS), default="all")
     run.add_argument("--first-files", type=int, metavar="N", help="load only the first N weekly files, as a trial")
+    run.add_argument("--by-position", action="store_true", help="take cells in the usual order, whatever their titles")
     run.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS, help="a longer pause starts a new session")
 
     scooters = add("scooters", _run_scooters, "build all scooter layers, or one from the tables before it", stored)
@@ -138,8 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch, "land the weekly files that have appeared since the last call", stored)
     watch.add_argument("--logs", required=True, help="the folder under which the weekly files appear")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '10 minutes'")
-    for lander in (run, watch):
-        lander.add_argument("--by-position", action="store_true", help="take cells in the usual order, not by title")
+    watch.add_argument("--by-title", action="store_true", help="take each cell by its title, as run does")
 
     add("summary", _summary, "show the headline figures of the stored tables", stored)
 
