@@ -18,6 +18,10 @@ SLICE_BYTES = 2**20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under four slices. Each task holds several copies of a batch outside the heap, in the JVM and in its worker.
+_BATCH_BYTES = 4_000_000
+
 Slice = tuple[pa.Array, list[bytes]]
 
 
@@ -25,7 +29,7 @@ def apply_to_texts(
     spark: SparkSession, function: Callable[[list[bytes]], pa.Array | Sequence], result_type: str, column: str = "text"
 ) -> Column:
     """A column of `result_type` from a function that returns one value for each of some whole texts in UTF-8."""
-    ship_package(spark)
+    _prepare(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -42,7 +46,7 @@ def map_documents(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Rows of `schema` from a function that is given each partition as slices of document ids and their texts."""
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
 
     def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
         for ids, texts in (batch.columns for batch in batches):
@@ -62,6 +66,13 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Give the workers the package, and have texts sent to them in small batches unless the session sets a size."""
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, _BATCH_BYTES)
+
+
 def _as_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
