@@ -21,14 +21,15 @@ class HotKeys:
     n_rows: int
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_partitions: int = 1) -> HotKeys | None:
     """The keys that exceed `hot_key_rows` and would fill more than half a shuffle partition on their own.
 
     There can't be more of those than twice the number of partitions, which bounds what is collected and
     broadcast. The answer only chooses how a key's rows are processed; every row is processed either way.
+    A caller that shuffles into more partitions than the session does says so with `min_partitions`.
     """
     spark = rows.sparkSession
-    limit, most_keys = hot_key_rows(spark), 2 * shuffle_partitions(spark)
+    limit, most_keys = hot_key_rows(spark), 2 * max(min_partitions, shuffle_partitions(spark))
     fraction = min(1.0, _HITS_AT_LIMIT / limit)
     probe = rows.select(*keys).sample(fraction, seed=0)
     large = probe.groupBy(*keys).agg(F.expr("count(*) AS _hits")).where(f"_hits > {limit * fraction}")

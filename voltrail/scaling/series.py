@@ -4,6 +4,9 @@ A plain window sends a whole series to one task. That is the cheapest plan, and
 series but the hot ones: a logger that never ends its trip, all rows without an id, a flood of copies. Those are
 stored apart, once, and cut at sampled rows into slices that are windowed in parallel. The sample only decides
 where the cuts lie; the result is the same for any cuts.
+
+The number of tasks follows the number of rows. Spark never exceeds the session's shuffle partitions, and merges
+them by their compressed size, while narrow rows take dozens of times that size once they are sorted and grouped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,7 +19,7 @@ from voltrail.functions.rows import named, quoted
 from voltrail.scaling.hot_keys import find_hot_keys
 from voltrail.scaling.joins import join_keys
 from voltrail.scaling.windows import SLICE, SlicedWindows, Windows, lag
-from voltrail.settings import shuffle_partitions
+from voltrail.settings import hot_key_rows, shuffle_partitions, tasks_for
 from voltrail.sources.scratch import materialize
 
 # Several slices per shuffle partition even out the partitions that they are hashed to.
@@ -47,20 +50,22 @@ class Series:
             keyed = rows.withColumn("_all", F.expr(f"pmod(hash({quoted(self.order[0])}), 1)"))
             return Series(("_all",), self.order).apply(keyed, *steps, previous=previous).drop("_all")
         previous = previous or {}
-        hot = find_hot_keys(rows, self.keys)
+        spark, n_rows = rows.sparkSession, rows.count()
+        hot = find_hot_keys(rows, self.keys, tasks_for(spark, n_rows)) if n_rows > hot_key_rows(spark) else None
         if hot is None:
-            return self._whole(rows, steps, previous)
-        cold = self._whole(join_keys(rows, hot.keys, self.keys, "left_anti"), steps, previous)
+            return self._whole(rows, n_rows, steps, previous)
+        cold = self._whole(join_keys(rows, hot.keys, self.keys, "left_anti"), n_rows, steps, previous)
         sliced = self._sliced(materialize(join_keys(rows, hot.keys, self.keys, "left_semi")), hot.n_rows, previous)
         return cold.unionByName(_run(steps, sliced, SlicedWindows(self.keys, self.order)).drop(SLICE))
 
-    def _whole(self, rows: DataFrame, steps: Sequence[Step], previous: Mapping[str, str]) -> DataFrame:
-        windows = Windows(self.keys, self.order)
+    def _whole(self, rows: DataFrame, n_rows: int, steps: Sequence[Step], previous: Mapping[str, str]) -> DataFrame:
+        rows, windows = _spread(rows, n_rows, self.keys), Windows(self.keys, self.order)
         return _run(steps, windows.add(rows, {name: lag(value) for name, value in previous.items()}), windows)
 
     def _sliced(self, rows: DataFrame, n_rows: int, previous: Mapping[str, str]) -> DataFrame:
         """The rows with their `_slice`, the number of their series' cuts that they come after, and `previous`."""
-        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        spark, slice_keys = rows.sparkSession, (*self.keys, SLICE)
+        n_slices = _SLICES_PER_PARTITION * max(shuffle_partitions(spark), tasks_for(spark, n_rows))
         cuts = self._cuts(rows, n_rows, previous, n_slices)
         # Casting once to the type as stored spares every comparison its own cast.
         place = F.expr(self._place).cast(cuts.schema["_cuts"].dataType.elementType["place"].dataType)
@@ -74,7 +79,8 @@ class Series:
         at_cut = named({f"_cut_{name}": f"get(_cuts, _slice - 1).{name}" for name in previous})
         columns = (*map(quoted, rows.columns), SLICE)
         in_slice = {"_is_inner": lag("true"), **{name: lag(value) for name, value in previous.items()}}
-        compared = Windows((*self.keys, SLICE), self.order).add(placed.select(*columns, *at_cut), in_slice)
+        slices = _spread(placed.select(*columns, *at_cut), n_rows, slice_keys)
+        compared = Windows(slice_keys, self.order).add(slices, in_slice)
         return compared.select(*columns, *named({name: f"IF(_is_inner, {name}, _cut_{name})" for name in previous}))
 
     def _cuts(self, rows: DataFrame, n_rows: int, previous: Mapping[str, str], n_slices: int) -> DataFrame:
@@ -91,6 +97,16 @@ class Series:
         return f"struct({', '.join(f'{quoted(name)} IS NULL, {quoted(name)}' for name in self.order)})"
 
 
+def _spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are too many for one task into enough tasks. Windows over `keys` need no further shuffle."""
+    spark = rows.sparkSession
+    n_tasks = tasks_for(spark, n_rows)
+    if n_tasks <= 1:
+        return rows
+    to_fill_cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(n_tasks, to_fill_cores), *map(quoted, keys))
+
+
 def _run(steps: Sequence[Step], rows: DataFrame, windows: Windows) -> DataFrame:
     for step in steps:
         rows = step(rows, windows)

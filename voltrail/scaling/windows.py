@@ -65,7 +65,7 @@ class SlicedWindows(Windows):
 
     Each slice is windowed on its own. That is wrong only for the rows at its ends, and for running sums by a
     constant, so one extra pass over the sliced series finds the corrections. They are a few rows per slice,
-    and the number of slices follows the number of shuffle partitions rather than the data.
+    and there are a few slices per task.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]):

@@ -1,8 +1,11 @@
 """Tuning limits. They are read from the Spark session, so `--conf` sets them; none changes a result."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.voltrail.hotKeyRows"
+TASK_ROWS = "spark.voltrail.taskRows"
 MAX_BROADCAST_ROWS = "spark.voltrail.maxBroadcastRows"
 MAX_PATCHES = "spark.voltrail.maxPatches"
 MAX_BATCH_BYTES = "spark.voltrail.maxBatchBytes"
@@ -13,6 +16,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(HOT_KEY_ROWS, "1000000")))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The tasks that it takes to sort and group `n_rows`. By default each needs a few hundred megabytes."""
+    return math.ceil(n_rows / max(1, int(spark.conf.get(TASK_ROWS, "500000"))))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """Rows that a narrow lookup table may hold and still be sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
