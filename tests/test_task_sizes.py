@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import WEEK_1, WEEK_2, assert_same_rows, configured, each, physical_plan, pings, write_tables
 from voltrail import settings
 from voltrail.operators import sessions, tallies
-from voltrail.queries import quality
+from voltrail.queries import jobs, quality
 from voltrail.scaling.series import Series
 from voltrail.scaling.windows import Windows
 
@@ -56,14 +56,20 @@ def test_long_series_are_sliced_into_small_tasks_too(spark, n_series):
 @each(
     quality.quality_scorecard,
     quality.structural_checks,
+    jobs.layer_rerun,
 )
 def test_every_window_of_a_query_runs_in_small_tasks(spark, tmp_path, monkeypatch, query):
-    add, windowed = Windows.add, []
-    monkeypatch.setattr(Windows, "add", lambda *arguments: windowed.append(add(*arguments)) or windowed[-1])
+    add, tasks = Windows.add, []
+
+    def counted_add(*arguments):
+        windowed = add(*arguments)
+        tasks.append(Counter(row.task for row in with_task(windowed).collect()))
+        return windowed
+
+    monkeypatch.setattr(Windows, "add", counted_add)
     rows = short_trips(spark, 1_210).collect()
     data_dir = write_tables(tmp_path, pings=rows[:1_200], resent_pings=rows[1_200:])
     with configured(spark, SMALL_TASKS):
         query(spark, str(data_dir)).collect()
-        tasks = [Counter(row.task for row in with_task(part).collect()) for part in windowed]
     assert max(sizes.total() for sizes in tasks) == 1_200
     assert max(size for sizes in tasks for size in sizes.values()) <= 2 * TASK_ROWS
