@@ -63,6 +63,7 @@ def test_long_series_are_sliced_into_small_tasks_too(spark, n_series):
     jobs.sessions_export,
     quality.scorecard_drift,
     quality.quality_score,
+    quality.worst_checks,
 )
 def test_every_window_of_a_query_runs_in_small_tasks(spark, tmp_path, monkeypatch, query):
     add, tasks = Windows.add, []
